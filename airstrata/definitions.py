@@ -9,6 +9,10 @@ from importlib.resources import files
 
 def sql_definition(package: str, name: str) -> str:
     """Return the complete statement that defines query ``name`` of an importable ``package``."""
+    return with_terms((files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8"))
+
+
+def with_terms(statement: str) -> str:
+    """Put the shared terms, such as ``readings`` and ``pairs``, in front of a statement."""
     terms = (files("airstrata") / "terms.sql").read_text(encoding="utf-8")
-    body = (files(package) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
-    return f"{terms}SELECT * FROM (\n{body})"
+    return f"{terms}SELECT * FROM (\n{statement})"

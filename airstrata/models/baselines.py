@@ -8,11 +8,12 @@ humidity or temperature changed at the same time. Otherwise the sensor is at fau
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import is_weekend, start_of_hour, utc_date
+from airstrata.functions.clock import is_weekend, utc_date, utc_hour
 from airstrata.functions.logic import any_of
 from airstrata.operators.catalog import undisputed_areas
+from airstrata.operators.cleaning import credible_readings
 from airstrata.operators.joins import lookup_join
-from airstrata.operators.points import credible_hours
+from airstrata.schemas import MEASURES
 from airstrata.storage.workspace import materialize
 
 # A day counts if it has this many observed hours and they reach across this many.
@@ -64,8 +65,10 @@ def _resting_days(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Per device and well-observed day, how far its lowest hour deviates from its usual one."""
     reach = F.max("hour") - F.min("hour") + 1
     return (
-        credible_hours(readings)
-        .groupBy("device", utc_date(start_of_hour(F.col("hour"))).alias("day"))
+        credible_readings(readings)
+        .groupBy("device", utc_date("timestamp").alias("day"), utc_hour("timestamp").alias("hour"))
+        .agg(*(F.avg(measure).alias(measure) for measure in MEASURES))
+        .groupBy("device", "day")
         .agg(
             F.min("CO2_level").alias("resting"),
             *(F.avg(measure).alias(measure) for measure in ROOM_CHANGE),

@@ -9,16 +9,18 @@ decide the cases in between, since people raise both and an open window moves th
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import start_of_hour
+from airstrata.functions.clock import SECONDS_PER_HOUR, epoch_hour, start_of_hour
 from airstrata.operators.catalog import undisputed_areas
-from airstrata.operators.points import credible_hours
+from airstrata.operators.cleaning import credible_readings
+from airstrata.schemas import MEASURES
 
 # The resting level is taken anew for each such stretch, so that it follows a drifting sensor.
 RESTING_STRETCH_HOURS = 14 * 24
 RESTING_QUANTILE = 0.05
 
-# A change is measured against the device's previous hour with data, if it is at most this old.
-LONGEST_STEP_HOURS = 3
+# An hour's change runs from its first reading to the first of the next hour with data. It counts
+# only if that many hours lie between them.
+STEP_HOURS = (0.25, 3)
 
 # Air changes per hour in a closed room, and those from which a room is possibly or surely aired.
 CLOSED_ROOM, POSSIBLY_AIRED, SURELY_AIRED = 0.4, 0.6, 1.0
@@ -34,7 +36,13 @@ DRAUGHT_COOLING, DRAUGHT_HUMIDITY = 0.5, 2.0
 
 def room_states(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Per device and hour with CO2: ``occupied``, ``airing`` or ``vacant``, and the evidence."""
-    hours = credible_hours(readings).join(undisputed_areas(devices), "device", "left")
+    opening = F.min(F.struct(F.unix_seconds("timestamp").alias("second"), *MEASURES))
+    hours = (
+        credible_readings(readings)
+        .groupBy("device", epoch_hour("timestamp").alias("hour"))
+        .agg(F.avg("CO2_level").alias("CO2_level"), opening.alias("opening"))
+        .join(undisputed_areas(devices), "device", "left")
+    )
     return (
         _with_balance(hours)
         .withColumns({"hour_start": start_of_hour(F.col("hour")), "state": _state()})
@@ -55,30 +63,26 @@ def _with_balance(hours: DataFrame) -> DataFrame:
     # A device has one row per hour here, so the calendar bounds these windows.
     history = Window.partitionBy("device").orderBy("hour")
     stretch = Window.partitionBy("device", F.floor(F.col("hour") / RESTING_STRETCH_HOURS))
-    elapsed = F.col("hour") - F.lag("hour").over(history)
-
-    def hourly_change(value: Column) -> Column:
-        return F.when(elapsed <= LONGEST_STEP_HOURS, (value - F.lag(value).over(history)) / elapsed)
-
-    co2, change = F.col("CO2_level"), F.coalesce("co2_change", F.lit(0))
-    excess = F.greatest(co2 - F.col("resting_level"), F.lit(SENSOR_NOISE))
-    excess_before = F.greatest(excess - change * F.col("elapsed"), F.lit(SENSOR_NOISE))
-    mean_excess = F.when(change != 0, (excess + excess_before) / 2).otherwise(excess)
-    return hours.withColumns(
-        {
-            "resting_level": F.percentile(co2, RESTING_QUANTILE).over(stretch),
-            "elapsed": elapsed,
-            "co2_change": hourly_change(co2),
-            "humidity_change": hourly_change(F.col("humidity")),
-            "temperature_change": hourly_change(F.col("temperature")),
-        }
-    ).withColumns(
-        {
-            "source_per_hour": F.greatest(change + CLOSED_ROOM * mean_excess, F.lit(0)),
-            "air_changes_per_hour": F.when(
-                change < 0, F.log(excess_before / excess) / F.col("elapsed")
-            ),
-        }
+    elapsed = (F.col("closing.second") - F.col("opening.second")) / SECONDS_PER_HOUR
+
+    def per_hour(difference: Column) -> Column:
+        return F.when(elapsed.between(*STEP_HOURS), difference / elapsed)
+
+    def excess(co2: str) -> Column:
+        return F.greatest(F.col(co2) - F.col("resting_level"), F.lit(SENSOR_NOISE))
+
+    changes = {
+        f"{name}_change": per_hour(F.col(f"closing.{name}") - F.col(f"opening.{name}"))
+        for name in MEASURES
+    }
+    source = F.coalesce("CO2_level_change", F.lit(0)) + CLOSED_ROOM * excess("CO2_level")
+    decay = per_hour(F.log(excess("opening.CO2_level") / excess("closing.CO2_level")))
+    return (
+        hours.withColumn("closing", F.lead("opening").over(history))
+        .withColumn("resting_level", F.percentile("CO2_level", RESTING_QUANTILE).over(stretch))
+        .withColumns(changes)
+        .withColumn("source_per_hour", F.greatest(source, F.lit(0)))
+        .withColumn("air_changes_per_hour", F.when(decay > 0, decay))
     )
 
 
@@ -90,7 +94,7 @@ def _state() -> Column:
     warmer_and_damper = (humidity > 0) & (temperature > 0)
     occupied = (source >= SURELY_OCCUPIED) | ((source >= POSSIBLY_OCCUPIED) & warmer_and_damper)
     return (
-        F.when(fast_fall & (F.col("co2_change") <= -SMALLEST_AIRING_FALL), "airing")
+        F.when(fast_fall & (F.col("CO2_level_change") <= -SMALLEST_AIRING_FALL), "airing")
         .when(occupied, "occupied")
         .otherwise("vacant")
     )

@@ -6,7 +6,7 @@ from pyspark.sql.types import TimestampType
 
 from airstrata.functions.clock import month_in_zone
 from airstrata.functions.logic import all_of
-from airstrata.functions.measures import finite, is_finite
+from airstrata.functions.measures import credible, finite, is_credible, is_finite
 from airstrata.schemas import MEASURES, READING_FIELDS
 
 # Columns that describe how a row arrived. They are no part of the reading.
@@ -50,6 +50,12 @@ def finite_readings(readings: DataFrame) -> DataFrame:
     return with_finite_measures(clean_readings(readings))
 
 
+def credible_readings(readings: DataFrame) -> DataFrame:
+    """Distinct readings with a sender, a time and a credible CO2; other error codes become null."""
+    usable = distinct_readings(readings.where(is_attributable() & is_credible("CO2_level")))
+    return usable.withColumns({measure: credible(measure) for measure in MEASURES})
+
+
 def is_attributable() -> Column:
     """Whether a row says who sent it and when."""
     return F.col("device").isNotNull() & F.col("timestamp").isNotNull()

@@ -27,14 +27,15 @@ class KnownDevices:
     def apply(self, exports: DataFrame, batch: str) -> None:
         """Upsert one or more exports. Neither their order nor a repeat changes the outcome."""
         day = F.col("exported")
-        entries = listed(exports).withColumns({"first_exported": day, "last_exported": day})
+        entries = exports.withColumns({"first_exported": day, "last_exported": day})
         self.table.upsert(entries, _latest_entry, batch)
 
     def read(self) -> DataFrame:
         """Return the devices; those in the latest export are ``active``."""
         known = self.table.read()
+        # Rows without a code are stored as one, since their export may be the latest.
         latest = known.agg(F.max("last_exported")).scalar()
-        return known.withColumn("active", F.col("last_exported") == latest)
+        return listed(known).withColumn("active", F.col("last_exported") == latest)
 
 
 def _latest_entry(entries: DataFrame) -> DataFrame:

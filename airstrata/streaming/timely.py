@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from airstrata.functions.clock import utc_date
-from airstrata.schemas import DELIVERY_SCHEMA, READING_FIELDS, schema_of
+from airstrata.functions.measures import canonical
+from airstrata.schemas import DELIVERY_SCHEMA, MEASURES, READING_FIELDS, schema_of
 from airstrata.storage.layers import Layout
 from airstrata.streaming.job import FileSinkJob
 
@@ -30,6 +31,8 @@ class TimelyReadingsStream(FileSinkJob):
         # to the end of the day of delivery, which is why the watermark waits one day more.
         once = (
             rows.where(is_timely)
+            # The state store compares bits, so 0.0 and -0.0 would pass as different readings.
+            .withColumns({measure: canonical(measure) for measure in MEASURES})
             .withWatermark("timestamp", f"{self.allowed_days + 1} days")
             .dropDuplicates(list(READING_FIELDS))
         )
