@@ -2,10 +2,13 @@
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from airstrata.definitions import with_terms
+
 TABLES = ("devices", "device_exports", "sensor_readings", "device_csv_lines", "sensor_json_lines")
 
 
@@ -22,6 +25,15 @@ def run_sql(data_dir: str, statement: str) -> pa.Table:
     return pa.table(connect(data_dir).sql(statement))
 
 
+def exact_rows(data_dir: str, statement: str) -> pa.Table:
+    """Run a statement that may use the shared terms."""
+    return run_sql(data_dir, with_terms(statement))
+
+
+def exact(data_dir: str, statement: str) -> pd.DataFrame:
+    return exact_rows(data_dir, statement).to_pandas()
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, statement: str) -> None:
     assert_same_rows(result.toArrow(), run_sql(data_dir, statement))
 
