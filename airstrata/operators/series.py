@@ -47,7 +47,7 @@ def with_slice(
         .join(busy, "_key", "left")
         .select(
             *rows.columns,
-            (number * MAX_SPLITS + part).alias("slice"),
+            F.coalesce(number * MAX_SPLITS + part, F.lit(0)).alias("slice"),
             F.col("_splits").isNotNull().alias("is_split"),
         )
     )

@@ -8,7 +8,6 @@ from pyspark.sql.types import DataType, DateType, StructType
 
 from airstrata.functions.clock import is_among_months, utc_date
 from airstrata.operators.cleaning import with_code, with_month
-from airstrata.operators.joins import join_matching_nulls
 from airstrata.plans.layouts import PERIOD_DAYS, UNDATED_PERIOD, by_period, with_period
 from airstrata.schemas import READING_FIELDS, READING_SCHEMA, schema_of
 from airstrata.storage.versioned import VersionedTable
@@ -37,14 +36,23 @@ class SeenRows:
         return self.table.read_batch(batch).drop("period")
 
     def _unseen(self, rows: DataFrame) -> DataFrame:
-        least = [F.min(name).alias(name) for name in self.earliest]
-        arrived = rows.groupBy(*self.key).agg(*least) if least else rows.select(*self.key).distinct()
+        # One aggregation removes the repeats within the batch and those of stored keys, where a
+        # distinct followed by an anti-join would shuffle the batch twice.
+        arrived = rows.select(*self.key, *self.earliest, F.lit(True).alias("is_new"))
+        stored = self._stored_near(rows).select(*self.key, F.lit(False).alias("is_new"))
+        return (
+            arrived.unionByName(stored, allowMissingColumns=True)
+            .groupBy(*self.key)
+            .agg(*(F.min(name).alias(name) for name in ["is_new", *self.earliest]))
+            .where("is_new")
+        )
+
+    def _stored_near(self, rows: DataFrame) -> DataFrame:
         if not self.table.version().folders:
-            return arrived
+            return self.table.read()
         periods = with_period(rows, "timestamp").select("period").distinct()
         folders = periods.select(F.concat(F.lit("period="), F.col("period").cast("string")))
-        stored = self.table.read_partitions({row[0] for row in folders.collect()})
-        return join_matching_nulls(arrived, stored, self.key, "left_anti")
+        return self.table.read_partitions({row[0] for row in folders.collect()})
 
 
 class CleanReadings:

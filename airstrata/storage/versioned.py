@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections import Counter
 from collections.abc import Callable, Collection
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -11,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from airstrata.storage.filesystem import Files
 from airstrata.storage.layers import Layout
 
-TARGET_FILE_BYTES = 256 * 2**20
+TARGET_FILE_BYTES = 128 * 2**20
 
 
 @dataclass(frozen=True)
@@ -96,18 +97,15 @@ class VersionedTable:
         self._apply(batch, merged)
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Rewrite each partition's folders of small files as one folder of larger files."""
-        small: dict[str, dict[str, int]] = {}
-        for folder in self.version().folders:
-            files, size = self._files.usage(f"{self._data}/{folder}")
-            if size < files * target_file_bytes / 4:
-                small.setdefault(_partition(folder), {})[folder] = size
-        sizes = {f: size for group in small.values() if len(group) > 1 for f, size in group.items()}
+        """Rewrite each partition's folders of small files as one folder of fewer, larger files."""
+        sizes = self._small_folders(target_file_bytes // 4)
         if not sizes:
             return
         rows = self._read(list(sizes))
         if not self.layout.partition_by:
-            rows = rows.repartition(math.ceil(sum(sizes.values()) / target_file_bytes))
+            # Keep the cluster busy even if the files stay below the target, but at least halve them.
+            writers = min(self.spark.sparkContext.defaultParallelism, len(rows.inputFiles()) // 2)
+            rows = rows.coalesce(max(writers, math.ceil(sum(sizes.values()) / target_file_bytes)))
         self._apply(
             f"compaction-{uuid4().hex}",
             lambda stored: [f for f in stored if f not in sizes] + self._write(rows),
@@ -123,6 +121,13 @@ class VersionedTable:
         used = {folder for number in {newest, *kept} for folder in self.version(number).folders}
         return [f"{self._data}/{f}" for f in self._folders_of("write=*") if f not in used]
 
+    def _small_folders(self, mean_file_bytes: int) -> dict[str, int]:
+        """Size the folders with smaller files than that, where a partition has several of them."""
+        usage = {f: self._files.usage(f"{self._data}/{f}") for f in self.version().folders}
+        small = {f: size for f, (files, size) in usage.items() if size < files * mean_file_bytes}
+        per_partition = Counter(map(_partition, small))
+        return {f: size for f, size in small.items() if per_partition[_partition(f)] > 1}
+
     def _apply(self, batch: str, change: Callable[[list[str]], list[str]]) -> None:
         current = self.version()
         if batch not in current.batches:
