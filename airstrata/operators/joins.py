@@ -6,10 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.logic import all_of
-
-ROWS_PER_TASK = 100_000
-MAX_HOT_KEYS = 100_000
-MAX_SPLITS = 4096
+from airstrata.operators.skew import ROWS_PER_TASK, SAMPLED_ROWS_PER_TASK, hot_keys
 
 
 def join_matching_nulls(
@@ -22,7 +19,7 @@ def join_matching_nulls(
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planner's size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    """Whether the planned size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
     size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
     settings = rows.sparkSession._jsparkSession.sessionState().conf()
     return size <= settings.autoBroadcastJoinThreshold()
@@ -38,22 +35,6 @@ def prefilter(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataF
     return join_matching_nulls(rows, F.broadcast(keys), keys.columns, how)
 
 
-def hot_keys(counts: DataFrame, rows_per_task: int) -> DataFrame:
-    """From ``_key`` hashes and their ``_rows``, pick those to split, and into how many ``_splits``.
-
-    The result has at most ``MAX_HOT_KEYS`` rows of a few numbers, so it is safe to broadcast. A
-    key left out is merely not split; it is small, or holds under 1/``MAX_HOT_KEYS`` of the rows.
-    """
-    splits = F.least(F.ceil(F.col("_rows") / rows_per_task), F.lit(MAX_SPLITS))
-    return F.broadcast(
-        counts.where(F.col("_rows") > rows_per_task)
-        .orderBy(F.desc("_rows"), "_key")
-        .limit(MAX_HOT_KEYS)
-        .withColumn("_splits", splits)
-        .drop("_rows")
-    )
-
-
 def lookup_join(
     facts: DataFrame,
     lookup: DataFrame,
@@ -73,12 +54,11 @@ def lookup_join(
     # A retried task must route each row as before, which rules out rand() and also doubles,
     # whose last bits depend on the order in which they were summed.
     row_hash = F.xxhash64(*(name for name, kind in facts.dtypes if kind != "double"))
-    one_in = max(rows_per_task // 100, 1)
+    one_in = max(rows_per_task // SAMPLED_ROWS_PER_TASK, 1)
     sample = facts.where(F.pmod(F.xxhash64(row_hash), F.lit(one_in)) == 0)
     key_hash = F.xxhash64(*on).alias("_key")
-    hot = hot_keys(
-        sample.groupBy(key_hash).agg((F.count("*") * one_in).alias("_rows")), rows_per_task
-    )
+    counts = sample.groupBy(key_hash).agg((F.count("*") * one_in).alias("_rows"))
+    hot = F.broadcast(hot_keys(counts, rows_per_task))
 
     def with_splits(rows: DataFrame) -> DataFrame:
         return rows.select("*", key_hash).join(hot, "_key", "left").fillna({"_splits": 1})

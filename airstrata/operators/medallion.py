@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame
 
 from airstrata.operators.catalog import listed, with_storable_area
-from airstrata.operators.joins import lookup_join
-from airstrata.operators.totals import device_totals, formatted_means, summed_totals, totals
+from airstrata.operators.cleaning import clean_readings
+from airstrata.operators.joins import fits_broadcast, lookup_join
+from airstrata.operators.skew import per_device
+from airstrata.operators.totals import catalog_totals, formatted_means, totals
 from airstrata.schemas import MEASURES
 
 # Gold's groups. The month is that of the year, so April 2023 and April 2024 are one group.
@@ -33,8 +35,7 @@ def silver_to_gold(silver: DataFrame) -> DataFrame:
 
 def area_month_totals(clean: DataFrame, devices: DataFrame, *keys: str) -> DataFrame:
     """The totals behind gold, split by any further ``keys``, without building silver."""
-    per_device = device_totals(clean, with_storable_area(devices), ["area"], ["month", *keys])
-    return per_device.groupBy(*AREA_MONTH, *keys).agg(*summed_totals())
+    return catalog_totals(clean, with_storable_area(devices), ["area"], ["month", *keys])
 
 
 def to_gold(clean: DataFrame, devices: DataFrame) -> DataFrame:
@@ -42,6 +43,17 @@ def to_gold(clean: DataFrame, devices: DataFrame) -> DataFrame:
     return totals_to_gold(area_month_totals(clean, devices))
 
 
+def bronze_to_gold(readings: DataFrame, devices: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Gold from uncleaned rows, which are shuffled once whatever the size of the catalog.
+
+    A large catalog is joined to totals per device. Resends are then removed device by device,
+    which leaves a device's readings together for that sum.
+    """
+    if fits_broadcast(devices):
+        return to_gold(clean_readings(readings, zone), devices)
+    return to_gold(per_device(readings, lambda rows: clean_readings(rows, zone)), devices)
+
+
 def totals_to_gold(rows: DataFrame) -> DataFrame:
     """Present totals per area and month as gold."""
     return rows.select(*AREA_MONTH, *formatted_means(), "readings")

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import latest_not_after, utc_date
 from airstrata.operators.catalog import catalog_copies, listed, with_storable_area
 from airstrata.operators.cleaning import clean_readings, distinct_readings, is_complete
-from airstrata.operators.medallion import AREA_MONTH, to_gold, totals_to_gold
+from airstrata.operators.medallion import AREA_MONTH, bronze_to_gold, totals_to_gold
+from airstrata.operators.skew import per_device
 from airstrata.operators.totals import summed_totals, times_copies, totals
 from airstrata.plans.batches import distinct_dates
 from airstrata.schemas import MEASURES
@@ -16,14 +17,14 @@ from airstrata.storage.layers import store
 def gold_as_of(readings: DataFrame, exports: DataFrame) -> DataFrame:
     """Gold with each reading placed by the latest catalog export on or before its UTC date."""
     in_force = latest_not_after(F.col("day"), distinct_dates(exports, "exported"))
-    per_device = (
-        clean_readings(readings)
+    device_days = (
+        per_device(readings, clean_readings)
         .groupBy("code", utc_date("timestamp").alias("day"), "month")
         .agg(*totals())
         .withColumn("exported", in_force)
     )
     catalogs = catalog_copies(with_storable_area(exports), "exported", "area")
-    placed = times_copies(per_device.join(catalogs, ["code", "exported"]))
+    placed = times_copies(device_days.join(catalogs, ["code", "exported"]))
     return totals_to_gold(placed.groupBy(*AREA_MONTH).agg(*summed_totals()))
 
 
@@ -44,7 +45,7 @@ def restated_groups(readings: DataFrame, old: DataFrame, new: DataFrame) -> Data
         return F.sum(F.when(F.col(side) > 0, F.col(name) * F.col(side)))
 
     return (
-        clean_readings(readings)
+        per_device(readings, clean_readings)
         .groupBy("code", "month")
         .agg(*totals())
         .join(copies, "code")
@@ -67,4 +68,4 @@ def restated_groups(readings: DataFrame, old: DataFrame, new: DataFrame) -> Data
 def gold_of_complete(readings: DataFrame, devices: DataFrame, incomplete_path: str) -> DataFrame:
     """Gold from the readings that lack nothing. The others are stored at ``incomplete_path``."""
     store(distinct_readings(readings.where(~is_complete())), incomplete_path)
-    return to_gold(clean_readings(readings.where(is_complete())), devices)
+    return bronze_to_gold(readings.where(is_complete()), devices)

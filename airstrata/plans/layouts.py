@@ -1,7 +1,5 @@
 """How the bronze, silver and gold layers are stored."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
@@ -21,19 +19,12 @@ SILVER = Layout(
 )
 GOLD = Layout(schema_of(REPORT_SCHEMA, readings=LongType()), AREA_MONTH, Gather.BY_FOLDER)
 
-# Days per folder in tables about as large as the readings, and in the much smaller summaries.
-PERIOD_DAYS = 7
-SUMMARY_PERIOD_DAYS = 28
-UNDATED_PERIOD = date.max
-
 
 def by_period(schema: StructType) -> Layout:
     """Store a table that grows with time by ``period``, so that a batch touches few folders."""
     return Layout(schema_of(schema, period=DateType()), ("period",))
 
 
-def with_period(rows: DataFrame, timestamp: str, days: int = PERIOD_DAYS) -> DataFrame:
-    """Add the ``period`` that holds each row's ``timestamp``, named by its first day."""
-    day = utc_date(timestamp)
-    first_day = F.date_sub(day, F.pmod(F.unix_date(day), F.lit(days)))
-    return rows.withColumn("period", F.coalesce(first_day, F.lit(UNDATED_PERIOD)))
+def with_period(rows: DataFrame, timestamp: str) -> DataFrame:
+    """Add the ``period``: the first day of the calendar month of each row's ``timestamp``."""
+    return rows.withColumn("period", F.trunc(utc_date(timestamp), "month"))

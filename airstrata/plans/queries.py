@@ -11,7 +11,7 @@ from airstrata.config import JobPaths
 from airstrata.operators.catalog import latest_export
 from airstrata.operators.cleaning import clean_readings
 from airstrata.operators.joins import join_matching_nulls
-from airstrata.operators.medallion import AREA_MONTH, to_gold, to_silver
+from airstrata.operators.medallion import AREA_MONTH, bronze_to_gold, to_silver
 from airstrata.plans.backfill import BackfilledSilver
 from airstrata.plans.batches import date_batches, split_off_newest_delivery
 from airstrata.plans.catalog_changes import KnownDevices, catalog_history
@@ -47,17 +47,15 @@ def silver_pruned_read(
 
 def gold_area_month(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store gold: mean CO2, humidity and temperature per area and month, formatted for readers."""
-    readings, devices = load_fleet(spark, data_dir)
     gold = Lakehouse(spark, _paths(spark, output_dir)).gold
-    return gold.write(to_gold(clean_readings(readings), devices)).read().drop("readings")
+    return gold.write(bronze_to_gold(*load_fleet(spark, data_dir))).read().drop("readings")
 
 
 def gold_local_time(
     spark: SparkSession, data_dir: str, zone: str = "America/Sao_Paulo"
 ) -> DataFrame:
     """Gold with the months cut in a reporting time zone."""
-    readings, devices = load_fleet(spark, data_dir)
-    return to_gold(clean_readings(readings, zone), devices).drop("readings")
+    return bronze_to_gold(*load_fleet(spark, data_dir), zone).drop("readings")
 
 
 def gold_complete_readings(
@@ -121,8 +119,8 @@ def gold_versioned_publish(
     readings, devices = load_fleet(spark, data_dir)
     day, history, _ = split_off_newest_delivery(readings)
     gold = VersionedTable(spark, f"{_paths(spark, output_dir).gold}/published", GOLD)
-    gold.publish(to_gold(clean_readings(history), devices), f"before-{day}")
-    gold.publish(to_gold(clean_readings(readings), devices), f"through-{day}")
+    gold.publish(bronze_to_gold(history, devices), f"before-{day}")
+    gold.publish(bronze_to_gold(readings, devices), f"through-{day}")
     current = gold.version().number
     previous_rows, current_rows = (
         gold.read(number).select(F.lit(number).alias("version"), "*")

@@ -2,21 +2,22 @@
 
 from collections.abc import Collection
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StructType
 
 from airstrata.functions.clock import is_among_months, utc_date
 from airstrata.operators.cleaning import with_code, with_month
-from airstrata.plans.layouts import PERIOD_DAYS, UNDATED_PERIOD, by_period, with_period
+from airstrata.operators.joins import prefilter
+from airstrata.plans.layouts import by_period, with_period
 from airstrata.schemas import READING_FIELDS, READING_SCHEMA, schema_of
 from airstrata.storage.versioned import VersionedTable
 
 
 class SeenRows:
-    """An insert-only table with one row per ``key``, stored by the week of its ``timestamp``.
+    """An insert-only table with one row per ``key``, which includes device and timestamp.
 
-    A copy carries the timestamp of its original, so a batch is compared only with the weeks that
+    A copy carries the timestamp of its original, so a batch is compared only with the months that
     it touches and not with all history. Being a table, this memory costs no executor any state.
     Columns named in ``earliest`` keep their least value in the batch that first brings a key.
     """
@@ -48,11 +49,10 @@ class SeenRows:
         )
 
     def _stored_near(self, rows: DataFrame) -> DataFrame:
-        if not self.table.version().folders:
-            return self.table.read()
-        periods = with_period(rows, "timestamp").select("period").distinct()
-        folders = periods.select(F.concat(F.lit("period="), F.col("period").cast("string")))
-        return self.table.read_partitions({row[0] for row in folders.collect()})
+        """The stored rows of the batch's months; for a small batch, of its devices' days only."""
+        device_day = F.xxhash64("device", utc_date("timestamp")).alias("device_day")
+        stored = self.table.read_partitions_of(with_period(rows, "timestamp"))
+        return prefilter(stored.select("*", device_day), rows.select(device_day).distinct())
 
 
 class CleanReadings:
@@ -71,17 +71,11 @@ class CleanReadings:
         return _cleaned(self.seen.table.read())
 
     def read_months(self, months: Collection[int | None]) -> DataFrame:
-        """Return the readings of some months of the year, opening only the weeks that overlap them.
+        """Return the readings of some months of the year, opening no other month's files.
 
         ``None`` stands for the readings without a timestamp.
         """
-
-        def is_wanted(day: Column) -> Column:
-            return is_among_months(F.month(day), months)
-
-        first_day = F.nullif("period", F.lit(UNDATED_PERIOD))
-        overlaps = is_wanted(first_day) | is_wanted(F.date_add(first_day, PERIOD_DAYS - 1))
-        return _cleaned(self.seen.table.read().where(overlaps & is_wanted(utc_date("timestamp"))))
+        return _cleaned(self.seen.table.read().where(is_among_months(F.month("period"), months)))
 
 
 def _cleaned(stored: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from airstrata.functions.clock import utc_date
 from airstrata.operators.catalog import device_areas, with_catalog
 from airstrata.operators.cleaning import by_measure, finite_readings, is_attributable
 from airstrata.operators.medallion import AREA_MONTH
-from airstrata.operators.totals import device_totals, means, summed_totals
+from airstrata.operators.totals import catalog_totals, means
 from airstrata.schemas import READING_FIELDS
 
 # 2**14 registers give a standard error of 0.8%.
@@ -30,10 +30,8 @@ def active_devices(readings: DataFrame, devices: DataFrame, days: int = 30) -> D
     day = utc_date("timestamp").alias("day")
     reported = readings.where(is_attributable()).select("device", day).distinct()
     # Hashed first, because the sketch would ignore an empty code.
-    sketch = F.hll_sketch_agg(F.xxhash64("device"), HLL_REGISTER_BITS)
-    daily = reported.join(device_areas(devices), "device").groupBy("area", "day").agg(
-        sketch.alias("senders")
-    )
+    sketch = F.hll_sketch_agg(F.xxhash64("device"), HLL_REGISTER_BITS).alias("senders")
+    daily = reported.join(device_areas(devices), "device").groupBy("area", "day").agg(sketch)
     trailing = Window.partitionBy("area").orderBy(F.unix_date("day")).rangeBetween(1 - days, 0)
     estimate = F.hll_sketch_estimate(F.hll_union_agg("senders").over(trailing))
     return daily.select("area", "day", estimate.alias("active_devices"))
@@ -79,9 +77,5 @@ def sampled_means(readings: DataFrame, devices: DataFrame, fraction: float = 0.1
     """
     draw = F.pmod(F.xxhash64(*READING_FIELDS, F.lit("sample")), F.lit(SAMPLE_RESOLUTION))
     sample = finite_readings(readings.where(draw < fraction * SAMPLE_RESOLUTION))
-    return (
-        device_totals(sample, devices, ["area"], ["month"])
-        .groupBy(*AREA_MONTH)
-        .agg(*summed_totals())
-        .select(*AREA_MONTH, F.col("readings").alias("sampled"), *means())
-    )
+    totals = catalog_totals(sample, devices, ["area"], ["month"])
+    return totals.select(*AREA_MONTH, F.col("readings").alias("sampled"), *means())

@@ -5,27 +5,17 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import iso_weekday, utc_date, utc_hour, utc_year
 from airstrata.functions.measures import is_finite
-from airstrata.operators.catalog import with_catalog
-from airstrata.operators.cleaning import clean_readings, finite_readings
+from airstrata.operators.cleaning import finite_readings
 from airstrata.operators.medallion import AREA_MONTH
-from airstrata.operators.totals import (
-    device_totals,
-    mean_of,
-    means,
-    summed_totals,
-    weighted_totals,
-)
+from airstrata.operators.skew import per_device
+from airstrata.operators.totals import catalog_totals, device_totals, mean_of, means, summed_totals
 from airstrata.schemas import MEASURES
 
 
 def year_month_trend(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Means per area, year and month, beside the CO2 mean one and twelve months earlier."""
-    monthly = (
-        device_totals(_with_year(readings), devices, ["area"], ["year", "month"])
-        .groupBy("area", "year", "month")
-        .agg(*summed_totals())
-        .select("area", "year", "month", "readings", *means())
-    )
+    totals = catalog_totals(_with_year(readings), devices, ["area"], ["year", "month"])
+    monthly = totals.select("area", "year", "month", "readings", *means())
     calendar = Window.partitionBy("area").orderBy(F.col("year") * 12 + F.col("month"))
 
     def co2_before(months: int) -> Column:
@@ -40,7 +30,7 @@ def subtotals(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Means and senders per area and month, per area, per month and overall; see ``level``."""
     level = F.get(F.lit(["area_month", "area", "month", "total"]), F.grouping_id().cast("int"))
     return (
-        device_totals(finite_readings(readings), devices, ["area"], ["month"])
+        device_totals(per_device(readings, finite_readings), devices, ["area"], ["month"])
         .cube(*AREA_MONTH)
         .agg(level.alias("level"), F.count_distinct("code").alias("senders"), *summed_totals())
         .select("level", *AREA_MONTH, "readings", "senders", *means())
@@ -49,12 +39,12 @@ def subtotals(readings: DataFrame, devices: DataFrame) -> DataFrame:
 
 def customer_months(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Senders, readings and means per customer, device type, year and month."""
-    keys = ("customer", "type", "year", "month")
+    attributes, calendar = ("customer", "type"), ("year", "month")
     return (
-        device_totals(_with_year(readings), devices, ["customer", "type"], ["year", "month"])
-        .groupBy(*keys)
+        device_totals(per_device(readings, _with_year), devices, attributes, calendar)
+        .groupBy(*attributes, *calendar)
         .agg(F.count("*").alias("senders"), *summed_totals())
-        .select(*keys, "senders", "readings", *means())
+        .select(*attributes, *calendar, "senders", "readings", *means())
     )
 
 
@@ -86,13 +76,9 @@ def highest_co2_devices(readings: DataFrame, devices: DataFrame, places: int = 1
 
 def weekly_rhythm(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Means per area, UTC weekday (1 is Monday) and hour."""
-    weekday, hour = iso_weekday(utc_date("timestamp")), utc_hour("timestamp")
-    return (
-        with_catalog(_dated(readings), devices, "area")
-        .groupBy("area", weekday.alias("weekday"), hour.alias("hour"))
-        .agg(*weighted_totals())
-        .select("area", "weekday", "hour", "readings", *means())
-    )
+    slot = {"weekday": iso_weekday(utc_date("timestamp")), "hour": utc_hour("timestamp")}
+    totals = catalog_totals(_dated(readings).withColumns(slot), devices, ["area"], list(slot))
+    return totals.select("area", *slot, "readings", *means())
 
 
 def _dated(readings: DataFrame) -> DataFrame:
@@ -106,4 +92,4 @@ def _with_year(readings: DataFrame) -> DataFrame:
 def _device_months(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Totals per device and month, once in each distinct area of the device."""
     areas = devices.select("code", "area").distinct()
-    return device_totals(finite_readings(readings), areas, ["area"], ["month"])
+    return device_totals(per_device(readings, finite_readings), areas, ["area"], ["month"])

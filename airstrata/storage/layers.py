@@ -53,8 +53,10 @@ class Layout:
         if not self.partition_by or self.gather is Gather.NOT_AT_ALL:
             return rows
         if self.gather is Gather.BY_FOLDER:
+            # On the bare columns, Spark would reuse the shuffle of an aggregation by them, find
+            # it tiny, and leave one task to write all folders in turn.
             writers = rows.sparkSession.sparkContext.defaultParallelism
-            return rows.repartition(writers, *self.partition_by)
+            return rows.repartition(writers, F.xxhash64(*self.partition_by))
         return rows.hint("rebalance", *self.partition_by)
 
 

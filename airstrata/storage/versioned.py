@@ -3,17 +3,25 @@
 import json
 import math
 from collections import Counter
-from collections.abc import Callable, Collection
+from collections.abc import Callable
 from dataclasses import asdict, dataclass, field
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airstrata.storage.filesystem import Files
 from airstrata.storage.layers import Layout
 
 TARGET_FILE_BYTES = 128 * 2**20
 
+# A table that is appended to merges its small files at every so many versions.
+COMPACT_EVERY = 50
+
+# What Spark calls the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class Version:
@@ -60,9 +68,9 @@ class VersionedTable:
         """Return the rows of a version, by default the current one."""
         return self._read(self.version(version).folders)
 
-    def read_partitions(self, partitions: Collection[str]) -> DataFrame:
-        """Return the current rows of partitions named like ``period=2024-03-07``."""
-        return self._read([f for f in self.version().folders if _partition(f) in partitions])
+    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
+        """Return the current rows of the partitions that ``rows`` fall in, listing no others."""
+        return self._read(self._touched(self.version().folders, rows))
 
     def read_batch(self, batch: str) -> DataFrame:
         """Return the rows that applying ``batch`` wrote, however long ago that was."""
@@ -73,6 +81,8 @@ class VersionedTable:
     def append(self, rows: DataFrame, batch: str) -> None:
         """Add ``rows``, leaving the stored files in place."""
         self._apply(batch, lambda stored: stored + self._write(rows))
+        if self._current_number() % COMPACT_EVERY == 0:
+            self.compact()
 
     def publish(self, rows: DataFrame, batch: str) -> None:
         """Make ``rows`` the whole content of the next version."""
@@ -83,16 +93,14 @@ class VersionedTable:
     ) -> None:
         """Fold ``changes`` into the table, rewriting only the partitions that they fall in.
 
-        ``combine`` reduces rows of the table's shape to one per key. It is applied to the
-        changes, and again where they meet stored rows, so a key must stay in one partition.
+        ``combine`` reduces the changes and those partitions' rows to one row per key, so a key
+        must stay in one partition.
         """
 
         def merged(stored: list[str]) -> list[str]:
-            arrived = self._write(combine(changes))
-            shared = set(map(_partition, stored)) & set(map(_partition, arrived))
-            meeting = [f for f in stored + arrived if _partition(f) in shared]
-            others = [f for f in stored + arrived if _partition(f) not in shared]
-            return others + (self._write(combine(self._read(meeting))) if meeting else [])
+            touched = self._touched(stored, changes)
+            both = changes.unionByName(self._read(touched), allowMissingColumns=True)
+            return sorted(set(stored) - set(touched)) + self._write(combine(both))
 
         self._apply(batch, merged)
 
@@ -103,7 +111,7 @@ class VersionedTable:
             return
         rows = self._read(list(sizes))
         if not self.layout.partition_by:
-            # Keep the cluster busy even if the files stay below the target, but at least halve them.
+            # Keep the cluster busy even if files stay below the target, but at least halve them.
             writers = min(self.spark.sparkContext.defaultParallelism, len(rows.inputFiles()) // 2)
             rows = rows.coalesce(max(writers, math.ceil(sum(sizes.values()) / target_file_bytes)))
         self._apply(
@@ -112,7 +120,7 @@ class VersionedTable:
         )
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
-        """List the folders that the newest versions do not need, for a retention policy to expire.
+        """List the folders that the newest versions do not need, for a retention job to expire.
 
         Ask while no job writes to the table: the folders of a write in progress look unused too.
         """
@@ -121,6 +129,17 @@ class VersionedTable:
         used = {folder for number in {newest, *kept} for folder in self.version(number).folders}
         return [f"{self._data}/{f}" for f in self._folders_of("write=*") if f not in used]
 
+    def _touched(self, folders: list[str], rows: DataFrame) -> list[str]:
+        """Keep the ``folders`` whose partition some of ``rows`` fall in."""
+        if not folders or not self.layout.partition_by:
+            return folders
+        columns = [F.col(name).cast("string").alias(name) for name in self.layout.partition_by]
+        wanted = {
+            "/".join(f"{name}={value or NULL_PARTITION}" for name, value in row.asDict().items())
+            for row in rows.select(*columns).distinct().collect()
+        }
+        return [folder for folder in folders if unquote(_partition(folder)) in wanted]
+
     def _small_folders(self, mean_file_bytes: int) -> dict[str, int]:
         """Size the folders with smaller files than that, where a partition has several of them."""
         usage = {f: self._files.usage(f"{self._data}/{f}") for f in self.version().folders}

@@ -4,12 +4,12 @@ from datetime import timedelta
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, FloatType, IntegerType, LongType, StringType, TimestampType
+from pyspark.sql.types import DateType, FloatType, LongType, StringType, TimestampType
 
 from airstrata.functions.clock import micros, micros_between, span_number, utc_date
 from airstrata.functions.measures import is_finite
 from airstrata.operators.cleaning import is_attributable
-from airstrata.plans.layouts import SUMMARY_PERIOD_DAYS, by_period, with_period
+from airstrata.plans.layouts import by_period, with_period
 from airstrata.plans.seen import SeenRows
 from airstrata.schemas import DELIVERY_SCHEMA, MEASURES, schema_of
 from airstrata.storage.layers import Layout
@@ -19,7 +19,7 @@ from airstrata.streaming.job import TableJob
 INSTANT_SCHEMA = schema_of(device=StringType(), timestamp=TimestampType())
 SPAN_SCHEMA = schema_of(device=StringType(), first_time=TimestampType(), last_time=TimestampType())
 
-LATEST = Layout(schema_of(DELIVERY_SCHEMA, bucket=IntegerType()), ("bucket",))
+LATEST = Layout(DELIVERY_SCHEMA)
 SESSION_PIECES = by_period(schema_of(SPAN_SCHEMA, instants=LongType()))
 ALERTS = by_period(
     schema_of(SPAN_SCHEMA, day=DateType(), breaches=LongType(), peak_CO2_level=FloatType())
@@ -29,21 +29,18 @@ ALERTS = by_period(
 class LatestReadingStream(TableJob):
     """Keeps each device's row with the greatest timestamp; a late row never rolls it back.
 
-    Ties go to the latest delivery, then to the greatest measures. Devices are hashed into
-    ``buckets`` folders, a number that must stay the same for the life of the table.
+    Ties go to the latest delivery, then to the greatest measures.
     """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 8):
+    def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
-        self.buckets = buckets
         self.table = VersionedTable(spark, f"{root}/rows", LATEST)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        bucket = F.pmod(F.xxhash64("device"), F.lit(self.buckets)).cast("int")
-        self.table.upsert(rows.where(is_attributable()).withColumn("bucket", bucket), _latest, batch)
+        self.table.upsert(rows.where(is_attributable()), _latest, batch)
 
     def read(self) -> DataFrame:
-        return self.table.read().drop("bucket")
+        return self.table.read()
 
 
 class SessionsStream(TableJob):
@@ -66,7 +63,7 @@ class SessionsStream(TableJob):
         # Instants within one slot as long as the pause are surely in one session. Condensing them
         # leaves a device a few rows per day, however often it sends.
         slots = (
-            with_period(unseen, "timestamp", SUMMARY_PERIOD_DAYS)
+            with_period(unseen, "timestamp")
             .groupBy("device", "period", span_number("timestamp", self.longest_pause).alias("slot"))
             .agg(
                 F.min("timestamp").alias("first_time"),
@@ -120,7 +117,7 @@ class AlertsStream(TableJob):
                 "peak_CO2_level": F.col("CO2_level"),
             }
         )
-        self.table.upsert(with_period(changes, "timestamp", SUMMARY_PERIOD_DAYS), _per_day, batch)
+        self.table.upsert(with_period(changes, "timestamp"), _per_day, batch)
 
     def read(self) -> DataFrame:
         return self.table.read().select(
@@ -130,7 +127,7 @@ class AlertsStream(TableJob):
 
 def _latest(rows: DataFrame) -> DataFrame:
     greatest = F.max(F.struct("timestamp", "received", *MEASURES)).alias("row")
-    return rows.groupBy("device", "bucket").agg(greatest).select("device", "bucket", "row.*")
+    return rows.groupBy("device").agg(greatest).select("device", "row.*")
 
 
 def _per_day(alerts: DataFrame) -> DataFrame:

@@ -93,7 +93,7 @@ def test_a_merge_returns_the_unseen_readings_even_when_repeated(spark, tmp_path)
     )
 
 
-def test_a_merge_opens_only_the_weeks_that_it_touches(spark, tmp_path):
+def test_a_merge_opens_only_the_months_that_it_touches(spark, tmp_path):
     clean = CleanReadings(spark, str(tmp_path))
     clean.merge(readings_of(spark, [reading(time=at(days=-30))]), "old")
     write_files(tmp_path, dict.fromkeys(data_files(tmp_path), ["damaged on purpose by the test"]))
