@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import micros, micros_between, span_number
-from airstrata.operators.joins import MAX_SPLITS, ROWS_PER_TASK, hot_keys
+from airstrata.operators.skew import MAX_SPLITS, ROWS_PER_TASK, hot_keys
 
 WEEK = timedelta(days=7)
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import micros, micros_between, utc_month
 from airstrata.operators.catalog import device_areas
 from airstrata.operators.cleaning import is_attributable
-from airstrata.operators.joins import ROWS_PER_TASK
+from airstrata.operators.skew import ROWS_PER_TASK
 from airstrata.operators.medallion import AREA_MONTH
 from airstrata.operators.points import sliced_co2_points
 from airstrata.operators.quantiles import values_at_ranks

@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.operators.joins import ROWS_PER_TASK
+from airstrata.operators.skew import ROWS_PER_TASK
 from airstrata.operators.points import sliced_co2_points
 from airstrata.operators.series import far_from_neighbours, find_runs
 

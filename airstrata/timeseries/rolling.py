@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import micros
-from airstrata.operators.joins import MAX_SPLITS, ROWS_PER_TASK
+from airstrata.operators.skew import MAX_SPLITS, ROWS_PER_TASK
 from airstrata.operators.points import co2_points, co2_rows
 from airstrata.operators.series import with_slice
 
