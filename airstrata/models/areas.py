@@ -12,6 +12,7 @@ from airstrata.functions.measures import credible
 from airstrata.operators.catalog import undisputed_areas
 from airstrata.operators.cleaning import distinct_readings
 from airstrata.operators.joins import lookup_join
+from airstrata.operators.skew import per_device
 from airstrata.storage.workspace import materialize
 
 HOURS_PER_BLOCK = 4
@@ -29,7 +30,7 @@ DEGREES_OF_FREEDOM = 4
 
 def predict_areas(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Each sender's undisputed ``listed_area``, and the ``predicted_area`` that it most resembles."""
-    labelled = _features(readings).join(undisputed_areas(devices), "device", "left")
+    labelled = per_device(readings, _features).join(undisputed_areas(devices), "device", "left")
     features = materialize(
         labelled.select(
             "device",

@@ -13,6 +13,7 @@ from airstrata.functions.logic import any_of
 from airstrata.operators.catalog import undisputed_areas
 from airstrata.operators.cleaning import credible_readings
 from airstrata.operators.joins import lookup_join
+from airstrata.operators.skew import per_device
 from airstrata.schemas import MEASURES
 from airstrata.storage.workspace import materialize
 
@@ -38,15 +39,11 @@ def baseline_changes(readings: DataFrame, devices: DataFrame) -> DataFrame:
     The cause is ``sensor``, ``room`` or ``area``. ``change`` is in ppm, and ``since`` is the first
     day after a step or the first day of a drift.
     """
-    days = materialize(_resting_days(readings, devices), "resting-days")
-    views = _with_area_movement(days).select(
-        "*",
-        F.explode(
-            F.create_map(
-                F.lit(True), F.col("deviation") - F.col("movement"), F.lit(False), "deviation"
-            )
-        ).alias("beyond_area", "level"),
-    )
+    placed = per_device(readings, _resting_days).join(undisputed_areas(devices), "device", "left")
+    days = _with_area_movement(materialize(placed, "resting-days"))
+    own_part = F.col("deviation") - F.col("movement")
+    levels = F.create_map(F.lit(True), own_part, F.lit(False), "deviation")
+    views = days.select("*", F.explode(levels).alias("beyond_area", "level"))
     # Where a change remains after the area's movement is taken out, that view is the one to tell.
     finding = F.struct("beyond_area", "shape", "since", "change", "room_changed")
     cause = (
@@ -61,7 +58,7 @@ def baseline_changes(readings: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
-def _resting_days(readings: DataFrame, devices: DataFrame) -> DataFrame:
+def _resting_days(readings: DataFrame) -> DataFrame:
     """Per device and well-observed day, how far its lowest hour deviates from its usual one."""
     reach = F.max("hour") - F.min("hour") + 1
     return (
@@ -75,7 +72,6 @@ def _resting_days(readings: DataFrame, devices: DataFrame) -> DataFrame:
             ((F.count("*") >= MIN_HOURS) & (reach >= MIN_REACH_HOURS)).alias("observed"),
         )
         .where("observed")
-        .join(undisputed_areas(devices), "device", "left")
         .withColumn("usual", F.percentile("resting", 0.5).over(Window.partitionBy("device")))
         .withColumns({"deviation": F.col("resting") - F.col("usual"), "weekend": is_weekend("day")})
     )

@@ -9,6 +9,8 @@ from airstrata.functions.measures import is_credible
 from airstrata.models.baselines import baseline_changes
 from airstrata.operators.catalog import undisputed_areas
 from airstrata.operators.cleaning import first_arrivals
+from airstrata.operators.points import co2_series
+from airstrata.operators.skew import per_device
 from airstrata.schemas import MEASURES
 from airstrata.storage.workspace import materialize
 from airstrata.timeseries.patterns import spikes, stuck_runs
@@ -68,7 +70,7 @@ def diagnose(readings: DataFrame, devices: DataFrame) -> DataFrame:
 def _evidence(readings: DataFrame, devices: DataFrame) -> DataFrame:
     delay = F.datediff("first_received", utc_date("timestamp"))
     counted = (
-        first_arrivals(readings.where(F.col("device").isNotNull()))
+        per_device(readings.where(F.col("device").isNotNull()), first_arrivals)
         .groupBy("device")
         .agg(
             F.count("*").alias("readings"),
@@ -77,7 +79,7 @@ def _evidence(readings: DataFrame, devices: DataFrame) -> DataFrame:
             F.count_if(delay.isNull() | ~delay.between(0, LONGEST_DELAY_DAYS)).alias("wrong_clock"),
         )
     )
-    working = readings.where(is_credible("CO2_level"))
+    working = co2_series(readings.where(is_credible("CO2_level")))
     spiky = spikes(working).groupBy("device").agg(F.count("*").alias("spike"))
     stuck = stuck_runs(working).groupBy("device").agg(F.sum("points").alias("stuck"))
     is_sensor = F.col("cause") == "sensor"

@@ -10,6 +10,7 @@ from airstrata.functions.measures import credible
 from airstrata.operators.catalog import undisputed_areas
 from airstrata.operators.joins import lookup_join
 from airstrata.operators.points import co2_points
+from airstrata.operators.skew import per_device
 from airstrata.storage.workspace import materialize
 
 # The level is a weighted mean of so many reported days, each day counting this much less.
@@ -72,7 +73,7 @@ def _device_days(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """
     blocks_seen = F.bit_count(F.bit_or(F.pow(2, F.floor(utc_hour("timestamp") / 2)).cast("int")))
     return (
-        co2_points(readings)
+        per_device(readings, co2_points)
         .groupBy("device", utc_date("timestamp").alias("day"))
         .agg(
             F.avg("CO2_level").alias("mean"),

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.logic import all_of
 from airstrata.functions.measures import is_possible
-from airstrata.operators.catalog import with_catalog
-from airstrata.operators.cleaning import distinct_readings, with_code
+from airstrata.operators.catalog import catalog_copies, clean_with_catalog
 from airstrata.operators.joins import lookup_join
 from airstrata.operators.moments import correlation, scatter, weighted_moments
 from airstrata.schemas import MEASURES
@@ -67,8 +66,8 @@ def outliers(readings: DataFrame, devices: DataFrame, threshold: float = 16) ->
 
 
 def _possible_readings(readings: DataFrame, devices: DataFrame) -> DataFrame:
-    possible = distinct_readings(readings.where(all_of(map(is_possible, MEASURES))))
-    return with_catalog(with_code(possible), devices, "area")
+    possible = readings.where(all_of(map(is_possible, MEASURES)))
+    return clean_with_catalog(possible, catalog_copies(devices, "area"))
 
 
 def _inverse_covariances(moments: DataFrame) -> DataFrame:

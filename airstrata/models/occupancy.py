@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import SECONDS_PER_HOUR, epoch_hour, start_of_hour
 from airstrata.operators.catalog import undisputed_areas
 from airstrata.operators.cleaning import credible_readings
+from airstrata.operators.skew import per_device
 from airstrata.schemas import MEASURES
 
 # The resting level is taken anew for each such stretch, so that it follows a drifting sensor.
@@ -36,15 +37,9 @@ DRAUGHT_COOLING, DRAUGHT_HUMIDITY = 0.5, 2.0
 
 def room_states(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Per device and hour with CO2: ``occupied``, ``airing`` or ``vacant``, and the evidence."""
-    opening = F.min(F.struct(F.unix_seconds("timestamp").alias("second"), *MEASURES))
-    hours = (
-        credible_readings(readings)
-        .groupBy("device", epoch_hour("timestamp").alias("hour"))
-        .agg(F.avg("CO2_level").alias("CO2_level"), opening.alias("opening"))
-        .join(undisputed_areas(devices), "device", "left")
-    )
     return (
-        _with_balance(hours)
+        per_device(readings, lambda rows: _with_balance(_device_hours(rows)))
+        .join(undisputed_areas(devices), "device", "left")
         .withColumns({"hour_start": start_of_hour(F.col("hour")), "state": _state()})
         .select(
             "device",
@@ -59,6 +54,13 @@ def room_states(readings: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
+def _device_hours(readings: DataFrame) -> DataFrame:
+    """Per device and hour, the mean CO2 and the ``opening`` reading."""
+    opening = F.min(F.struct(F.unix_seconds("timestamp").alias("second"), *MEASURES))
+    hours = credible_readings(readings).groupBy("device", epoch_hour("timestamp").alias("hour"))
+    return hours.agg(F.avg("CO2_level").alias("CO2_level"), opening.alias("opening"))
+
+
 def _with_balance(hours: DataFrame) -> DataFrame:
     # A device has one row per hour here, so the calendar bounds these windows.
     history = Window.partitionBy("device").orderBy("hour")

@@ -7,7 +7,11 @@ readings twice. Aggregates carry that as a ``copies`` weight rather than as repe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.operators.cleaning import clean_readings, with_finite_measures
 from airstrata.operators.joins import lookup_join
+from airstrata.operators.sizing import fits_broadcast
+from airstrata.operators.skew import BusyDevices
+from airstrata.storage.workspace import materialize
 
 
 def listed(devices: DataFrame) -> DataFrame:
@@ -25,10 +29,36 @@ def catalog_copies(devices: DataFrame, *attributes: str) -> DataFrame:
     return listed(devices).groupBy("code", *attributes).agg(F.count("*").alias("copies"))
 
 
-def with_catalog(clean: DataFrame, devices: DataFrame, *attributes: str) -> DataFrame:
-    """Give clean readings their device's ``attributes`` and ``copies``; drop unlisted senders."""
-    known_sender = clean.where(F.col("code").isNotNull())
-    return lookup_join(known_sender, catalog_copies(devices, *attributes), ["code"])
+def with_catalog(clean: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Pair clean readings with the ``catalog`` rows of their code; unlisted senders drop out."""
+    return lookup_join(clean.where(F.col("code").isNotNull()), catalog, ["code"])
+
+
+def clean_with_catalog(readings: DataFrame, catalog: DataFrame, zone: str = "UTC") -> DataFrame:
+    """Clean delivered rows and pair them with the ``catalog``, in one shuffle of the readings.
+
+    A catalog that passes the size check is broadcast. With a larger one, the shuffle that removes
+    resends goes by device and so serves the join too. Busy devices stay spread out, and meet only
+    their own few catalog rows.
+    """
+    sent = readings.where(F.col("device").isNotNull())
+    if fits_broadcast(catalog):
+        return clean_readings(sent, zone).join(F.broadcast(catalog), "code")
+    senders = BusyDevices(sent)
+
+    def ordinary(rows: DataFrame) -> DataFrame:
+        return clean_readings(rows, zone).join(catalog, "code")
+
+    def busy(rows: DataFrame) -> DataFrame:
+        theirs = materialize(catalog.where(senders.include("code")), "busy-devices")
+        return with_catalog(clean_readings(rows, zone), theirs)
+
+    return senders.route(ordinary, busy)
+
+
+def finite_with_catalog(readings: DataFrame, devices: DataFrame, *attributes: str) -> DataFrame:
+    """Clean readings with finite measures, and with their device's ``attributes`` and ``copies``."""
+    return with_finite_measures(clean_with_catalog(readings, catalog_copies(devices, *attributes)))
 
 
 def device_areas(devices: DataFrame) -> DataFrame:

@@ -2,11 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.logic import all_of
-from airstrata.operators.skew import ROWS_PER_TASK, SAMPLED_ROWS_PER_TASK, hot_keys
+from airstrata.operators.sizing import fits_broadcast, rows_per_task
+from airstrata.operators.skew import MAX_HOT_KEYS, SAMPLED_ROWS_PER_TASK
+
+# The most tasks that one hot key of a join is spread over.
+MAX_SPLITS = 16_384
+
+# The size of a filter's bitmap in 64-bit words, each of which is one broadcast row.
+BITMAP_WORDS = 2**20
 
 
 def join_matching_nulls(
@@ -18,29 +25,23 @@ def join_matching_nulls(
     return left.join(right.withColumnsRenamed(renamed), equal, how).drop(*renamed.values())
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Whether the planned size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    settings = rows.sparkSession._jsparkSession.sessionState().conf()
-    return size <= settings.autoBroadcastJoinThreshold()
-
-
-def prefilter(rows: DataFrame, keys: DataFrame, how: str = "left_semi") -> DataFrame:
-    """Discard, ahead of a shuffle, rows that a later join with ``keys`` is going to drop.
+def possibly_among(rows: DataFrame, others: DataFrame, *key: Column | str) -> DataFrame:
+    """Drop, without shuffling them, most ``rows`` whose ``key`` is not found in ``others``.
 
-    This happens only if the keys pass the size check; otherwise ``rows`` come back as they are.
+    A row with a match always stays. The keys are hashed into a bitmap of fixed size, so the
+    broadcast is bounded however many there are; more keys only let more strangers through.
     """
-    if not fits_broadcast(keys):
-        return rows
-    return join_matching_nulls(rows, F.broadcast(keys), keys.columns, how)
+    key_hash = F.xxhash64(*key)
+    word = F.pmod(F.shiftright(key_hash, 6), F.lit(BITMAP_WORDS))
+    place = F.pmod(key_hash, F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), place)
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (F.col("_word") == word) & (F.bit_get("_bits", place) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
 
 
 def lookup_join(
-    facts: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "inner",
-    rows_per_task: int = ROWS_PER_TASK,
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join distinct ``facts`` to a ``lookup`` with few rows per key. Null keys match.
 
@@ -54,11 +55,8 @@ def lookup_join(
     # A retried task must route each row as before, which rules out rand() and also doubles,
     # whose last bits depend on the order in which they were summed.
     row_hash = F.xxhash64(*(name for name, kind in facts.dtypes if kind != "double"))
-    one_in = max(rows_per_task // SAMPLED_ROWS_PER_TASK, 1)
-    sample = facts.where(F.pmod(F.xxhash64(row_hash), F.lit(one_in)) == 0)
     key_hash = F.xxhash64(*on).alias("_key")
-    counts = sample.groupBy(key_hash).agg((F.count("*") * one_in).alias("_rows"))
-    hot = F.broadcast(hot_keys(counts, rows_per_task))
+    hot = F.broadcast(_splits_of_hot_keys(facts, key_hash, row_hash))
 
     def with_splits(rows: DataFrame) -> DataFrame:
         return rows.select("*", key_hash).join(hot, "_key", "left").fillna({"_splits": 1})
@@ -71,3 +69,20 @@ def lookup_join(
         [*on, "_salt"],
         how,
     ).drop("_salt")
+
+
+def _splits_of_hot_keys(facts: DataFrame, key_hash: Column, row_hash: Column) -> DataFrame:
+    """At most ``MAX_HOT_KEYS`` rows: a hot ``_key`` and the number of ``_splits`` that it needs.
+
+    The sample is a filter on the rows' content, which Spark can apply ahead of earlier shuffles.
+    """
+    limit = rows_per_task(facts)
+    one_in = max(limit // SAMPLED_ROWS_PER_TASK, 1)
+    return (
+        facts.where(F.pmod(F.xxhash64(row_hash), F.lit(one_in)) == 0)
+        .groupBy(key_hash)
+        .agg(F.least(F.ceil(F.count("*") * one_in / limit), F.lit(MAX_SPLITS)).alias("_splits"))
+        .where(F.col("_splits") > 1)
+        .orderBy(F.desc("_splits"), "_key")
+        .limit(MAX_HOT_KEYS)
+    )

@@ -1,16 +1,24 @@
-"""What silver and gold hold, apart from where they are stored."""
+"""What silver and gold hold, apart from where they are stored.
+
+Each layer can be computed from the one before it, from readings that are already clean, or
+straight from bronze. The ways give the same rows.
+"""
 
 from pyspark.sql import DataFrame
 
-from airstrata.operators.catalog import listed, with_storable_area
-from airstrata.operators.cleaning import clean_readings
-from airstrata.operators.joins import fits_broadcast, lookup_join
-from airstrata.operators.skew import per_device
-from airstrata.operators.totals import catalog_totals, formatted_means, totals
+from airstrata.operators.catalog import (
+    catalog_copies,
+    clean_with_catalog,
+    listed,
+    with_catalog,
+    with_storable_area,
+)
+from airstrata.operators.totals import formatted_means, totals, weighted_totals
 from airstrata.schemas import MEASURES
 
 # Gold's groups. The month is that of the year, so April 2023 and April 2024 are one group.
 AREA_MONTH = ("area", "month")
+SILVER_COLUMNS = ("area", *MEASURES, "month")
 
 
 def to_silver(clean: DataFrame, devices: DataFrame) -> DataFrame:
@@ -18,14 +26,12 @@ def to_silver(clean: DataFrame, devices: DataFrame) -> DataFrame:
 
     Silver has no key. Equal rows are different readings, so it must never be deduplicated.
     """
-    known_sender = listed(clean).drop("area")
-    areas = with_storable_area(listed(devices)).select("code", "area")
-    return lookup_join(known_sender, areas, ["code"]).select("area", *MEASURES, "month")
+    return with_catalog(clean.drop("area"), _areas(devices)).select(*SILVER_COLUMNS)
 
 
-def silver_totals(silver: DataFrame) -> DataFrame:
-    """The sums and counts of silver rows per area and month."""
-    return silver.groupBy(*AREA_MONTH).agg(*totals())
+def bronze_to_silver(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """Silver from uncleaned rows."""
+    return clean_with_catalog(readings, _areas(devices)).select(*SILVER_COLUMNS)
 
 
 def silver_to_gold(silver: DataFrame) -> DataFrame:
@@ -33,27 +39,32 @@ def silver_to_gold(silver: DataFrame) -> DataFrame:
     return totals_to_gold(silver_totals(silver))
 
 
-def area_month_totals(clean: DataFrame, devices: DataFrame, *keys: str) -> DataFrame:
-    """The totals behind gold, split by any further ``keys``, without building silver."""
-    return catalog_totals(clean, with_storable_area(devices), ["area"], ["month", *keys])
-
-
 def to_gold(clean: DataFrame, devices: DataFrame) -> DataFrame:
-    """The rows of :func:`silver_to_gold`, for jobs that have no use for silver itself."""
+    """Gold from clean readings, for jobs that have no use for silver itself."""
     return totals_to_gold(area_month_totals(clean, devices))
 
 
 def bronze_to_gold(readings: DataFrame, devices: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Gold from uncleaned rows, which are shuffled once whatever the size of the catalog.
+    """Gold from uncleaned rows, with the months cut in ``zone``."""
+    placed = clean_with_catalog(readings, catalog_copies(_areas(devices), "area"), zone)
+    return totals_to_gold(placed.groupBy(*AREA_MONTH).agg(*weighted_totals()))
 
-    A large catalog is joined to totals per device. Resends are then removed device by device,
-    which leaves a device's readings together for that sum.
-    """
-    if fits_broadcast(devices):
-        return to_gold(clean_readings(readings, zone), devices)
-    return to_gold(per_device(readings, lambda rows: clean_readings(rows, zone)), devices)
+
+def silver_totals(silver: DataFrame) -> DataFrame:
+    """The sums and counts of silver rows per area and month."""
+    return silver.groupBy(*AREA_MONTH).agg(*totals())
+
+
+def area_month_totals(clean: DataFrame, devices: DataFrame, *keys: str) -> DataFrame:
+    """The totals behind gold, split by any further ``keys``, without building silver."""
+    placed = with_catalog(clean, catalog_copies(_areas(devices), "area"))
+    return placed.groupBy(*AREA_MONTH, *keys).agg(*weighted_totals())
 
 
 def totals_to_gold(rows: DataFrame) -> DataFrame:
     """Present totals per area and month as gold."""
     return rows.select(*AREA_MONTH, *formatted_means(), "readings")
+
+
+def _areas(devices: DataFrame) -> DataFrame:
+    return with_storable_area(listed(devices)).select("code", "area")

@@ -9,6 +9,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstrata.storage.workspace import materialize
+
 # Bands are equally wide on a logarithmic scale. With these values a group of 32-bit floats has
 # fewer than 150,000 bands, and a band has fewer than 50,000 distinct values.
 BANDS_PER_DOUBLING = 256
@@ -23,7 +25,8 @@ def values_at_ranks(
     ``counts`` has one row per group and finite ``value``, with the ``weight`` that says how often
     it occurs. A rank counts from 0 and is given as a function of ``n_values``.
     """
-    banded = counts.select(*keys, "value", "weight", _band(F.col("value")).alias("band"))
+    counts = materialize(counts.select(*keys, "value", "weight"), "value-counts")
+    banded = counts.withColumn("band", _band(F.col("value")))
     group = Window.partitionBy(*keys)
     earlier = group.orderBy("band").rowsBetween(Window.unboundedPreceding, -1)
     # One valueless row opens each band and weighs as much as all lower bands together.

@@ -1,8 +1,7 @@
-"""Walking along each device's readings without ever giving one task a whole device.
+"""Walking along each device's points in one shuffle and one sort.
 
-A window partitioned by device would put the busiest device, which may send a third of all rows,
-into a single task. These operators cut every series into time slices, work inside the slices, and
-then settle the few rows at the slices' ends. Results do not depend on where the cuts fall.
+These operators take sliced rows, work inside the slices, and then settle the few rows at the
+slices' ends. Results do not depend on where the cuts fall.
 """
 
 from datetime import timedelta
@@ -10,101 +9,77 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import micros, micros_between, span_number
-from airstrata.operators.skew import MAX_SPLITS, ROWS_PER_TASK, hot_keys
+from airstrata.functions.clock import micros, micros_between
 
-WEEK = timedelta(days=7)
+DEVICE_SLICE = ["device", "slice"]
 
 
-def with_slice(
-    rows: DataFrame,
-    rows_per_task: int = ROWS_PER_TASK,
-    block: timedelta = WEEK,
-    sized_by: DataFrame | None = None,
-) -> DataFrame:
-    """Add a ``slice`` number that rises with time and that few rows of one device share.
+def along_slice(*order: Column | str) -> WindowSpec:
+    """A window over one slice of one device."""
+    return Window.partitionBy(*DEVICE_SLICE).orderBy(*order)
 
-    A slice is normally one ``block`` of time. Where a device has more than ``rows_per_task`` rows
-    in a block, the time between the first and the last of them is cut evenly, and ``is_split`` is
-    true. The rows are counted in ``sized_by``, if a superset of ``rows`` is cheaper to scan.
-    """
-    number = span_number("timestamp", block)
-    key = F.xxhash64("device", number).alias("_key")
-    busy = hot_keys(
-        (rows if sized_by is None else sized_by)
-        .groupBy(key)
-        .agg(
-            F.count("*").alias("_rows"),
-            F.min("timestamp").alias("_first"),
-            F.max("timestamp").alias("_last"),
-        ),
-        rows_per_task,
-    )
-    progress = micros_between("_first", "timestamp") / (micros_between("_first", "_last") + 1)
-    part = F.coalesce(F.floor(progress * F.col("_splits")), F.lit(0))
-    return (
-        rows.select("*", key)
-        .join(busy, "_key", "left")
-        .select(
-            *rows.columns,
-            F.coalesce(number * MAX_SPLITS + part, F.lit(0)).alias("slice"),
-            F.col("_splits").isNotNull().alias("is_split"),
-        )
-    )
+
+def is_cut() -> Column:
+    """Whether a row's device is spread over slices."""
+    return F.col("slice").isNotNull()
 
 
-def with_next_time(points: DataFrame) -> DataFrame:
-    """Add the ``next_time`` at which the device has a point; null for its last point.
+def to_points(sliced: DataFrame) -> DataFrame:
+    """Keep one row per device and timestamp, the one with the highest value.
 
-    ``points`` are sliced, and distinct by ``device`` and ``timestamp``.
+    The points come out partitioned and sorted as the other operators here need them.
     """
-    # Each slice is lent the first timestamp of the slice after it.
-    lent = (
-        points.groupBy("device", "slice")
-        .agg(F.min("timestamp").alias("timestamp"))
-        .withColumn(
-            "timestamp", F.lead("timestamp").over(Window.partitionBy("device").orderBy("slice"))
-        )
-        .where(F.col("timestamp").isNotNull())
-        .withColumn("_lent", F.lit(True))
-    )
+    values = sliced.drop(*DEVICE_SLICE, "timestamp").columns
+    before = F.lag("timestamp").over(along_slice("timestamp", *map(F.desc, values)))
+    is_first = ~before.eqNullSafe(F.col("timestamp"))
+    return sliced.withColumn("_first", is_first).where("_first").drop("_first")
+
+
+def points_with_next_time(sliced: DataFrame) -> DataFrame:
+    """The points, each with the ``next_time`` at which its device has one; null for the last."""
+    next_start = F.lead(F.min("timestamp")).over(Window.partitionBy("device").orderBy("slice"))
+    next_starts = sliced.where(is_cut()).groupBy(DEVICE_SLICE).agg(next_start.alias("_next_start"))
     return (
-        points.unionByName(lent, allowMissingColumns=True)
-        .withColumn("next_time", F.lead("timestamp").over(_along_slice()))
-        .where(F.col("_lent").isNull())
-        .drop("_lent")
+        to_points(sliced)
+        .withColumn("next_time", F.lead("timestamp").over(along_slice("timestamp")))
+        .join(next_starts, DEVICE_SLICE, "left")
+        .withColumn("next_time", F.coalesce("next_time", "_next_start"))
+        .drop("_next_start")
     )
 
 
 def far_from_neighbours(points: DataFrame, value: str, reach: int, distance: float) -> DataFrame:
-    """Return the sliced points whose ``value`` is over ``distance`` from their ``local_median``.
+    """Return the points whose ``value`` is over ``distance`` from their ``local_median``.
 
     The median is that of the point and up to ``reach`` points of its device on each side.
     """
+    in_order = along_slice("timestamp")
 
     def neighbour(offset: int) -> Column:
-        return F.lead(value, offset).over(_along_slice())
+        return F.lead(value, offset).over(in_order) if offset else F.col(value)
 
-    def is_inside_by(margin: int) -> Column:
-        return neighbour(-margin).isNotNull() & neighbour(margin).isNotNull()
+    def is_near_a_cut(margin: int) -> Column:
+        return is_cut() & (neighbour(-margin).isNull() | neighbour(margin).isNull())
 
-    around = [neighbour(offset) for offset in range(-reach, reach + 1)]
-    size = sum(member.isNotNull().cast("int") for member in around)
+    around = {f"_around_{n}": neighbour(n - reach) for n in range(2 * reach + 1)}
+    size = sum(F.col(name).isNotNull().cast("int") for name in around)
     # In descending order, missing neighbours sort behind all values.
-    neighbourhood = {"_sorted": F.sort_array(F.array(*around), asc=False), "_size": size}
-    middle = [F.get("_sorted", F.shiftright(F.col("_size") - k, 1)).cast("double") for k in (0, 1)]
-    median = (middle[0] + middle[1]) / 2
+    ranked = F.sort_array(F.array(*around), asc=False)
+    median = sum(F.get(ranked, F.shiftright(size - k, 1)).cast("double") for k in (0, 1)) / 2
     is_far = F.abs(F.col(value) - F.col("local_median")) > distance
+    # In a narrow neighbourhood no point is far, and its own value saves sorting for the median.
+    is_narrow = F.greatest(*around).cast("double") - F.least(*around) <= distance
+    first_look = F.when(is_narrow, F.col(value)).otherwise(median)
 
-    first_look = points.withColumns(
-        neighbourhood | {"_settled": is_inside_by(reach), "_at_end": ~is_inside_by(2 * reach)}
-    ).withColumn("local_median", F.when(F.col("_settled"), median))
     # All neighbours of an unsettled point lie within twice the reach of some slice's end, so a
     # second look at only those points of the device settles it.
+    nearness = {"_unsettled": is_near_a_cut(reach), "_at_end": is_near_a_cut(2 * reach)}
     return (
-        first_look.where(F.col("_at_end") | is_far)
+        points.withColumns(around | nearness)
+        .withColumn("local_median", F.when(~F.col("_unsettled"), first_look))
+        .where(F.col("_at_end") | is_far)
         .withColumn("slice", _slice_unless_at_end())
-        .withColumns(neighbourhood)
+        .withColumns(around)
         .withColumn("local_median", F.coalesce("local_median", median))
         .where(is_far)
         .select("device", "timestamp", value, "local_median")
@@ -118,37 +93,14 @@ def find_runs(
     keep: Column,
     longest_pause: timedelta | None = None,
 ) -> DataFrame:
-    """Find the maximal runs of a device's consecutive sliced points with an equal ``label``.
+    """Find the maximal runs of a device's consecutive points with an equal, non-null ``label``.
 
     A pause above ``longest_pause`` also ends a run. A run has ``device``, ``label``,
     ``first_time``, ``last_time``, its number of ``points`` and the ``peak`` of ``value``;
     ``keep`` chooses runs by these columns.
     """
-    order = Window.partitionBy("device", "slice").orderBy("first_time")
-
-    def merged(runs: DataFrame, follows_directly: Column) -> DataFrame:
-        continues = follows_directly & (F.col("label") == F.lag("label").over(order))
-        if longest_pause is not None:
-            pause = micros_between(F.lag("last_time").over(order), "first_time")
-            continues &= pause <= micros(longest_pause)
-        outermost = F.lag("points").over(order).isNull() | F.lead("points").over(order).isNull()
-        so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return (
-            runs.withColumns({"_starts": F.when(continues, 0).otherwise(1), "_outer": outermost})
-            .withColumn("_run", F.sum("_starts").over(so_far))
-            .groupBy("device", "slice", "_run", "label")
-            .agg(
-                F.min("first_time").alias("first_time"),
-                F.max("last_time").alias("last_time"),
-                F.sum("points").alias("points"),
-                F.max("peak").alias("peak"),
-                F.bool_or("_outer").alias("_at_end"),
-            )
-        )
-
     singles = points.select(
-        "device",
-        "slice",
+        *DEVICE_SLICE,
         label.alias("label"),
         F.col("timestamp").alias("first_time"),
         F.col("timestamp").alias("last_time"),
@@ -156,19 +108,50 @@ def find_runs(
         F.col(value).alias("peak"),
     )
     # Only a slice's first and last run can go on in another slice. These meet in one group, where
-    # a run follows the one before it directly if the two come from different slices.
+    # a run follows the one before it directly only if the two come from different slices.
     return (
-        merged(singles, follows_directly=F.lit(True))
+        _merged_runs(singles, keep, longest_pause)
         .where(F.col("_at_end") | keep)
         .withColumns({"_origin": F.col("slice"), "slice": _slice_unless_at_end()})
-        .transform(merged, follows_directly=F.col("_origin") != F.lag("_origin").over(order))
+        .transform(_merged_runs, keep, longest_pause, must_differ="_origin")
         .where(keep)
         .select("device", "label", "first_time", "last_time", "points", "peak")
     )
 
 
-def _along_slice() -> WindowSpec:
-    return Window.partitionBy("device", "slice").orderBy("timestamp")
+def _merged_runs(
+    runs: DataFrame, keep: Column, longest_pause: timedelta | None, must_differ: str | None = None
+) -> DataFrame:
+    """Merge the neighbouring runs of each slice, and mark those ``_at_end`` of a cut series."""
+    order = along_slice("first_time")
+    before, after = F.lag("last_time").over(order), F.lead("first_time").over(order)
+    like_previous = F.col("label") == F.lag("label").over(order)
+    like_next = F.col("label") == F.lead("label").over(order)
+    continues = like_previous
+    if must_differ is not None:
+        continues &= F.col(must_differ) != F.lag(must_differ).over(order)
+    if longest_pause is not None:
+        continues &= micros_between(before, "first_time") <= micros(longest_pause)
+    marks = {
+        "_starts": F.when(continues, 0).otherwise(1),
+        "_may_merge": like_previous | like_next,
+        "_at_end": is_cut() & (before.isNull() | after.isNull()),
+    }
+    so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        runs.withColumns(marks)
+        # Most points stand alone and are not wanted, so they need not be numbered and grouped.
+        .where(F.col("_may_merge") | F.col("_at_end") | keep)
+        .withColumn("_run", F.sum("_starts").over(so_far))
+        .groupBy(*DEVICE_SLICE, "_run", "label")
+        .agg(
+            F.min("first_time").alias("first_time"),
+            F.max("last_time").alias("last_time"),
+            F.sum("points").alias("points"),
+            F.max("peak").alias("peak"),
+            F.bool_or("_at_end").alias("_at_end"),
+        )
+    )
 
 
 def _slice_unless_at_end() -> Column:

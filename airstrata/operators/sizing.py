@@ -1,0 +1,39 @@
+"""The size checks by which operators choose between two ways to the same result."""
+
+from pyspark.sql import DataFrame
+
+# Session settings: the rows above which one key is split over several tasks, and the input size
+# up to which saving a shuffle is not worth an extra scan.
+ROWS_PER_TASK = "spark.airstrata.rowsPerTask"
+SMALL_INPUT_BYTES = "spark.airstrata.smallInputBytes"
+DEFAULTS = {ROWS_PER_TASK: 100_000, SMALL_INPUT_BYTES: 2**30}
+
+
+def rows_per_task(rows: DataFrame) -> int:
+    """The most rows of one key that a task should get."""
+    return _setting(rows, ROWS_PER_TASK)
+
+
+def is_small_input(rows: DataFrame) -> bool:
+    """Whether the planned size of ``rows`` is within ``spark.airstrata.smallInputBytes``."""
+    return _planned_bytes(rows) <= _setting(rows, SMALL_INPUT_BYTES)
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the planned size of ``rows`` is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    settings = rows.sparkSession._jsparkSession.sessionState().conf()
+    return _planned_bytes(rows) <= settings.autoBroadcastJoinThreshold()
+
+
+def on_all_cores(scanned: DataFrame) -> DataFrame:
+    """Spread the rows of a scan that would leave most cores idle, ahead of costly work per row."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() < cores else scanned
+
+
+def _planned_bytes(rows: DataFrame) -> int:
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _setting(rows: DataFrame, name: str) -> int:
+    return int(rows.sparkSession.conf.get(name, str(DEFAULTS[name])))

@@ -1,66 +1,70 @@
-"""Finding the keys that hold too many rows for one task, and giving them a route of their own."""
+"""Finding the keys that hold too many rows for one task, and giving them a route of their own.
 
-from collections.abc import Callable
+Which keys count as hot decides only how work is spread. It never changes a result.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from airstrata.operators.sizing import is_small_input, rows_per_task
+
 Analysis = Callable[[DataFrame], DataFrame]
 
-# A key with more rows than this is hot. A sample finds it by about so many of its rows.
-ROWS_PER_TASK = 100_000
+# Hot keys are found in a sample that holds about so many rows of a key that just fills a task.
 SAMPLED_ROWS_PER_TASK = 100
 
-MAX_HOT_KEYS = 100_000
-MAX_SPLITS = 4096
-MAX_BUSY_DEVICES = 10_000
+# Only the hottest keys are split, which bounds their list. Any other key has fewer rows than each
+# of these, and so a tiny share of all.
+MAX_HOT_KEYS = 20_000
 
 
-def per_device(
-    rows: DataFrame,
-    analyse: Analysis,
-    rows_per_task: int = ROWS_PER_TASK,
-    analyse_busy: Analysis | None = None,
-) -> DataFrame:
-    """Run an analysis that treats each ``device`` on its own, shuffling most rows only once.
-
-    Ordinary devices are partitioned by code. That one shuffle serves every aggregation and window
-    whose keys include the device. Devices with more than about ``rows_per_task`` rows are left
-    spread out and go to ``analyse_busy``. It is ``analyse`` too by default, which must then
-    aggregate before it opens a window over a whole device.
+def find_hot_keys(rows: DataFrame, hashes: Sequence[Column]) -> list[list[int]]:
+    """For each of the ``hashes``, return its values that have too many rows for one task.
 
-    The busy devices are found at once, by a scan of the ``device`` column.
+    This runs at once. It reads only the hashed columns and shuffles only a sample's counts.
     """
-    analyse_busy = analyse_busy or analyse
-    busy = _busy_device_hashes(rows, rows_per_task)
-    if not busy:
-        return analyse(rows.repartition("device"))
-    if len(busy) > MAX_BUSY_DEVICES:
-        return analyse_busy(rows)
-    is_busy = F.xxhash64("device").isin(busy)
-    ordinary = analyse(rows.where(~is_busy).repartition("device"))
-    return ordinary.unionByName(analyse_busy(rows.where(is_busy)))
-
-
-def hot_keys(counts: DataFrame, rows_per_task: int) -> DataFrame:
-    """From ``_key`` hashes and their ``_rows``, pick those to split, and into how many ``_splits``.
-
-    The result has at most ``MAX_HOT_KEYS`` rows of a few numbers, so it is safe to broadcast. A
-    key left out is merely not split; it is small, or holds under 1/``MAX_HOT_KEYS`` of the rows.
-    """
-    splits = F.least(F.ceil(F.col("_rows") / rows_per_task), F.lit(MAX_SPLITS))
-    return (
-        counts.where(F.col("_rows") > rows_per_task)
-        .orderBy(F.desc("_rows"), "_key")
-        .limit(MAX_HOT_KEYS)
-        .withColumn("_splits", splits)
-        .drop("_rows")
+    limit = rows_per_task(rows)
+    fraction = min(SAMPLED_ROWS_PER_TASK / limit, 1.0)
+    hot = (
+        rows.sample(fraction, seed=0)
+        .select(F.posexplode(F.array(*hashes)).alias("position", "key"))
+        .groupBy("position", "key")
+        .count()
+        .where(F.col("count") > limit * fraction)
+        .orderBy(F.desc("count"), "position")
+        .take(MAX_HOT_KEYS)
     )
+    return [[row.key for row in hot if row.position == position] for position in range(len(hashes))]
+
+
+class BusyDevices:
+    """The devices in ``rows`` that send too much for one task."""
 
+    def __init__(self, rows: DataFrame):
+        self._rows = rows
+        (self._hashes,) = find_hot_keys(rows, [F.xxhash64("device")])
 
-def _busy_device_hashes(rows: DataFrame, rows_per_task: int) -> list[int]:
-    """Return up to one more than ``MAX_BUSY_DEVICES``, so that an overflow shows."""
-    fraction = min(SAMPLED_ROWS_PER_TASK / rows_per_task, 1.0)
-    counts = rows.select("device").sample(fraction, seed=0).groupBy(F.xxhash64("device")).count()
-    busy = counts.where(F.col("count") > rows_per_task * fraction)
-    return [key for key, _ in busy.orderBy(F.desc("count")).take(MAX_BUSY_DEVICES + 1)]
+    def include(self, code: str) -> Column:
+        """Whether the column ``code`` names a busy device."""
+        return F.xxhash64(code).isin(self._hashes)
+
+    def route(self, ordinary: Analysis, busy: Analysis) -> DataFrame:
+        """Unite two analyses: of ``ordinary`` rows, partitioned by device, and of ``busy`` ones.
+
+        The rows of the busy devices are left spread out, as they were read.
+        """
+        is_busy = self.include("device")
+        result = ordinary(self._rows.where(~is_busy).repartition("device"))
+        return result.unionByName(busy(self._rows.where(is_busy))) if self._hashes else result
+
+
+def per_device(rows: DataFrame, analyse: Analysis) -> DataFrame:
+    """Run an analysis that treats each ``device`` on its own, shuffling most rows only once.
+
+    One shuffle by device serves every aggregation and window whose keys include the device. Busy
+    devices and small inputs go without it, so ``analyse`` must aggregate before it opens a window
+    over a whole device.
+    """
+    return analyse(rows) if is_small_input(rows) else BusyDevices(rows).route(analyse, analyse)

@@ -1,14 +1,10 @@
 """Means kept as sums and counts, which add up across devices, batches and catalog copies."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, LongType
 
 from airstrata.functions.measures import for_readers
-from airstrata.operators.catalog import catalog_copies
-from airstrata.operators.joins import fits_broadcast
 from airstrata.schemas import MEASURES, schema_of
 
 TOTALS_SCHEMA = schema_of(
@@ -62,31 +58,3 @@ def means() -> list[Column]:
 def formatted_means() -> list[Column]:
     """The three ``avg_`` columns of gold, as text."""
     return [for_readers(mean_of(measure)).alias(f"avg_{measure}") for measure in MEASURES]
-
-
-def catalog_totals(
-    clean: DataFrame, devices: DataFrame, attributes: Sequence[str], keys: Sequence[str]
-) -> DataFrame:
-    """Totals per combination of catalog ``attributes`` and the readings' calendar ``keys``.
-
-    A catalog that passes the size check is broadcast, and only the groups' totals are shuffled.
-    A larger one is joined to the totals of each device.
-    """
-    copies = catalog_copies(devices, *attributes)
-    if fits_broadcast(copies):
-        placed = clean.join(F.broadcast(copies), "code")
-        return placed.groupBy(*attributes, *keys).agg(*weighted_totals())
-    by_device = device_totals(clean, devices, attributes, keys)
-    return by_device.groupBy(*attributes, *keys).agg(*summed_totals())
-
-
-def device_totals(
-    clean: DataFrame, devices: DataFrame, attributes: Sequence[str], keys: Sequence[str]
-) -> DataFrame:
-    """Totals per listed code, its catalog ``attributes`` and the readings' calendar ``keys``.
-
-    Readings are summed before they meet the catalog. The join then sees a few rows per device,
-    however much one device sends and however large the catalog is.
-    """
-    by_device = clean.groupBy("code", *keys).agg(*totals())
-    return times_copies(by_device.join(catalog_copies(devices, *attributes), "code"))

@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType
 
 from airstrata.operators.catalog import listed
-from airstrata.operators.cleaning import clean_readings
-from airstrata.operators.joins import prefilter
-from airstrata.operators.medallion import to_silver
+from airstrata.operators.joins import possibly_among
+from airstrata.operators.medallion import bronze_to_silver
 from airstrata.plans.layouts import SILVER
 from airstrata.schemas import schema_of
 from airstrata.storage.ledger import Ledger
@@ -33,6 +32,6 @@ class BackfilledSilver:
             self.ledger.pending(listed(devices).select("code", "area")), "new-devices"
         )
         codes = newcomers.select("code").distinct()
-        theirs = prefilter(readings, codes.withColumnRenamed("code", "device"))
-        batch = self.ledger.load(to_silver(clean_readings(theirs), newcomers), codes)
+        theirs = possibly_among(readings, newcomers.withColumnRenamed("code", "device"), "device")
+        batch = self.ledger.load(bronze_to_silver(theirs, newcomers), codes)
         return self.table.read_batch(batch)

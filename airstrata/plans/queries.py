@@ -11,7 +11,7 @@ from airstrata.config import JobPaths
 from airstrata.operators.catalog import latest_export
 from airstrata.operators.cleaning import clean_readings
 from airstrata.operators.joins import join_matching_nulls
-from airstrata.operators.medallion import AREA_MONTH, bronze_to_gold, to_silver
+from airstrata.operators.medallion import AREA_MONTH, bronze_to_gold, bronze_to_silver
 from airstrata.plans.backfill import BackfilledSilver
 from airstrata.plans.batches import date_batches, split_off_newest_delivery
 from airstrata.plans.catalog_changes import KnownDevices, catalog_history
@@ -175,5 +175,5 @@ def _paths(spark: SparkSession, output_dir: str | None) -> JobPaths:
 def _with_silver(spark: SparkSession, data_dir: str, output_dir: str | None) -> Lakehouse:
     readings, devices = load_fleet(spark, data_dir)
     layers = Lakehouse(spark, _paths(spark, output_dir))
-    layers.silver.write(to_silver(clean_readings(readings), devices))
+    layers.silver.write(bronze_to_silver(readings, devices))
     return layers

@@ -8,7 +8,7 @@ from pyspark.sql.types import DataType, DateType, StructType
 
 from airstrata.functions.clock import is_among_months, utc_date
 from airstrata.operators.cleaning import with_code, with_month
-from airstrata.operators.joins import prefilter
+from airstrata.operators.joins import possibly_among
 from airstrata.plans.layouts import by_period, with_period
 from airstrata.schemas import READING_FIELDS, READING_SCHEMA, schema_of
 from airstrata.storage.versioned import VersionedTable
@@ -49,10 +49,9 @@ class SeenRows:
         )
 
     def _stored_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the batch's months; for a small batch, of its devices' days only."""
-        device_day = F.xxhash64("device", utc_date("timestamp")).alias("device_day")
+        """The stored rows of the batch's months, less most of those of other devices or days."""
         stored = self.table.read_partitions_of(with_period(rows, "timestamp"))
-        return prefilter(stored.select("*", device_day), rows.select(device_day).distinct())
+        return possibly_among(stored, rows, "device", utc_date("timestamp"))
 
 
 class CleanReadings:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import utc_date
 from airstrata.operators.catalog import catalog_copies
 from airstrata.operators.cleaning import first_arrivals, with_finite_measures
+from airstrata.operators.skew import per_device
 from airstrata.schemas import READING_FIELDS
 
 
@@ -21,10 +22,12 @@ def daily_profile(readings: DataFrame) -> DataFrame:
             *missing,
         )
     )
-    calendar = readings.agg(F.sequence(F.min("received"), F.max("received")).alias("days"))
-    return calendar.select(F.explode("days").alias("received")).join(
-        delivered, "received", "left"
-    ).fillna(0)
+    return (
+        readings.agg(F.sequence(F.min("received"), F.max("received")).alias("calendar"))
+        .select(F.explode("calendar").alias("received"))
+        .join(delivered, "received", "left")
+        .fillna(0)
+    )
 
 
 def arrival_delays(readings: DataFrame) -> DataFrame:
@@ -50,22 +53,23 @@ def arrival_delays(readings: DataFrame) -> DataFrame:
 
 def resend_rates(readings: DataFrame) -> DataFrame:
     """Per device: rows, distinct readings, rows resent on a later day and the share of resends."""
-    per_reading = (
-        readings.groupBy(*READING_FIELDS, "received")
-        .agg(F.count("*").alias("rows"))
-        .groupBy(*READING_FIELDS)
-        .agg(F.sum("rows").alias("rows"), F.min_by("rows", "received").alias("on_first_day"))
-    )
-    resent = F.col("delivered_rows") - F.col("readings")
-    return (
-        per_reading.groupBy("device")
-        .agg(
-            F.sum("rows").alias("delivered_rows"),
-            F.count("*").alias("readings"),
-            F.sum(F.col("rows") - F.col("on_first_day")).alias("resent_later"),
+
+    def counted(rows: DataFrame) -> DataFrame:
+        return (
+            rows.groupBy(*READING_FIELDS, "received")
+            .agg(F.count("*").alias("rows"))
+            .groupBy(*READING_FIELDS)
+            .agg(F.sum("rows").alias("rows"), F.min_by("rows", "received").alias("on_first_day"))
+            .groupBy("device")
+            .agg(
+                F.sum("rows").alias("delivered_rows"),
+                F.count("*").alias("readings"),
+                F.sum(F.col("rows") - F.col("on_first_day")).alias("resent_later"),
+            )
         )
-        .withColumn("resend_share", resent / F.col("delivered_rows"))
-    )
+
+    share = (F.col("delivered_rows") - F.col("readings")) / F.col("delivered_rows")
+    return per_device(readings, counted).withColumn("resend_share", share)
 
 
 def flooding_devices(readings: DataFrame, min_percent: int = 5) -> DataFrame:
@@ -93,7 +97,7 @@ def reconciliation(readings: DataFrame, devices: DataFrame) -> DataFrame:
     has_sender, is_listed = F.col("code").isNotNull(), F.col("copies").isNotNull()
     readings_of_sender = F.col("count")
     clean = (
-        first_arrivals(readings)
+        per_device(readings, first_arrivals)
         .groupBy(F.col("first_received").alias("received"), F.col("device").alias("code"))
         .count()
         .join(catalog_copies(devices), "code", "left")

@@ -7,6 +7,7 @@ from airstrata.functions.clock import utc_date
 from airstrata.functions.logic import any_of, names_that_apply
 from airstrata.functions.measures import is_finite, is_possible
 from airstrata.operators.cleaning import distinct_readings, is_attributable
+from airstrata.operators.skew import per_device
 from airstrata.schemas import MEASURES, READING_FIELDS
 
 
@@ -17,15 +18,14 @@ def conflicts(readings: DataFrame) -> DataFrame:
         partly_missing = F.count(measure).between(1, F.count("*") - 1)
         return partly_missing | ~F.min(measure).eqNullSafe(F.max(measure))
 
-    return (
-        distinct_readings(readings.where(is_attributable()))
-        .groupBy("device", "timestamp")
-        .agg(
+    def per_instant(rows: DataFrame) -> DataFrame:
+        instants = distinct_readings(rows).groupBy("device", "timestamp")
+        return instants.agg(
             F.count("*").alias("versions"),
             *(differs(measure).alias(f"{measure}_differs") for measure in MEASURES),
         )
-        .where(F.col("versions") > 1)
-    )
+
+    return per_device(readings.where(is_attributable()), per_instant).where(F.col("versions") > 1)
 
 
 def broken_rules(readings: DataFrame) -> DataFrame:

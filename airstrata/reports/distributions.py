@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.operators.catalog import with_catalog
-from airstrata.operators.cleaning import by_measure, finite_readings
+from airstrata.operators.catalog import finite_with_catalog
+from airstrata.operators.cleaning import by_measure
 from airstrata.operators.medallion import AREA_MONTH
 from airstrata.operators.moments import scatter, weighted_moments
 from airstrata.operators.quantiles import exact_percentiles
@@ -41,5 +41,4 @@ def monthly_percentiles(
 
 
 def _values(readings: DataFrame, devices: DataFrame) -> DataFrame:
-    placed = with_catalog(finite_readings(readings), devices, "area")
-    return by_measure(placed, *AREA_MONTH, "copies")
+    return by_measure(finite_with_catalog(readings, devices, "area"), *AREA_MONTH, "copies")

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import utc_date
-from airstrata.operators.catalog import device_areas, with_catalog
-from airstrata.operators.cleaning import by_measure, finite_readings, is_attributable
+from airstrata.operators.catalog import device_areas, finite_with_catalog
+from airstrata.operators.cleaning import by_measure, is_attributable
 from airstrata.operators.medallion import AREA_MONTH
-from airstrata.operators.totals import catalog_totals, means
+from airstrata.operators.totals import means, weighted_totals
 from airstrata.schemas import READING_FIELDS
 
 # 2**14 registers give a standard error of 0.8%.
@@ -45,7 +45,7 @@ def quantiles_by_type(
     The sketch takes no weights, so there is one per number of catalog copies. Evenly spaced
     values drawn from each stand in for its rows and are then ranked together.
     """
-    values = by_measure(with_catalog(finite_readings(readings), devices, "type"), "type", "copies")
+    values = by_measure(finite_with_catalog(readings, devices, "type"), "type", "copies")
     midpoints = F.lit((np.arange(QUANTILE_RESOLUTION) + 0.5) / QUANTILE_RESOLUTION)
     stand_ins = (
         values.where(F.col("value").isNotNull())
@@ -76,6 +76,9 @@ def sampled_means(readings: DataFrame, devices: DataFrame, fraction: float = 0.1
     lets the sample be taken before resends are removed, and a rerun draws the same readings.
     """
     draw = F.pmod(F.xxhash64(*READING_FIELDS, F.lit("sample")), F.lit(SAMPLE_RESOLUTION))
-    sample = finite_readings(readings.where(draw < fraction * SAMPLE_RESOLUTION))
-    totals = catalog_totals(sample, devices, ["area"], ["month"])
-    return totals.select(*AREA_MONTH, F.col("readings").alias("sampled"), *means())
+    return (
+        finite_with_catalog(readings.where(draw < fraction * SAMPLE_RESOLUTION), devices, "area")
+        .groupBy(*AREA_MONTH)
+        .agg(*weighted_totals())
+        .select(*AREA_MONTH, F.col("readings").alias("sampled"), *means())
+    )

@@ -1,21 +1,30 @@
 """Mean measures along different cuts. NaN and infinite values count as missing throughout."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import iso_weekday, utc_date, utc_hour, utc_year
 from airstrata.functions.measures import is_finite
+from airstrata.operators.catalog import catalog_copies, finite_with_catalog
 from airstrata.operators.cleaning import finite_readings
 from airstrata.operators.medallion import AREA_MONTH
 from airstrata.operators.skew import per_device
-from airstrata.operators.totals import catalog_totals, device_totals, mean_of, means, summed_totals
+from airstrata.operators.totals import (
+    mean_of,
+    means,
+    summed_totals,
+    times_copies,
+    totals,
+    weighted_totals,
+)
 from airstrata.schemas import MEASURES
 
 
 def year_month_trend(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Means per area, year and month, beside the CO2 mean one and twelve months earlier."""
-    totals = catalog_totals(_with_year(readings), devices, ["area"], ["year", "month"])
-    monthly = totals.select("area", "year", "month", "readings", *means())
+    monthly = _area_means(readings, devices, year=utc_year("timestamp"), month=F.col("month"))
     calendar = Window.partitionBy("area").orderBy(F.col("year") * 12 + F.col("month"))
 
     def co2_before(months: int) -> Column:
@@ -30,7 +39,7 @@ def subtotals(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Means and senders per area and month, per area, per month and overall; see ``level``."""
     level = F.get(F.lit(["area_month", "area", "month", "total"]), F.grouping_id().cast("int"))
     return (
-        device_totals(per_device(readings, finite_readings), devices, ["area"], ["month"])
+        _device_totals(readings, devices, ["area"], ["month"])
         .cube(*AREA_MONTH)
         .agg(level.alias("level"), F.count_distinct("code").alias("senders"), *summed_totals())
         .select("level", *AREA_MONTH, "readings", "senders", *means())
@@ -41,7 +50,7 @@ def customer_months(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Senders, readings and means per customer, device type, year and month."""
     attributes, calendar = ("customer", "type"), ("year", "month")
     return (
-        device_totals(per_device(readings, _with_year), devices, attributes, calendar)
+        _device_totals(_dated(readings), devices, attributes, calendar)
         .groupBy(*attributes, *calendar)
         .agg(F.count("*").alias("senders"), *summed_totals())
         .select(*attributes, *calendar, "senders", "readings", *means())
@@ -76,20 +85,42 @@ def highest_co2_devices(readings: DataFrame, devices: DataFrame, places: int = 1
 
 def weekly_rhythm(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Means per area, UTC weekday (1 is Monday) and hour."""
-    slot = {"weekday": iso_weekday(utc_date("timestamp")), "hour": utc_hour("timestamp")}
-    totals = catalog_totals(_dated(readings).withColumns(slot), devices, ["area"], list(slot))
-    return totals.select("area", *slot, "readings", *means())
+    weekday, hour = iso_weekday(utc_date("timestamp")), utc_hour("timestamp")
+    return _area_means(readings, devices, weekday=weekday, hour=hour)
 
 
 def _dated(readings: DataFrame) -> DataFrame:
-    return finite_readings(readings.where(F.col("timestamp").isNotNull()))
+    return readings.where(F.col("timestamp").isNotNull())
+
+
+def _area_means(readings: DataFrame, devices: DataFrame, **calendar: Column) -> DataFrame:
+    """The number and the means of the dated readings per area and the named ``calendar`` parts."""
+    return (
+        finite_with_catalog(_dated(readings), devices, "area")
+        .withColumns(calendar)
+        .groupBy("area", *calendar)
+        .agg(*weighted_totals())
+        .select("area", *calendar, "readings", *means())
+    )
+
+
+def _device_totals(
+    readings: DataFrame, devices: DataFrame, attributes: Sequence[str], calendar: Sequence[str]
+) -> DataFrame:
+    """Totals per listed code, its catalog ``attributes`` and ``calendar``: month, year or both.
+
+    Readings are summed before they meet the catalog. The join then sees a few rows per device,
+    however much one device sends and however large the catalog is.
+    """
 
+    def summed(rows: DataFrame) -> DataFrame:
+        dated = finite_readings(rows).withColumn("year", utc_year("timestamp"))
+        return dated.groupBy("code", *calendar).agg(*totals())
 
-def _with_year(readings: DataFrame) -> DataFrame:
-    return _dated(readings).withColumn("year", utc_year("timestamp"))
+    copies = catalog_copies(devices, *attributes)
+    return times_copies(per_device(readings, summed).join(copies, "code"))
 
 
 def _device_months(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Totals per device and month, once in each distinct area of the device."""
-    areas = devices.select("code", "area").distinct()
-    return device_totals(per_device(readings, finite_readings), areas, ["area"], ["month"])
+    return _device_totals(readings, devices.select("code", "area").distinct(), ["area"], ["month"])

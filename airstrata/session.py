@@ -1,10 +1,12 @@
 """Spark settings. The library works in any session; it neither creates nor stops one by itself."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 # Streaming state on the executors' disks rather than on their heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -20,7 +22,11 @@ def session_builder(name: str) -> SparkSession.Builder:
         map={
             "spark.sql.session.timeZone": "UTC",
             "spark.sql.adaptive.enabled": "true",
+            # Readings need no sorting to meet a catalog whose partitions prove to be this small.
+            "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
             "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+            # Recording the Python line behind every column makes building a plan three times slower.
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
         }
     )
@@ -37,3 +43,9 @@ def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
     finally:
         for key in unset:
             spark.conf.unset(key)
+
+
+def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the readers opened in the block list folders in one task per core, not per folder."""
+    tasks = str(spark.sparkContext.defaultParallelism)
+    return default_settings(spark, {LISTING_TASKS: tasks})

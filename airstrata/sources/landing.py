@@ -10,6 +10,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from airstrata.errors import reported
 from airstrata.schemas import DELIVERY_SCHEMA, DEVICE_SCHEMA, READING_SCHEMA
+from airstrata.session import listing_per_core
 from airstrata.storage.filesystem import escape_glob
 
 # The files of a landing folder that hold readings, as a glob and as a regular expression.
@@ -38,8 +39,8 @@ def read_sensor_files(spark: SparkSession, landing: str) -> DataFrame:
     The folder's date does not become a column: it would tell apart copies of a reading that
     arrive on different days. Raises ``FileNotFoundError`` if no file matches.
     """
-    with reported(f"read the sensor files in {landing}"), _required(f"{landing}/{SENSOR_FILES}"):
-        return _scan(_json(spark.read), landing)
+    with reported(f"read the sensor files in {landing}"):
+        return _scan_now(spark, _json(spark.read), landing)
 
 
 def stream_sensor_files(
@@ -59,7 +60,7 @@ def stream_deliveries(
 
 def read_named_sensor_files(spark: SparkSession, landing: str, paths: Sequence[str]) -> DataFrame:
     """Read just the sensor files at ``paths`` below ``landing``."""
-    with reported(f"read {len(paths)} sensor files in {landing}"):
+    with reported(f"read {len(paths)} sensor files in {landing}"), listing_per_core(spark):
         return _json(spark.read).load([escape_glob(f"{landing}/{path}") for path in paths])
 
 
@@ -71,8 +72,8 @@ def with_origin(rows: DataFrame) -> DataFrame:
 
 def read_sensor_lines(spark: SparkSession, landing: str) -> DataFrame:
     """Read the sensor files unparsed, as ``path`` and ``line``, for the line-level checks."""
-    with reported(f"read the sensor files in {landing}"), _required(f"{landing}/{SENSOR_FILES}"):
-        lines = _scan(spark.read.format("text"), landing)
+    with reported(f"read the sensor files in {landing}"):
+        lines = _scan_now(spark, spark.read.format("text"), landing)
     return lines.select(_path_below_landing().alias("path"), F.col("value").alias("line"))
 
 
@@ -81,9 +82,7 @@ def list_sensor_files(spark: SparkSession, landing: str) -> DataFrame:
 
     Raises ``FileNotFoundError`` if no file matches.
     """
-    with _required(f"{landing}/{SENSOR_FILES}"):
-        files = _scan(spark.read.format("binaryFile"), landing)
-    return files.select(
+    return _scan_now(spark, spark.read.format("binaryFile"), landing).select(
         _path_below_landing().alias("path"),
         F.col("length").alias("size"),
         F.col("modificationTime").alias("modified"),
@@ -112,6 +111,11 @@ def _scan(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame
     return rows.where(F.substring_index("_metadata.file_path", "/", -2).startswith("received="))
 
 
+def _scan_now(spark: SparkSession, reader: DataFrameReader, landing: str) -> DataFrame:
+    with _required(f"{landing}/{SENSOR_FILES}"), listing_per_core(spark):
+        return _scan(reader, landing)
+
+
 def _path_below_landing() -> Column:
     # The metadata column holds a URI, in which a plus sign is not an encoded space.
     encoded = F.substring_index("_metadata.file_path", "/", -2)

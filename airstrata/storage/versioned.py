@@ -25,15 +25,23 @@ NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclass(frozen=True)
 class Version:
-    """The batches applied so far, one per version, and the folders that hold the rows."""
+    """The folders that hold a table's rows, and the version that each known batch created.
 
-    batches: list[str] = field(default_factory=list)
+    Versions count from 1; the empty table is version 0.
+    """
+
+    number: int = 0
+    batches: dict[str, int] = field(default_factory=dict)
     folders: list[str] = field(default_factory=list)
 
-    @property
-    def number(self) -> int:
-        """Versions count from 1; the empty table is version 0."""
-        return len(self.batches)
+    def followed_by(self, batch: str, folders: list[str]) -> "Version":
+        """Describe the next version.
+
+        A batch named ``series#step`` replaces the earlier step of its series. A stream repeats
+        only its last batch, so the record stays small however long the stream runs.
+        """
+        known = {name: n for name, n in self.batches.items() if _series(name) != _series(batch)}
+        return Version(self.number + 1, known | {batch: self.number + 1}, folders)
 
 
 class VersionedTable:
@@ -73,8 +81,8 @@ class VersionedTable:
         return self._read(self._touched(self.version().folders, rows))
 
     def read_batch(self, batch: str) -> DataFrame:
-        """Return the rows that applying ``batch`` wrote, however long ago that was."""
-        number = self.version().batches.index(batch) + 1
+        """Return the rows that applying ``batch`` wrote, even if they were compacted since."""
+        number = self.version().batches[batch]
         before = set(self.version(number - 1).folders)
         return self._read([f for f in self.version(number).folders if f not in before])
 
@@ -115,7 +123,7 @@ class VersionedTable:
             writers = min(self.spark.sparkContext.defaultParallelism, len(rows.inputFiles()) // 2)
             rows = rows.coalesce(max(writers, math.ceil(sum(sizes.values()) / target_file_bytes)))
         self._apply(
-            f"compaction-{uuid4().hex}",
+            f"compaction#{uuid4().hex}",
             lambda stored: [f for f in stored if f not in sizes] + self._write(rows),
         )
 
@@ -150,7 +158,7 @@ class VersionedTable:
     def _apply(self, batch: str, change: Callable[[list[str]], list[str]]) -> None:
         current = self.version()
         if batch not in current.batches:
-            new = Version([*current.batches, batch], change(current.folders))
+            new = current.followed_by(batch, change(current.folders))
             self._files.create_text(self._version_file(new.number), json.dumps(asdict(new)))
 
     def _write(self, rows: DataFrame) -> list[str]:
@@ -184,3 +192,7 @@ class VersionedTable:
 
 def _partition(folder: str) -> str:
     return folder.partition("/")[2]
+
+
+def _series(batch: str) -> str:
+    return batch.partition("#")[0]

@@ -1,6 +1,8 @@
 """Working space in the shared folder that the cluster names in ``spark.checkpoint.dir``."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -46,3 +48,16 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     folder = scratch_folder(spark, purpose)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
+
+
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``rows`` on the executors for the block. What a lost executor held is computed again.
+
+    Unlike :func:`materialize` this leaves nothing behind, which suits jobs that never end.
+    """
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()

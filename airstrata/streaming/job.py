@@ -5,9 +5,12 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from airstrata.session import STATE_ON_DISK, default_settings
+from airstrata.session import STATE_ON_DISK, default_settings, listing_per_core
 from airstrata.storage.filesystem import Files
 from airstrata.storage.layers import Layout
+from airstrata.storage.workspace import cached
+
+QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
 
 class StreamJob(ABC):
@@ -31,7 +34,8 @@ class StreamJob(ABC):
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", self.checkpoint)
-        with default_settings(stream.sparkSession, STATE_ON_DISK):
+        spark = stream.sparkSession
+        with default_settings(spark, STATE_ON_DISK), listing_per_core(spark):
             return writer.trigger(**trigger).start()
 
 
@@ -68,6 +72,11 @@ class TableJob(StreamJob):
         """Bring the tables up to date with one batch of delivered rows."""
 
     def writer(self, stream: DataFrame) -> DataStreamWriter:
-        return stream.writeStream.foreachBatch(
-            lambda rows, number: self.apply(rows, f"stream-{number}")
-        )
+        return stream.writeStream.foreachBatch(self._apply_numbered)
+
+    def _apply_numbered(self, rows: DataFrame, number: int) -> None:
+        # The query's id lives in the checkpoint. If that is lost, numbers start again under a new
+        # id, and so no table mistakes a new batch for one that it holds.
+        query = rows.sparkSession.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
+        with cached(rows):
+            self.apply(rows, f"{query}#{number}")

@@ -8,12 +8,14 @@ from pyspark.sql.types import DoubleType, FloatType, LongType, StringType, Times
 
 from airstrata.functions.clock import epoch_hour, micros, start_of_hour
 from airstrata.functions.measures import is_finite
+from airstrata.operators.catalog import catalog_copies, with_catalog
 from airstrata.operators.cleaning import is_attributable, with_code, with_finite_measures
-from airstrata.operators.totals import TOTALS_SCHEMA, catalog_totals, means, summed_totals
+from airstrata.operators.totals import TOTALS_SCHEMA, means, summed_totals, weighted_totals
 from airstrata.plans.layouts import by_period, with_period
 from airstrata.plans.seen import SeenRows
 from airstrata.schemas import READING_SCHEMA, schema_of
 from airstrata.storage.versioned import VersionedTable
+from airstrata.storage.workspace import cached
 from airstrata.streaming.job import TableJob
 
 AREA_HOURS = by_period(schema_of(TOTALS_SCHEMA, area=StringType(), hour_start=TimestampType()))
@@ -40,9 +42,13 @@ class HourlyMeansStream(TableJob):
     def apply(self, rows: DataFrame, batch: str) -> None:
         unseen = self.seen.insert_unseen(rows.where(is_attributable()), batch)
         clean = with_code(with_finite_measures(unseen))
-        hours = clean.withColumn("hour_start", start_of_hour(epoch_hour("timestamp")))
-        added = catalog_totals(hours, self.devices, ["area"], ["hour_start"])
-        self.table.upsert(with_period(added, "hour_start"), _per_hour, batch)
+        added = (
+            with_catalog(clean, catalog_copies(self.devices, "area"))
+            .groupBy("area", start_of_hour(epoch_hour("timestamp")).alias("hour_start"))
+            .agg(*weighted_totals())
+        )
+        with cached(with_period(added, "hour_start")) as changes:
+            self.table.upsert(changes, _per_hour, batch)
 
     def read(self) -> DataFrame:
         return self.table.read().select("area", "hour_start", "readings", *means())

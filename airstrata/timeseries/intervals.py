@@ -2,56 +2,46 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import micros, micros_between, utc_month
 from airstrata.operators.catalog import device_areas
 from airstrata.operators.cleaning import is_attributable
-from airstrata.operators.skew import ROWS_PER_TASK
 from airstrata.operators.medallion import AREA_MONTH
-from airstrata.operators.points import sliced_co2_points
+from airstrata.operators.points import co2_rows
 from airstrata.operators.quantiles import values_at_ranks
-from airstrata.operators.series import with_next_time, with_slice
+from airstrata.operators.series import DEVICE_SLICE, is_cut, points_with_next_time
+from airstrata.operators.slices import Slices, with_slice
+from airstrata.storage.workspace import materialize
 
 SECOND = micros(timedelta(seconds=1))
 HOUR = micros(timedelta(hours=1))
 
 
-def outages(readings: DataFrame, factor: float = 3, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+def outages(readings: DataFrame, factor: float = 3) -> DataFrame:
     """The pauses longer than ``factor`` times the device's usual interval, its lower median."""
     dated = readings.where(is_attributable()).select("device", "timestamp")
-    instants = with_slice(dated, rows_per_task).select("device", "slice", "timestamp").distinct()
+    slices = Slices(dated)
     intervals = (
-        with_next_time(instants)
+        points_with_next_time(slices.assign(dated))
         .where(F.col("next_time").isNotNull())
-        .withColumn("value", micros_between("timestamp", "next_time"))
+        .select(*DEVICE_SLICE, "timestamp", micros_between("timestamp", "next_time").alias("value"))
     )
-    usual = values_at_ranks(
-        intervals.groupBy("device", "value").agg(F.count("*").alias("weight")),
-        keys=["device"],
-        ranks={"usual": lambda n_values: F.floor((n_values - 1) / 2)},
-    )
-    # Copied to each of its device's slices, the median meets the intervals where they already are.
-    usual_per_slice = instants.select("device", "slice").distinct().join(usual, "device")
-    return (
-        intervals.join(usual_per_slice, ["device", "slice"])
-        .where(F.col("value") > F.col("usual") * factor)
-        .select(
-            "device",
-            F.col("timestamp").alias("gap_start"),
-            F.col("next_time").alias("gap_end"),
-            (F.col("value") / SECOND).alias("gap_seconds"),
-            (F.col("usual") / SECOND).alias("usual_seconds"),
-        )
+    compared = _with_median_of_whole_devices(intervals.where(~is_cut()))
+    if slices.has_cuts:
+        compared = compared.unionByName(_with_median_of_cut_devices(intervals.where(is_cut())))
+    return compared.where(F.col("value") > F.col("usual") * factor).select(
+        "device",
+        F.col("timestamp").alias("gap_start"),
+        F.timestamp_micros(F.unix_micros("timestamp") + F.col("value")).alias("gap_end"),
+        (F.col("value") / SECOND).alias("gap_seconds"),
+        (F.col("usual") / SECOND).alias("usual_seconds"),
     )
 
 
 def time_weighted_co2(
-    readings: DataFrame,
-    devices: DataFrame,
-    longest_hold: timedelta = timedelta(hours=2),
-    rows_per_task: int = ROWS_PER_TASK,
+    readings: DataFrame, devices: DataFrame, longest_hold: timedelta = timedelta(hours=2)
 ) -> DataFrame:
     """Mean CO2 per area and month, each value weighted by the time until the device's next one.
 
@@ -59,7 +49,7 @@ def time_weighted_co2(
     """
     held = F.least(micros_between("timestamp", "next_time"), F.lit(micros(longest_hold))) / HOUR
     return (
-        with_next_time(sliced_co2_points(readings, rows_per_task))
+        points_with_next_time(with_slice(co2_rows(readings)))
         .where(F.col("next_time").isNotNull())
         .groupBy("device", utc_month("timestamp").alias("month"))
         .agg(F.sum(held).alias("hours"), F.sum(held * F.col("CO2_level")).alias("ppm_hours"))
@@ -70,3 +60,20 @@ def time_weighted_co2(
             (F.sum("ppm_hours") / F.sum("hours")).alias("mean_CO2_level"),
         )
     )
+
+
+def _with_median_of_whole_devices(intervals: DataFrame) -> DataFrame:
+    """These devices already lie in one task each, so their medians need no shuffle."""
+    lower_median = F.expr("percentile_disc(0.5) WITHIN GROUP (ORDER BY value)")
+    return intervals.withColumn("usual", lower_median.over(Window.partitionBy(DEVICE_SLICE)))
+
+
+def _with_median_of_cut_devices(intervals: DataFrame) -> DataFrame:
+    intervals = materialize(intervals, "intervals")
+    medians = values_at_ranks(
+        intervals.groupBy("device", "value").agg(F.count("*").alias("weight")),
+        keys=["device"],
+        ranks={"usual": lambda n_values: F.floor((n_values - 1) / 2)},
+    )
+    # One row per cut device, so MAX_HOT_KEYS bounds this broadcast.
+    return intervals.join(F.broadcast(medians.select("device", "usual")), "device")

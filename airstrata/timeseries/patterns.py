@@ -1,49 +1,30 @@
-"""Episodes, stuck stretches and spikes in each device's CO2."""
+"""Episodes, stuck stretches and spikes in each device's CO2, as ``co2_series`` gives it."""
 
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.operators.skew import ROWS_PER_TASK
-from airstrata.operators.points import sliced_co2_points
 from airstrata.operators.series import far_from_neighbours, find_runs
 
 RUN_COLUMNS = ("device", "first_time", "last_time", "points")
 
 
 def episodes_above(
-    readings: DataFrame,
-    limit: float = 1000,
-    longest_pause: timedelta = timedelta(hours=3),
-    rows_per_task: int = ROWS_PER_TASK,
+    series: DataFrame, limit: float = 1000, longest_pause: timedelta = timedelta(hours=3)
 ) -> DataFrame:
     """The stretches in which CO2 stayed above ``limit`` with no pause over ``longest_pause``."""
-    runs = find_runs(
-        sliced_co2_points(readings, rows_per_task),
-        label=F.col("CO2_level") > limit,
-        value="CO2_level",
-        keep=F.col("label"),
-        longest_pause=longest_pause,
-    )
+    above = F.when(F.col("CO2_level") > limit, True)
+    runs = find_runs(series, above, "CO2_level", F.col("label").isNotNull(), longest_pause)
     return runs.select(*RUN_COLUMNS, F.col("peak").alias("peak_CO2_level"))
 
 
-def stuck_runs(
-    readings: DataFrame, min_points: int = 6, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def stuck_runs(series: DataFrame, min_points: int = 6) -> DataFrame:
     """The stretches of at least ``min_points`` consecutive points with exactly the same CO2."""
-    runs = find_runs(
-        sliced_co2_points(readings, rows_per_task),
-        label=F.col("CO2_level"),
-        value="CO2_level",
-        keep=F.col("points") >= min_points,
-    )
+    runs = find_runs(series, F.col("CO2_level"), "CO2_level", F.col("points") >= min_points)
     return runs.select(*RUN_COLUMNS, F.col("label").alias("CO2_level"))
 
 
-def spikes(
-    readings: DataFrame, jump: float = 500, reach: int = 3, rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+def spikes(series: DataFrame, jump: float = 500, reach: int = 3) -> DataFrame:
     """The points over ``jump`` ppm from the median of themselves and ``reach`` points each side."""
-    return far_from_neighbours(sliced_co2_points(readings, rows_per_task), "CO2_level", reach, jump)
+    return far_from_neighbours(series, "CO2_level", reach, jump)

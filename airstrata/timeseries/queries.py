@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airstrata.operators.points import co2_series
 from airstrata.sources.tables import load_fleet, load_readings
 from airstrata.storage.layers import store
 from airstrata.storage.workspace import new_folder
@@ -38,17 +39,17 @@ def rolling_co2_mean(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def high_co2_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a device's CO2 stayed above 1000 ppm."""
-    return patterns.episodes_above(load_readings(spark, data_dir))
+    return patterns.episodes_above(co2_series(load_readings(spark, data_dir)))
 
 
 def stuck_sensor_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stretches in which a device kept sending one CO2 value under new timestamps."""
-    return patterns.stuck_runs(load_readings(spark, data_dir))
+    return patterns.stuck_runs(co2_series(load_readings(spark, data_dir)))
 
 
 def co2_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Isolated CO2 values that lie far from the same device's neighbouring ones."""
-    return patterns.spikes(load_readings(spark, data_dir))
+    return patterns.spikes(co2_series(load_readings(spark, data_dir)))
 
 
 def device_drift_vs_area(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,16 +3,26 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from airstrata.functions.clock import start_of_hour, utc_date
+from airstrata.functions.clock import epoch_hour, start_of_hour, utc_date
 from airstrata.operators.cleaning import distinct_readings, is_attributable, with_finite_measures
-from airstrata.operators.points import hourly_co2
+from airstrata.operators.points import co2_points
+from airstrata.operators.skew import per_device
 from airstrata.schemas import MEASURES
 
 
 def daily_summary(readings: DataFrame) -> DataFrame:
     """Count, time span, finite means and highest CO2 of each device's readings per UTC day."""
+    return per_device(readings.where(is_attributable()), _summarised_days)
+
+
+def hourly_grid(readings: DataFrame, longest_fill: int = 6) -> DataFrame:
+    """Each device's mean CO2 per hour, with gaps of up to ``longest_fill`` hours interpolated."""
+    return per_device(readings, lambda rows: _filled_hours(rows, longest_fill))
+
+
+def _summarised_days(readings: DataFrame) -> DataFrame:
     return (
-        with_finite_measures(distinct_readings(readings.where(is_attributable())))
+        with_finite_measures(distinct_readings(readings))
         .groupBy("device", utc_date("timestamp").alias("day"))
         .agg(
             F.count("*").alias("readings"),
@@ -24,15 +34,16 @@ def daily_summary(readings: DataFrame) -> DataFrame:
     )
 
 
-def hourly_grid(readings: DataFrame, longest_fill: int = 6) -> DataFrame:
-    """Each device's mean CO2 per hour, with gaps of up to ``longest_fill`` hours interpolated."""
+def _filled_hours(readings: DataFrame, longest_fill: int) -> DataFrame:
     # A device has one row per hour here, so the calendar bounds this window.
     hours = Window.partitionBy("device").orderBy("hour")
     step, distance = F.col("step"), F.col("distance")
     last_step = F.when(distance <= longest_fill + 1, distance - 1).otherwise(0)
     rise = F.when(step > 0, F.col("change") * step / distance).otherwise(0.0)
     return (
-        hourly_co2(readings)
+        co2_points(readings)
+        .groupBy("device", epoch_hour("timestamp").alias("hour"))
+        .agg(F.avg("CO2_level").alias("CO2_level"))
         .withColumn("distance", F.lead("hour").over(hours) - F.col("hour"))
         .withColumn("change", F.lead("CO2_level").over(hours) - F.col("CO2_level"))
         .withColumn("step", F.explode(F.sequence(F.lit(0), last_step)))

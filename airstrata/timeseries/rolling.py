@@ -1,70 +1,118 @@
 """A trailing mean whose cost does not grow with the number of points in the window.
 
-Spark sums a sliding frame afresh for every row, which is quadratic for a busy device. Here time
-is cut into blocks as long as the window, so that a point's window is the part of its own block up
-to itself, plus the part of the block before that has not yet expired. Both are running sums. No
-value is ever subtracted, so one huge reading cannot spoil the means that come after it.
+Spark sums a sliding frame afresh for every row, which is quadratic for a busy device. Here a
+window's sum is the difference of two running sums: of the points that have entered, and of those
+that have expired. Values of different magnitudes are summed apart, so that one absurdly large
+reading cannot swallow the digits of those that follow it.
 """
 
 from datetime import timedelta
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import micros
-from airstrata.operators.skew import MAX_SPLITS, ROWS_PER_TASK
-from airstrata.operators.points import co2_points, co2_rows
-from airstrata.operators.series import with_slice
+from airstrata.operators.points import co2_rows
+from airstrata.operators.series import DEVICE_SLICE, along_slice, to_points
+from airstrata.operators.slices import Slices
 
+# Each magnitude spans 16 doublings. The first also takes all smaller values, and the last ends
+# where 32-bit floats do.
+MAGNITUDES = {f"_below_{bits}": 2.0**bits for bits in range(16, 129, 16)}
 
-def trailing_mean(
-    readings: DataFrame, span: timedelta = timedelta(hours=24), rows_per_task: int = ROWS_PER_TASK
-) -> DataFrame:
+
+def trailing_mean(readings: DataFrame, span: timedelta = timedelta(hours=24)) -> DataFrame:
     """Give each CO2 point the count and mean of its device's points in the ``span`` up to it."""
-    events = with_slice(
-        _entries_and_expiries(co2_points(readings), span),
-        rows_per_task,
-        block=span,
-        sized_by=_entries_and_expiries(co2_rows(readings), span),
-    ).withColumns({"points": F.lit(1), "total": F.col("CO2_level").cast("double")})
-
-    in_slice = Window.partitionBy("device", "slice").rowsBetween(Window.unboundedPreceding, 0)
-    until_now = in_slice.orderBy(F.asc_nulls_first("timestamp"))
-    # A point that expires at this very instant is outside, so entries sort ahead of expiries.
-    after_now = in_slice.orderBy(F.desc_nulls_last("timestamp"), F.desc("enters"))
-    points, total = (_in_window(name, until_now, after_now) for name in ("points", "total"))
-    return (
-        events.unionByName(_from_sibling_slices(events), allowMissingColumns=True)
-        .withColumns({"window_points": points, "rolling_mean": F.try_divide(total, points)})
-        .where(F.col("enters") & F.col("timestamp").isNotNull())
-        .select("device", "timestamp", "CO2_level", "window_points", "rolling_mean")
+    rows, entry = co2_rows(readings), F.col("timestamp")
+    expiry = F.timestamp_micros(F.unix_micros(entry) + micros(span))
+    slices = Slices(rows.withColumn("timestamp", F.explode(F.array(entry, expiry))))
+    sliced = slices.assign(rows).withColumn("expiry_slice", slices.holding(expiry))
+
+    windows = _sums_within_slices(sliced, span)
+    points, total = F.col("points"), F.col("total")
+    if slices.any_shorter_than(span):
+        windows = windows.join(_passing_through(sliced), DEVICE_SLICE, "left")
+        points += F.zeroifnull("passing_points")
+        total += F.zeroifnull("passing_total")
+    return windows.select(
+        "device",
+        "timestamp",
+        "CO2_level",
+        points.alias("window_points"),
+        (total / points).alias("rolling_mean"),
     )
 
 
-def _entries_and_expiries(points: DataFrame, span: timedelta) -> DataFrame:
-    """Two rows per point: when it ``enters`` the window and when it leaves, a block later."""
-    expiry = F.timestamp_micros(F.unix_micros("timestamp") + micros(span))
-    return points.withColumn("enters", F.explode(F.lit([True, False]))).withColumn(
-        "timestamp", F.when(F.col("enters"), F.col("timestamp")).otherwise(expiry)
+def _sums_within_slices(sliced: DataFrame, span: timedelta) -> DataFrame:
+    """Each window's ``points`` and ``total``, as far as they enter or expire in the same slice.
+
+    A point that expires in a later slice than its own is sent there too, as a visitor.
+    """
+    own, later = F.col("slice"), F.col("expiry_slice")
+    visited = F.when(later > own, F.array(own, later)).otherwise(F.array(own))
+    events = sliced.select(
+        "device",
+        F.unix_micros("timestamp").alias("timestamp"),
+        "CO2_level",
+        F.posexplode(visited).alias("visitor", "slice"),
     )
+    entered = along_slice("timestamp").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    expired = along_slice("timestamp").rangeBetween(Window.unboundedPreceding, -micros(span))
 
+    def in_window(aggregate: Column) -> Column:
+        return aggregate.over(entered) - F.zeroifnull(aggregate.over(expired))
 
-def _in_window(name: str, earlier: WindowSpec, later: WindowSpec) -> Column:
-    """Sum over the rows that entered ``earlier`` and those that expire only ``later``."""
-    entered = F.sum(F.when(F.col("enters"), F.col(name))).over(earlier)
-    unexpired = F.sum(F.when(~F.col("enters"), F.col(name))).over(later)
-    return F.coalesce(entered, F.lit(0)) + F.coalesce(unexpired, F.lit(0))
+    total = sum(in_window(F.sum(magnitude)) for magnitude in MAGNITUDES)
+    return (
+        _by_magnitude(to_points(events))
+        .withColumns({"points": in_window(F.count("*")), "total": total})
+        .where(F.col("visitor") == 0)
+        .withColumn("timestamp", F.timestamp_micros("timestamp"))
+    )
 
 
-def _from_sibling_slices(events: DataFrame) -> DataFrame:
-    """For each slice of a split block, one timeless entry that stands for the other slices."""
-    siblings = Window.partitionBy("device", F.floor(F.col("slice") / MAX_SPLITS)).orderBy("slice")
-    earlier = siblings.rangeBetween(Window.unboundedPreceding, -1)
-    later = siblings.orderBy(F.desc("slice")).rangeBetween(Window.unboundedPreceding, -1)
+def _passing_through(sliced: DataFrame) -> DataFrame:
+    """Per slice, the number and sum of the points that enter before it and expire after it."""
+    own, later = F.col("slice"), F.col("expiry_slice")
+    cohorts = (
+        sliced.where(later > own)
+        .groupBy("device", own, later, "timestamp")
+        .agg(F.max("CO2_level").alias("CO2_level"))
+        .transform(_by_magnitude)
+        .groupBy("device", own, later)
+        .agg(F.count("*").alias("points"), *(F.sum(name).alias(name) for name in MAGNITUDES))
+    )
+    # Each cohort appears twice, at the slice in which it enters and at that in which it expires.
+    events = cohorts.withColumn("at", F.explode(F.array(own, later)))
+    in_order = Window.partitionBy("device").orderBy("at", own, later)
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    enters = F.col("at") == own
+
+    def passing(name: str) -> Column:
+        entered, expired = (F.sum(F.when(kind, F.col(name))) for kind in (enters, ~enters))
+        return F.zeroifnull(entered.over(earlier)) - F.zeroifnull(expired.over(earlier))
+
+    # A slice's first entry sorts behind all expiries in that slice and ahead of its other entries.
+    balance = F.struct(
+        passing("points").alias("passing_points"),
+        sum(map(passing, MAGNITUDES)).alias("passing_total"),
+    )
     return (
-        events.where("is_split")
-        .groupBy("device", "slice", "enters")
-        .agg(F.sum("points").alias("points"), F.sum("total").alias("total"))
-        .withColumns({name: _in_window(name, earlier, later) for name in ("points", "total")})
-        .where("enters")
+        events.withColumn("balance", balance)
+        .where(enters)
+        .groupBy(DEVICE_SLICE)
+        .agg(F.min_by("balance", later).alias("balance"))
+        .select(*DEVICE_SLICE, "balance.*")
+    )
+
+
+def _by_magnitude(points: DataFrame) -> DataFrame:
+    """Add a column per magnitude, which is zero in all but the one that holds the CO2 level."""
+    level, size = F.col("CO2_level"), F.abs("CO2_level")
+    floors = [0.0, *MAGNITUDES.values()]
+    return points.withColumns(
+        {
+            name: F.when((size >= floor) & (size < ceiling), level).otherwise(0.0)
+            for floor, (name, ceiling) in zip(floors, MAGNITUDES.items(), strict=False)
+        }
     )

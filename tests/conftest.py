@@ -1,12 +1,14 @@
 """Fixtures shared by all tests."""
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from airstrata.session import session_builder
+from airstrata.operators.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES
+from airstrata.session import default_settings, session_builder
 from tests.odd_fleet import write_odd_fleet
 
 
@@ -26,11 +28,23 @@ def spark() -> SparkSession:
 
 
 @pytest.fixture
-def no_broadcast(spark: SparkSession) -> Iterator[None]:
+def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Give a setting a value until the test ends."""
+    with ExitStack() as changes:
+        yield lambda name, value: changes.enter_context(default_settings(spark, {name: str(value)}))
+
+
+@pytest.fixture
+def no_broadcast(setting) -> None:
     """Make every table too large to broadcast, as the catalog of a very large fleet is."""
-    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
-    yield
-    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture
+def as_if_huge(setting, no_broadcast) -> None:
+    """Send small tables down the routes for huge ones, with the odd fleet's chatty devices hot."""
+    setting(SMALL_INPUT_BYTES, 0)
+    setting(ROWS_PER_TASK, 60)
 
 
 @pytest.fixture(scope="session")

@@ -24,18 +24,7 @@ def test_query_matches_its_definition(spark, request, fleet, name):
     check(spark, name, request.getfixturevalue(fleet))
 
 
-@pytest.mark.usefixtures("no_broadcast")
-@pytest.mark.parametrize(
-    "name",
-    [
-        "silver_build",
-        "gold_area_month",
-        "silver_backfill_new_devices",
-        "uncatalogued_devices",
-        "area_month_stats",
-        "device_drift_vs_area",
-        "multivariate_anomaly_scores",
-    ],
-)
-def test_result_is_the_same_when_nothing_can_be_broadcast(spark, odd_fleet, name):
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("name", DEFINED)
+def test_result_is_the_same_with_hot_keys_and_nothing_to_broadcast(spark, odd_fleet, name):
     check(spark, name, odd_fleet)

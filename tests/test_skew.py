@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from airstrata.definitions import sql_definition
 from airstrata.operators.components import connected_components
 from airstrata.operators.joins import join_matching_nulls, lookup_join
+from airstrata.operators.points import co2_series
 from airstrata.operators.quantiles import exact_percentiles
-from airstrata.operators.series import with_slice
+from airstrata.operators.sizing import ROWS_PER_TASK
+from airstrata.operators.slices import with_slice
 from airstrata.quality.mirrors import mirrored_groups
-from airstrata.session import default_settings
 from airstrata.sources.tables import load_fleet
 from airstrata.timeseries.intervals import outages, time_weighted_co2
 from airstrata.timeseries.patterns import episodes_above, spikes, stuck_runs
@@ -23,11 +24,11 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.rows import at, bag, reading, readings_of
 
 SERIES = {
-    "reporting_gaps": outages,
-    "rolling_co2_mean": trailing_mean,
-    "high_co2_episodes": episodes_above,
-    "stuck_sensor_runs": stuck_runs,
-    "co2_spikes": spikes,
+    "reporting_gaps": lambda readings, _: outages(readings),
+    "rolling_co2_mean": lambda readings, _: trailing_mean(readings),
+    "high_co2_episodes": lambda readings, _: episodes_above(co2_series(readings)),
+    "stuck_sensor_runs": lambda readings, _: stuck_runs(co2_series(readings)),
+    "co2_spikes": lambda readings, _: spikes(co2_series(readings)),
     "area_month_time_weighted": time_weighted_co2,
 }
 
@@ -47,22 +48,24 @@ def lookup(spark):
 
 @pytest.mark.usefixtures("no_broadcast")
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_a_plain_one(facts, lookup, how):
-    salted = lookup_join(facts, lookup, ["key"], how, rows_per_task=200)
+def test_a_salted_join_equals_a_plain_one(setting, facts, lookup, how):
+    setting(ROWS_PER_TASK, 200)
+    salted = lookup_join(facts, lookup, ["key"], how)
     assert_same_rows(salted, join_matching_nulls(facts, lookup, ["key"], how))
 
 
 @pytest.mark.usefixtures("no_broadcast")
-def test_a_salted_join_spreads_the_hot_key(spark, facts, lookup):
-    with default_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
-        joined = lookup_join(facts, lookup, ["key"], rows_per_task=50)
-        per_task = bag(joined.select(F.spark_partition_id()))
+def test_a_salted_join_spreads_the_hot_key(setting, facts, lookup):
+    setting(ROWS_PER_TASK, 50)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    per_task = bag(lookup_join(facts, lookup, ["key"]).select(F.spark_partition_id()))
     assert max(per_task.values()) < per_task.total() / 4
 
 
-def test_a_burst_is_cut_into_even_slices_in_time_order(spark):
+def test_a_burst_is_cut_into_even_slices_in_time_order(spark, setting):
+    setting(ROWS_PER_TASK, 100)
     rows = [reading("busy", at(milliseconds=n)) for n in range(3000)] + [reading("quiet")]
-    sliced = with_slice(readings_of(spark, rows), rows_per_task=100).toPandas()
+    sliced = with_slice(readings_of(spark, rows)).toPandas()
     assert sliced.groupby(["device", "slice"]).size().max() <= 101
     busy = sliced[sliced.device == "busy"].sort_values("timestamp")
     assert busy["slice"].is_monotonic_increasing
@@ -70,10 +73,9 @@ def test_a_burst_is_cut_into_even_slices_in_time_order(spark):
 
 @pytest.mark.parametrize("rows_per_task", [2, 15])
 @pytest.mark.parametrize("name", SERIES)
-def test_series_results_do_not_depend_on_the_slices(spark, odd_fleet, name, rows_per_task):
-    readings, devices = load_fleet(spark, odd_fleet)
-    inputs = (readings, devices) if SERIES[name] is time_weighted_co2 else (readings,)
-    result = SERIES[name](*inputs, rows_per_task=rows_per_task)
+def test_series_results_do_not_depend_on_the_slices(spark, setting, odd_fleet, name, rows_per_task):
+    setting(ROWS_PER_TASK, rows_per_task)
+    result = SERIES[name](*load_fleet(spark, odd_fleet))
     assert_matches_sql(result, odd_fleet, sql_definition("airstrata.timeseries", name))
 
 
