@@ -7,39 +7,42 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from airstrata.config import DEFAULT_ENVIRONMENT, paths_for
+from airstrata.config import DEFAULT_ENVIRONMENT, JobPaths, paths_for
 from airstrata.models import queries as models
 from airstrata.plans import queries as plans
 from airstrata.plans.full_load import SHOWN_ROWS, run_environment
 from airstrata.plans.ingest import GrowingBronze
+from airstrata.plans.refresh import PartitionRefresh
 from airstrata.quality import queries as quality
 from airstrata.quality.lines import quarantine
 from airstrata.reports import queries as reports
 from airstrata.session import session_builder
-from airstrata.sources.landing import (
-    read_catalog_csv,
-    read_sensor_lines,
-    stream_sensor_files,
-    with_origin,
-)
+from airstrata.sources.landing import read_catalog_csv, read_sensor_lines, stream_sensor_files
 from airstrata.storage.layers import store
+from airstrata.storage.workspace import materialize
 from airstrata.streaming.devices import AlertsStream, LatestReadingStream, SessionsStream
-from airstrata.streaming.layers import LayersStream
+from airstrata.streaming.job import StreamJob
+from airstrata.streaming.layers import FeedStream, LayersStream
 from airstrata.streaming.windows import ExposureStream, HourlyMeansStream
 from airstrata.timeseries import queries as timeseries
 
-STREAMS = {
-    "layers": lambda spark, paths: LayersStream(
-        spark, paths, read_catalog_csv(spark, paths.catalog_csv)
-    ),
+StreamFactory = Callable[[SparkSession, JobPaths], StreamJob]
+
+# The streaming jobs that read the landing folder, and those that follow what "feed" stores.
+ON_LANDING: dict[str, StreamFactory] = {
+    "layers": lambda spark, paths: LayersStream(spark, paths, catalog_snapshot(spark, paths)),
+    "feed": lambda spark, paths: FeedStream(spark, f"{paths.bronze}/feed"),
+}
+ON_FEED: dict[str, StreamFactory] = {
     "hourly": lambda spark, paths: HourlyMeansStream(
-        spark, f"{paths.gold}/hourly", read_catalog_csv(spark, paths.catalog_csv)
+        spark, f"{paths.gold}/hourly", catalog_snapshot(spark, paths)
     ),
     "exposure": lambda spark, paths: ExposureStream(spark, f"{paths.gold}/exposure"),
     "sessions": lambda spark, paths: SessionsStream(spark, f"{paths.gold}/sessions"),
     "latest": lambda spark, paths: LatestReadingStream(spark, f"{paths.gold}/latest"),
     "alerts": lambda spark, paths: AlertsStream(spark, f"{paths.gold}/alerts"),
 }
+STREAMS = ON_LANDING | ON_FEED
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -64,6 +67,11 @@ def table_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     }
 
 
+def catalog_snapshot(spark: SparkSession, paths: JobPaths) -> DataFrame:
+    """The catalog as it is now, so that replacing its file cannot disturb a running stream."""
+    return materialize(read_catalog_csv(spark, paths.catalog_csv), "catalog")
+
+
 def full_load(spark: SparkSession, options: Namespace) -> None:
     """Rebuild bronze, silver and gold from the raw files, and show the first rows of gold."""
     run_environment(spark, options.env, options.base, options.settings, options.run_id)
@@ -76,6 +84,9 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
     print(f"Loaded {bronze.load_new_files(paths.landing)} files")
     if options.archive:
         print(f"Archived {bronze.archive_loaded_files(paths.landing, options.archive)} files")
+    if options.refresh:
+        devices = read_catalog_csv(spark, paths.catalog_csv)
+        print(f"Applied {PartitionRefresh(spark, paths).catch_up(bronze.table, devices)} loads")
     if options.compact:
         bronze.table.compact()
 
@@ -88,10 +99,13 @@ def validate(spark: SparkSession, options: Namespace) -> None:
 
 
 def stream(spark: SparkSession, options: Namespace) -> None:
-    """Feed a streaming job from the landing folder, resuming where it last stopped."""
+    """Run a streaming job, resuming where it last stopped."""
     paths = paths_for(options.env, options.base, options.settings)
     job = STREAMS[options.job](spark, paths)
-    rows = with_origin(stream_sensor_files(spark, paths.landing))
+    if options.job in ON_LANDING:
+        rows = stream_sensor_files(spark, paths.landing)
+    else:
+        rows = STREAMS["feed"](spark, paths).follow()
     job.start(rows, options.every).awaitTermination()
     job.read().show(SHOWN_ROWS)
 
@@ -121,10 +135,11 @@ def parser() -> ArgumentParser:
     add(full_load, located).add_argument("--run-id", help="repeat a stopped run's id to resume it")
     ingesting = add(ingest, located)
     ingesting.add_argument("--archive", help="move loaded files out of the landing, to here")
+    ingesting.add_argument("--refresh", action="store_true", help="update silver and gold too")
     ingesting.add_argument("--compact", action="store_true", help="merge small files afterwards")
     add(validate, located)
     streaming = add(stream, located)
-    streaming.add_argument("job", choices=STREAMS)
+    streaming.add_argument("job", choices=STREAMS, help="all but 'layers' read what 'feed' stores")
     streaming.add_argument("--every", help="batch interval, such as '10 minutes'; else catch up")
     querying = add(query)
     querying.add_argument("name", choices=table_queries(), metavar="name")

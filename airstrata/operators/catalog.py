@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from airstrata.operators.cleaning import clean_readings, with_finite_measures
 from airstrata.operators.joins import lookup_join
-from airstrata.operators.sizing import fits_broadcast
 from airstrata.operators.skew import BusyDevices
+from airstrata.sizing import fits_broadcast
 from airstrata.storage.workspace import materialize
 
 

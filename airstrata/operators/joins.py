@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.logic import all_of
-from airstrata.operators.sizing import fits_broadcast, rows_per_task
 from airstrata.operators.skew import MAX_HOT_KEYS, SAMPLED_ROWS_PER_TASK
+from airstrata.sizing import fits_broadcast, rows_per_task
 
 # The most tasks that one hot key of a join is spread over.
 MAX_SPLITS = 16_384

@@ -67,9 +67,13 @@ def far_from_neighbours(points: DataFrame, value: str, reach: int, distance: flo
     ranked = F.sort_array(F.array(*around), asc=False)
     median = sum(F.get(ranked, F.shiftright(size - k, 1)).cast("double") for k in (0, 1)) / 2
     is_far = F.abs(F.col(value) - F.col("local_median")) > distance
-    # In a narrow neighbourhood no point is far, and its own value saves sorting for the median.
-    is_narrow = F.greatest(*around).cast("double") - F.least(*around) <= distance
-    first_look = F.when(is_narrow, F.col(value)).otherwise(median)
+    # A point is far from the median only if it is far from half of its neighbourhood. For all
+    # other points their own value stands in, which saves sorting.
+    distant = sum(
+        F.when(F.abs(F.col(name).cast("double") - F.col(value)) > distance, 1).otherwise(0)
+        for name in around
+    )
+    first_look = F.when(2 * distant >= size, median).otherwise(F.col(value))
 
     # All neighbours of an unsettled point lie within twice the reach of some slice's end, so a
     # second look at only those points of the device settles it.

@@ -8,7 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.operators.sizing import is_small_input, rows_per_task
+from airstrata.sizing import is_small_input, rows_per_task
 
 Analysis = Callable[[DataFrame], DataFrame]
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import latest_not_after, utc_date
 from airstrata.operators.catalog import catalog_copies, listed, with_storable_area
 from airstrata.operators.cleaning import clean_readings, distinct_readings, is_complete
+from airstrata.operators.joins import join_matching_nulls
 from airstrata.operators.medallion import AREA_MONTH, bronze_to_gold, totals_to_gold
 from airstrata.operators.skew import per_device
 from airstrata.operators.totals import summed_totals, times_copies, totals
@@ -24,7 +25,8 @@ def gold_as_of(readings: DataFrame, exports: DataFrame) -> DataFrame:
         .withColumn("exported", in_force)
     )
     catalogs = catalog_copies(with_storable_area(exports), "exported", "area")
-    placed = times_copies(device_days.join(catalogs, ["code", "exported"]))
+    # For a plain join, Spark would look up the export of every single reading to drop the nulls.
+    placed = times_copies(join_matching_nulls(device_days, catalogs, ["code", "exported"]))
     return totals_to_gold(placed.groupBy(*AREA_MONTH).agg(*summed_totals()))
 
 

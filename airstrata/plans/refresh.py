@@ -7,6 +7,8 @@ from airstrata.operators.joins import lookup_join
 from airstrata.operators.medallion import AREA_MONTH, area_month_totals, silver_to_gold, to_silver
 from airstrata.plans.full_load import Lakehouse
 from airstrata.plans.seen import CleanReadings
+from airstrata.storage.filesystem import Files
+from airstrata.storage.versioned import VersionedTable
 from airstrata.storage.workspace import materialize
 
 
@@ -16,6 +18,17 @@ class PartitionRefresh:
     def __init__(self, spark: SparkSession, paths: JobPaths):
         self.layers = Lakehouse(spark, paths)
         self.clean = CleanReadings(spark, f"{paths.silver}/clean")
+        self._receipts = f"{paths.silver}/clean/refreshed"
+        self._files = Files(spark, self._receipts)
+
+    def catch_up(self, bronze: VersionedTable, devices: DataFrame) -> int:
+        """Apply each batch of ``bronze`` that no refresh has finished; return their number."""
+        finished = set(self._files.find(self._receipts, "*"))
+        pending = [batch for batch in bronze.batches() if batch not in finished]
+        for batch in pending:
+            self.apply(bronze.read_batch(batch), devices, batch)
+            self._files.create_text(f"{self._receipts}/{batch}", "")
+        return len(pending)
 
     def apply(self, delivery: DataFrame, devices: DataFrame, batch: str) -> DataFrame:
         """Replace the partitions that gain a reading, and return their ``area`` and ``month``.

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from airstrata.operators.cleaning import is_complete
 from airstrata.operators.components import connected_components
-from airstrata.operators.joins import lookup_join
+from airstrata.operators.joins import lookup_join, possibly_among
 from airstrata.schemas import MEASURES, READING_FIELDS
 from airstrata.storage.workspace import materialize
 
@@ -33,7 +33,7 @@ def mirrored_groups(readings: DataFrame, min_shared: int = 3) -> DataFrame:
     pivots_per_value = 1
     while not (unresolved := _spanning_groups(unresolved)).isEmpty():
         pivots = _pivots(unresolved, pivots_per_value)
-        candidates = lookup_join(unresolved, pivots, VALUE).where(F.col("root") != F.col("pivot_root"))
+        candidates = lookup_join(unresolved, pivots, VALUE).where("root != pivot_root")
         links = _confirmed(candidates, shared, sizes, min_shared)
         groups = connected_components(links.union(groups)).withColumnRenamed("node", "device")
         unresolved = _regrouped(_without(unresolved, pivots), groups)
@@ -46,10 +46,17 @@ def mirrored_groups(readings: DataFrame, min_shared: int = 3) -> DataFrame:
 
 
 def _shared_values(readings: DataFrame) -> DataFrame:
-    """The distinct complete readings whose value has several ``senders``."""
-    sent = materialize(readings.where(is_complete()).select(*READING_FIELDS).distinct(), "sent")
-    values = sent.groupBy(*VALUE).agg(F.count("*").alias("senders")).where(F.col("senders") > 1)
-    return lookup_join(sent, materialize(values, "values"), VALUE)
+    """The distinct complete readings whose value has several senders, with its ``deliveries``."""
+    complete = readings.where(is_complete()).select(*READING_FIELDS)
+    # Comparing the codes by a 64-bit hash spares Spark a sort of all readings.
+    sender = F.xxhash64("device")
+    values = materialize(
+        complete.groupBy(*VALUE)
+        .agg(F.when(F.min(sender) < F.max(sender), F.count("*")).alias("deliveries"))
+        .dropna(),
+        "values",
+    )
+    return lookup_join(possibly_among(complete, values, *VALUE).distinct(), values, VALUE)
 
 
 def _worth_searching(shared: DataFrame, min_shared: int) -> DataFrame:
@@ -57,12 +64,12 @@ def _worth_searching(shared: DataFrame, min_shared: int) -> DataFrame:
 
     The rarest value that two linked devices have in common remains for both of them.
     """
-    commonest_first = Window.partitionBy("device").orderBy(F.desc("senders"), *VALUE)
+    commonest_first = Window.partitionBy("device").orderBy(F.desc("deliveries"), *VALUE)
     # Spark applies this limit before the shuffle too, so no task receives a whole device.
     commonest = shared.withColumn("place", F.row_number().over(commonest_first)).where(
         F.col("place") < min_shared
     )
-    return shared.join(commonest, list(READING_FIELDS), "left_anti").drop("senders")
+    return shared.join(commonest, list(READING_FIELDS), "left_anti").drop("deliveries")
 
 
 def _spanning_groups(senders: DataFrame) -> DataFrame:
@@ -75,7 +82,8 @@ def _spanning_groups(senders: DataFrame) -> DataFrame:
 def _pivots(senders: DataFrame, per_value: int) -> DataFrame:
     lane = F.pmod(F.xxhash64("device"), F.lit(per_value))
     chosen = F.struct(F.col("device").alias("pivot"), F.col("root").alias("pivot_root"))
-    return senders.groupBy(*VALUE, lane).agg(F.min(chosen).alias("chosen")).select(*VALUE, "chosen.*")
+    lanes = senders.groupBy(*VALUE, lane).agg(F.min(chosen).alias("chosen"))
+    return lanes.select(*VALUE, "chosen.*")
 
 
 def _confirmed(
@@ -91,7 +99,7 @@ def _confirmed(
     pairs = sized.select(
         F.least(*ends).device.alias("device"), F.greatest(*ends).device.alias("partner")
     ).distinct()
-    probes = lookup_join(shared.drop("senders"), materialize(pairs, "pairs"), ["device"])
+    probes = lookup_join(shared.drop("deliveries"), materialize(pairs, "pairs"), ["device"])
     return (
         probes.join(shared.withColumnRenamed("device", "partner"), ["partner", *VALUE], "left_semi")
         .groupBy("device", "partner")

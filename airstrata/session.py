@@ -3,16 +3,23 @@
 from collections.abc import Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+from airstrata.sizing import task_size_settings
 
 LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
 
+# Unlike Spark's default, this Parquet type has statistics, by which readers skip row groups.
+PLAIN_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
 # Streaming state on the executors' disks rather than on their heap.
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # This metric costs a lookup for every write, which is over a third of a deduplication's time.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -24,8 +31,7 @@ def session_builder(name: str) -> SparkSession.Builder:
             "spark.sql.adaptive.enabled": "true",
             # Readings need no sorting to meet a catalog whose partitions prove to be this small.
             "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
-            "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-            # Recording the Python line behind every column makes building a plan three times slower.
+            # Recording the Python line behind every column slows down the building of plans.
             "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.ui.enabled": "false",
         }
@@ -49,3 +55,8 @@ def listing_per_core(spark: SparkSession) -> AbstractContextManager[None]:
     """Let the readers opened in the block list folders in one task per core, not per folder."""
     tasks = str(spark.sparkContext.defaultParallelism)
     return default_settings(spark, {LISTING_TASKS: tasks})
+
+
+def writing(rows: DataFrame) -> AbstractContextManager[None]:
+    """Apply the settings for writing ``rows`` in the block."""
+    return default_settings(rows.sparkSession, PLAIN_TIMESTAMPS | task_size_settings(rows))

@@ -1,4 +1,4 @@
-"""The size checks by which operators choose between two ways to the same result."""
+"""The size checks by which jobs choose between ways to the same result."""
 
 from pyspark.sql import DataFrame
 
@@ -8,6 +8,9 @@ ROWS_PER_TASK = "spark.airstrata.rowsPerTask"
 SMALL_INPUT_BYTES = "spark.airstrata.smallInputBytes"
 DEFAULTS = {ROWS_PER_TASK: 100_000, SMALL_INPUT_BYTES: 2**30}
 
+# What Spark aims to give a task by default, and the least that is worth a task of its own.
+FULL_TASK_BYTES, SMALLEST_TASK_BYTES = 64 * 2**20, 256 * 2**10
+
 
 def rows_per_task(rows: DataFrame) -> int:
     """The most rows of one key that a task should get."""
@@ -25,10 +28,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _planned_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
-def on_all_cores(scanned: DataFrame) -> DataFrame:
-    """Spread the rows of a scan that would leave most cores idle, ahead of costly work per row."""
-    cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.repartition(cores) if 2 * scanned.rdd.getNumPartitions() < cores else scanned
+def task_size_settings(rows: DataFrame) -> dict[str, str]:
+    """Settings that give every core a share in writing ``rows``; none if their input is large.
+
+    With Spark's default sizes, one task writes the fullest folder of a modest table while all the
+    other cores wait.
+    """
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    input_bytes = sum(scans.apply(n).stats().sizeInBytes() for n in range(scans.size()))
+    share = input_bytes // rows.sparkSession.sparkContext.defaultParallelism
+    if share >= FULL_TASK_BYTES:
+        return {}
+    return {
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(max(share, SMALLEST_TASK_BYTES)),
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(SMALLEST_TASK_BYTES),
+        "spark.sql.files.openCostInBytes": str(SMALLEST_TASK_BYTES),
+    }
 
 
 def _planned_bytes(rows: DataFrame) -> int:

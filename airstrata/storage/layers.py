@@ -11,16 +11,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from airstrata.errors import UnfinishedLayerError, reported
-from airstrata.session import default_settings, listing_per_core
+from airstrata.session import listing_per_core, writing
 from airstrata.storage.filesystem import Files, escape_glob
 
-WRITE_SETTINGS = {
-    # Unlike Spark's default, this type has statistics, by which readers skip row groups.
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Every folder costs its writer a file, so even few rows are worth sharing out.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
-}
-
 
 class Gather(Enum):
     """How a folder's rows are brought together, so that not every task writes to every folder."""
@@ -45,7 +38,7 @@ class Layout:
         """Write ``rows`` at ``path`` in place of what was there."""
         writer = self._gathered(rows.select(*self.schema.names)).write
         writer.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
-        with reported(f"write {path}"), default_settings(rows.sparkSession, WRITE_SETTINGS):
+        with reported(f"write {path}"), writing(rows):
             writer.parquet(path, mode="overwrite", partitionBy=list(self.partition_by))
 
     def read(self, spark: SparkSession, base: str, folders: list[str]) -> DataFrame:

@@ -18,6 +18,7 @@ TARGET_FILE_BYTES = 128 * 2**20
 
 # A table that is appended to merges its small files at every so many versions.
 COMPACT_EVERY = 50
+COMPACTION = "compaction"
 
 # What Spark calls the folder of a null partition value.
 NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
@@ -72,6 +73,11 @@ class VersionedTable:
         """Whether the batch has been applied."""
         return batch in self.version().batches
 
+    def batches(self) -> list[str]:
+        """Name the batches that changed the rows, oldest first. Compactions do not."""
+        known = self.version().batches
+        return [name for name in sorted(known, key=known.get) if _series(name) != COMPACTION]
+
     def read(self, version: int | None = None) -> DataFrame:
         """Return the rows of a version, by default the current one."""
         return self._read(self.version(version).folders)
@@ -123,7 +129,7 @@ class VersionedTable:
             writers = min(self.spark.sparkContext.defaultParallelism, len(rows.inputFiles()) // 2)
             rows = rows.coalesce(max(writers, math.ceil(sum(sizes.values()) / target_file_bytes)))
         self._apply(
-            f"compaction#{uuid4().hex}",
+            f"{COMPACTION}#{uuid4().hex}",
             lambda stored: [f for f in stored if f not in sizes] + self._write(rows),
         )
 

@@ -7,6 +7,7 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from airstrata.session import writing
 from airstrata.storage.filesystem import Files, escape_glob
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -46,7 +47,8 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, purpose)
-    rows.write.mode("append").parquet(folder)
+    with writing(rows):
+        rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 

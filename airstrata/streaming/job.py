@@ -5,10 +5,9 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from airstrata.session import STATE_ON_DISK, default_settings, listing_per_core
+from airstrata.session import PLAIN_TIMESTAMPS, STATE_ON_DISK, default_settings, listing_per_core
 from airstrata.storage.filesystem import Files
 from airstrata.storage.layers import Layout
-from airstrata.storage.workspace import cached
 
 QUERY_ID_PROPERTY = "sql.streaming.queryId"
 
@@ -30,12 +29,12 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Start or resume the job.
 
-        It runs a batch ``every`` interval, such as '10 minutes'. Without one it catches up and stops.
+        It runs a batch ``every`` interval, such as '10 minutes', or else catches up and stops.
         """
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.writer(stream).option("checkpointLocation", self.checkpoint)
         spark = stream.sparkSession
-        with default_settings(spark, STATE_ON_DISK), listing_per_core(spark):
+        with default_settings(spark, STATE_ON_DISK | PLAIN_TIMESTAMPS), listing_per_core(spark):
             return writer.trigger(**trigger).start()
 
 
@@ -78,5 +77,4 @@ class TableJob(StreamJob):
         # The query's id lives in the checkpoint. If that is lost, numbers start again under a new
         # id, and so no table mistakes a new batch for one that it holds.
         query = rows.sparkSession.sparkContext.getLocalProperty(QUERY_ID_PROPERTY)
-        with cached(rows):
-            self.apply(rows, f"{query}#{number}")
+        self.apply(rows, f"{query}#{number}")

@@ -8,7 +8,8 @@ from airstrata.operators.medallion import AREA_MONTH, area_month_totals, silver_
 from airstrata.operators.totals import TOTALS_SCHEMA, formatted_means, summed_totals
 from airstrata.plans.layouts import BRONZE_SENSORS, REPORT_SCHEMA, SILVER
 from airstrata.plans.seen import SeenRows
-from airstrata.schemas import READING_FIELDS, READING_SCHEMA, schema_of
+from airstrata.schemas import DELIVERY_SCHEMA, READING_SCHEMA, schema_of
+from airstrata.sources.landing import stream_deliveries, with_origin
 from airstrata.storage.layers import Layout
 from airstrata.storage.versioned import VersionedTable
 from airstrata.streaming.job import FileSinkJob, TableJob
@@ -24,6 +25,23 @@ class BronzeStream(FileSinkJob):
         super().__init__(spark, root, BRONZE_SENSORS)
 
 
+class FeedStream(FileSinkJob):
+    """Stores rows from landed files with their ``received`` day, for other streams to follow.
+
+    The JSON is then parsed once, however many jobs look at a batch and however often.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        super().__init__(spark, root, Layout(DELIVERY_SCHEMA))
+
+    def transform(self, stream: DataFrame) -> DataFrame:
+        return with_origin(stream)
+
+    def follow(self) -> DataFrame:
+        """Return the stored rows as a stream."""
+        return stream_deliveries(self.spark, self.path)
+
+
 class SilverStream(TableJob):
     """Appends each reading to silver once, however late a resend comes."""
 

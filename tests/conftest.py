@@ -7,8 +7,8 @@ from contextlib import ExitStack
 import pytest
 from pyspark.sql import SparkSession
 
-from airstrata.operators.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES
 from airstrata.session import default_settings, session_builder
+from airstrata.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES
 from tests.odd_fleet import write_odd_fleet
 
 

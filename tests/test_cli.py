@@ -3,6 +3,10 @@
 import pytest
 
 from airstrata import cli
+from airstrata.config import paths_for
+from airstrata.plans.full_load import Lakehouse, run_full_load
+from tests.comparison import assert_same_rows
+from tests.crashes import stop_before_moving_to
 from tests.rows import json_line, write_files
 
 
@@ -36,8 +40,24 @@ def test_validate_then_ingest(run, production, tmp_path):
     assert printed == "Loaded 1 files\nArchived 1 files\n"
 
 
+def test_daily_refreshes_end_where_a_full_load_does(spark, run, production, tmp_path):
+    paths = paths_for("PRD", str(tmp_path))
+    assert "Applied 1 loads" in run("ingest", *production, "--refresh")
+    next_day = [json_line(co2=1600), json_line(co2=400), json_line(time="2024-05-01 00:00:00")]
+    write_files(paths.landing, {"received=2024-05-01/a.json": next_day})
+    with stop_before_moving_to("refreshed"):
+        run("ingest", *production, "--refresh")
+    assert "Applied 1 loads" in run("ingest", *production, "--refresh", "--compact")
+    assert "Applied 0 loads" in run("ingest", *production, "--refresh")
+
+    refreshed = Lakehouse(spark, paths).gold.read().toArrow()
+    assert_same_rows(refreshed, run_full_load(spark, paths))
+
+
 @pytest.mark.parametrize("job", cli.STREAMS)
 def test_every_stream_runs_on_landed_files(run, production, job):
+    if job in cli.ON_FEED:
+        run("stream", "feed", *production)
     printed = run("stream", job, *production).replace(" ", "")
     assert "|a|" in printed or "|area-" in printed
 

@@ -13,9 +13,9 @@ from airstrata.operators.components import connected_components
 from airstrata.operators.joins import join_matching_nulls, lookup_join
 from airstrata.operators.points import co2_series
 from airstrata.operators.quantiles import exact_percentiles
-from airstrata.operators.sizing import ROWS_PER_TASK
 from airstrata.operators.slices import with_slice
 from airstrata.quality.mirrors import mirrored_groups
+from airstrata.sizing import ROWS_PER_TASK
 from airstrata.sources.tables import load_fleet
 from airstrata.timeseries.intervals import outages, time_weighted_co2
 from airstrata.timeseries.patterns import episodes_above, spikes, stuck_runs

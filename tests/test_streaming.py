@@ -94,14 +94,14 @@ def test_timely_readings_are_kept_once_and_then_forgotten(spark, deliver, root):
     deliver(job, reading("first"), reading("fast clock", at(days=99), received=day(0)))
     deliver(job, reading("end of day 7", at(days=8, microseconds=-1)), reading("undated", None))
     deliver(job, reading("first", received=day(7)), reading("just in time", received=day(7)))
-    last = deliver(job, reading("first", received=day(8)), reading("much later", at(days=40)))
+    deliver(job, reading("first", received=day(8)), reading("much later", at(days=40)))
 
     timely = ("first", "end of day 7", "just in time", "much later")
     assert bag(job.read(), "device") == Counter((device,) for device in timely)
     assert bag(job.read_set_aside(), "device", "status") == Counter(
         [("fast clock", "future"), ("undated", "undated"), ("first", "late")]
     )
-    assert last.lastProgress.stateOperators[0].numRowsTotal == 1
+    assert spark.read.format("statestore").load(job.checkpoint).count() == 1
 
 
 def test_a_late_reading_corrects_its_hour(spark, deliver, root):
