@@ -32,11 +32,6 @@ def finite(measure: str) -> Column:
     return F.when(is_finite(measure), F.col(measure))
 
 
-def canonical(measure: str) -> Column:
-    """The measure with one bit pattern per value: no negative zero, and only one kind of NaN."""
-    return F.when(F.isnan(measure), math.nan).otherwise(F.col(measure) + 0.0).cast("float")
-
-
 def is_possible(measure: str) -> Column:
     """Whether the value is finite and physically possible."""
     return is_finite(measure) & F.col(measure).between(*POSSIBLE_RANGE[measure])

@@ -61,31 +61,28 @@ def far_from_neighbours(points: DataFrame, value: str, reach: int, distance: flo
     def is_near_a_cut(margin: int) -> Column:
         return is_cut() & (neighbour(-margin).isNull() | neighbour(margin).isNull())
 
-    around = {f"_around_{n}": neighbour(n - reach) for n in range(2 * reach + 1)}
-    size = sum(F.col(name).isNotNull().cast("int") for name in around)
-    # In descending order, missing neighbours sort behind all values.
-    ranked = F.sort_array(F.array(*around), asc=False)
-    median = sum(F.get(ranked, F.shiftright(size - k, 1)).cast("double") for k in (0, 1)) / 2
-    is_far = F.abs(F.col(value) - F.col("local_median")) > distance
-    # A point is far from the median only if it is far from half of its neighbourhood. For all
-    # other points their own value stands in, which saves sorting.
-    distant = sum(
-        F.when(F.abs(F.col(name).cast("double") - F.col(value)) > distance, 1).otherwise(0)
-        for name in around
-    )
-    first_look = F.when(2 * distant >= size, median).otherwise(F.col(value))
-
-    # All neighbours of an unsettled point lie within twice the reach of some slice's end, so a
-    # second look at only those points of the device settles it.
-    nearness = {"_unsettled": is_near_a_cut(reach), "_at_end": is_near_a_cut(2 * reach)}
+    def vote(member: Column) -> Column:
+        is_distant = F.abs(member.cast("double") - F.col(value)) > distance
+        return F.zeroifnull(is_distant.cast("int") * 2 - 1)
+
+    members = [neighbour(offset) for offset in range(-reach, reach + 1)]
+    first_look = {
+        # Only a point that is far from half of its neighbourhood can be far from the median.
+        "_suspect": sum(map(vote, members)) >= 0,
+        "_at_end": is_near_a_cut(2 * reach),
+        "_members": F.when(~is_near_a_cut(reach), F.array(*members)),
+    }
+    # All neighbours of a point near a cut lie within twice the reach of some slice's end, so a
+    # second look at only those points of the device finds them.
+    ranked = F.sort_array(F.array_compact(F.coalesce("_members", F.array(*members))))
+    middle = [F.get("_ranked", F.shiftright(F.size("_ranked") - k, 1)) for k in (0, 1)]
     return (
-        points.withColumns(around | nearness)
-        .withColumn("local_median", F.when(~F.col("_unsettled"), first_look))
-        .where(F.col("_at_end") | is_far)
+        points.withColumns(first_look)
+        .where(F.col("_suspect") | F.col("_at_end"))
         .withColumn("slice", _slice_unless_at_end())
-        .withColumns(around)
-        .withColumn("local_median", F.coalesce("local_median", median))
-        .where(is_far)
+        .withColumn("_ranked", ranked)
+        .withColumn("local_median", (middle[0].cast("double") + middle[1]) / 2)
+        .where(F.abs(F.col(value) - F.col("local_median")) > distance)
         .select("device", "timestamp", value, "local_median")
     )
 

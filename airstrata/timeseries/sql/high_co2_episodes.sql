@@ -6,7 +6,7 @@ WITH marked AS (
 SELECT device, min(timestamp) AS first_time, max(timestamp) AS last_time, count(*) AS points,
     max(CO2_level) AS peak_CO2_level
 FROM (
-    SELECT *, count(*) FILTER (breaks) OVER (PARTITION BY device ORDER BY timestamp) AS episode
+    SELECT *, sum(if(breaks, 1, 0)) OVER (PARTITION BY device ORDER BY timestamp) AS episode
     FROM marked
 )
 WHERE CO2_level > 1000

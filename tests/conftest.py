@@ -2,12 +2,11 @@
 
 import os
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
 
 import pytest
 from pyspark.sql import SparkSession
 
-from airstrata.session import default_settings, session_builder
+from airstrata.session import session_builder
 from airstrata.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES
 from tests.odd_fleet import write_odd_fleet
 
@@ -30,8 +29,18 @@ def spark() -> SparkSession:
 @pytest.fixture
 def setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
     """Give a setting a value until the test ends."""
-    with ExitStack() as changes:
-        yield lambda name, value: changes.enter_context(default_settings(spark, {name: str(value)}))
+    before = {}
+
+    def change(name: str, value: object) -> None:
+        before.setdefault(name, spark.conf.get(name, None))
+        spark.conf.set(name, value)
+
+    yield change
+    for name, value in before.items():
+        if value is None:
+            spark.conf.unset(name)
+        else:
+            spark.conf.set(name, value)
 
 
 @pytest.fixture

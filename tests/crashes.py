@@ -1,7 +1,7 @@
-"""Stopping a job at a chosen point."""
+"""Stopping a job at a chosen point. Markers and version files appear by being moved into place."""
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 import pytest
 
@@ -10,19 +10,26 @@ from airstrata.storage.filesystem import Files
 MESSAGE = "stopped by the test"
 
 
-@contextmanager
-def stop_before_moving_to(fragment: str) -> Iterator[None]:
-    """Expect the block to fail as it moves a file to a path that contains ``fragment``.
+def stop_before_moving_to(fragment: str) -> AbstractContextManager[None]:
+    """Expect the block to fail between writing rows and declaring them finished."""
+    return _stopping(fragment, moved=False)
+
+
+def stop_after_moving_to(fragment: str) -> AbstractContextManager[None]:
+    """Expect the block to fail right after declaring rows finished."""
+    return _stopping(fragment, moved=True)
 
-    Markers and version files appear by a move, so this stops a job between writing rows and
-    declaring them finished.
-    """
+
+@contextmanager
+def _stopping(fragment: str, moved: bool) -> Iterator[None]:
+    """Fail at the first move to a path that contains ``fragment``."""
     move = Files.move
 
     def failing_move(files: Files, source: str, target: str) -> None:
+        if moved or fragment not in target:
+            move(files, source, target)
         if fragment in target:
             raise OSError(MESSAGE)
-        move(files, source, target)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=MESSAGE):
         patch.setattr(Files, "move", failing_move)

@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from airstrata.definitions import sql_definition
+from airstrata.operators import skew
+from airstrata.operators.catalog import clean_with_catalog
 from airstrata.operators.components import connected_components
-from airstrata.operators.joins import join_matching_nulls, lookup_join
-from airstrata.operators.points import co2_series
+from airstrata.operators.joins import join_matching_nulls, lookup_join, possibly_among
+from airstrata.operators.points import co2_rows, co2_series
 from airstrata.operators.quantiles import exact_percentiles
 from airstrata.operators.slices import with_slice
 from airstrata.quality.mirrors import mirrored_groups
@@ -21,7 +23,8 @@ from airstrata.timeseries.intervals import outages, time_weighted_co2
 from airstrata.timeseries.patterns import episodes_above, spikes, stuck_runs
 from airstrata.timeseries.rolling import trailing_mean
 from tests.comparison import assert_matches_sql, assert_same_rows
-from tests.rows import at, bag, reading, readings_of
+from tests.odd_fleet import write_tables
+from tests.rows import at, bag, devices_of, reading, readings_of
 
 SERIES = {
     "reporting_gaps": lambda readings, _: outages(readings),
@@ -71,6 +74,62 @@ def test_a_burst_is_cut_into_even_slices_in_time_order(spark, setting):
     assert busy["slice"].is_monotonic_increasing
 
 
+@pytest.fixture(scope="module")
+def bursty_fleet(tmp_path_factory) -> str:
+    """A device with a burst, a pile of copies and a stopped clock amid weeks of sparse readings."""
+    chance = random.Random(11)
+    times = [at(minutes=chance.randrange(-9000, 30_000)) for _ in range(300)]
+    times += [at(microseconds=n * 37) for n in range(1500)]
+    levels = [400.0, 400.0, 400.0, 400.0, 1200.5, 1900.0, 3e9, -7e22, 1e-9]
+    rows = [reading("busy", time, chance.choice(levels)) for time in times]
+    rows += [reading("busy", at(hours=5), 1500.0)] * 1500
+    rows += [reading("busy", at(hours=24), float(co2)) for co2 in range(1500)]
+    rows += [reading("quiet", at(hours=n * n), 1100.0) for n in range(9)]
+    tables = {"sensor_readings": rows, "devices": [("busy", "wall", "Home", "Acme")]}
+    return write_tables(tmp_path_factory.mktemp("bursty-fleet"), tables)
+
+
+def test_bursts_and_piles_amid_sparse_readings_fill_no_slice(spark, setting, bursty_fleet):
+    setting(ROWS_PER_TASK, 100)
+    readings, _ = load_fleet(spark, bursty_fleet)
+    sizes = bag(with_slice(co2_rows(readings)), "device", "slice")
+    assert max(sizes.values()) <= 100
+    assert sizes["quiet", None] == 9
+
+
+@pytest.mark.parametrize("name", SERIES)
+def test_series_results_are_exact_across_bursts_and_piles(spark, setting, bursty_fleet, name):
+    setting(ROWS_PER_TASK, 100)
+    result = SERIES[name](*load_fleet(spark, bursty_fleet))
+    assert_matches_sql(result, bursty_fleet, sql_definition("airstrata.timeseries", name))
+
+
+@pytest.mark.parametrize("name", ["rolling_co2_mean", "stuck_sensor_runs"])
+def test_more_hot_keys_than_can_be_listed_lose_no_row(spark, setting, monkeypatch, odd_fleet, name):
+    setting(ROWS_PER_TASK, 2)
+    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 25)
+    result = SERIES[name](*load_fleet(spark, odd_fleet))
+    assert_matches_sql(result, odd_fleet, sql_definition("airstrata.timeseries", name))
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_busy_device_meets_a_large_catalog_in_many_tasks(spark, setting):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    codes = ["busy" if n % 3 == 0 else f"d{n % 400}" for n in range(9000)]
+    readings = readings_of(spark, [reading(code, at(seconds=n)) for n, code in enumerate(codes)])
+    placed = clean_with_catalog(readings, devices_of(spark, *((c, "Home") for c in set(codes))))
+    per_task = bag(placed.select(F.spark_partition_id()))
+    assert per_task.total() == 9000
+    assert max(per_task.values()) < 9000 / 4
+
+
+def test_the_bitmap_filter_keeps_every_match_and_few_others(facts, lookup):
+    kept = bag(possibly_among(facts, lookup, "key"))
+    matches = bag(join_matching_nulls(facts, lookup, ["key"], "left_semi"))
+    assert matches <= kept
+    assert (kept - matches).total() < 20
+
+
 @pytest.mark.parametrize("rows_per_task", [2, 15])
 @pytest.mark.parametrize("name", SERIES)
 def test_series_results_do_not_depend_on_the_slices(spark, setting, odd_fleet, name, rows_per_task):

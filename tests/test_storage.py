@@ -45,6 +45,14 @@ def test_a_batch_is_applied_once_and_can_be_read_on_its_own(table, rows):
     assert bag(table.read_batch("first")) == Counter(first)
 
 
+def test_a_series_of_batches_is_remembered_by_its_last_step(table, rows):
+    for batch in ("stream#0", "by hand", "stream#1", "stream#1"):
+        table.append(rows(("a", 1)), batch)
+    table.compact()
+    assert table.batches() == ["by hand", "stream#1"]
+    assert (table.read().count(), table.read_batch("stream#1").count()) == (3, 1)
+
+
 def test_an_interrupted_publish_leaves_the_previous_version_current(table, rows):
     table.publish(rows(("a", 1)), "first")
     with stop_before_moving_to("versions"):

@@ -11,7 +11,7 @@ from airstrata.streaming.layers import BronzeStream, GoldStream, LayersStream, S
 from airstrata.streaming.timely import TimelyReadingsStream
 from airstrata.streaming.windows import ExposureStream, HourlyMeansStream
 from tests.comparison import assert_same_rows
-from tests.crashes import stop_before_moving_to
+from tests.crashes import stop_after_moving_to, stop_before_moving_to
 from tests.odd_fleet import SENSOR_FILES
 from tests.rows import (
     INF,
@@ -35,13 +35,11 @@ def root(tmp_path) -> str:
 
 @pytest.fixture
 def deliver(spark, tmp_path):
-    """Land some rows, run a job until it has caught up, and return the finished query."""
+    """Land some rows, and run a job until it has caught up."""
 
     def run(job, *rows):
         readings_of(spark, rows).coalesce(1).write.mode("append").parquet(f"{tmp_path}/feed")
-        query = job.start(stream_deliveries(spark, f"{tmp_path}/feed"))
-        query.awaitTermination()
-        return query
+        job.start(stream_deliveries(spark, f"{tmp_path}/feed")).awaitTermination()
 
     return run
 
@@ -104,6 +102,24 @@ def test_timely_readings_are_kept_once_and_then_forgotten(spark, deliver, root):
     assert spark.read.format("statestore").load(job.checkpoint).count() == 1
 
 
+@pytest.mark.parametrize("stop", [stop_before_moving_to, stop_after_moving_to])
+def test_timely_readings_survive_a_stop_inside_a_batch(spark, deliver, root, stop):
+    job = TimelyReadingsStream(spark, root)
+    deliver(job, reading("a", temperature=0.0))
+    with stop("rows/versions"):
+        deliver(job, reading("a", temperature=-0.0), reading("b"), reading("b"))
+    deliver(job, reading("b", received=day(1)), reading("c", received=day(1)))
+    assert bag(job.read(), "device") == Counter([("a",), ("b",), ("c",)])
+
+
+def test_a_lost_checkpoint_neither_skips_nor_doubles_readings(spark, deliver, root):
+    job = GoldStream(spark, root, devices_of(spark, ("a", "Home")))
+    deliver(job, reading(co2=100.0))
+    job.checkpoint = f"{root}/another-checkpoint"
+    deliver(job, reading(co2=400.0))
+    assert bag(job.read(), "avg_CO2_level") == {("250.000",): 1}
+
+
 def test_a_late_reading_corrects_its_hour(spark, deliver, root):
     job = HourlyMeansStream(spark, root, devices_of(spark, ("a", "")))
     deliver(job, reading(), reading(time=at(days=90)))
