@@ -29,7 +29,7 @@ DEGREES_OF_FREEDOM = 4
 
 
 def predict_areas(readings: DataFrame, devices: DataFrame) -> DataFrame:
-    """Each sender's undisputed ``listed_area``, and the ``predicted_area`` that it most resembles."""
+    """Each sender's undisputed ``listed_area``, and the ``predicted_area`` that fits it best."""
     labelled = per_device(readings, _features).join(undisputed_areas(devices), "device", "left")
     features = materialize(
         labelled.select(
@@ -61,7 +61,7 @@ def predict_areas(readings: DataFrame, devices: DataFrame) -> DataFrame:
 
 
 def _fixed_point(value: Column, steps_per_unit: float) -> Column:
-    """A whole number. These add up alike in any order, so a rerun cannot break a tie differently."""
+    """A whole number. These add up alike in any order, so a rerun breaks ties the same way."""
     return F.rint(value * steps_per_unit)
 
 
@@ -129,5 +129,6 @@ def _log_likelihood_ratio() -> Column:
 
     mean = F.try_divide("total", "n")
     assumed = PRIOR_DEVICES * PRIOR_VARIANCE_SHARE * F.col("fleet_variance")
-    variance = (F.col("squares") - F.col("total") * mean + assumed) / (F.col("n") - 1 + PRIOR_DEVICES)
+    observed = F.col("squares") - F.col("total") * mean
+    variance = (observed + assumed) / (F.col("n") - 1 + PRIOR_DEVICES)
     return log_density(mean, variance) - log_density(F.col("fleet_mean"), F.col("fleet_variance"))

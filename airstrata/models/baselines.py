@@ -5,6 +5,8 @@ its use. A lasting change in it is real if the area's other devices share it, or
 humidity or temperature changed at the same time. Otherwise the sensor is at fault.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from airstrata.functions.clock import is_weekend, utc_date, utc_hour
 from airstrata.functions.logic import any_of
 from airstrata.operators.catalog import undisputed_areas
 from airstrata.operators.cleaning import credible_readings
-from airstrata.operators.joins import lookup_join
+from airstrata.operators.joins import join_matching_nulls, lookup_join
 from airstrata.operators.skew import per_device
 from airstrata.schemas import MEASURES
 from airstrata.storage.workspace import materialize
@@ -47,7 +49,9 @@ def baseline_changes(readings: DataFrame, devices: DataFrame) -> DataFrame:
     # Where a change remains after the area's movement is taken out, that view is the one to tell.
     finding = F.struct("beyond_area", "shape", "since", "change", "room_changed")
     cause = (
-        F.when(~F.col("beyond_area"), "area").when(F.col("room_changed"), "room").otherwise("sensor")
+        F.when(~F.col("beyond_area"), "area")
+        .when(F.col("room_changed"), "room")
+        .otherwise("sensor")
     )
     return (
         _lasting_changes(views)
@@ -80,30 +84,35 @@ def _resting_days(readings: DataFrame) -> DataFrame:
 def _with_area_movement(days: DataFrame) -> DataFrame:
     """Add the area's median deviation that day, or with too few peers on such days in general."""
     median = F.percentile_approx("deviation", 0.5, 1000)
-    that_day = days.groupBy("area", "day").agg(
+    that_day = days.groupBy("area", "day", "weekend").agg(
         F.when(F.count("*") >= MIN_PEERS, median).alias("that_day")
     )
     such_days = days.groupBy("area", "weekend").agg(median.alias("such_days"))
-    joined = lookup_join(lookup_join(days, that_day, ["area", "day"]), such_days, ["area", "weekend"])
-    return joined.withColumn("movement", F.coalesce("that_day", "such_days"))
+    movements = join_matching_nulls(that_day, such_days, ["area", "weekend"]).select(
+        "area", "day", F.coalesce("that_day", "such_days").alias("movement")
+    )
+    return lookup_join(days, materialize(movements, "area-movements"), ["area", "day"])
 
 
 def _lasting_changes(views: DataFrame) -> DataFrame:
     """Fit each series of ``level`` with its best single step and with a line; keep clear fits."""
     series = Window.partitionBy("device", "beyond_area")
     before = series.orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
-    n_before = F.count("*").over(before)
-    n_after = F.count("*").over(series) - n_before
+    day_number = F.unix_date("day")
+
+    def from_here_on(total: Column) -> Column:
+        return total.over(series) - total.over(before)
 
     def step_in(name: str) -> Column:
-        total, n = F.sum(name), F.count(name)
-        after = F.try_divide(total.over(series) - total.over(before), n.over(series) - n.over(before))
+        after = F.try_divide(from_here_on(F.sum(name)), from_here_on(F.count(name)))
         return after - F.avg(name).over(before)
 
     def drift_in(name: str) -> Column:
-        return F.regr_slope(name, F.unix_date("day")) * F.datediff(F.max("day"), F.min("day"))
+        return F.regr_slope(name, day_number) * F.datediff(F.max("day"), F.min("day"))
 
-    def fit(shape: str, explained: Column, since: Column, change_in) -> Column:
+    def fit(
+        shape: str, explained: Column, since: Column, change_in: Callable[[str], Column]
+    ) -> Column:
         room_changed = any_of(F.abs(change_in(name)) >= size for name, size in ROOM_CHANGE.items())
         return F.struct(
             explained.alias("explained"),
@@ -113,9 +122,10 @@ def _lasting_changes(views: DataFrame) -> DataFrame:
             room_changed.alias("room_changed"),
         )
 
+    n_before, n_after = F.count("*").over(before), from_here_on(F.count("*"))
     step_explains = step_in("level") ** 2 * n_before * n_after / (n_before + n_after)
     step = fit("step", step_explains, F.col("day"), step_in)
-    line_explains = F.regr_slope("level", F.unix_date("day")) * F.regr_sxy("level", F.unix_date("day"))
+    line_explains = F.regr_slope("level", day_number) * F.regr_sxy("level", day_number)
     drift = fit("drift", line_explains, F.min("day"), drift_in)
     return (
         views.withColumn("step", F.when(F.least(n_before, n_after) >= MIN_DAYS_EACH_SIDE, step))

@@ -33,6 +33,10 @@ MIN_READINGS = 200
 # A reading that claims to be older on arrival was dated by a clock that is behind.
 LONGEST_DELAY_DAYS = 180
 
+# A glitch lies this many ppm beyond both adjacent readings. Against a wider neighbourhood, the
+# daily peak of a classroom that reports every two hours would pass for one.
+GLITCH_JUMP = 800
+
 
 def diagnose(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """One row per sender with its ``diagnosis``, a ``score`` from 0 to 100 and the evidence.
@@ -80,7 +84,7 @@ def _evidence(readings: DataFrame, devices: DataFrame) -> DataFrame:
         )
     )
     working = co2_series(readings.where(is_credible("CO2_level")))
-    spiky = spikes(working).groupBy("device").agg(F.count("*").alias("spike"))
+    spiky = spikes(working, GLITCH_JUMP, reach=1).groupBy("device").agg(F.count("*").alias("spike"))
     stuck = stuck_runs(working).groupBy("device").agg(F.sum("points").alias("stuck"))
     is_sensor = F.col("cause") == "sensor"
     changed = baseline_changes(readings, devices).select(
@@ -92,7 +96,8 @@ def _evidence(readings: DataFrame, devices: DataFrame) -> DataFrame:
         counted = counted.join(findings, "device", "left")
     basis = F.greatest("readings", F.lit(MIN_READINGS))
     symptoms = ("error", "missing", "wrong_clock", "spike", "stuck")
-    return counted.fillna(0).withColumns({f"{name}_share": F.col(name) / basis for name in symptoms})
+    shares = {f"{name}_share": F.col(name) / basis for name in symptoms}
+    return counted.fillna(0).withColumns(shares)
 
 
 def _with_rank(scored: DataFrame) -> DataFrame:

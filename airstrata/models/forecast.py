@@ -1,5 +1,6 @@
 """Tomorrow's mean CO2 of each device: its own recent level times its area's weekly rhythm."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
@@ -36,12 +37,13 @@ def forecast_daily_co2(
 
     # A device has one row per day here, so the calendar bounds this window.
     history = Window.partitionBy("device").orderBy("day")
+    last_days = history.rowsBetween(1 - LOOKBACK, Window.currentRow)
     tomorrow = F.date_add("day", 1)
 
     def factor(day: Column) -> Column:
         return F.when(is_weekend(day), F.col("weekend_factor")).otherwise(1.0)
 
-    def recent(term) -> Column:
+    def recent(term: Callable[[Column], Column | int]) -> Column:
         def decayed(total: Column, past: Column) -> Column:
             return total + term(past) * past.weight * DAILY_DECAY ** F.datediff("day", past.day)
 
@@ -53,7 +55,7 @@ def forecast_daily_co2(
     usable = F.when(F.col("level").isNotNull(), F.struct("day", "level", "weight"))
     actual = F.when(F.lead("day").over(history) == tomorrow, F.lead("mean").over(history))
     return (
-        known.withColumn("recent", F.collect_list(usable).over(history.rowsBetween(1 - LOOKBACK, 0)))
+        known.withColumn("recent", F.collect_list(usable).over(last_days))
         .select(
             "device",
             tomorrow.alias("day"),
@@ -95,9 +97,10 @@ def _area_rhythms(days: DataFrame) -> DataFrame:
     day_before = F.lag("day").over(history)
     into_weekend = is_weekend(day).cast("int") - is_weekend(day_before).cast("int")
     is_turn = (F.datediff(day, day_before) == 1) & (into_weekend != 0)
+    growth = F.log(F.col("level") / F.lag("level").over(history))
     steps = days.withColumns(
         {
-            "step": F.when(is_turn, into_weekend * F.log(F.col("level") / F.lag("level").over(history))),
+            "step": F.when(is_turn, into_weekend * growth),
             "step_weight": weight * F.lag("weight").over(history),
             "workday": F.when(~is_weekend(day), F.col("level")),
         }

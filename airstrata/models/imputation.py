@@ -8,6 +8,7 @@ from airstrata.functions.measures import is_credible, is_finite
 from airstrata.operators.catalog import undisputed_areas
 from airstrata.operators.cleaning import distinct_readings, is_attributable
 from airstrata.operators.joins import lookup_join
+from airstrata.operators.skew import per_device
 from airstrata.schemas import READING_FIELDS
 from airstrata.storage.workspace import materialize
 
@@ -15,7 +16,9 @@ from airstrata.storage.workspace import materialize
 MEMORY_HOURS = 6
 
 
-def impute_co2(readings: DataFrame, devices: DataFrame, hold_out_every: int | None = 11) -> DataFrame:
+def impute_co2(
+    readings: DataFrame, devices: DataFrame, hold_out_every: int | None = 11
+) -> DataFrame:
     """Give an ``estimate`` to each reading that lacks a finite CO2 level or is ``held_out``.
 
     The values of every ``hold_out_every``-th hour since the epoch are held out; ``None`` holds out
@@ -31,7 +34,12 @@ def impute_co2(readings: DataFrame, devices: DataFrame, hold_out_every: int | No
             "wanted": ~is_known | in_test_hour,
         }
     )
-    surroundings = materialize(_surroundings(rows, devices), "surroundings")
+    surroundings = materialize(
+        per_device(rows, _surroundings)
+        .join(_general_levels(rows, devices), "device")
+        .select("device", "hour", "before", "after", F.coalesce("habit", "general").alias("usual")),
+        "surroundings",
+    )
 
     now = F.unix_seconds("timestamp")
     weights = {
@@ -39,15 +47,16 @@ def impute_co2(readings: DataFrame, devices: DataFrame, hold_out_every: int | No
         for side in ("before", "after")
     }
     neighbours = sum(w * F.coalesce(f"{side}.level", F.lit(0)) for side, w in weights.items())
-    estimate = (neighbours + F.col("usual") / MEMORY_HOURS) / (sum(weights.values()) + 1 / MEMORY_HOURS)
+    total_weight = sum(weights.values()) + 1 / MEMORY_HOURS
+    estimate = (neighbours + F.col("usual") / MEMORY_HOURS) / total_weight
     targets = distinct_readings(rows.where("wanted"))
     return lookup_join(targets, surroundings, ["device", "hour"]).select(
         *READING_FIELDS, "held_out", estimate.alias("estimate")
     )
 
 
-def _surroundings(rows: DataFrame, devices: DataFrame) -> DataFrame:
-    """For each hour with a wanted value: the known hours ``before`` and ``after``, and the ``usual``."""
+def _surroundings(rows: DataFrame) -> DataFrame:
+    """Per hour with a wanted value: the known hours ``before`` and ``after``, and the ``habit``."""
     teaches = ~F.col("wanted") & is_credible("CO2_level")
     hours = rows.groupBy("device", "hour").agg(
         F.bool_or("wanted").alias("wanted"),
@@ -70,15 +79,11 @@ def _surroundings(rows: DataFrame, devices: DataFrame) -> DataFrame:
             "habit": F.avg("level").over(same_time_of_day),
         }
     )
-    return (
-        described.where("wanted")
-        .join(_general_levels(rows, devices), "device")
-        .select("device", "hour", "before", "after", F.coalesce("habit", "general").alias("usual"))
-    )
+    return described.where("wanted")
 
 
 def _general_levels(rows: DataFrame, devices: DataFrame) -> DataFrame:
-    """Per device, the mean of its known values; failing that its area's, failing that the fleet's."""
+    """Per device, the mean of its known values; or else its area's, or else the fleet's."""
     own_mean = F.avg(F.when(~F.col("wanted"), F.col("CO2_level"))).alias("own")
     senders = materialize(
         rows.groupBy("device").agg(own_mean).join(undisputed_areas(devices), "device", "left"),

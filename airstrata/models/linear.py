@@ -14,6 +14,7 @@ from airstrata.schemas import MEASURES
 from airstrata.storage.workspace import materialize
 
 CO2, HUMIDITY, TEMPERATURE = MEASURES
+MEASURE_PAIRS = tuple(combinations(MEASURES, 2))
 
 # A correlation matrix whose determinant is no larger is singular but for floating-point error.
 SINGULAR = 1e-12
@@ -52,10 +53,11 @@ def outliers(readings: DataFrame, devices: DataFrame, threshold: float = 16) ->
     A reading appears once per catalog copy. Areas with a singular covariance have no outliers.
     """
     placed = materialize(_possible_readings(readings, devices), "placed-readings")
-    models = materialize(_inverse_covariances(weighted_moments(placed, ["area"], MEASURES)), "areas")
+    moments = weighted_moments(placed, ["area"], MEASURES)
+    models = materialize(_inverse_covariances(moments), "area-models")
     offset = {name: F.col(name) - F.col(f"mean_{name}") for name in MEASURES}
     squares = sum(offset[a] * offset[a] * F.col(f"weight_{a}_{a}") for a in MEASURES)
-    mixed = sum(offset[a] * offset[b] * F.col(f"weight_{a}_{b}") for a, b in combinations(MEASURES, 2))
+    mixed = sum(offset[a] * offset[b] * F.col(f"weight_{a}_{b}") for a, b in MEASURE_PAIRS)
     return (
         lookup_join(placed, models, ["area"])
         .withColumn("score", squares + 2 * mixed)
@@ -73,7 +75,7 @@ def _possible_readings(readings: DataFrame, devices: DataFrame) -> DataFrame:
 def _inverse_covariances(moments: DataFrame) -> DataFrame:
     """Invert each area's sample covariance, by the cofactors of its correlation matrix."""
     r = correlation
-    r_ab, r_ac, r_bc = (r(a, b) for a, b in combinations(MEASURES, 2))
+    r_ab, r_ac, r_bc = (r(a, b) for a, b in MEASURE_PAIRS)
     determinant = 1 + 2 * r_ab * r_ac * r_bc - r_ab**2 - r_ac**2 - r_bc**2
 
     def weight(a: str, b: str) -> Column:
@@ -89,6 +91,6 @@ def _inverse_covariances(moments: DataFrame) -> DataFrame:
             "area",
             *(f"mean_{name}" for name in MEASURES),
             *(weight(a, a) for a in MEASURES),
-            *(weight(a, b) for a, b in combinations(MEASURES, 2)),
+            *(weight(a, b) for a, b in MEASURE_PAIRS),
         )
     )

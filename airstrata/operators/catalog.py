@@ -29,6 +29,17 @@ def catalog_copies(devices: DataFrame, *attributes: str) -> DataFrame:
     return listed(devices).groupBy("code", *attributes).agg(F.count("*").alias("copies"))
 
 
+def compared_copies(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Per code and storable area, the number of rows in the ``old`` and in the ``new`` catalog."""
+    before = old.select("code", "area", F.lit(False).alias("is_new"))
+    after = new.select("code", "area", F.lit(True).alias("is_new"))
+    return (
+        with_storable_area(listed(before.unionByName(after)))
+        .groupBy("code", "area")
+        .agg(F.count_if(~F.col("is_new")).alias("old"), F.count_if("is_new").alias("new"))
+    )
+
+
 def with_catalog(clean: DataFrame, catalog: DataFrame) -> DataFrame:
     """Pair clean readings with the ``catalog`` rows of their code; unlisted senders drop out."""
     return lookup_join(clean.where(F.col("code").isNotNull()), catalog, ["code"])
@@ -57,7 +68,7 @@ def clean_with_catalog(readings: DataFrame, catalog: DataFrame, zone: str = "UTC
 
 
 def finite_with_catalog(readings: DataFrame, devices: DataFrame, *attributes: str) -> DataFrame:
-    """Clean readings with finite measures, and with their device's ``attributes`` and ``copies``."""
+    """Clean readings with finite measures, and their device's ``attributes`` and ``copies``."""
     return with_finite_measures(clean_with_catalog(readings, catalog_copies(devices, *attributes)))
 
 

@@ -14,7 +14,7 @@ DELIVERY_COLUMNS = ("received", "first_received", "path")
 
 
 def distinct_readings(readings: DataFrame) -> DataFrame:
-    """Remove resends: rows equal in everything but their delivery. Nulls and NaN equal their like."""
+    """Remove resends: rows equal in all but their delivery. Null equals null, NaN equals NaN."""
     return readings.drop(*DELIVERY_COLUMNS).distinct()
 
 

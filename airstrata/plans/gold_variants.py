@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import latest_not_after, utc_date
-from airstrata.operators.catalog import catalog_copies, listed, with_storable_area
+from airstrata.operators.catalog import catalog_copies, compared_copies, with_storable_area
 from airstrata.operators.cleaning import clean_readings, distinct_readings, is_complete
 from airstrata.operators.joins import join_matching_nulls
 from airstrata.operators.medallion import AREA_MONTH, bronze_to_gold, totals_to_gold
@@ -32,15 +32,6 @@ def gold_as_of(readings: DataFrame, exports: DataFrame) -> DataFrame:
 
 def restated_groups(readings: DataFrame, old: DataFrame, new: DataFrame) -> DataFrame:
     """Gold under the ``old`` and the ``new`` catalog, for the groups whose devices differ."""
-    sides = [
-        catalog.select("code", "area", F.lit(side).alias("side"))
-        for side, catalog in {"old": old, "new": new}.items()
-    ]
-    copies = (
-        with_storable_area(listed(sides[0].unionByName(sides[1])))
-        .groupBy("code", "area")
-        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in ("old", "new")))
-    )
 
     def total(side: str, name: str) -> Column:
         # A device that one catalog lacks is skipped, as zero times NaN would still be NaN.
@@ -50,7 +41,7 @@ def restated_groups(readings: DataFrame, old: DataFrame, new: DataFrame) -> Data
         per_device(readings, clean_readings)
         .groupBy("code", "month")
         .agg(*totals())
-        .join(copies, "code")
+        .join(compared_copies(old, new), "code")
         .groupBy(*AREA_MONTH)
         .agg(
             F.bool_or(F.col("old") != F.col("new")).alias("changed"),

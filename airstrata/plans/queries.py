@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from airstrata.config import JobPaths
 from airstrata.operators.catalog import latest_export
 from airstrata.operators.cleaning import clean_readings
-from airstrata.operators.joins import join_matching_nulls
-from airstrata.operators.medallion import AREA_MONTH, bronze_to_gold, bronze_to_silver
+from airstrata.operators.medallion import bronze_to_gold, bronze_to_silver
 from airstrata.plans.backfill import BackfilledSilver
 from airstrata.plans.batches import date_batches, split_off_newest_delivery
 from airstrata.plans.catalog_changes import KnownDevices, catalog_history
@@ -107,9 +106,18 @@ def gold_partition_refresh(
     day, history, newest = split_off_newest_delivery(readings)
     refresh = PartitionRefresh(spark, _paths(spark, output_dir))
     refresh.apply(history, devices, f"before-{day}")
-    touched = refresh.apply(newest, devices, f"{day}").withColumn("refreshed", F.lit(True))
-    gold = refresh.layers.gold.read().drop("readings")
-    return join_matching_nulls(gold, touched, AREA_MONTH, "left").fillna({"refreshed": False})
+    return refresh.gold_marking(refresh.apply(newest, devices, f"{day}")).drop("readings")
+
+
+def gold_catalog_refresh(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Move stored layers from the last export to the current catalog; mark what is replaced."""
+    readings, devices = load_fleet(spark, data_dir)
+    refresh = PartitionRefresh(spark, _paths(spark, output_dir))
+    refresh.adopt_catalog(latest_export(load_exports(spark, data_dir)))
+    refresh.apply(readings, refresh.layers.bronze_devices.read(), "history")
+    return refresh.gold_marking(refresh.adopt_catalog(devices)).drop("readings")
 
 
 def gold_versioned_publish(

@@ -1,9 +1,11 @@
-"""Refreshing only those silver and gold partitions that a delivery changes."""
+"""Refreshing only those silver and gold partitions that a delivery or a new catalog changes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from airstrata.config import JobPaths
-from airstrata.operators.joins import lookup_join
+from airstrata.operators.catalog import compared_copies
+from airstrata.operators.joins import join_matching_nulls, lookup_join
 from airstrata.operators.medallion import AREA_MONTH, area_month_totals, silver_to_gold, to_silver
 from airstrata.plans.full_load import Lakehouse
 from airstrata.plans.seen import CleanReadings
@@ -11,9 +13,17 @@ from airstrata.storage.filesystem import Files
 from airstrata.storage.versioned import VersionedTable
 from airstrata.storage.workspace import materialize
 
+# Bronze devices bears this mark only while silver and gold are known to agree with it.
+ADOPTED = "adopted by the refresh"
+
 
 class PartitionRefresh:
-    """Keeps plain silver and gold layers current. Pass it every delivery, starting with history."""
+    """Keeps plain silver and gold layers current. Pass it every delivery, starting with history.
+
+    Partitions are rebuilt from the clean readings and never from their own content. Repeating a
+    step therefore changes no value, and repairs a refresh that stopped halfway. Each step returns
+    the ``area`` and ``month`` of the partitions that it replaced.
+    """
 
     def __init__(self, spark: SparkSession, paths: JobPaths):
         self.layers = Lakehouse(spark, paths)
@@ -22,36 +32,69 @@ class PartitionRefresh:
         self._files = Files(spark, self._receipts)
 
     def catch_up(self, bronze: VersionedTable, devices: DataFrame) -> int:
-        """Apply each batch of ``bronze`` that no refresh has finished; return their number."""
+        """Adopt the catalog and apply each unfinished batch of ``bronze``; return their number.
+
+        The layers then hold what a full load of the same inputs would give.
+        """
+        self.adopt_catalog(devices)
         finished = set(self._files.find(self._receipts, "*"))
         pending = [batch for batch in bronze.batches() if batch not in finished]
         for batch in pending:
-            self.apply(bronze.read_batch(batch), devices, batch)
+            self.apply(bronze.read_batch(batch), self.layers.bronze_devices.read(), batch)
             self._files.create_text(f"{self._receipts}/{batch}", "")
         return len(pending)
 
     def apply(self, delivery: DataFrame, devices: DataFrame, batch: str) -> DataFrame:
-        """Replace the partitions that gain a reading, and return their ``area`` and ``month``.
-
-        They are rebuilt from the clean readings and never from their own content. Repeating a
-        batch therefore changes no value, and repairs a refresh that stopped halfway.
-        """
+        """Replace the partitions that gain a reading. ``devices`` is the layers' own catalog."""
         unseen = self.clean.merge(delivery, batch)
         if not self.layers.gold.is_finished():
             return self._build_in_full(devices)
-        touched = materialize(area_month_totals(unseen, devices).select(*AREA_MONTH), "touched")
-        months = [row.month for row in touched.select("month").distinct().collect()]
-        if months:
-            silver = to_silver(self.clean.read_months(months), devices)
-            self.layers.silver.replace_partitions(_within(silver, touched))
-            stored = _within(self.layers.read_silver_months(months), touched)
-            self.layers.gold.replace_partitions(silver_to_gold(stored))
-        return touched
+        return self._rebuild(_groups_of(unseen, devices), devices)
+
+    def adopt_catalog(self, devices: DataFrame) -> DataFrame:
+        """Replace the partitions that devices enter or leave if ``devices`` becomes the catalog."""
+        stored = self.layers.bronze_devices
+        if not self.layers.gold.is_finished():
+            stored.write(devices, ADOPTED)
+            return self.layers.gold.layout.empty(devices.sparkSession).select(*AREA_MONTH)
+        if stored.built_from() == ADOPTED:
+            changes = compared_copies(stored.read(), devices).where(F.col("old") != F.col("new"))
+            groups = _groups_of(self.clean.read(), materialize(changes, "catalog-changes"))
+            replaced = self._rebuild(groups, stored.write(devices).read(), may_shrink=True)
+        else:
+            replaced = self._build_in_full(stored.write(devices).read())
+        stored.write(devices, ADOPTED)
+        return replaced
+
+    def gold_marking(self, groups: DataFrame) -> DataFrame:
+        """Return all of gold, with ``refreshed`` true in the rows of ``groups``."""
+        marks = groups.withColumn("refreshed", F.lit(True))
+        marked = join_matching_nulls(self.layers.gold.read(), marks, AREA_MONTH, "left")
+        return marked.fillna({"refreshed": False})
+
+    def _rebuild(
+        self, groups: DataFrame, devices: DataFrame, may_shrink: bool = False
+    ) -> DataFrame:
+        months = [row.month for row in groups.select("month").distinct().collect()]
+        if not months:
+            return groups
+        silver = _within(to_silver(self.clean.read_months(months), devices), groups)
+        # Spark replaces only partitions that get a row, so an emptied one takes a full build.
+        if may_shrink and silver.select(*AREA_MONTH).distinct().count() < groups.count():
+            return self._build_in_full(devices)
+        self.layers.silver.replace_partitions(silver)
+        stored = _within(self.layers.read_silver_months(months), groups)
+        self.layers.gold.replace_partitions(silver_to_gold(stored))
+        return groups
 
     def _build_in_full(self, devices: DataFrame) -> DataFrame:
         silver = self.layers.silver.write(to_silver(self.clean.read(), devices))
         return self.layers.gold.write(silver_to_gold(silver.read())).read().select(*AREA_MONTH)
 
 
+def _groups_of(clean: DataFrame, devices: DataFrame) -> DataFrame:
+    return materialize(area_month_totals(clean, devices).select(*AREA_MONTH), "touched")
+
+
 def _within(rows: DataFrame, groups: DataFrame) -> DataFrame:
     return lookup_join(rows, groups, AREA_MONTH, "left_semi")

@@ -61,13 +61,14 @@ def silent_codes(readings: DataFrame, devices: DataFrame, patience_days: int = 7
         F.max("received").alias("last_received")
     )
     never = F.col("last_received").isNull()
+    status = F.when(never, "never").otherwise("stopped")
     return (
         listed(devices)
         .select("code")
         .distinct()
         .join(last_heard, "code", "left")
         .where(never | (F.datediff(today, "last_received") > patience_days))
-        .select("code", F.when(never, "never").otherwise("stopped").alias("status"), "last_received")
+        .select("code", status.alias("status"), "last_received")
     )
 
 

@@ -56,6 +56,11 @@ def implausible_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return readings.broken_rules(load_readings(spark, data_dir))
 
 
+def gold_error_code_bias(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far error codes and NaN have moved each gold mean that they entered."""
+    return readings.error_code_bias(*load_fleet(spark, data_dir))
+
+
 def mirrored_device_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of codes that deliver the same readings, directly or through other codes."""
     return mirrors.mirrored_groups(load_readings(spark, data_dir))

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import utc_date
 from airstrata.functions.logic import any_of, names_that_apply
-from airstrata.functions.measures import is_finite, is_possible
+from airstrata.functions.measures import credible, is_finite, is_possible
+from airstrata.operators.catalog import catalog_copies, clean_with_catalog, with_storable_area
 from airstrata.operators.cleaning import distinct_readings, is_attributable
+from airstrata.operators.medallion import AREA_MONTH
 from airstrata.operators.skew import per_device
 from airstrata.schemas import MEASURES, READING_FIELDS
 
@@ -50,3 +52,36 @@ def broken_rules(readings: DataFrame) -> DataFrame:
         .select(*READING_FIELDS, F.explode(names_that_apply(rules)).alias("rule"))
         .distinct()
     )
+
+
+def error_code_bias(readings: DataFrame, devices: DataFrame) -> DataFrame:
+    """The gold means that error codes or NaN have entered, beside what they would be without.
+
+    Gold averages whatever arrives, so a few values of -999 move a month's temperature. There is
+    one row per affected area, month and measure; ``bias`` is the published less the credible mean.
+    """
+    placed = clean_with_catalog(readings, catalog_copies(with_storable_area(devices), "area"))
+
+    def count(value: Column) -> Column:
+        return F.sum(F.when(value.isNotNull(), F.col("copies")).otherwise(0))
+
+    def mean(value: Column) -> Column:
+        return F.try_divide(F.sum(value.cast("double") * F.col("copies")), count(value))
+
+    def figures(measure: str) -> Column:
+        sent, believed = F.col(measure), credible(measure)
+        return F.struct(
+            F.lit(measure).alias("measure"),
+            count(sent).alias("n_values"),
+            (count(sent) - count(believed)).alias("n_errors"),
+            mean(sent).alias("published_mean"),
+            mean(believed).alias("credible_mean"),
+        )
+
+    return (
+        placed.groupBy(*AREA_MONTH)
+        .agg(F.array(*map(figures, MEASURES)).alias("figures"))
+        .select(*AREA_MONTH, F.inline("figures"))
+        .where(F.col("n_errors") > 0)
+        .withColumn("bias", F.col("published_mean") - F.col("credible_mean"))
+    )

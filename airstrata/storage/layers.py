@@ -44,12 +44,16 @@ class Layout:
     def read(self, spark: SparkSession, base: str, folders: list[str]) -> DataFrame:
         """Read folders at or below ``base``. The declared schema keeps an area like '01' text."""
         if not folders:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
-            return spark.range(1).select(*nulls).where(F.lit(False))
+            return self.empty(spark)
         reader = spark.read.schema(self.schema).option("basePath", base)
         with reported(f"read {base}"), listing_per_core(spark):
             return reader.parquet(*map(escape_glob, folders)).select(*self.schema.names)
 
+    def empty(self, spark: SparkSession) -> DataFrame:
+        """Return a table without rows, which the optimizer removes from the plans that use it."""
+        nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
+        return spark.range(1).select(*nulls).where(F.lit(False))
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         if not self.partition_by or self.gather is Gather.NOT_AT_ALL:
             return rows
@@ -82,7 +86,7 @@ class Layer:
 
     def ensure(self, rows: Callable[[], DataFrame], built_from: str) -> str:
         """Build the layer unless it was finished from the same inputs; return the build's id."""
-        if self._last_build().get("built_from") != built_from:
+        if self.built_from() != built_from:
             self.write(rows(), built_from)
         return self._last_build()["build"]
 
@@ -100,6 +104,10 @@ class Layer:
         """Whether the last write got as far as the marker."""
         return self._files.exists(self._marker)
 
+    def built_from(self) -> str | None:
+        """Return what the layer was built from, or ``None`` if it is unfinished."""
+        return self._last_build().get("built_from")
+
     def _last_build(self) -> dict[str, str]:
         return json.loads(self._files.read_text(self._marker)) if self.is_finished() else {}
 

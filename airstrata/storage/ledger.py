@@ -34,7 +34,7 @@ class Ledger:
         return sources.join(self.loaded(), self._identity, "left_anti")
 
     def load(self, rows: DataFrame, sources: DataFrame) -> str:
-        """Append ``rows``, enter the ``sources`` that they came from and return the batch's name."""
+        """Append ``rows``, enter the ``sources`` that they came from; return the batch's name."""
         batch = f"load-{uuid4().hex}"
         self._entries.append(sources.withColumn("batch", F.lit(batch)), batch)
         self._table.append(rows, batch)

@@ -63,7 +63,8 @@ def test_every_stream_runs_on_landed_files(run, production, job):
 
 
 def test_a_query_can_store_its_result(spark, run, odd_fleet, tmp_path):
-    assert "no_code" in run("query", "device_catalog_audit", odd_fleet, "--output", tmp_path / "out")
+    printed = run("query", "device_catalog_audit", odd_fleet, "--output", tmp_path / "out")
+    assert "no_code" in printed
     assert "problem" in spark.read.parquet(f"{tmp_path}/out").columns
 
 

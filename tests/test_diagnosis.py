@@ -76,6 +76,17 @@ def test_each_fault_is_named_and_ranked_above_the_sound_sensors(simulated):
     assert {found[device].service_rank for device in sound} == {len(faulty) + 1}
 
 
+def test_a_steep_daily_peak_is_no_fault_even_if_readings_are_sparse(spark):
+    school_day = [540.0, 550.0, 530.0, 560.0, 800.0, 1350.0, 1800.0, 1400.0, 750.0, 570.0, 520.0]
+    rows = [
+        reading("class", at(days=days, hours=2 * step), co2 + days % 3)
+        for days in range(DAYS)
+        for step, co2 in enumerate(school_day)
+    ]
+    (found,) = diagnose(readings_of(spark, rows), devices_of(spark)).collect()
+    assert (found.diagnosis, found.score) == ("healthy", 0)
+
+
 def test_every_odd_sender_gets_one_score_and_a_consistent_rank(spark, odd_fleet):
     found = diagnose(*load_fleet(spark, odd_fleet)).toArrow().to_pandas()
     senders = exact(odd_fleet, "SELECT DISTINCT device FROM readings").device.dropna()
@@ -91,7 +102,8 @@ def test_states_of_a_simulated_room_are_recovered(spark):
     for step in range(5 * 24 * 6):
         state = plan.get(step // 6 % 24, "vacant")
         temperature = {"occupied": 22, "airing": 18, "vacant": 21}[state] + noise.normal(0, 0.1)
-        rows.append(reading("a", at(minutes=10 * step), co2 + noise.normal(0, 10), 40.0, temperature))
+        measured = co2 + noise.normal(0, 10)
+        rows.append(reading("a", at(minutes=10 * step), measured, 40.0, temperature))
         air_changes = 4 if state == "airing" else 0.4
         co2 += (450 * (state == "occupied") - air_changes * (co2 - 430)) / 6
 

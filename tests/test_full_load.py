@@ -16,10 +16,11 @@ GOLD = Counter([("Home", 4, "1,250.000", 2), ("01", 5, "700.000", 1)])
 
 @pytest.fixture
 def paths(tmp_path) -> JobPaths:
+    in_may = json_line("b", "2024-05-01 00:00", 700)
     files = {
         "catalog/devices.csv": ["code,type,area,customer", "a,wall,Home,x", "b,wall,01,x"],
         "landing/received=2024-04-01/a.json": [json_line(), json_line(co2=2000)],
-        "landing/received=2024-05-01/a.json": [json_line(), json_line("b", "2024-05-01 00:00", 700)],
+        "landing/received=2024-05-01/a.json": [json_line(), in_may],
     }
     return JobPaths.under(write_files(tmp_path, files))
 

@@ -18,7 +18,7 @@ from airstrata.plans.running_gold import RunningGold
 from airstrata.plans.seen import CleanReadings
 from airstrata.sources.tables import load_exports
 from tests.comparison import assert_matches_sql
-from tests.crashes import stop_before_moving_to
+from tests.crashes import stop_after_moving_to, stop_before_moving_to
 from tests.rows import (
     INF,
     at,
@@ -110,7 +110,8 @@ def test_where_batches_are_cut_does_not_matter(spark, odd_fleet, tmp_path, query
 def test_running_gold_finishes_a_stopped_batch_once(spark, tmp_path, stop):
     gold, devices = RunningGold(spark, str(tmp_path)), devices_of(spark, ("a", None))
     gold.apply(readings_of(spark, [reading(time=None, co2=100.0)]), devices, "first")
-    second = readings_of(spark, [reading(time=None, co2=c, received=day(1)) for c in (100.0, 300.0)])
+    rows = [reading(time=None, co2=co2, received=day(1)) for co2 in (100.0, 300.0)]
+    second = readings_of(spark, rows)
     with stop_before_moving_to(stop):
         gold.apply(second, devices, "second")
     for _ in range(2):
@@ -145,6 +146,45 @@ def test_a_refresh_replaces_only_partitions_that_gain_a_reading(spark, tmp_path)
     )
 
 
+@pytest.fixture
+def refresh(spark, tmp_path) -> PartitionRefresh:
+    """Layers with two devices at home and one each in a shop and a lab."""
+    layers = PartitionRefresh(spark, JobPaths.under(str(tmp_path)))
+    devices = devices_of(spark, ("a", "Home"), ("b", "Home"), ("c", "Shop"), ("d", "Lab"))
+    rows = [reading(code, co2=100.0 * n) for n, code in enumerate("abcd", start=1)]
+    layers.adopt_catalog(devices)
+    layers.apply(readings_of(spark, rows), devices, "history")
+    return layers
+
+
+def co2_by_area(refresh: PartitionRefresh) -> dict[str, str]:
+    return dict(bag(refresh.layers.gold.read(), "area", "avg_CO2_level").keys())
+
+
+def test_a_new_catalog_replaces_the_partitions_that_a_device_enters_or_leaves(spark, refresh):
+    before = data_files(refresh.layers.silver.path)
+    moved = devices_of(spark, ("a", "Home"), ("b", "Shop"), ("c", "Shop"), ("d", "Lab"))
+    assert bag(refresh.adopt_catalog(moved)) == Counter([("Home", 4), ("Shop", 4)])
+    assert refresh.adopt_catalog(moved).isEmpty()
+    assert co2_by_area(refresh) == {"Home": "100.000", "Shop": "250.000", "Lab": "400.000"}
+    (untouched,) = before & data_files(refresh.layers.silver.path)
+    assert untouched.startswith("area=Lab/")
+
+
+def test_an_area_that_loses_its_last_device_leaves_the_layers(spark, refresh):
+    refresh.adopt_catalog(devices_of(spark, ("a", "Home"), ("b", "Home"), ("c", "Shop")))
+    assert co2_by_area(refresh) == {"Home": "150.000", "Shop": "300.000"}
+    assert refresh.layers.silver.read().count() == 3
+
+
+def test_a_stopped_catalog_change_is_finished_by_the_next_run(spark, refresh):
+    moved = devices_of(spark, ("a", "Home"), ("b", "Shop"), ("c", "Shop"), ("d", "Lab"))
+    with stop_after_moving_to("bronze/devices"):
+        refresh.adopt_catalog(moved)
+    refresh.adopt_catalog(moved)
+    assert co2_by_area(refresh) == {"Home": "100.000", "Shop": "250.000", "Lab": "400.000"}
+
+
 def test_a_backfill_adds_each_new_code_once(spark, tmp_path):
     silver = BackfilledSilver(spark, str(tmp_path))
     readings = readings_of(spark, [reading("a"), reading("b"), reading("b"), reading("c")])

@@ -12,8 +12,10 @@ from airstrata.functions.clock import epoch_hour, utc_date
 from airstrata.models.areas import predict_areas
 from airstrata.models.calibration import device_offsets
 from airstrata.models.clusters import MEANS, profile_clusters
+from airstrata.models.faults import diagnose
 from airstrata.models.forecast import forecast_daily_co2
 from airstrata.models.imputation import impute_co2
+from airstrata.models.occupancy import room_states
 from airstrata.sources.tables import load_fleet, load_readings
 from tests.comparison import assert_same_rows, exact, exact_rows
 from tests.rows import NAN, at, bag, devices_of, reading, readings_of
@@ -98,7 +100,9 @@ def test_areas_are_predicted_far_better_than_by_the_commonest_one(spark, medium_
 def test_a_device_s_own_label_does_not_sway_its_prediction(spark, odd_fleet):
     readings, devices = load_fleet(spark, odd_fleet)
     moved = devices.withColumn("area", F.expr("if(code = 'a', 'Elsewhere', area)"))
-    before, after = (local(predict_areas(readings, d)).set_index("device") for d in (devices, moved))
+    before, after = (
+        local(predict_areas(readings, catalog)).set_index("device") for catalog in (devices, moved)
+    )
     senders = exact(odd_fleet, "SELECT DISTINCT device FROM readings").device.dropna()
     assert sorted(before.index) == sorted(senders)
     assert before.predicted_area.notna().all()
@@ -153,7 +157,8 @@ def test_each_day_after_a_reported_one_gets_a_finite_forecast(spark, odd_fleet):
     wanted = """SELECT before.device, before.day + 1 AS day, before.mean AS previous_mean,
             after.mean AS actual_mean
         FROM daily_means AS before
-        LEFT JOIN daily_means AS after ON after.device = before.device AND after.day = before.day + 1
+        LEFT JOIN daily_means AS after
+            ON after.device = before.device AND after.day = before.day + 1
         WHERE before.day + 1 >= DATE '2024-03-01'"""
     assert_same_rows(result.drop_columns("forecast"), exact_rows(odd_fleet, wanted))
     assert np.isfinite(result["forecast"].to_numpy()).all()
@@ -165,6 +170,16 @@ def test_forecasts_beat_repeating_yesterday(spark, medium_fleet):
     assert errors.forecast <= 0.85 * errors.previous_mean
 
 
+@pytest.mark.parametrize(
+    "model",
+    [device_offsets, predict_areas, impute_co2, forecast_daily_co2, room_states, diagnose],
+)
+def test_a_model_is_the_same_with_hot_keys_and_no_broadcast(spark, request, odd_fleet, model):
+    expected = model(*load_fleet(spark, odd_fleet)).toArrow()
+    request.getfixturevalue("as_if_huge")
+    assert_same_rows(model(*load_fleet(spark, odd_fleet)), expected)
+
+
 def test_forecasts_do_not_look_ahead(spark, medium_fleet):
     readings, devices = load_fleet(spark, medium_fleet)
     saturday = date(2024, 4, 13)
