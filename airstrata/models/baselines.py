@@ -31,6 +31,9 @@ MIN_PEERS = 5
 # A change must be this many ppm and explain this share of the variance in the resting level.
 MIN_CHANGE, MIN_EXPLAINED = 120, 0.6
 
+# Across a long pause, a line fits a step as well as the step does. It must fit clearly better.
+DRIFT_DISCOUNT = 0.95
+
 # Changes, in percentage points and degrees, that show the room itself to have changed.
 ROOM_CHANGE = {"humidity": 10, "temperature": 3}
 
@@ -126,7 +129,7 @@ def _lasting_changes(views: DataFrame) -> DataFrame:
     step_explains = step_in("level") ** 2 * n_before * n_after / (n_before + n_after)
     step = fit("step", step_explains, F.col("day"), step_in)
     line_explains = F.regr_slope("level", day_number) * F.regr_sxy("level", day_number)
-    drift = fit("drift", line_explains, F.min("day"), drift_in)
+    drift = fit("drift", DRIFT_DISCOUNT * line_explains, F.min("day"), drift_in)
     return (
         views.withColumn("step", F.when(F.least(n_before, n_after) >= MIN_DAYS_EACH_SIDE, step))
         .groupBy("device", "area", "beyond_area")

@@ -10,12 +10,14 @@ from pyspark.sql.streaming import DataStreamReader
 
 from airstrata.errors import reported
 from airstrata.schemas import DELIVERY_SCHEMA, DEVICE_SCHEMA, READING_SCHEMA
-from airstrata.session import listing_per_core
-from airstrata.storage.filesystem import escape_glob
+from airstrata.session import default_settings, listing_per_core
+from airstrata.storage.filesystem import Files, escape_glob
 
-# The files of a landing folder that hold readings, as a glob and as a regular expression.
+# The files of a landing folder that hold readings.
 SENSOR_FILES = "received=*/*.json"
-SENSOR_FILE_PATTERN = r"\Areceived=[^/]*/[^/]*\.json\z"
+
+# No stream writes the landing folder. Looking for one's log below a pattern only logs an error.
+NO_STREAM_LOG = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
 # A bad field becomes null and spares the others; a time without a zone is UTC.
 JSON_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC", "allowSingleQuotes": "false"}
@@ -40,14 +42,15 @@ def read_sensor_files(spark: SparkSession, landing: str) -> DataFrame:
     arrive on different days. Raises ``FileNotFoundError`` if no file matches.
     """
     with reported(f"read the sensor files in {landing}"):
-        return _scan_now(spark, _json(spark.read), landing)
+        return _scan(spark, _json(spark.read), landing)
 
 
 def stream_sensor_files(
     spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read sensor files as they land, parsed as :func:`read_sensor_files` does."""
-    return _scan(_json(_stream_reader(spark, files_per_batch)), landing)
+    reader = _json(_stream_reader(spark, files_per_batch))
+    return _without_nested_files(reader.load(_pattern(landing)))
 
 
 def stream_deliveries(
@@ -73,7 +76,7 @@ def with_origin(rows: DataFrame) -> DataFrame:
 def read_sensor_lines(spark: SparkSession, landing: str) -> DataFrame:
     """Read the sensor files unparsed, as ``path`` and ``line``, for the line-level checks."""
     with reported(f"read the sensor files in {landing}"):
-        lines = _scan_now(spark, spark.read.format("text"), landing)
+        lines = _scan(spark, spark.read.format("text"), landing)
     return lines.select(_path_below_landing().alias("path"), F.col("value").alias("line"))
 
 
@@ -82,17 +85,22 @@ def list_sensor_files(spark: SparkSession, landing: str) -> DataFrame:
 
     Raises ``FileNotFoundError`` if no file matches.
     """
-    return _scan_now(spark, spark.read.format("binaryFile"), landing).select(
+    return _scan(spark, spark.read.format("binaryFile"), landing).select(
         _path_below_landing().alias("path"),
         F.col("length").alias("size"),
         F.col("modificationTime").alias("modified"),
     )
 
 
+def is_sensor_file(path: Column) -> Column:
+    """Whether a path below a landing folder matches ``SENSOR_FILES``."""
+    has_one_folder = path.contains("/") & (F.substring_index(path, "/", 2) == path)
+    return path.startswith("received=") & path.endswith(".json") & has_one_folder
+
+
 def sensor_file_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines that a load turns into rows: those of sensor files that are not blank."""
-    in_sensor_file = F.col("path").rlike(SENSOR_FILE_PATTERN)
-    return lines.where(in_sensor_file & F.col("line").rlike(r"[^ \t\r\n]"))
+    return lines.where(is_sensor_file(F.col("path")) & F.col("line").rlike(r"[^ \t\r\n]"))
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -105,15 +113,22 @@ def _json(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataS
     return reader.format("json").schema(READING_SCHEMA).options(**JSON_OPTIONS)
 
 
-def _scan(reader: DataFrameReader | DataStreamReader, landing: str) -> DataFrame:
-    rows = reader.load(f"{escape_glob(landing)}/{SENSOR_FILES}")
-    # The glob also matches a folder named like a sensor file, whose content is not wanted.
-    return rows.where(F.substring_index("_metadata.file_path", "/", -2).startswith("received="))
+def _pattern(landing: str) -> str:
+    return f"{escape_glob(landing)}/{SENSOR_FILES}"
 
 
-def _scan_now(spark: SparkSession, reader: DataFrameReader, landing: str) -> DataFrame:
-    with _required(f"{landing}/{SENSOR_FILES}"), listing_per_core(spark):
-        return _scan(reader, landing)
+def _scan(spark: SparkSession, reader: DataFrameReader, landing: str) -> DataFrame:
+    with _required(f"{landing}/{SENSOR_FILES}"):
+        with listing_per_core(spark), default_settings(spark, NO_STREAM_LOG):
+            rows = reader.load(_pattern(landing))
+    # Spark tests the path again for each row, which slows the scan by a third, so ask first.
+    has_nested_files = Files(spark, landing).any_match(landing, f"{SENSOR_FILES}/*")
+    return _without_nested_files(rows) if has_nested_files else rows
+
+
+def _without_nested_files(rows: DataFrame) -> DataFrame:
+    """Leave out the content of folders named like sensor files, which the pattern matches too."""
+    return rows.where(F.substring_index("_metadata.file_path", "/", -2).startswith("received="))
 
 
 def _path_below_landing() -> Column:

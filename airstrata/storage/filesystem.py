@@ -1,6 +1,7 @@
 """Small metadata operations on whichever file system Spark is configured to reach."""
 
 import re
+from collections.abc import Sequence
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -25,9 +26,13 @@ class Files:
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """Return the sorted paths that match ``pattern``, relative to ``folder``."""
-        matches = self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
         depth = pattern.count("/") + 1
-        return sorted("/".join(match.getPath().toString().split("/")[-depth:]) for match in matches)
+        paths = (match.getPath().toString() for match in self._matches(folder, pattern))
+        return sorted("/".join(path.split("/")[-depth:]) for path in paths)
+
+    def any_match(self, folder: str, pattern: str) -> bool:
+        """Whether anything below ``folder`` matches ``pattern``."""
+        return len(self._matches(folder, pattern)) > 0
 
     def usage(self, folder: str) -> tuple[int, int]:
         """Return the number of files below ``folder`` and their total size in bytes."""
@@ -67,3 +72,6 @@ class Files:
             raise FileExistsError(path)
         self._fs.mkdirs(self._path(path))
         self._fs.deleteOnExit(self._path(path))
+
+    def _matches(self, folder: str, pattern: str) -> Sequence:
+        return self._fs.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []

@@ -31,7 +31,7 @@ def office(device: str, seed: int, alter=lambda hour, co2: {}) -> Iterator[tuple
     noise = np.random.default_rng(seed)
     for hour in range(DAYS * 24):
         co2 = 450 + 500 * np.exp(-(((hour % 24 - 13) / 3) ** 2)) + noise.normal(0, 10)
-        yield reading(device, at(hours=hour), **{"co2": co2} | alter(hour, co2))
+        yield reading(device, **{"time": at(hours=hour), "co2": co2} | alter(hour, co2))
 
 
 @pytest.fixture(scope="module")
@@ -59,6 +59,15 @@ def test_lasting_changes_are_found_and_put_down_to_their_cause(simulated):
     assert found["drifting"].change == pytest.approx(0.6 * 24 * (DAYS - 1), rel=0.1)
 
 
+def test_a_jump_across_a_long_pause_is_a_step(spark):
+    def resumed(hour: int, co2: float) -> dict:
+        later = hour >= TURN
+        return {"co2": co2 + 400 * later + hour / 8, "time": at(hours=hour, days=200 * later)}
+
+    readings = readings_of(spark, office("resumed", 0, resumed))
+    assert baseline_changes(readings, devices_of(spark)).first().shape == "step"
+
+
 def test_each_fault_is_named_and_ranked_above_the_sound_sensors(simulated):
     found = {row.device: row for row in diagnose(*simulated).collect()}
     faulty = {
