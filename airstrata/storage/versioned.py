@@ -15,6 +15,7 @@ from airstrata.storage.filesystem import Files
 from airstrata.storage.layers import Layout
 
 TARGET_FILE_BYTES = 128 * 2**20
+SMALLEST_MERGED_BYTES = 2 * 2**20
 
 # A table that is appended to merges its small files at every so many versions.
 COMPACT_EVERY = 50
@@ -125,9 +126,7 @@ class VersionedTable:
             return
         rows = self._read(list(sizes))
         if not self.layout.partition_by:
-            # Keep the cluster busy even if files stay below the target, but at least halve them.
-            writers = min(self.spark.sparkContext.defaultParallelism, len(rows.inputFiles()) // 2)
-            rows = rows.coalesce(max(writers, math.ceil(sum(sizes.values()) / target_file_bytes)))
+            rows = rows.coalesce(_merged_files(rows, sum(sizes.values()), target_file_bytes))
         self._apply(
             f"{COMPACTION}#{uuid4().hex}",
             lambda stored: [f for f in stored if f not in sizes] + self._write(rows),
@@ -196,6 +195,13 @@ class VersionedTable:
         return present
 
 
+def _merged_files(rows: DataFrame, total_bytes: int, target_file_bytes: int) -> int:
+    """How many files to merge into: as the target size asks, or more to use idle cores."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    worthwhile = min(cores, len(rows.inputFiles()) // 2, total_bytes // SMALLEST_MERGED_BYTES)
+    return max(worthwhile, math.ceil(total_bytes / target_file_bytes))
+
+
 def _partition(folder: str) -> str:
     return folder.partition("/")[2]
 
