@@ -1,5 +1,7 @@
 """Refreshing only those silver and gold partitions that a delivery or a new catalog changes."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,20 +38,20 @@ class PartitionRefresh:
 
         The layers then hold what a full load of the same inputs would give.
         """
-        self.adopt_catalog(devices)
         finished = set(self._files.find(self._receipts, "*"))
         pending = [batch for batch in bronze.batches() if batch not in finished]
+        # Readings go first, because adopting a catalog may rebuild the layers from all of them.
+        unseen = [self.clean.merge(bronze.read_batch(batch), batch) for batch in pending]
+        self.adopt_catalog(devices)
+        if unseen:
+            self._take_in(reduce(DataFrame.unionByName, unseen), self.layers.bronze_devices.read())
         for batch in pending:
-            self.apply(bronze.read_batch(batch), self.layers.bronze_devices.read(), batch)
             self._files.create_text(f"{self._receipts}/{batch}", "")
         return len(pending)
 
     def apply(self, delivery: DataFrame, devices: DataFrame, batch: str) -> DataFrame:
         """Replace the partitions that gain a reading. ``devices`` is the layers' own catalog."""
-        unseen = self.clean.merge(delivery, batch)
-        if not self.layers.gold.is_finished():
-            return self._build_in_full(devices)
-        return self._rebuild(_groups_of(unseen, devices), devices)
+        return self._take_in(self.clean.merge(delivery, batch), devices)
 
     def adopt_catalog(self, devices: DataFrame) -> DataFrame:
         """Replace the partitions that devices enter or leave if ``devices`` becomes the catalog."""
@@ -72,6 +74,11 @@ class PartitionRefresh:
         marked = join_matching_nulls(self.layers.gold.read(), marks, AREA_MONTH, "left")
         return marked.fillna({"refreshed": False})
 
+    def _take_in(self, unseen: DataFrame, devices: DataFrame) -> DataFrame:
+        if not self.layers.gold.is_finished():
+            return self._build_in_full(devices)
+        return self._rebuild(_groups_of(unseen, devices), devices)
+
     def _rebuild(
         self, groups: DataFrame, devices: DataFrame, may_shrink: bool = False
     ) -> DataFrame:

@@ -6,7 +6,7 @@ from airstrata import cli
 from airstrata.config import paths_for
 from airstrata.plans.full_load import Lakehouse, run_full_load
 from tests.comparison import assert_same_rows
-from tests.crashes import stop_before_moving_to
+from tests.crashes import stop_after_moving_to, stop_before_moving_to
 from tests.rows import json_line, write_files
 
 
@@ -47,13 +47,22 @@ def test_daily_refreshes_end_where_a_full_load_does(spark, run, production, tmp_
     write_files(paths.landing, {"received=2024-05-01/a.json": next_day})
     with stop_before_moving_to("refreshed"):
         run("ingest", *production, "--refresh")
-    assert "Applied 1 loads" in run("ingest", *production, "--refresh", "--compact")
+    write_files(paths.landing, {"received=2024-05-02/a.json": [json_line(co2=700)]})
+    assert "Applied 2 loads" in run("ingest", *production, "--refresh", "--compact")
     assert "Applied 0 loads" in run("ingest", *production, "--refresh")
 
     refreshed = Lakehouse(spark, paths).gold.read().toArrow()
     assert_same_rows(refreshed, run_full_load(spark, paths))
 
 
+def test_the_first_refresh_after_a_full_load_never_shows_less(spark, run, production, tmp_path):
+    paths = paths_for("PRD", str(tmp_path))
+    loaded = run_full_load(spark, paths).toArrow()
+    with stop_after_moving_to(paths.gold):
+        run("ingest", *production, "--refresh")
+    assert_same_rows(Lakehouse(spark, paths).gold.read(), loaded)
+
+
 @pytest.mark.parametrize("job", cli.STREAMS)
 def test_every_stream_runs_on_landed_files(run, production, job):
     if job in cli.ON_FEED:
