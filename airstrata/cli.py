@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from airstrata.config import DEFAULT_ENVIRONMENT, JobPaths, paths_for
+from airstrata.errors import reported
 from airstrata.models import queries as models
 from airstrata.plans import queries as plans
 from airstrata.plans.full_load import SHOWN_ROWS, run_environment
@@ -18,7 +19,7 @@ from airstrata.quality.lines import quarantine
 from airstrata.reports import queries as reports
 from airstrata.session import session_builder
 from airstrata.sources.landing import read_catalog_csv, read_sensor_lines, stream_sensor_files
-from airstrata.storage.layers import store
+from airstrata.storage.filesystem import escape_glob
 from airstrata.storage.workspace import materialize
 from airstrata.streaming.devices import AlertsStream, LatestReadingStream, SessionsStream
 from airstrata.streaming.job import StreamJob
@@ -113,7 +114,11 @@ def stream(spark: SparkSession, options: Namespace) -> None:
 def query(spark: SparkSession, options: Namespace) -> None:
     """Run a check, report or model on the tables of a data folder."""
     result = table_queries()[options.name](spark, options.data_dir)
-    (store(result, options.output) if options.output else result).show(SHOWN_ROWS)
+    if options.output:
+        with reported(f"write {options.output}"):
+            result.write.parquet(options.output, mode="errorifexists")
+        result = spark.read.parquet(escape_glob(options.output))
+    result.show(SHOWN_ROWS)
 
 
 def parser() -> ArgumentParser:
@@ -144,6 +149,6 @@ def parser() -> ArgumentParser:
     querying = add(query)
     querying.add_argument("name", choices=table_queries(), metavar="name")
     querying.add_argument("data_dir")
-    querying.add_argument("--output", help="store the result here as Parquet, replacing the folder")
+    querying.add_argument("--output", help="store the result as Parquet in this new folder")
     commands.add_parser("list", help="Name and describe the queries.").set_defaults(command=None)
     return root

@@ -78,7 +78,13 @@ class Layer:
         self._marker = f"{path}/_FINISHED"
 
     def write(self, rows: DataFrame, built_from: str = "") -> "Layer":
-        """Replace the layer, marker included, and return it."""
+        """Replace the layer, marker included, and return it.
+
+        Raises ``FileExistsError`` if the folder holds other things and no trace of a table, so
+        that a mistyped path costs nobody their files.
+        """
+        if self._files.any_match(self.path, "[^._]*") and not self._has_table_files():
+            raise FileExistsError(f"{self.path} is not empty and does not hold a layer")
         self.layout.write(rows, self.path)
         marker = {"build": uuid4().hex, "built_from": built_from}
         self._files.create_text(self._marker, json.dumps(marker))
@@ -108,6 +114,11 @@ class Layer:
         """Return what the layer was built from, or ``None`` if it is unfinished."""
         return self._last_build().get("built_from")
 
+    def _has_table_files(self) -> bool:
+        columns = self.layout.partition_by
+        content = f"{columns[0]}=*" if columns else "part-*.parquet"
+        return self.is_finished() or self._files.any_match(self.path, content)
+
     def _last_build(self) -> dict[str, str]:
         return json.loads(self._files.read_text(self._marker)) if self.is_finished() else {}
 

@@ -77,6 +77,11 @@ def test_a_query_can_store_its_result(spark, run, odd_fleet, tmp_path):
     assert "problem" in spark.read.parquet(f"{tmp_path}/out").columns
 
 
+def test_a_query_replaces_no_existing_folder(run, odd_fleet, tmp_path):
+    with pytest.raises(Exception, match="already exists"):
+        run("query", "device_catalog_audit", odd_fleet, "--output", tmp_path)
+
+
 def test_the_list_describes_each_query_in_one_line(capsys):
     cli.main(["list"])
     assert len(capsys.readouterr().out.splitlines()) == len(cli.table_queries())

@@ -1,4 +1,4 @@
-"""Versioned tables and the shared working space."""
+"""Layers, versioned tables and the shared working space."""
 
 from collections import Counter
 from types import SimpleNamespace
@@ -8,11 +8,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from airstrata.schemas import schema_of
-from airstrata.storage.layers import Layout
+from airstrata.storage.layers import Layout, store
 from airstrata.storage.versioned import VersionedTable
 from airstrata.storage.workspace import materialize, shared_folder
 from tests.crashes import stop_before_moving_to
-from tests.rows import bag, table_of
+from tests.rows import bag, table_of, write_files
 
 SCHEMA = schema_of(area=StringType(), n=LongType())
 
@@ -92,6 +92,13 @@ def test_compaction_keeps_every_row_even_if_it_stops(table, rows):
     assert table.version().number == 6
 
 
+def test_a_layer_does_not_replace_a_folder_of_other_things(rows, tmp_path):
+    folder = write_files(tmp_path, {"minutes.txt": ["keep me"]})
+    with pytest.raises(FileExistsError):
+        store(rows(("a", 1)), folder)
+    assert (tmp_path / "minutes.txt").exists()
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files
