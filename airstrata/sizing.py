@@ -11,6 +11,9 @@ DEFAULTS = {ROWS_PER_TASK: 100_000, SMALL_INPUT_BYTES: 2**30}
 # What Spark aims to give a task by default, and the least that is worth a task of its own.
 FULL_TASK_BYTES, SMALLEST_TASK_BYTES = 64 * 2**20, 256 * 2**10
 
+# A modest table is shared out among at most so many writers, since each of them leaves a file.
+MAX_SHARING_WRITERS = 32
+
 
 def rows_per_task(rows: DataFrame) -> int:
     """The most rows of one key that a task should get."""
@@ -28,15 +31,20 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _planned_bytes(rows) <= settings.autoBroadcastJoinThreshold()
 
 
+def sharing_writers(rows: DataFrame) -> int:
+    """How many tasks should write ``rows`` even if these are too few to fill them."""
+    return min(rows.sparkSession.sparkContext.defaultParallelism, MAX_SHARING_WRITERS)
+
+
 def task_size_settings(rows: DataFrame) -> dict[str, str]:
-    """Settings that give every core a share in writing ``rows``; none if their input is large.
+    """Settings that share out the writing of ``rows``; none if their input is large.
 
     With Spark's default sizes, one task writes the fullest folder of a modest table while all the
     other cores wait.
     """
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     input_bytes = sum(scans.apply(n).stats().sizeInBytes() for n in range(scans.size()))
-    share = input_bytes // rows.sparkSession.sparkContext.defaultParallelism
+    share = input_bytes // sharing_writers(rows)
     if share >= FULL_TASK_BYTES:
         return {}
     return {

@@ -11,6 +11,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from airstrata.sizing import sharing_writers
 from airstrata.storage.filesystem import Files
 from airstrata.storage.layers import Layout
 
@@ -197,8 +198,8 @@ class VersionedTable:
 
 def _merged_files(rows: DataFrame, total_bytes: int, target_file_bytes: int) -> int:
     """How many files to merge into: as the target size asks, or more to use idle cores."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, len(rows.inputFiles()) // 2, total_bytes // SMALLEST_MERGED_BYTES)
+    half_as_many = len(rows.inputFiles()) // 2
+    worthwhile = min(sharing_writers(rows), half_as_many, total_bytes // SMALLEST_MERGED_BYTES)
     return max(worthwhile, math.ceil(total_bytes / target_file_bytes))
 
 

@@ -83,6 +83,7 @@ def _passing_through(sliced: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("points"), *(F.sum(name).alias(name) for name in MAGNITUDES))
     )
     # Each cohort appears twice, at the slice in which it enters and at that in which it expires.
+    # There are at most two cohorts per slice, which bounds the window over a whole device.
     events = cohorts.withColumn("at", F.explode(F.array(own, later)))
     in_order = Window.partitionBy("device").orderBy("at", own, later)
     earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)

@@ -4,10 +4,12 @@ from collections import Counter
 from types import SimpleNamespace
 
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType
 
 from airstrata.schemas import schema_of
+from airstrata.sizing import task_size_settings
 from airstrata.storage.layers import Layout, store
 from airstrata.storage.versioned import VersionedTable
 from airstrata.storage.workspace import materialize, shared_folder
@@ -99,6 +101,14 @@ def test_a_layer_does_not_replace_a_folder_of_other_things(rows, tmp_path):
     assert (tmp_path / "minutes.txt").exists()
 
 
+def test_a_large_cluster_does_not_shred_a_modest_table(spark, monkeypatch):
+    monkeypatch.setattr(SparkContext, "defaultParallelism", 4000)
+    one_gigabyte, ten_gigabytes = spark.range(2**27), spark.range(10 * 2**27)
+    task_bytes = task_size_settings(one_gigabyte)["spark.sql.adaptive.advisoryPartitionSizeInBytes"]
+    assert int(task_bytes) >= 32 * 2**20
+    assert task_size_settings(ten_gigabytes) == {}
+
+
 def test_intermediate_results_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3), "numbers").inputFiles()
     assert files
