@@ -1,11 +1,14 @@
 """Numpy helpers for the work that a task does on its own rows."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 
+# So many 64-bit numbers, and a few arrays made from them, stay in a processor's cache.
+CACHED_VALUES = 15_000
+
 
 @dataclass(frozen=True)
 class Ragged:
@@ -124,8 +127,8 @@ def changes(values: np.ndarray) -> np.ndarray:
 
 def runs(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The start and the length of each run of equal values."""
-    starts = np.flatnonzero(changes(values))
-    return starts, np.diff(starts, append=len(values))
+    bounds = np.concatenate([changes(values), [True]]).nonzero()[0]
+    return bounds[:-1], bounds[1:] - bounds[:-1]
 
 
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
@@ -134,6 +137,17 @@ def sorted_distinct(values: np.ndarray) -> np.ndarray:
     return ordered[changes(ordered)]
 
 
+def over_windows(
+    function: Callable[[np.ndarray], np.ndarray], values: np.ndarray, size: int
+) -> np.ndarray:
+    """Apply a ``function`` that gives a hash per window of ``size``, to cache-sized slices."""
+    results = np.empty(max(len(values) - size + 1, 0), np.uint64)
+    for start in range(0, len(results), CACHED_VALUES):
+        end = start + CACHED_VALUES
+        results[start:end] = function(values[start : end + size - 1])
+    return results
+
+
 def mix(values: np.ndarray) -> np.ndarray:
     """Scramble unsigned 64-bit numbers one-to-one, with the finalizer of SplitMix64."""
     mixed = values ^ (values >> np.uint64(30))

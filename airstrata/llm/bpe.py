@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.llm.arrays import Ragged, offsets_of, row_sums, runs, sorted_distinct
@@ -81,15 +81,15 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.withColumn("token_ids", ids)
 
 
-def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """Add ``decoded``, the bytes that ``token_ids`` stand for, in place of any such column.
+def decoded(token_ids: str | Column, vocabulary: Vocabulary) -> Column:
+    """The bytes that each list of ids stands for.
 
     A null list gives no bytes. A list with a null or an unknown id gives null.
     """
     tokens = vocabulary.tokens
 
-    def spell(token_ids: pa.Array) -> pa.Array:
-        ids = Ragged.of_lists(token_ids)
+    def spell(column: pa.Array) -> pa.Array:
+        ids = Ragged.of_lists(column)
         known = (ids.values >= 0) & (ids.values < len(tokens))
         usable = Ragged(np.where(known, ids.values, 0).astype(np.int32, copy=False), ids.offsets)
         known &= tokens.is_valid().take(usable.values).to_numpy(zero_copy_only=False)
@@ -97,7 +97,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         broken[ids.row_at(np.flatnonzero(~known))] = True
         return pc.if_else(broken, None, _expand(usable, Ragged.of_binary(tokens)).to_binary())
 
-    return encoded.withColumn("decoded", F.arrow_udf(spell, "binary")("token_ids"))
+    return F.arrow_udf(spell, "binary")(token_ids)
 
 
 def encode_texts(texts: Ragged, vocabulary: Vocabulary) -> Ragged:

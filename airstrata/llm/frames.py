@@ -34,9 +34,10 @@ def checkpointed(rows: DataFrame, purpose: str) -> DataFrame:
         return materialize(rows, purpose)
 
 
-def corpus_order() -> Column:
-    """A document's place in the corpus: its ``doc_id``, with null after every other."""
-    return F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
+def document_key() -> Column:
+    """Names and orders documents: by ``doc_id``, null last, and then by a hash of the text."""
+    place = F.coalesce(F.col("doc_id").cast("long"), F.lit(LAST_ID))
+    return F.struct(place.alias("id"), F.hash(text_bytes()).alias("version"))
 
 
 def text_bytes(column: str | Column = "text") -> Column:

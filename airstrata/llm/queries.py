@@ -1,5 +1,6 @@
 """The corpus operators applied to the whole tables of a data folder, with one report row each."""
 
+import math
 from hashlib import sha256
 
 import pyarrow as pa
@@ -8,18 +9,25 @@ from pyspark.sql import functions as F
 
 from airstrata.llm import bpe
 from airstrata.llm.arrays import Ragged
+from airstrata.llm.byte_dedup import remove_repeated_bytes
+from airstrata.llm.chosen_path import similarity_classes
+from airstrata.llm.context_mixing import score_bits, train_mixing_model
 from airstrata.llm.decontamination import find_leaks, questions_and_answers
+from airstrata.llm.line_dedup import remove_repeated_lines
 from airstrata.llm.tables import (
+    BYTE_VOCABULARY,
+    PIECE_VOCABULARY,
     load_benchmark,
     load_documents,
     load_embeddings,
     load_labels,
     tokenizer_file,
 )
+from airstrata.llm.token_counts import UnigramTokenizer, count_tokens
 from airstrata.llm.top_k import quantized, top_k
 from airstrata.llm.toxicity import THRESHOLD, score_toxicity, train_toxicity
-
-BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+from airstrata.llm.unigrams import unigram_scores
+from airstrata.llm.word_dedup import remove_repeated_words
 
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,12 +39,11 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoding."""
     vocabulary = bpe.Vocabulary.from_tiktoken(tokenizer_file(BYTE_VOCABULARY))
-    encoded = bpe.encode(load_documents(spark, data_dir), vocabulary)
-    return bpe.decode(encoded, vocabulary).select(
+    return bpe.encode(load_documents(spark, data_dir), vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         _digest_of_ids("token_ids").alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        F.sha2(bpe.decoded("token_ids", vocabulary), 256).alias("decoded_sha256"),
     )
 
 
@@ -65,6 +72,67 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 50-byte strings of earlier documents."""
+    return remove_repeated_bytes(load_documents(spark, data_dir), min_bytes=50).select(
+        "doc_id",
+        "n_bytes",
+        _total_length("removed").alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the 20-word sequences that occur earlier."""
+    return remove_repeated_words(load_documents(spark, data_dir), min_words=20).select(
+        "doc_id",
+        "n_words",
+        _total_length("removed").alias("n_removed"),
+        F.sha2("text", 256).alias("kept_sha256"),
+    )
+
+
+def token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of unigram tokens."""
+    tokenizer = UnigramTokenizer.from_sentencepiece(tokenizer_file(PIECE_VOCABULARY))
+    return count_tokens(load_documents(spark, data_dir), tokenizer).select("doc_id", "n_tokens")
+
+
+def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's text without the runs of lines that occur earlier, and what it lost."""
+    cleaned = remove_repeated_lines(load_documents(spark, data_dir).select("doc_id", "text"))
+    return cleaned.select("doc_id", "n_removed", "n_runs", "text")
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class and links, where five-word shingles overlap by 0.8 or more."""
+    return similarity_classes(load_documents(spark, data_dir))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability by context mixing, beside that by word counts.
+
+    Both models ignore the case of A to Z, and neither has seen the held-out fifth of the texts.
+    """
+    docs, held_out = load_documents(spark, data_dir), _is_held_out(one_in=5)
+    scored = score_bits(docs, train_mixing_model(docs.where(~held_out)))
+    return unigram_scores(scored, ~held_out, carried=["bits", "bits_per_byte"]).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        "train_tokens",
+        "base_score",
+        (F.col("bits") * -math.log10(2)).alias("score"),
+        "bits_per_byte",
+    )
+
+
+def _total_length(spans: str) -> Column:
+    return F.aggregate(f"{spans}.length", F.lit(0).cast("long"), lambda total, n: total + n)
+
+
 def _is_held_out(one_in: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(1)
 

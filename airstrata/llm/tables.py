@@ -6,6 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 TOKENIZER_FOLDER_VARIABLE = "TOKENIZER_DIR"
 
+# A multilingual byte-level BPE vocabulary, and a SentencePiece one.
+BYTE_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
+PIECE_VOCABULARY = "piece_bpe_32k.model"
+
 
 def load_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corpus: ``doc_id``, ``text``, ``lang``, ``source`` and ``n_chars``."""

@@ -8,19 +8,18 @@ surprising each one is. So a long text neither drowns one toxic passage nor is b
 
 import math
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.llm.arrays import Ragged, find, lists, runs, structs
+from airstrata.llm.arrays import Ragged, find, lists, sorted_distinct, structs
 from airstrata.llm.frames import block_bytes, checkpointed, map_texts, with_fields
 from airstrata.llm.words import Words, gram_hashes, split_terms
 
 # A token is known by itself and by its first bytes, which carry over to unseen inflections.
-FEATURES = {"word": None, "short_stem": 4, "long_stem": 5}
+FEATURES = {"word": None, "short_stem": 4, "long_stem": 6}
 
 # The prior for how a feature's uses divide between toxic and clean text is a mixture of two
 # Dirichlet distributions. Nearly all features are neutral: they divide much as all tokens do, but
@@ -32,6 +31,9 @@ MARKED_ODDS = 1e-4
 # A passage is significant if a clean text of the same length holds fewer as good, on average.
 MAX_E_VALUE = 0.1
 
+# How firmly the calibration is held to the law's own answer, where the examples leave it open.
+CALIBRATION_PULL = 0.25
+
 THRESHOLD = 0.7
 
 PASSAGE = pa.struct(
@@ -59,33 +61,51 @@ class Lexicon:
         return weights
 
 
+NO_WORDS = Lexicon(np.zeros(0, np.uint64), np.zeros(0))
+
+
 @dataclass(frozen=True)
-class ToxicityModel:
-    """Token scores, and the law of chance: n clean tokens hold k n exp(-decay s) segments above s."""
+class Scanner:
+    """Token scores, and their law: n clean tokens hold k n exp(-decay s) segments above s."""
 
     lexicon: Lexicon
     neutral_score: float = -1.0
     decay: float = 1.0
     k: float = 1.0
-    prior_log_odds: float = 0.0
 
-    def judge(self, texts: Ragged) -> pa.Array:
-        """The score and the significant passages of each text."""
+    def scan(self, texts: Ragged) -> tuple[np.ndarray, list[list[tuple]]]:
+        """Each text's signals, which are NaN without a marked token, and its passages.
+
+        A segment's surprise is minus the log of its E-value. The signals are the summed surprise of
+        the significant segments (or that of the best), the log of k n, and a constant.
+        """
         words = split_terms(texts)
         weights = Ragged(self.lexicon.weigh(_features(words)), words.offsets)
-        scores, passages = np.zeros(len(texts)), [[] for _ in range(len(texts))]
-        rows = weights.row_at(np.flatnonzero(weights.values))
-        for row in rows[runs(rows)[0]]:
-            chances = math.log(max(self.k * len(weights[row]), 1))
-            segments = maximal_segments(np.where(weights[row] > 0, weights[row], self.neutral_score))
-            surprises = [self.decay * total - chances for _, _, total in segments]
-            significant = [x for x in surprises if x >= -math.log(MAX_E_VALUE)]
-            scores[row] = _logistic(self.prior_log_odds + (sum(significant) or max(surprises)))
-            passages[row] = [
-                (first, end - first, total, math.exp(-surprise))
-                for (first, end, total), surprise in zip(segments, surprises)
-                if surprise >= -math.log(MAX_E_VALUE)
-            ]
+        signals, passages = np.full((len(texts), 3), np.nan), [[] for _ in range(len(texts))]
+        for row in sorted_distinct(weights.row_at(np.flatnonzero(weights.values))):
+            scores = np.where(weights[row] > 0, weights[row], self.neutral_score)
+            chances, best, summed = math.log(self.k * len(scores)), -math.inf, 0.0
+            for first, end, total in maximal_segments(scores):
+                surprise = self.decay * total - max(chances, 0)
+                best = max(best, surprise)
+                if (e_value := math.exp(-surprise)) <= MAX_E_VALUE:
+                    summed += surprise
+                    passages[row].append((first, end - first, total, e_value))
+            signals[row] = summed or best, chances, 1
+        return signals, passages
+
+
+@dataclass(frozen=True)
+class ToxicityModel:
+    """A scanner, and the weights that turn its signals into the log-odds of a toxic document."""
+
+    scanner: Scanner
+    calibration: tuple[float, ...] = (1.0, 0.0, 0.0)
+
+    def judge(self, texts: Ragged) -> pa.Array:
+        """The score and the significant passages of each text."""
+        signals, passages = self.scanner.scan(texts)
+        scores = np.nan_to_num(_logistic((signals * self.calibration).sum(axis=1)))
         return structs(score=scores, passages=pa.array(passages, pa.list_(PASSAGE)))
 
 
@@ -101,33 +121,32 @@ def train_toxicity(
     Null labels and ids are ignored, and an id with both labels is toxic. Without examples of both
     classes, the model scores every text 0.
     """
-    verdicts = labels.where(F.col("toxic").cast("int").isin(0, 1)).groupBy("doc_id")
-    verdicts = verdicts.agg(F.max(F.col("toxic").cast("int")).alias("toxic"))
+    label = F.col("toxic").cast("int")
+    verdicts = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("toxic"))
     verdicts = checkpointed(verdicts.join(docs.select("doc_id"), "doc_id", "left_semi"), "labels")
-    samples = [
-        verdicts.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id")).limit(max_examples)
-        for label in (0, 1)
-    ]
-    examples = docs.select("doc_id", "text").join(F.broadcast(reduce(DataFrame.union, samples)), "doc_id")
+    shuffled = verdicts.orderBy(F.xxhash64("doc_id"))
+    clean_ids, toxic_ids = (shuffled.where(label == n).limit(max_examples) for n in (0, 1))
+    examples = docs.select("doc_id", "text").join(F.broadcast(clean_ids.union(toxic_ids)), "doc_id")
     counts = checkpointed(_word_counts(examples), "token-counts")
 
     toxic, clean = counts.agg(F.sum("toxic"), F.sum("clean")).first()
-    if not (toxic and clean):
-        return ToxicityModel(Lexicon(np.zeros(0, np.uint64), np.zeros(0)))
-    lexicon = _lexicon(counts, toxic, clean, max_features)
+    lexicon = _lexicon(counts, toxic, clean, max_features) if toxic and clean else NO_WORDS
     if not len(lexicon.keys):
-        return ToxicityModel(lexicon)
-    prevalence = verdicts.agg(F.avg("toxic")).first()[0]
-    law = _law_of_chance(*_score_shares(counts, lexicon, toxic, clean))
-    return ToxicityModel(lexicon, *law, math.log(prevalence / (1 - prevalence)))
+        return ToxicityModel(Scanner(lexicon))
+    scanner = Scanner(lexicon, *_law_of_chance(*_score_shares(counts, lexicon, toxic, clean)))
+    calibration = _calibrate(scanner, examples)
+    # A class that was sampled is commoner than it looked.
+    for kind, documents in verdicts.groupBy("toxic").count().collect():
+        calibration[-1] += (2 * kind - 1) * math.log(max(documents / max_examples, 1))
+    return ToxicityModel(scanner, tuple(calibration))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Add the ``score`` of each whole ``text``, from 0 to 1, and its significant ``passages``.
 
-    The score is the probability of toxicity once the surprises of all these passages are added to
-    the prior log-odds. A passage has its ``first_word``, from 0, its ``n_words``, its ``log_odds``
-    and its ``e_value``. Of segments with equal scores, the shorter is reported.
+    The score is the calibrated probability of toxicity, given the surprise of all these passages. A
+    passage has its ``first_word``, from 0, its ``n_words``, its ``log_odds`` and its ``e_value``.
+    Of nested segments with equal scores, the shorter is reported.
 
     Texts that are null, empty or without a marked token score 0. Nothing but the text enters a
     score, so copies score alike. Other columns stay, but for those with the two new names.
@@ -266,5 +285,26 @@ def _law_of_chance(
     return float(neutral), decay, float(k)
 
 
+def _calibrate(scanner: Scanner, examples: DataFrame) -> np.ndarray:
+    """Fit the labels to the signals, one row per example, by logistic regression."""
+
+    def signals_of(texts: Ragged) -> pa.Array:
+        signals, _ = scanner.scan(texts)
+        return pa.array([None if np.isnan(row[0]) else row for row in signals], pa.list_(pa.float64()))
+
+    found = map_texts(signals_of, "array<double>", block_bytes(examples))
+    rows = examples.groupBy("doc_id", "toxic").agg(F.max(found).alias("signals")).toArrow()
+    rows = rows.drop_null().sort_by("doc_id")
+    signals, toxic = Ragged.of_lists(rows["signals"]).values.reshape(-1, 3), rows["toxic"].to_numpy()
+    weights, by_law = np.zeros(3), np.array(ToxicityModel.calibration)
+    for _ in range(50):
+        fitted = _logistic(signals @ weights)
+        slope = signals.T @ (toxic - fitted) - CALIBRATION_PULL * (weights - by_law)
+        curvature = signals.T * (fitted * (1 - fitted)) @ signals + CALIBRATION_PULL * np.eye(3)
+        step = np.linalg.solve(curvature, slope)
+        weights += step / max(np.abs(step).max(), 1)
+    return weights
+
+
 def _logistic(log_odds):
     return 0.5 + 0.5 * np.tanh(log_odds / 2)

@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from airstrata.llm.arrays import Ragged, mix, ranges
+from airstrata.llm.arrays import Ragged, mix, over_windows, ranges
 
 WHITE_SPACE = b" \t\n\v\f\r"
 
@@ -53,6 +53,11 @@ def split_terms(texts: Ragged) -> Words:
     return split_words(Ragged.of_binary(pc.utf8_lower(spaced)), LETTERS_AND_DIGITS)
 
 
+def ascii_lower(texts: Ragged) -> Ragged:
+    """The texts with A to Z in lower case, and all other bytes as they are."""
+    return Ragged(np.frombuffer(texts.values.tobytes().lower(), np.uint8), texts.offsets)
+
+
 def as_strings(texts: Ragged) -> pa.Array:
     """Read the rows as UTF-8, with the replacement character for bytes that are not."""
     try:
@@ -63,15 +68,15 @@ def as_strings(texts: Ragged) -> pa.Array:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of the bytes ``data``, computed eight bytes at a time."""
-    octets = _octets(data)
+    loads = octets(data)
     masks = np.array([256**size - 1 for size in range(9)], np.uint64)
     seeds = mix(np.arange(1, LONG_SPAN + 2, dtype=np.uint64))
-    hashes = octets[starts] & masks[lengths.clip(max=8)]
+    hashes = loads[starts] & masks[lengths.clip(max=8)]
     hashes = mix(hashes ^ seeds[lengths.clip(max=LONG_SPAN)])
     longer = np.flatnonzero(lengths > 8)
     for done in range(8, LONG_SPAN, 8):
         left = lengths[longer] - done
-        part = octets[starts[longer] + done] & masks[left.clip(max=8)]
+        part = loads[starts[longer] + done] & masks[left.clip(max=8)]
         hashes[longer] = mix(hashes[longer] ^ part)
         longer = longer[left > 8]
     for span in longer:
@@ -85,20 +90,20 @@ def gram_hashes(symbols: np.ndarray, size: int) -> np.ndarray:
 
     The symbols are bytes or hashes. Each step joins two hashes into one of up to twice the width.
     """
-    count = max(len(symbols) - size + 1, 0)
-    if symbols.itemsize == 1 and size >= 8:
-        hashes, width = _octets(symbols).copy(), 8
-    else:
-        hashes, width = symbols.astype(np.uint64), 1
-    hashes = mix(hashes)
-    while width < size:
-        step = min(width, size - width)
-        joined = hashes[:-step] >> np.uint64(29)
-        joined ^= hashes[:-step]
-        joined *= np.uint64(0x9E3779B97F4A7C15 + 2 * width)
-        joined += hashes[step:]
-        hashes, width = joined, width + step
-    return hashes[:count]
+
+    def hash_all(part: np.ndarray) -> np.ndarray:
+        width = 8 if part.itemsize == 1 and size >= 8 else 1
+        hashes = mix((octets(part)[:-8] if width == 8 else part).astype(np.uint64))
+        while width < size:
+            step = min(width, size - width)
+            joined = hashes[:-step] >> np.uint64(29)
+            joined ^= hashes[:-step]
+            joined *= np.uint64(0x9E3779B97F4A7C15 + 2 * width)
+            joined += hashes[step:]
+            hashes, width = joined, width + step
+        return hashes
+
+    return over_windows(hash_all, symbols, size)
 
 
 def window_starts(offsets: np.ndarray, size: int) -> np.ndarray:
@@ -109,7 +114,7 @@ def window_starts(offsets: np.ndarray, size: int) -> np.ndarray:
     return inside[: max(len(inside) - size + 1, 0)]
 
 
-def _octets(data: np.ndarray) -> np.ndarray:
+def octets(data: np.ndarray) -> np.ndarray:
     """View the eight bytes that begin at each position, the end included, as one number."""
     padded = np.concatenate([data, np.zeros(8, np.uint8)])
     return np.ndarray(len(data) + 1, "<u8", padded, strides=(1,))
