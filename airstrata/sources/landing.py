@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from airstrata.errors import reported
-from airstrata.schemas import DELIVERY_SCHEMA, DEVICE_SCHEMA, READING_SCHEMA
+from airstrata.schemas import DELIVERY_SCHEMA, DEVICE_SCHEMA, READING_FIELDS
 from airstrata.session import default_settings, listing_per_core
+from airstrata.sources.parsing import has_text, parse_lines
 from airstrata.storage.filesystem import Files, escape_glob
 
 # The files of a landing folder that hold readings.
@@ -19,9 +20,6 @@ SENSOR_FILES = "received=*/*.json"
 # No stream writes the landing folder. Looking for one's log below a pattern only logs an error.
 NO_STREAM_LOG = {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}
 
-# A bad field becomes null and spares the others; a time without a zone is UTC.
-JSON_OPTIONS = {"mode": "PERMISSIVE", "timeZone": "UTC", "allowSingleQuotes": "false"}
-
 # The most files that an incremental job takes on at once.
 FILES_PER_BATCH = 20_000
 
@@ -42,15 +40,15 @@ def read_sensor_files(spark: SparkSession, landing: str) -> DataFrame:
     arrive on different days. Raises ``FileNotFoundError`` if no file matches.
     """
     with reported(f"read the sensor files in {landing}"):
-        return _scan(spark, _json(spark.read), landing)
+        return _readings(_scan(spark, spark.read.format("text"), landing))
 
 
 def stream_sensor_files(
     spark: SparkSession, landing: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Read sensor files as they land, parsed as :func:`read_sensor_files` does."""
-    reader = _json(_stream_reader(spark, files_per_batch))
-    return _without_nested_files(reader.load(_pattern(landing)))
+    text = _stream_reader(spark, files_per_batch).text(_pattern(landing))
+    return _readings(_without_nested_files(text))
 
 
 def stream_deliveries(
@@ -64,7 +62,7 @@ def stream_deliveries(
 def read_named_sensor_files(spark: SparkSession, landing: str, paths: Sequence[str]) -> DataFrame:
     """Read just the sensor files at ``paths`` below ``landing``."""
     with reported(f"read {len(paths)} sensor files in {landing}"), listing_per_core(spark):
-        return _json(spark.read).load([escape_glob(f"{landing}/{path}") for path in paths])
+        return _readings(spark.read.text([escape_glob(f"{landing}/{path}") for path in paths]))
 
 
 def with_origin(rows: DataFrame) -> DataFrame:
@@ -100,7 +98,7 @@ def is_sensor_file(path: Column) -> Column:
 
 def sensor_file_lines(lines: DataFrame) -> DataFrame:
     """Keep the lines that a load turns into rows: those of sensor files that are not blank."""
-    return lines.where(is_sensor_file(F.col("path")) & F.col("line").rlike(r"[^ \t\r\n]"))
+    return lines.where(is_sensor_file(F.col("path")) & has_text("line"))
 
 
 def _stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReader:
@@ -109,8 +107,8 @@ def _stream_reader(spark: SparkSession, files_per_batch: int) -> DataStreamReade
     return spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d")
 
 
-def _json(reader: DataFrameReader | DataStreamReader) -> DataFrameReader | DataStreamReader:
-    return reader.format("json").schema(READING_SCHEMA).options(**JSON_OPTIONS)
+def _readings(text: DataFrame) -> DataFrame:
+    return parse_lines(text.withColumnRenamed("value", "line")).select(*READING_FIELDS)
 
 
 def _pattern(landing: str) -> str:

@@ -36,9 +36,9 @@ daily_means AS (SELECT device, utc::DATE AS day, avg(CO2_level) AS mean FROM poi
 latest_export AS (
     SELECT * FROM device_exports WHERE exported = (SELECT max(exported) FROM device_exports)
 ),
--- The lines that a load reads, and their fields under the declared schema.
+-- The lines that a load reads, and their fields under the declared schema. A bare NaN is no JSON.
 sensor_lines AS (
-    SELECT path, line, if(json_valid(line), line, NULL) AS doc
+    SELECT path, line, if(json_valid(replace(line, 'NaN', '?')), line, NULL) AS doc
     FROM sensor_json_lines
     WHERE regexp_full_match(path, 'received=[^/]*/[^/]*\.json') AND regexp_matches(line, '[^ \t]')
 ),

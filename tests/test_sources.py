@@ -3,12 +3,19 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from airstrata.quality.lines import field_census, quarantine
 from airstrata.schemas import READING_SCHEMA
-from airstrata.sources.landing import read_catalog_csv, read_sensor_files, read_sensor_lines
+from airstrata.sources.landing import (
+    read_catalog_csv,
+    read_sensor_files,
+    read_sensor_lines,
+    stream_sensor_files,
+)
+from airstrata.streaming.layers import BronzeStream
 from tests.odd_fleet import CSV_LINES, SENSOR_FILES
-from tests.rows import START, at, bag, json_line, write_files
+from tests.rows import NAN, START, at, bag, json_line, write_files
 
 
 def test_catalog_binds_by_position_and_stays_text(spark, tmp_path):
@@ -61,6 +68,36 @@ def test_a_bad_field_spares_the_others_and_a_bad_line_is_all_null(spark, tmp_pat
     )
 
 
+def test_loads_streams_and_the_quarantine_reject_a_bare_nan_and_a_time_without_a_date(
+    spark, tmp_path
+):
+    # The damaged lines are made up for the test.
+    lines = [
+        json_line("bare", co2=NAN),
+        json_line("NaN", co2="NaN"),
+        json_line("dateless", "12:30:00"),
+        json_line("nested", extra={"timestamp": "12:30:00"}),
+    ]
+    landing = write_files(tmp_path / "landing", {"received=2024-04-01/a.json": lines})
+    stream = BronzeStream(spark, f"{tmp_path}/bronze")
+    stream.start(stream_sensor_files(spark, landing)).awaitTermination()
+    for rows in (read_sensor_files(spark, landing), stream.read()):
+        assert bag(
+            rows.select("device", "timestamp", F.col("CO2_level").cast("string"))
+        ) == Counter(
+            [
+                (None, None, None),
+                ("NaN", START, "NaN"),
+                ("dateless", None, "500.0"),
+                ("nested", START, "500.0"),
+            ]
+        )
+    _, bad = quarantine(read_sensor_lines(spark, landing), f"{tmp_path}/validated")
+    assert bag(bad, "line", "reason") == Counter(
+        [(lines[0], "unparsable"), (lines[2], "bad_field")]
+    )
+
+
 @pytest.mark.parametrize("read", [read_catalog_csv, read_sensor_files, read_sensor_lines])
 def test_missing_input_is_reported_and_raised(spark, tmp_path, caplog, read):
     with pytest.raises(FileNotFoundError):
