@@ -9,22 +9,23 @@ from pyspark.sql.types import DataType, DateType, StructType
 from airstrata.functions.clock import is_among_months, utc_date
 from airstrata.operators.cleaning import with_code, with_month
 from airstrata.operators.joins import possibly_among
-from airstrata.plans.layouts import by_period, with_period
+from airstrata.plans.cells import by_cell, covering, with_cell
 from airstrata.schemas import READING_FIELDS, READING_SCHEMA, schema_of
 from airstrata.storage.versioned import VersionedTable
+from airstrata.storage.workspace import cached
 
 
 class SeenRows:
     """An insert-only table with one row per ``key``, which includes device and timestamp.
 
-    A copy carries the timestamp of its original, so a batch is compared only with the months that
-    it touches and not with all history. Being a table, this memory costs no executor any state.
+    A copy has the device and day of its original, so a batch reads only the stored cells that it
+    touches (see :mod:`airstrata.plans.cells`). Being a table, this memory costs no executor state.
     Columns named in ``earliest`` keep their least value in the batch that first brings a key.
     """
 
     def __init__(self, spark: SparkSession, root: str, key: StructType, **earliest: DataType):
         self.key, self.earliest = key.names, list(earliest)
-        self.table = VersionedTable(spark, root, by_period(schema_of(key, **earliest)))
+        self.table = VersionedTable(spark, root, by_cell(schema_of(key, **earliest)))
 
     def insert_unseen(self, rows: DataFrame, batch: str) -> DataFrame:
         """Store and return, once each, the keys in ``rows`` that no earlier batch brought.
@@ -33,26 +34,36 @@ class SeenRows:
         restarted job can finish the steps that follow.
         """
         if not self.table.holds(batch):
-            self.table.append(with_period(self._unseen(rows), "timestamp"), batch)
-        return self.table.read_batch(batch).drop("period")
+            arrived = rows.select(*self.key, *self.earliest)
+            if self.table.version().folders:
+                with cached(arrived):
+                    self.table.append(self._unseen(arrived, self.stored_near(arrived)), batch)
+            else:
+                self.table.append(self._unseen(arrived, self.table.read()), batch)
+        return self.table.read_batch(batch).drop("period", "cell")
+
+    def stored_near(self, rows: DataFrame) -> DataFrame:
+        """The stored rows of the cells of ``rows``, less most of those of other devices."""
+        periods = with_cell(rows).groupBy(F.col("period").cast("string")).agg(F.collect_set("cell"))
+        # The calendar bounds this list, however many rows and devices there are.
+        cells = dict(periods.collect())
+        stored = self.table.read_partitions([(period,) for period in cells])
+        if cells:
+            stored = stored.where(covering([cell for some in cells.values() for cell in some]))
+        return possibly_among(stored, rows, "device", utc_date("timestamp"))
 
-    def _unseen(self, rows: DataFrame) -> DataFrame:
+    def _unseen(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
         # One aggregation removes the repeats within the batch and those of stored keys, where a
         # distinct followed by an anti-join would shuffle the batch twice.
-        arrived = rows.select(*self.key, *self.earliest, F.lit(True).alias("is_new"))
-        stored = self._stored_near(rows).select(*self.key, F.lit(False).alias("is_new"))
-        return (
-            arrived.unionByName(stored, allowMissingColumns=True)
+        known = stored.select(*self.key, F.lit(False).alias("is_new"))
+        return with_cell(
+            arrived.withColumn("is_new", F.lit(True))
+            .unionByName(known, allowMissingColumns=True)
             .groupBy(*self.key)
             .agg(*(F.min(name).alias(name) for name in ["is_new", *self.earliest]))
             .where("is_new")
         )
 
-    def _stored_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the batch's months, less most of those of other devices or days."""
-        stored = self.table.read_partitions_of(with_period(rows, "timestamp"))
-        return possibly_among(stored, rows, "device", utc_date("timestamp"))
-
 
 class CleanReadings:
     """Every reading once, with the day it was first received. Merge deliveries in their order."""

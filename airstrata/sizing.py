@@ -8,6 +8,8 @@ ROWS_PER_TASK = "spark.airstrata.rowsPerTask"
 SMALL_INPUT_BYTES = "spark.airstrata.smallInputBytes"
 DEFAULTS = {ROWS_PER_TASK: 100_000, SMALL_INPUT_BYTES: 2**30}
 
+TASK_BYTES = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+
 # What Spark aims to give a task by default, and the least that is worth a task of its own.
 FULL_TASK_BYTES, SMALLEST_TASK_BYTES = 64 * 2**20, 256 * 2**10
 
@@ -48,7 +50,7 @@ def task_size_settings(rows: DataFrame) -> dict[str, str]:
     if share >= FULL_TASK_BYTES:
         return {}
     return {
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(max(share, SMALLEST_TASK_BYTES)),
+        TASK_BYTES: str(max(share, SMALLEST_TASK_BYTES)),
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": str(SMALLEST_TASK_BYTES),
         "spark.sql.files.openCostInBytes": str(SMALLEST_TASK_BYTES),
     }

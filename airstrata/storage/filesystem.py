@@ -35,9 +35,9 @@ class Files:
         return len(self._matches(folder, pattern)) > 0
 
     def usage(self, folder: str) -> tuple[int, int]:
-        """Return the number of files below ``folder`` and their total size in bytes."""
-        summary = self._fs.getContentSummary(self._path(folder))
-        return summary.getFileCount(), summary.getLength()
+        """Return the number of data files in ``folder`` and their total size in bytes."""
+        size = self._fs.getContentSummary(self._path(folder)).getLength()
+        return len(self._matches(folder, "part-*")), size
 
     def read_text(self, path: str) -> str:
         """Read a small UTF-8 file."""

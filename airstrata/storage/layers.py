@@ -1,9 +1,10 @@
 """Plain Parquet folders that are replaced as a whole or partition by partition."""
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Iterable
 from dataclasses import dataclass
 from enum import Enum, auto
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,12 @@ from airstrata.errors import UnfinishedLayerError, reported
 from airstrata.session import listing_per_core, writing
 from airstrata.storage.filesystem import Files, escape_glob
 
+# Sorted files get short pages, since a page is the least that a reader can skip.
+SORTED_PAGE_ROWS = 512
+
+# What Spark calls the folder of a null partition value.
+NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 class Gather(Enum):
     """How a folder's rows are brought together, so that not every task writes to every folder."""
@@ -28,15 +35,20 @@ class Gather(Enum):
 
 @dataclass(frozen=True)
 class Layout:
-    """The columns of a stored table and those that name its folders."""
+    """The columns of a stored table, those that name its folders, and those that order a file."""
 
     schema: StructType
     partition_by: tuple[str, ...] = ()
     gather: Gather = Gather.BY_SIZE
+    sort_by: tuple[str, ...] = ()
 
     def write(self, rows: DataFrame, path: str, *, keep_other_partitions: bool = False) -> None:
         """Write ``rows`` at ``path`` in place of what was there."""
-        writer = self._gathered(rows.select(*self.schema.names)).write
+        gathered = self._gathered(rows.select(*self.schema.names))
+        writer = gathered.write
+        if self.sort_by:
+            writer = gathered.sortWithinPartitions(*self.partition_by, *self.sort_by).write
+            writer.option("parquet.page.row.count.limit", SORTED_PAGE_ROWS)
         writer.option("partitionOverwriteMode", "dynamic" if keep_other_partitions else "static")
         with reported(f"write {path}"), writing(rows):
             writer.parquet(path, mode="overwrite", partitionBy=list(self.partition_by))
@@ -54,6 +66,21 @@ class Layout:
         nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in self.schema]
         return spark.range(1).select(*nulls).where(F.lit(False))
 
+    def partitions_of(self, rows: DataFrame) -> list[tuple[str | None, ...]]:
+        """Return the distinct partition values of ``rows``, as text."""
+        columns = [F.col(name).cast("string") for name in self.partition_by]
+        return rows.select(*columns).distinct().collect()
+
+    def holding(self, folders: Iterable[str], partitions: Collection[tuple]) -> list[str]:
+        """Keep those ``folders`` whose paths end in one of the ``partitions``."""
+        wanted = {tuple(value or NULL_PARTITION for value in values) for values in partitions}
+
+        def values_of(folder: str) -> tuple[str, ...]:
+            levels = folder.split("/")[-len(self.partition_by) :]
+            return tuple(unquote(level.partition("=")[2]) for level in levels)
+
+        return [folder for folder in folders if values_of(folder) in wanted]
+
     def _gathered(self, rows: DataFrame) -> DataFrame:
         if not self.partition_by or self.gather is Gather.NOT_AT_ALL:
             return rows
@@ -101,6 +128,15 @@ class Layer:
         self._require_finished()
         self.layout.write(rows, self.path, keep_other_partitions=True)
 
+    def empty_partitions(self, groups: DataFrame) -> None:
+        """Replace the partitions that ``groups`` name by a file without rows."""
+        self._require_finished()
+        columns = self.layout.partition_by
+        folders = self._files.find(self.path, "/".join(f"{name}=*" for name in columns))
+        nothing = self.layout.empty(self.spark).drop(*columns)
+        for folder in self.layout.holding(folders, self.layout.partitions_of(groups)):
+            Layout(nothing.schema).write(nothing, f"{self.path}/{folder}")
+
     def read(self) -> DataFrame:
         """Return the stored rows. Filters on partition columns skip the other folders."""
         self._require_finished()

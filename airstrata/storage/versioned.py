@@ -3,17 +3,16 @@
 import json
 import math
 from collections import Counter
-from collections.abc import Callable
-from dataclasses import asdict, dataclass, field
-from urllib.parse import unquote
+from collections.abc import Callable, Collection
+from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from airstrata.sizing import sharing_writers
+from airstrata.session import default_settings
+from airstrata.sizing import TASK_BYTES, sharing_writers
 from airstrata.storage.filesystem import Files
-from airstrata.storage.layers import Layout
+from airstrata.storage.layers import Gather, Layout
 
 TARGET_FILE_BYTES = 128 * 2**20
 SMALLEST_MERGED_BYTES = 2 * 2**20
@@ -22,9 +21,6 @@ SMALLEST_MERGED_BYTES = 2 * 2**20
 COMPACT_EVERY = 50
 COMPACTION = "compaction"
 
-# What Spark calls the folder of a null partition value.
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 @dataclass(frozen=True)
 class Version:
@@ -84,9 +80,9 @@ class VersionedTable:
         """Return the rows of a version, by default the current one."""
         return self._read(self.version(version).folders)
 
-    def read_partitions_of(self, rows: DataFrame) -> DataFrame:
-        """Return the current rows of the partitions that ``rows`` fall in, listing no others."""
-        return self._read(self._touched(self.version().folders, rows))
+    def read_partitions(self, partitions: Collection[tuple[str | None, ...]]) -> DataFrame:
+        """Return the current rows of the partitions with these values, listing no others."""
+        return self._read(self.layout.holding(self.version().folders, partitions))
 
     def read_batch(self, batch: str) -> DataFrame:
         """Return the rows that applying ``batch`` wrote, even if they were compacted since."""
@@ -121,16 +117,19 @@ class VersionedTable:
         self._apply(batch, merged)
 
     def compact(self, target_file_bytes: int = TARGET_FILE_BYTES) -> None:
-        """Rewrite each partition's folders of small files as one folder of fewer, larger files."""
+        """Rewrite each partition's small files as one folder of fewer, larger files."""
         sizes = self._small_folders(target_file_bytes // 4)
         if not sizes:
             return
-        rows = self._read(list(sizes))
+        rows = self._merged(self._read(list(sizes)))
         if not self.layout.partition_by:
             rows = rows.coalesce(_merged_files(rows, sum(sizes.values()), target_file_bytes))
+        with default_settings(self.spark, {TASK_BYTES: str(target_file_bytes)}):
+            merged = self._write(rows, replace(self.layout, gather=Gather.BY_SIZE))
         self._apply(
-            f"{COMPACTION}#{uuid4().hex}",
-            lambda stored: [f for f in stored if f not in sizes] + self._write(rows),
+            f"{COMPACTION}#{uuid4().hex}", lambda stored: [
+                f for f in stored if f not in sizes
+            ] + merged
         )
 
     def unused_folders(self, keep_versions: int = 2) -> list[str]:
@@ -147,19 +146,19 @@ class VersionedTable:
         """Keep the ``folders`` whose partition some of ``rows`` fall in."""
         if not folders or not self.layout.partition_by:
             return folders
-        columns = [F.col(name).cast("string").alias(name) for name in self.layout.partition_by]
-        wanted = {
-            "/".join(f"{name}={value or NULL_PARTITION}" for name, value in row.asDict().items())
-            for row in rows.select(*columns).distinct().collect()
-        }
-        return [folder for folder in folders if unquote(_partition(folder)) in wanted]
+        return self.layout.holding(folders, self.layout.partitions_of(rows))
 
     def _small_folders(self, mean_file_bytes: int) -> dict[str, int]:
-        """Size the folders with smaller files than that, where a partition has several of them."""
+        """Size the folders with smaller files than that, where a partition has several files."""
         usage = {f: self._files.usage(f"{self._data}/{f}") for f in self.version().folders}
         small = {f: size for f, (files, size) in usage.items() if size < files * mean_file_bytes}
-        per_partition = Counter(map(_partition, small))
-        return {f: size for f, size in small.items() if per_partition[_partition(f)] > 1}
+        files_per_partition = Counter()
+        for folder in small:
+            files_per_partition[_partition(folder)] += usage[folder][0]
+        return {f: size for f, size in small.items() if files_per_partition[_partition(f)] > 1}
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return rows
 
     def _apply(self, batch: str, change: Callable[[list[str]], list[str]]) -> None:
         current = self.version()
@@ -167,9 +166,9 @@ class VersionedTable:
             new = current.followed_by(batch, change(current.folders))
             self._files.create_text(self._version_file(new.number), json.dumps(asdict(new)))
 
-    def _write(self, rows: DataFrame) -> list[str]:
+    def _write(self, rows: DataFrame, layout: Layout | None = None) -> list[str]:
         write = f"write=w{uuid4().hex}"
-        self.layout.write(rows, f"{self._data}/{write}")
+        (layout or self.layout).write(rows, f"{self._data}/{write}")
         return self._folders_of(write)
 
     def _folders_of(self, write: str) -> list[str]:
@@ -196,6 +195,34 @@ class VersionedTable:
         return present
 
 
+class MergeOnReadTable(VersionedTable):
+    """A table of totals by key, to which a batch costs only what it brings.
+
+    Changes are appended as partial totals, and no stored file is read or rewritten for them.
+    ``combine`` reduces rows to one per key, whenever the table is read or compacted.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        root: str,
+        layout: Layout,
+        combine: Callable[[DataFrame], DataFrame],
+    ):
+        super().__init__(spark, root, layout)
+        self._combine = combine
+
+    def merge(self, changes: DataFrame, batch: str) -> None:
+        """Insert the new keys of ``changes`` and add to the known ones."""
+        self.append(self._combine(changes), batch)
+
+    def read(self, version: int | None = None) -> DataFrame:
+        return self._combine(super().read(version)).select(*self.layout.schema.names)
+
+    def _merged(self, rows: DataFrame) -> DataFrame:
+        return self._combine(rows)
+
+
 def _merged_files(rows: DataFrame, total_bytes: int, target_file_bytes: int) -> int:
     """How many files to merge into: as the target size asks, or more to use idle cores."""
     half_as_many = len(rows.inputFiles()) // 2

@@ -13,7 +13,7 @@ from airstrata.plans.layouts import by_period, with_period
 from airstrata.plans.seen import SeenRows
 from airstrata.schemas import DELIVERY_SCHEMA, MEASURES, schema_of
 from airstrata.storage.layers import Layout
-from airstrata.storage.versioned import VersionedTable
+from airstrata.storage.versioned import MergeOnReadTable
 from airstrata.streaming.job import TableJob
 
 INSTANT_SCHEMA = schema_of(device=StringType(), timestamp=TimestampType())
@@ -34,10 +34,10 @@ class LatestReadingStream(TableJob):
 
     def __init__(self, spark: SparkSession, root: str):
         super().__init__(root)
-        self.table = VersionedTable(spark, f"{root}/rows", LATEST)
+        self.table = MergeOnReadTable(spark, f"{root}/rows", LATEST, _latest)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        self.table.upsert(rows.where(is_attributable()), _latest, batch)
+        self.table.merge(rows.where(is_attributable()), batch)
 
     def read(self) -> DataFrame:
         return self.table.read()
@@ -46,8 +46,8 @@ class LatestReadingStream(TableJob):
 class SessionsStream(TableJob):
     """Keeps the periods in which a device never paused for more than ``longest_pause``.
 
-    Sessions are stored cut at the ends of storage periods, so that a late reading rewrites only
-    its own period, even when it bridges sessions that are months long. Reading joins the pieces.
+    Each batch stores its own pieces of sessions, so that a late reading rewrites nothing, even when
+    it bridges sessions that are months long. Reading joins the pieces.
     """
 
     def __init__(
@@ -56,7 +56,9 @@ class SessionsStream(TableJob):
         super().__init__(root)
         self.longest_pause = longest_pause
         self.seen = SeenRows(spark, f"{root}/seen", INSTANT_SCHEMA)
-        self.table = VersionedTable(spark, f"{root}/rows", SESSION_PIECES)
+        self.table = MergeOnReadTable(
+            spark, f"{root}/rows", SESSION_PIECES, lambda x: self._joined(x, "device", "period")
+        )
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         unseen = self.seen.insert_unseen(rows.where(is_attributable()), batch)
@@ -71,7 +73,7 @@ class SessionsStream(TableJob):
                 F.count("*").alias("instants"),
             )
         )
-        self.table.upsert(slots, lambda pieces: self._joined(pieces, "device", "period"), batch)
+        self.table.merge(slots, batch)
 
     def read(self) -> DataFrame:
         return self._joined(self.table.read(), "device")
@@ -101,7 +103,7 @@ class AlertsStream(TableJob):
         super().__init__(root)
         self.limit = limit
         self.seen = SeenRows(spark, f"{root}/seen", INSTANT_SCHEMA)
-        self.table = VersionedTable(spark, f"{root}/rows", ALERTS)
+        self.table = MergeOnReadTable(spark, f"{root}/rows", ALERTS, _per_day)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         too_high = is_finite("CO2_level") & (F.col("CO2_level") > self.limit)
@@ -117,7 +119,7 @@ class AlertsStream(TableJob):
                 "peak_CO2_level": F.col("CO2_level"),
             }
         )
-        self.table.upsert(with_period(changes, "timestamp"), _per_day, batch)
+        self.table.merge(with_period(changes, "timestamp"), batch)
 
     def read(self) -> DataFrame:
         return self.table.read().select(

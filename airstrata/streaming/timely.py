@@ -2,71 +2,47 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StringType
 
 from airstrata.functions.clock import utc_date
-from airstrata.schemas import DELIVERY_SCHEMA, READING_FIELDS, schema_of
+from airstrata.plans.seen import SeenRows
+from airstrata.schemas import DELIVERY_SCHEMA, READING_FIELDS, READING_SCHEMA, schema_of
 from airstrata.storage.layers import Gather, Layout
 from airstrata.storage.versioned import VersionedTable
 from airstrata.streaming.job import TableJob
 
-SORTED_ROWS = Layout(
-    schema_of(DELIVERY_SCHEMA, status=StringType()), ("status",), Gather.NOT_AT_ALL
-)
+SET_ASIDE = Layout(schema_of(DELIVERY_SCHEMA, status=StringType()), ("status",), Gather.NOT_AT_ALL)
 
 
 class TimelyReadingsStream(TableJob):
     """Stores each timely reading once, and ``late``, ``future`` and ``undated`` rows apart.
 
-    A row is timely if it was received 0 to ``allowed_days`` days after its UTC date. Spark's state
-    store remembers a reading until the watermark shows that no copy can be timely any more, so the
-    stream must bring rows in the order in which they were received.
+    A row is timely if it was received 0 to ``allowed_days`` days after its UTC date. The job keeps
+    no state beside its output. A batch is compared only with the stored days on which its timely
+    rows can have a copy, so older readings are forgotten: they are never read again.
+
+    There is no watermark for a row to fall behind. Rows may therefore come in any order and in
+    batches of any size, as they do from a backlog whose file times are mixed up.
     """
 
     def __init__(self, spark: SparkSession, root: str, allowed_days: int = 7):
         super().__init__(root)
         self.allowed_days = allowed_days
-        self.table = VersionedTable(spark, f"{root}/rows", SORTED_ROWS)
-
-    def writer(self, stream: DataFrame) -> DataStreamWriter:
-        rows = stream.select(*DELIVERY_SCHEMA.names, self._status().alias("status"))
-        is_timely = F.col("status") == "timely"
-        sorted_rows = self._first_copies(rows.where(is_timely)).unionByName(rows.where(~is_timely))
-        return super().writer(sorted_rows).outputMode("update")
+        self.timely = SeenRows(spark, f"{root}/rows", READING_SCHEMA)
+        self.set_aside = VersionedTable(spark, f"{root}/set_aside", SET_ASIDE)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
-        if self.table.holds(batch):
-            # Spark commits a batch's state only if all of its rows are computed.
-            rows.write.format("noop").mode("append").save()
-        else:
-            self.table.append(rows, batch)
+        judged, is_timely = rows.withColumn("status", self._status()), F.col("status") == "timely"
+        self.set_aside.append(judged.where(~is_timely), batch)
+        self.timely.insert_unseen(judged.where(is_timely), batch)
 
     def read(self) -> DataFrame:
         """Return the timely readings."""
-        return self.table.read().where(F.col("status") == "timely").select(*READING_FIELDS)
+        return self.timely.table.read().select(*READING_FIELDS)
 
     def read_set_aside(self) -> DataFrame:
         """Return the other rows as delivered, each with its ``status``."""
-        return self.table.read().where(F.col("status") != "timely")
-
-    def _first_copies(self, timely: DataFrame) -> DataFrame:
-        """The readings that no earlier batch brought, once each.
-
-        ``dropDuplicates`` would send every copy of a reading to one task. An aggregation combines
-        them before the shuffle, and its result is new if it bears the time of the current batch.
-        """
-        batch_time = F.current_timestamp()
-        # Only timely rows move the watermark, so a fast clock cannot make others late. They reach
-        # to the end of the day of delivery, which is why the watermark waits one day more.
-        return (
-            timely.withWatermark("timestamp", f"{self.allowed_days + 1} days")
-            .withColumn("seen", batch_time)
-            .groupBy(*READING_FIELDS)
-            .agg(F.min("received").alias("received"), F.min("seen").alias("first_seen"))
-            .where(F.col("first_seen") == batch_time)
-            .select(*DELIVERY_SCHEMA.names, F.lit("timely").alias("status"))
-        )
+        return self.set_aside.read()
 
     def _status(self) -> Column:
         delay = F.datediff("received", utc_date("timestamp"))

@@ -14,8 +14,7 @@ from airstrata.operators.totals import TOTALS_SCHEMA, means, summed_totals, weig
 from airstrata.plans.layouts import by_period, with_period
 from airstrata.plans.seen import SeenRows
 from airstrata.schemas import READING_SCHEMA, schema_of
-from airstrata.storage.versioned import VersionedTable
-from airstrata.storage.workspace import cached
+from airstrata.storage.versioned import MergeOnReadTable
 from airstrata.streaming.job import TableJob
 
 AREA_HOURS = by_period(schema_of(TOTALS_SCHEMA, area=StringType(), hour_start=TimestampType()))
@@ -37,7 +36,7 @@ class HourlyMeansStream(TableJob):
         super().__init__(root)
         self.devices = devices
         self.seen = SeenRows(spark, f"{root}/seen", READING_SCHEMA)
-        self.table = VersionedTable(spark, f"{root}/rows", AREA_HOURS)
+        self.table = MergeOnReadTable(spark, f"{root}/rows", AREA_HOURS, _per_hour)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         unseen = self.seen.insert_unseen(rows.where(is_attributable()), batch)
@@ -47,8 +46,7 @@ class HourlyMeansStream(TableJob):
             .groupBy("area", start_of_hour(epoch_hour("timestamp")).alias("hour_start"))
             .agg(*weighted_totals())
         )
-        with cached(with_period(added, "hour_start")) as changes:
-            self.table.upsert(changes, _per_hour, batch)
+        self.table.merge(with_period(added, "hour_start"), batch)
 
     def read(self) -> DataFrame:
         return self.table.read().select("area", "hour_start", "readings", *means())
@@ -67,7 +65,7 @@ class ExposureStream(TableJob):
         super().__init__(root)
         self.length, self.slide = (f"{micros(span)} microseconds" for span in (length, slide))
         self.seen = SeenRows(spark, f"{root}/seen", READING_SCHEMA)
-        self.table = VersionedTable(spark, f"{root}/rows", EXPOSURE)
+        self.table = MergeOnReadTable(spark, f"{root}/rows", EXPOSURE, _per_window)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         usable = rows.where(is_attributable() & is_finite("CO2_level"))
@@ -78,7 +76,7 @@ class ExposureStream(TableJob):
             F.col("CO2_level").alias("sum_CO2_level"),
             F.col("CO2_level").alias("max_CO2_level"),
         )
-        self.table.upsert(with_period(added, "window_start"), _per_window, batch)
+        self.table.merge(with_period(added, "window_start"), batch)
 
     def read(self) -> DataFrame:
         mean = (F.col("sum_CO2_level") / F.col("readings")).alias("mean_CO2_level")

@@ -94,6 +94,15 @@ def test_compaction_keeps_every_row_even_if_it_stops(table, rows):
     assert table.version().number == 6
 
 
+def test_a_lone_folder_of_small_files_is_compacted(table, rows, setting):
+    setting("spark.sql.files.maxRecordsPerFile", 1)
+    table.append(rows(*(("a", n) for n in range(12))), "only")
+    assert len(table.read().inputFiles()) == 12
+    setting("spark.sql.files.maxRecordsPerFile", 0)
+    table.compact()
+    assert (len(table.read().inputFiles()), table.read().count()) == (1, 12)
+
+
 def test_a_layer_does_not_replace_a_folder_of_other_things(rows, tmp_path):
     folder = write_files(tmp_path, {"minutes.txt": ["keep me"]})
     with pytest.raises(FileExistsError):

@@ -1,10 +1,13 @@
 """Streaming jobs, each stopped and restarted between deliveries."""
 
+import os
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
 
 from airstrata.config import JobPaths
+from airstrata.schemas import DELIVERY_SCHEMA
 from airstrata.sources.landing import read_sensor_files, stream_deliveries, stream_sensor_files
 from airstrata.streaming.devices import AlertsStream, LatestReadingStream, SessionsStream
 from airstrata.streaming.layers import BronzeStream, GoldStream, LayersStream, SilverStream
@@ -19,11 +22,13 @@ from tests.rows import (
     START,
     at,
     bag,
+    data_files,
     day,
     devices_of,
     json_line,
     reading,
     readings_of,
+    table_of,
     write_files,
 )
 
@@ -99,7 +104,28 @@ def test_timely_readings_are_kept_once_and_then_forgotten(spark, deliver, root):
     assert bag(job.read_set_aside(), "device", "status") == Counter(
         [("fast clock", "future"), ("undated", "undated"), ("first", "late")]
     )
-    assert spark.read.format("statestore").load(job.checkpoint).count() == 1
+
+    forgotten = [name for name in data_files(f"{root}/rows") if "period=2024-04-01" in name]
+    write_files(f"{root}/rows", dict.fromkeys(forgotten, ["damaged on purpose by the test"]))
+    deliver(job, reading("first", received=day(41)), reading("much later", at(days=40)))
+    assert forgotten and job.timely.table.read_partitions([("2024-05-01",)]).count() == 1
+
+
+@pytest.mark.parametrize("files_per_batch", [1, 4, 100])
+def test_a_backlog_with_mixed_up_file_times_loses_no_reading(
+    spark, tmp_path, root, files_per_batch
+):
+    files = [
+        [reading(gateway, at(days=n)), reading("both", at(days=n), received=day(n + 1))]
+        for n in (60, 0, 30)
+        for gateway in "ab"
+    ]
+    for age, rows in enumerate(files[::2] + files[1::2]):
+        pq.write_table(table_of(rows, DELIVERY_SCHEMA), path := tmp_path / f"{age}.parquet")
+        os.utime(path, (1_700_000_000 + age,) * 2)
+    job = TimelyReadingsStream(spark, root)
+    job.start(stream_deliveries(spark, f"{tmp_path}/*.parquet", files_per_batch)).awaitTermination()
+    assert bag(job.read()) == Counter({row[:5] for rows in files for row in rows})
 
 
 @pytest.mark.parametrize("stop", [stop_before_moving_to, stop_after_moving_to])
@@ -148,6 +174,20 @@ def test_a_late_reading_bridges_sessions_that_span_storage_periods(spark, delive
     assert bag(job.read()) == Counter([("a", START, at(days=60), 242), ("a", apart, apart, 1)])
 
 
+@pytest.mark.parametrize("stream", [ExposureStream, SessionsStream, AlertsStream])
+def test_a_batch_rewrites_no_stored_file_until_compaction(spark, root, stream):
+    job = stream(spark, root)
+    job.apply(readings_of(spark, [reading(time=at(hours=n), co2=1600.0) for n in range(99)]), "old")
+    stored = set(job.read().inputFiles())
+    job.apply(readings_of(spark, [reading(time=at(hours=30, minutes=1), co2=1700.0)]), "late")
+    assert stored < set(job.read().inputFiles())
+    assert job.table.read_batch("late").count() <= 4
+
+    before = bag(job.read())
+    job.table.compact()
+    assert bag(job.read()) == before
+
+
 def test_a_late_row_never_rolls_the_latest_reading_back(spark, deliver, root):
     job = LatestReadingStream(spark, root)
     latest = [reading("a", at(hours=5), None), reading("b", co2=1.0, received=day(3))]
