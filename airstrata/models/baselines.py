@@ -44,7 +44,13 @@ def baseline_changes(readings: DataFrame, devices: DataFrame) -> DataFrame:
     The cause is ``sensor``, ``room`` or ``area``. ``change`` is in ppm, and ``since`` is the first
     day after a step or the first day of a drift.
     """
-    placed = per_device(readings, _resting_days).join(undisputed_areas(devices), "device", "left")
+    days = per_device(readings, lambda rows: resting_days(credible_readings(rows)))
+    return changes_of(days, devices)
+
+
+def changes_of(resting: DataFrame, devices: DataFrame) -> DataFrame:
+    """The :func:`baseline_changes` that the result of :func:`resting_days` shows."""
+    placed = resting.join(undisputed_areas(devices), "device", "left")
     days = _with_area_movement(materialize(placed, "resting-days"))
     own_part = F.col("deviation") - F.col("movement")
     levels = F.create_map(F.lit(True), own_part, F.lit(False), "deviation")
@@ -65,12 +71,12 @@ def baseline_changes(readings: DataFrame, devices: DataFrame) -> DataFrame:
     )
 
 
-def _resting_days(readings: DataFrame) -> DataFrame:
+def resting_days(credible: DataFrame) -> DataFrame:
     """Per device and well-observed day, how far its lowest hour deviates from its usual one."""
     reach = F.max("hour") - F.min("hour") + 1
     return (
-        credible_readings(readings)
-        .groupBy("device", utc_date("timestamp").alias("day"), utc_hour("timestamp").alias("hour"))
+        credible.withColumns({"day": utc_date("timestamp"), "hour": utc_hour("timestamp")})
+        .groupBy("device", "day", "hour")
         .agg(*(F.avg(measure).alias(measure) for measure in MEASURES))
         .groupBy("device", "day")
         .agg(

@@ -1,34 +1,38 @@
 """Which devices need a service visit, and why."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import utc_date
 from airstrata.functions.logic import any_of
 from airstrata.functions.measures import is_credible
-from airstrata.models.baselines import baseline_changes
+from airstrata.models.baselines import changes_of, resting_days
 from airstrata.operators.catalog import undisputed_areas
-from airstrata.operators.cleaning import first_arrivals
+from airstrata.operators.cleaning import first_arrivals, only_credible
 from airstrata.operators.points import co2_series
-from airstrata.operators.skew import per_device
 from airstrata.schemas import MEASURES
-from airstrata.storage.workspace import materialize
+from airstrata.storage.workspace import cached, materialize
 from airstrata.timeseries.patterns import spikes, stuck_runs
 
-# Each fault's evidence, and the amount of it that earns the full score.
-FULL_EVIDENCE = {
-    "error_codes": ("error_share", 0.05),
-    "dead_channel": ("missing_share", 1.0),
-    "wrong_clock": ("wrong_clock_share", 0.25),
-    "spikes": ("spike_share", 0.05),
-    "stuck": ("stuck_share", 0.25),
-    "miscalibrated": ("sensor_change", 500),
+# Each fault's symptom, and the share of readings with it that earns the full score.
+FULL_SHARES = {
+    "error_codes": ("error", 0.05),
+    "dead_channel": ("missing", 1.0),
+    "wrong_clock": ("wrong_clock", 0.25),
+    "spikes": ("spike", 0.05),
+    "stuck": ("stuck", 0.25),
 }
+# The change of a sensor's resting level, in ppm, that earns the full score as miscalibrated.
+FULL_CHANGE = 500
 FULL_SCORE = 100
-SERVICE_SCORE = 25
+SERVICE_SEVERITY = 0.25
 
-# Shares are taken of at least this many readings, so that one glitch cannot condemn a new device.
-MIN_READINGS = 200
+# A share is scored by its lower bound at this many standard errors, which is 99% confidence. So
+# one glitch cannot condemn a new device, but a dozen bad readings out of a dozen can.
+CONFIDENCE = 2.58
+
+# Severities are kept to so many decimals, which bounds the number of different ones.
+SEVERITY_DECIMALS = 4
 
 # A reading that claims to be older on arrival was dated by a clock that is behind.
 LONGEST_DELAY_DAYS = 180
@@ -41,68 +45,82 @@ GLITCH_JUMP = 800
 def diagnose(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """One row per sender with its ``diagnosis``, a ``score`` from 0 to 100 and the evidence.
 
-    The score is that of the device's worst fault, which is the diagnosis from a score of 25. Below
-    that a device is ``healthy``, or ``air_changed`` if its CO2 changed for a real reason. The
-    highest score has ``service_rank`` 1; equal scores share a rank.
+    ``severity`` is that of the device's worst proven fault. A severity of 1 earns the full score,
+    and from 0.25 the fault is the diagnosis. Below that, a device has ``too_few_readings`` if they
+    suggest a fault without proving it or cannot rule out even a gross one. Else it is ``healthy``,
+    or ``air_changed`` if its CO2 changed for a real reason. ``service_rank`` follows the severity,
+    which has no ceiling; equal severities share a rank.
     """
-    evidence = _evidence(readings, devices)
-    worst = F.greatest(
-        *(
-            F.struct((F.abs(column) / full).alias("severity"), F.lit(fault).alias("fault"))
-            for fault, (column, full) in FULL_EVIDENCE.items()
-        )
-    )
-    score = F.floor(F.least(worst.severity, F.lit(1)) * FULL_SCORE).cast("int")
-    diagnosis = (
-        F.when(score >= SERVICE_SCORE, worst.fault)
-        .when(F.col("air_change") != 0, "air_changed")
-        .otherwise("healthy")
-    )
-    scored = materialize(evidence.withColumns({"diagnosis": diagnosis, "score": score}), "scores")
+    sent = readings.where(F.col("device").isNotNull())
+    with cached(first_arrivals(sent)) as clean:
+        scored = materialize(_judged(_evidence(clean, devices)), "scores")
     return _with_rank(scored).select(
         "device",
         "area",
         "service_rank",
         "score",
+        "severity",
         "diagnosis",
         "readings",
-        *(column for column, _ in FULL_EVIDENCE.values()),
+        *((F.col(x) / F.col("readings")).alias(f"{x}_share") for x, _ in FULL_SHARES.values()),
+        "sensor_change",
         "air_change",
     )
 
 
-def _evidence(readings: DataFrame, devices: DataFrame) -> DataFrame:
+def _evidence(clean: DataFrame, devices: DataFrame) -> DataFrame:
+    """Per device, its distinct ``readings``, how many show each symptom, and its lasting change."""
     delay = F.datediff("first_received", utc_date("timestamp"))
-    counted = (
-        per_device(readings.where(F.col("device").isNotNull()), first_arrivals)
-        .groupBy("device")
-        .agg(
-            F.count("*").alias("readings"),
-            F.count_if(any_of(~is_credible(name) for name in MEASURES)).alias("error"),
-            F.greatest(*(F.count_if(F.col(name).isNull()) for name in MEASURES)).alias("missing"),
-            F.count_if(delay.isNull() | ~delay.between(0, LONGEST_DELAY_DAYS)).alias("wrong_clock"),
-        )
+    counted = clean.groupBy("device").agg(
+        F.count("*").alias("readings"),
+        F.count_if(any_of(~is_credible(name) for name in MEASURES)).alias("error"),
+        F.greatest(*(F.count_if(F.col(name).isNull()) for name in MEASURES)).alias("missing"),
+        F.count_if(delay.isNull() | ~delay.between(0, LONGEST_DELAY_DAYS)).alias("wrong_clock"),
     )
-    working = co2_series(readings.where(is_credible("CO2_level")))
+    working = co2_series(clean.where(is_credible("CO2_level")))
     spiky = spikes(working, GLITCH_JUMP, reach=1).groupBy("device").agg(F.count("*").alias("spike"))
     stuck = stuck_runs(working).groupBy("device").agg(F.sum("points").alias("stuck"))
     is_sensor = F.col("cause") == "sensor"
-    changed = baseline_changes(readings, devices).select(
+    changed = changes_of(resting_days(only_credible(clean)), devices).select(
         "device",
         F.when(is_sensor, F.col("change")).alias("sensor_change"),
         F.when(~is_sensor, F.col("change")).alias("air_change"),
     )
     for findings in (spiky, stuck, changed, undisputed_areas(devices)):
         counted = counted.join(findings, "device", "left")
-    basis = F.greatest("readings", F.lit(MIN_READINGS))
-    symptoms = ("error", "missing", "wrong_clock", "spike", "stuck")
-    shares = {f"{name}_share": F.col(name) / basis for name in symptoms}
-    return counted.fillna(0).withColumns(shares)
+    return counted.fillna(0)
+
+
+def _judged(evidence: DataFrame) -> DataFrame:
+    proven = {fault: _least_share(F.col(x)) / full for fault, (x, full) in FULL_SHARES.items()}
+    proven["miscalibrated"] = F.abs("sensor_change") / FULL_CHANGE
+    worst = F.greatest(
+        *(F.struct(x.alias("severity"), F.lit(fault).alias("fault")) for fault, x in proven.items())
+    )
+    apparent = (F.col(x) / F.col("readings") / full for x, full in FULL_SHARES.values())
+    suspected = F.greatest(*apparent, 1 - _least_share(F.col("readings")))
+    severity = F.round("worst.severity", SEVERITY_DECIMALS)
+    diagnosis = (
+        F.when(severity >= SERVICE_SEVERITY, F.col("worst.fault"))
+        .when(suspected >= SERVICE_SEVERITY, "too_few_readings")
+        .when(F.col("air_change") != 0, "air_changed")
+        .otherwise("healthy")
+    )
+    score = F.floor(F.least(severity, F.lit(1)) * FULL_SCORE).cast("int")
+    verdict = {"severity": severity, "diagnosis": diagnosis, "score": score}
+    return evidence.withColumn("worst", worst).withColumns(verdict).drop("worst")
+
+
+def _least_share(cases: Column) -> Column:
+    """Wilson's lower confidence bound for a share of the readings, corrected for continuity."""
+    n, z, surely = F.col("readings"), CONFIDENCE, cases - 0.5
+    spread = z * F.sqrt(surely * (n - surely) / n + z * z / 4)
+    return F.when(cases > 0, (surely + z * z / 2 - spread) / (n + z * z)).otherwise(0.0)
 
 
 def _with_rank(scored: DataFrame) -> DataFrame:
-    """Rank through the count of devices per score, which has 101 rows at most."""
-    higher = Window.orderBy(F.desc("score")).rowsBetween(Window.unboundedPreceding, -1)
+    """Rank through the count of devices per severity, whose rounding bounds that table."""
+    higher = Window.orderBy(F.desc("severity")).rowsBetween(Window.unboundedPreceding, -1)
     rank = F.coalesce(F.sum("count").over(higher), F.lit(0)) + 1
-    ranks = scored.groupBy("score").count().select("score", rank.alias("service_rank"))
-    return scored.join(F.broadcast(ranks), "score")
+    ranks = scored.groupBy("severity").count().select("severity", rank.alias("service_rank"))
+    return scored.join(F.broadcast(ranks), "severity")

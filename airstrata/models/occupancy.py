@@ -2,18 +2,25 @@
 
 People add CO2 and ventilation removes it in proportion to its excess over the room's resting
 level: ``change = source - air changes * excess``. A clear source means that someone is there. A
-fall much faster than a closed room allows means that it is being aired. Humidity and temperature
-decide the cases in between, since people raise both and an open window moves them quickly.
+fall much faster than the room allows when closed means that it is being aired. Humidity and
+temperature decide the cases in between, since people raise both and an open window moves them.
+
+Each room's own falls tell how fast it clears when closed. A source that never stops only raises the
+resting level, and so is not taken for people. Without evidence, the state is ``unknown``.
 """
 
+from collections.abc import Collection
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import SECONDS_PER_HOUR, epoch_hour, start_of_hour
 from airstrata.operators.catalog import undisputed_areas
 from airstrata.operators.cleaning import credible_readings
+from airstrata.operators.joins import lookup_join
 from airstrata.operators.skew import per_device
 from airstrata.schemas import MEASURES
+from airstrata.storage.workspace import materialize
 
 # The resting level is taken anew for each such stretch, so that it follows a drifting sensor.
 RESTING_STRETCH_HOURS = 14 * 24
@@ -23,8 +30,18 @@ RESTING_QUANTILE = 0.05
 # only if that many hours lie between them.
 STEP_HOURS = (0.25, 3)
 
-# Air changes per hour in a closed room, and those from which a room is possibly or surely aired.
-CLOSED_ROOM, POSSIBLY_AIRED, SURELY_AIRED = 0.4, 0.6, 1.0
+# A sensor that gives the same CO2 value so many times in a row is stuck.
+STUCK_READINGS = 4
+
+# A fall tells a room's air changes if it runs between excesses of at least these ppm. A device
+# needs a few such falls; else it takes the rate of its area, or at last the usual one.
+TELLING_FALL = (100, 50)
+MIN_FALLS = 5
+USUAL_CLOSED_RATE = 0.4
+
+# A room is possibly or surely aired from these multiples of its closed rate, but not below these
+# air changes per hour.
+POSSIBLY_AIRED, SURELY_AIRED = (1.5, 0.6), (2.0, 1.0)
 SMALLEST_AIRING_FALL = 100
 SENSOR_NOISE = 25
 
@@ -34,65 +51,112 @@ POSSIBLY_OCCUPIED, SURELY_OCCUPIED = 50, 100
 # Hourly changes, in degrees and in percentage points, that point to outside air.
 DRAUGHT_COOLING, DRAUGHT_HUMIDITY = 0.5, 2.0
 
-
-def room_states(readings: DataFrame, devices: DataFrame) -> DataFrame:
-    """Per device and hour with CO2: ``occupied``, ``airing`` or ``vacant``, and the evidence."""
-    return (
-        per_device(readings, lambda rows: _with_balance(_device_hours(rows)))
-        .join(undisputed_areas(devices), "device", "left")
-        .withColumns({"hour_start": start_of_hour(F.col("hour")), "state": _state()})
-        .select(
-            "device",
-            "area",
-            "hour_start",
-            "state",
-            "CO2_level",
-            "resting_level",
-            "source_per_hour",
-            "air_changes_per_hour",
-        )
+# Kinds of place in which CO2 comes and goes without people: plants give it off every night.
+OTHER_SOURCES = ("greenhouse",)
+
+
+def room_states(
+    readings: DataFrame, devices: DataFrame, other_sources: Collection[str] = OTHER_SOURCES
+) -> DataFrame:
+    """Per device and hour with CO2: ``occupied``, ``airing``, ``vacant`` or ``unknown``.
+
+    ``unknown_because`` is ``stuck_sensor``, ``no_next_reading``, or ``other_source`` where CO2 is
+    added in one of the areas ``other_sources``, whatever their case. The evidence follows.
+    """
+    hours = per_device(readings, lambda rows: _with_changes(_device_hours(rows)))
+    hours = materialize(hours.join(undisputed_areas(devices), "device", "left"), "device-hours")
+    has_other_source = F.lower(F.trim("area")).isin([area.lower() for area in other_sources])
+    doubt = (
+        F.when(F.col("stuck"), "stuck_sensor")
+        .when(F.col("elapsed").isNull(), "no_next_reading")
+        .when(has_other_source & (_state() == "occupied"), "other_source")
+    )
+    return _with_source(_with_closed_rate(hours)).select(
+        "device",
+        "area",
+        start_of_hour(F.col("hour")).alias("hour_start"),
+        F.when(doubt.isNull(), _state()).otherwise("unknown").alias("state"),
+        doubt.alias("unknown_because"),
+        "CO2_level",
+        "resting_level",
+        "source_per_hour",
+        "air_changes_per_hour",
+        "closed_rate",
     )
 
 
 def _device_hours(readings: DataFrame) -> DataFrame:
-    """Per device and hour, the mean CO2 and the ``opening`` reading."""
+    """Per device and hour: the mean CO2, the ``opening`` reading, and the CO2 if it is ``flat``."""
     opening = F.min(F.struct(F.unix_seconds("timestamp").alias("second"), *MEASURES))
     hours = credible_readings(readings).groupBy("device", epoch_hour("timestamp").alias("hour"))
-    return hours.agg(F.avg("CO2_level").alias("CO2_level"), opening.alias("opening"))
+    return hours.agg(
+        F.avg("CO2_level").alias("CO2_level"),
+        opening.alias("opening"),
+        F.when(F.min("CO2_level") == F.max("CO2_level"), F.min("CO2_level")).alias("flat"),
+        F.count("*").alias("readings"),
+    )
 
 
-def _with_balance(hours: DataFrame) -> DataFrame:
+def _with_changes(hours: DataFrame) -> DataFrame:
     # A device has one row per hour here, so the calendar bounds these windows.
-    history = Window.partitionBy("device").orderBy("hour")
+    device = Window.partitionBy("device")
+    history = device.orderBy("hour")
     stretch = Window.partitionBy("device", F.floor(F.col("hour") / RESTING_STRETCH_HOURS))
     elapsed = (F.col("closing.second") - F.col("opening.second")) / SECONDS_PER_HOUR
+    new_value = F.when(F.col("flat") == F.lag("flat").over(history), 0).otherwise(1)
+    same_readings = F.sum("readings").over(Window.partitionBy("device", "run"))
 
-    def per_hour(difference: Column) -> Column:
-        return F.when(elapsed.between(*STEP_HOURS), difference / elapsed)
-
-    def excess(co2: str) -> Column:
-        return F.greatest(F.col(co2) - F.col("resting_level"), F.lit(SENSOR_NOISE))
+    def excess(reading: str) -> Column:
+        return F.greatest(
+            F.col(f"{reading}.CO2_level") - F.col("resting_level"), F.lit(SENSOR_NOISE)
+        )
 
     changes = {
-        f"{name}_change": per_hour(F.col(f"closing.{name}") - F.col(f"opening.{name}"))
+        f"{name}_change": (F.col(f"closing.{name}") - F.col(f"opening.{name}")) / F.col("elapsed")
         for name in MEASURES
     }
-    source = F.coalesce("CO2_level_change", F.lit(0)) + CLOSED_ROOM * excess("CO2_level")
-    decay = per_hour(F.log(excess("opening.CO2_level") / excess("closing.CO2_level")))
+    decay = F.log(excess("opening") / excess("closing")) / F.col("elapsed")
+    is_telling = (excess("opening") >= TELLING_FALL[0]) & (excess("closing") >= TELLING_FALL[1])
+    fall = F.when(is_telling & ~F.col("stuck"), F.col("air_changes_per_hour"))
+    own_rate = F.when(F.count(fall).over(device) >= MIN_FALLS, F.median(fall).over(device))
     return (
-        hours.withColumn("closing", F.lead("opening").over(history))
+        hours.withColumns({"closing": F.lead("opening").over(history), "run": new_value})
+        .withColumn("run", F.sum("run").over(history))
+        .withColumn("stuck", F.col("flat").isNotNull() & (same_readings >= STUCK_READINGS))
+        .withColumn("elapsed", F.when(elapsed.between(*STEP_HOURS), elapsed))
         .withColumn("resting_level", F.percentile("CO2_level", RESTING_QUANTILE).over(stretch))
-        .withColumns(changes)
-        .withColumn("source_per_hour", F.greatest(source, F.lit(0)))
+        .withColumns(changes | {"excess": excess("opening")})
         .withColumn("air_changes_per_hour", F.when(decay > 0, decay))
+        .withColumn("own_rate", own_rate)
+        .drop("opening", "closing", "flat", "readings", "run")
     )
 
 
+def _with_closed_rate(hours: DataFrame) -> DataFrame:
+    rates = hours.select("device", "area", "own_rate").distinct()
+    areas = rates.groupBy("area").agg(F.percentile_approx("own_rate", 0.5).alias("area_rate"))
+    closed_rate = F.coalesce("own_rate", "area_rate", F.lit(USUAL_CLOSED_RATE))
+    hours = lookup_join(hours, materialize(areas, "area-rates"), ["area"])
+    return hours.withColumn("closed_rate", closed_rate)
+
+
+def _with_source(hours: DataFrame) -> DataFrame:
+    """The steady source that takes the closed room from one reading to the next, however far."""
+    rate, elapsed = F.col("closed_rate"), F.col("elapsed")
+    still_to_go = F.col("CO2_level_change") * elapsed / -F.expm1(-rate * elapsed)
+    source = F.greatest(rate * (F.col("excess") + still_to_go), F.lit(0))
+    return hours.withColumn("source_per_hour", F.when(elapsed.isNotNull(), source))
+
+
 def _state() -> Column:
-    air_changes, source = F.col("air_changes_per_hour"), F.col("source_per_hour")
+    def clears_faster(multiple: float, least: float) -> Column:
+        limit = F.greatest(multiple * F.col("closed_rate"), F.lit(least))
+        return F.col("air_changes_per_hour") >= limit
+
+    source = F.col("source_per_hour")
     humidity, temperature = F.col("humidity_change"), F.col("temperature_change")
     draught = (temperature <= -DRAUGHT_COOLING) | (F.abs(humidity) >= DRAUGHT_HUMIDITY)
-    fast_fall = (air_changes >= SURELY_AIRED) | ((air_changes >= POSSIBLY_AIRED) & draught)
+    fast_fall = clears_faster(*SURELY_AIRED) | (clears_faster(*POSSIBLY_AIRED) & draught)
     warmer_and_damper = (humidity > 0) & (temperature > 0)
     occupied = (source >= SURELY_OCCUPIED) | ((source >= POSSIBLY_OCCUPIED) & warmer_and_damper)
     return (

@@ -52,7 +52,12 @@ def finite_readings(readings: DataFrame) -> DataFrame:
 
 def credible_readings(readings: DataFrame) -> DataFrame:
     """Distinct readings with a sender, a time and a credible CO2; other error codes become null."""
-    usable = distinct_readings(readings.where(is_attributable() & is_credible("CO2_level")))
+    return only_credible(distinct_readings(readings))
+
+
+def only_credible(readings: DataFrame) -> DataFrame:
+    """Like :func:`credible_readings`, for readings that are distinct already."""
+    usable = readings.where(is_attributable() & is_credible("CO2_level"))
     return usable.withColumns({measure: credible(measure) for measure in MEASURES})
 
 

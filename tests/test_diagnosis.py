@@ -26,6 +26,18 @@ FAULTS: dict[str, Callable[[int, float], dict]] = {
     "behind": lambda hour, co2: {"received": at(hours=hour, days=365).date()},
 }
 
+# Simulated rooms: the state of each hour, the air changes when closed, the steps of ten minutes
+# between readings, and any source that never stops.
+AIRED_AT_NOON = dict.fromkeys([9, 10, 11, 13, 14, 15, 16], "occupied") | {12: "airing"}
+LONG_DAY = dict.fromkeys(range(8, 16), "occupied")
+ROOMS = {
+    "tight": (AIRED_AT_NOON, 0.2),
+    "usual": (AIRED_AT_NOON, 0.4),
+    "draughty": (AIRED_AT_NOON, 1.0),
+    "every two hours": (LONG_DAY, 0.5, 12),
+    "pilot flame": (LONG_DAY, 0.4, 1, 300),
+}
+
 
 def office(device: str, seed: int, alter=lambda hour, co2: {}) -> Iterator[tuple]:
     noise = np.random.default_rng(seed)
@@ -96,31 +108,77 @@ def test_a_steep_daily_peak_is_no_fault_even_if_readings_are_sparse(spark):
     assert (found.diagnosis, found.score) == ("healthy", 0)
 
 
+def test_shares_are_true_and_the_worst_devices_rank_apart(spark):
+    def sender(device: str, readings: int, faulty: int, **fault) -> list[tuple]:
+        values = [{"co2": 500.0 + n} | (fault if n < faulty else {}) for n in range(readings)]
+        return [reading(device, at(hours=n), **value) for n, value in enumerate(values)]
+
+    rows = sender("dry", 12, 12, humidity=None) + sender("one glitch", 5, 1, co2=9999.0)
+    rows += sender("bad", 100, 40, co2=9999.0)[::-1] + sender("worse", 100, 80, humidity=255.0)
+    rows += sender("new", 3, 0)
+    found = {
+        row.device: row for row in diagnose(readings_of(spark, rows), devices_of(spark)).collect()
+    }
+    assert (found["dry"].missing_share, found["dry"].diagnosis) == (1, "dead_channel")
+    assert found["one glitch"].error_share == 0.2
+    assert found["one glitch"].diagnosis == found["new"].diagnosis == "too_few_readings"
+    assert [(found[x].service_rank, found[x].score) for x in ("worse", "bad")] == [
+        (1, 100), (2, 100)
+    ]
+
+
 def test_every_odd_sender_gets_one_score_and_a_consistent_rank(spark, odd_fleet):
     found = diagnose(*load_fleet(spark, odd_fleet)).toArrow().to_pandas()
     senders = exact(odd_fleet, "SELECT DISTINCT device FROM readings").device.dropna()
     assert sorted(found.device) == sorted(senders)
     assert found.score.between(0, 100).all()
-    assert (found.service_rank == found.score.rank(method="min", ascending=False)).all()
+    assert (found.service_rank == found.severity.rank(method="min", ascending=False)).all()
 
 
-def test_states_of_a_simulated_room_are_recovered(spark):
-    """People are in from 9 to 12 and from 13 to 17, and the window is open in between."""
-    plan = dict.fromkeys([9, 10, 11, 13, 14, 15, 16], "occupied") | {12: "airing"}
-    noise, co2, rows = np.random.default_rng(2), 430.0, []
-    for step in range(5 * 24 * 6):
+def simulated_room(device, plan, closed_rate=0.4, every=1, steady_source=0) -> Iterator[tuple]:
+    """A week in steps of ten minutes, of which the device reports one in ``every``."""
+    noise, co2 = np.random.default_rng(2), 430.0 + steady_source / closed_rate
+    for step in range(7 * 24 * 6):
         state = plan.get(step // 6 % 24, "vacant")
         temperature = {"occupied": 22, "airing": 18, "vacant": 21}[state] + noise.normal(0, 0.1)
-        measured = co2 + noise.normal(0, 10)
-        rows.append(reading("a", at(minutes=10 * step), measured, 40.0, temperature))
-        air_changes = 4 if state == "airing" else 0.4
-        co2 += (450 * (state == "occupied") - air_changes * (co2 - 430)) / 6
+        if step % every == 0:
+            yield reading(
+                device, at(minutes=10 * step), co2 + noise.normal(0, 10), 40.0, temperature
+            )
+        air_changes = 4 if state == "airing" else closed_rate
+        co2 += (450 * (state == "occupied") + steady_source - air_changes * (co2 - 430)) / 6
+
 
-    found = room_states(readings_of(spark, rows), devices_of(spark)).toArrow().to_pandas()
+@pytest.fixture(scope="module")
+def states(spark):
+    rows = [row for name, room in ROOMS.items() for row in simulated_room(name, *room)]
+    rows += [reading("frozen", at(hours=n), 500.0 + n if n < 30 else 1800.0) for n in range(43)]
+    rows += [
+        reading("pausing", at(hours=n), co2) for n, co2 in ((0, 450.0), (1, 1500.0), (9, 1400.0))
+    ]
+    rows += simulated_room("plants", LONG_DAY)
+    devices = devices_of(spark, ("plants", "Greenhouse"), ("pausing", "Hall"), ("draughty", "Hall"))
+    found = room_states(readings_of(spark, rows), devices).toArrow().to_pandas()
+    return dict(list(found.sort_values("hour_start").groupby("device")))
+
+
+@pytest.mark.parametrize("device", ROOMS)
+def test_states_of_a_simulated_room_are_recovered(states, device):
+    (plan, closed_rate, *_), found = ROOMS[device], states[device]
     truth = found.hour_start.dt.hour.map(lambda hour: plan.get(hour, "vacant"))
     recall = (found.state == truth).groupby(truth).mean()
-    assert len(found) == 5 * 24
     assert (recall >= 0.9).all(), recall
+    assert found.closed_rate.iloc[0] == pytest.approx(closed_rate, rel=0.2)
+
+
+def test_hours_without_evidence_are_unknown(states):
+    assert states["frozen"].unknown_because.tolist() == [None] * 30 + ["stuck_sensor"] * 13
+    assert states["pausing"].state.tolist() == ["occupied", "unknown", "unknown"]
+    assert set(states["plants"].state) == {"vacant", "unknown"}
+
+
+def test_a_device_without_telling_falls_takes_the_rate_of_its_area(states):
+    assert states["pausing"].closed_rate.iloc[0] == states["draughty"].closed_rate.iloc[0]
 
 
 def test_every_odd_hour_with_credible_co2_gets_one_state(spark, odd_fleet):
@@ -131,4 +189,4 @@ def test_every_odd_hour_with_credible_co2_gets_one_state(spark, odd_fleet):
         WHERE CO2_level BETWEEN 300 AND 9000""",
     ).dropna()
     assert len(found) == len(found.merge(hours, validate="1:1")) == len(hours)
-    assert set(found.state) == {"occupied", "airing", "vacant"}
+    assert set(found.state) == {"occupied", "airing", "vacant", "unknown"}

@@ -52,15 +52,25 @@ def test_offsets_minimise_the_penalised_squares(spark, fleet):
     assert found == pytest.approx(least_squares_offsets(days), abs=1e-4)
 
 
-def test_the_iterative_solver_finds_the_same_offsets(spark):
-    means = {"a": [500, 520, None], "b": [None, 700, 760], "c": [450, None, 400], "d": [900]}
-    readings = readings_of(
-        spark,
-        [reading(name, at(days=n), co2) for name in means for n, co2 in enumerate(means[name])],
+def test_an_area_with_3000_dates_matches_least_squares(spark):
+    chance = np.random.default_rng(4)
+    dates = {f"d{n}": range(140 * n, 140 * n + 340) for n in range(20)}
+    dates["wandering"] = chance.choice(3000, 150, replace=False).tolist()
+    rows = [(name, n, float(chance.integers(400, 900))) for name in dates for n in dates[name]]
+    readings = readings_of(spark, [reading(name, at(days=n), co2) for name, n, co2 in rows])
+    found = offsets_of(
+        device_offsets(readings, devices_of(spark, *((name, "Home") for name in dates)))
     )
-    devices = devices_of(spark, ("a", "Home"), ("b", "Home"), ("c", "Home"), ("d", "Shop"))
-    iterated = offsets_of(device_offsets(readings, devices, max_direct_days=1))
-    assert iterated == pytest.approx(offsets_of(device_offsets(readings, devices)), abs=0.1)
+
+    # With each day's level taken out as its mean, one equation per device is left.
+    days = pd.DataFrame(rows, columns=["device", "day", "mean"])
+    design = pd.get_dummies(days.device).astype(float)
+    design -= design.groupby(days.day).transform("mean")
+    offsets = np.linalg.solve(
+        design.T @ design + 0.25 * np.eye(len(dates)), design.T @ days["mean"]
+    )
+    assert days.day.nunique() == 3000
+    assert [found["Home", name] for name in design.columns] == pytest.approx(offsets, abs=1e-4)
 
 
 def test_devices_are_nearest_to_their_own_cluster(spark, fleet):
