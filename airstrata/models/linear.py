@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.logic import all_of
 from airstrata.functions.measures import is_possible
-from airstrata.operators.catalog import catalog_copies, clean_with_catalog
+from airstrata.operators.catalog import catalog_copies, clean_with_catalog, with_catalog
+from airstrata.operators.cleaning import with_code
 from airstrata.operators.joins import lookup_join
 from airstrata.operators.moments import correlation, scatter, weighted_moments
 from airstrata.schemas import MEASURES
@@ -51,17 +52,20 @@ def outliers(readings: DataFrame, devices: DataFrame, threshold: float = 16) ->
     """The readings whose squared Mahalanobis distance from their area's mean exceeds ``threshold``.
 
     A reading appears once per catalog copy. Areas with a singular covariance have no outliers.
+    The rows are scored as delivered, in a second scan, and only the outliers are deduplicated.
     """
-    placed = materialize(_possible_readings(readings, devices), "placed-readings")
-    moments = weighted_moments(placed, ["area"], MEASURES)
+    moments = weighted_moments(_possible_readings(readings, devices), ["area"], MEASURES)
     models = materialize(_inverse_covariances(moments), "area-models")
     offset = {name: F.col(name) - F.col(f"mean_{name}") for name in MEASURES}
     squares = sum(offset[a] * offset[a] * F.col(f"weight_{a}_{a}") for a in MEASURES)
     mixed = sum(offset[a] * offset[b] * F.col(f"weight_{a}_{b}") for a, b in MEASURE_PAIRS)
+    delivered = with_code(readings.where(all_of(map(is_possible, MEASURES))))
     return (
-        lookup_join(placed, models, ["area"])
+        lookup_join(with_catalog(delivered, catalog_copies(devices, "area")), models, ["area"])
         .withColumn("score", squares + 2 * mixed)
         .where(F.col("score") > threshold)
+        .groupBy("area", "code", "timestamp", *MEASURES, "copies")
+        .agg(F.max("score").alias("score"))
         .withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
         .select("area", F.col("code").alias("device"), "timestamp", *MEASURES, "score")
     )

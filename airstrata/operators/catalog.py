@@ -7,11 +7,10 @@ readings twice. Aggregates carry that as a ``copies`` weight rather than as repe
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.operators.cleaning import clean_readings, with_finite_measures
+from airstrata.operators.cleaning import DELIVERY_COLUMNS, clean_readings, with_finite_measures
 from airstrata.operators.joins import lookup_join
-from airstrata.operators.skew import BusyDevices
+from airstrata.operators.skew import find_hot_keys, splits_of
 from airstrata.sizing import fits_broadcast
-from airstrata.storage.workspace import materialize
 
 
 def listed(devices: DataFrame) -> DataFrame:
@@ -46,25 +45,26 @@ def with_catalog(clean: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def clean_with_catalog(readings: DataFrame, catalog: DataFrame, zone: str = "UTC") -> DataFrame:
-    """Clean delivered rows and pair them with the ``catalog``, in one shuffle of the readings.
+    """Clean delivered rows and pair them with the ``catalog``, in one scan and one shuffle of them.
 
     A catalog that passes the size check is broadcast. With a larger one, the shuffle that removes
-    resends goes by device and so serves the join too. Busy devices stay spread out, and meet only
-    their own few catalog rows.
+    resends goes by device and so serves the join too. The readings of a busy device are salted by
+    their content, and its few catalog rows are copied to each salt.
     """
-    sent = readings.where(F.col("device").isNotNull())
+    sent = readings.drop(*DELIVERY_COLUMNS).where(F.col("device").isNotNull())
     if fits_broadcast(catalog):
         return clean_readings(sent, zone).join(F.broadcast(catalog), "code")
-    senders = BusyDevices(sent)
 
-    def ordinary(rows: DataFrame) -> DataFrame:
-        return clean_readings(rows, zone).join(catalog, "code")
-
-    def busy(rows: DataFrame) -> DataFrame:
-        theirs = materialize(catalog.where(senders.include("code")), "busy-devices")
-        return with_catalog(clean_readings(rows, zone), theirs)
-
-    return senders.route(ordinary, busy)
+    content = F.xxhash64(*sent.columns)
+    busy, piled = find_hot_keys(sent, [F.xxhash64("device"), content])
+    if piled:
+        # No salt can part the copies of one reading, so a pile of them is combined beforehand.
+        is_piled = content.isin(*piled)
+        sent = sent.where(~is_piled).union(sent.where(is_piled).distinct())
+    own_salt = F.pmod(content, splits_of(F.xxhash64("device"), busy)).cast("int")
+    every_salt = F.explode(F.sequence(F.lit(0), splits_of(F.xxhash64("code"), busy) - 1))
+    clean = clean_readings(sent.withColumn("_salt", own_salt).repartition("device", "_salt"), zone)
+    return clean.join(catalog.withColumn("_salt", every_salt), ["code", "_salt"]).drop("_salt")
 
 
 def finite_with_catalog(readings: DataFrame, devices: DataFrame, *attributes: str) -> DataFrame:

@@ -6,12 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from airstrata.functions.logic import all_of
-from airstrata.operators.skew import MAX_HOT_KEYS, SAMPLED_ROWS_PER_TASK
+from airstrata.operators.skew import MAX_HOT_KEYS, MAX_SPLITS, SAMPLED_ROWS_PER_TASK
 from airstrata.sizing import fits_broadcast, rows_per_task
 
-# The most tasks that one hot key of a join is spread over.
-MAX_SPLITS = 16_384
-
 # The size of a filter's bitmap in 64-bit words, each of which is one broadcast row.
 BITMAP_WORDS = 2**20
 

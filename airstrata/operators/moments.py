@@ -1,6 +1,6 @@
 """Means, extremes and co-variation of values that are weighted by their catalog ``copies``."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from itertools import combinations_with_replacement
 
 from pyspark.sql import Column, DataFrame, Window
@@ -26,14 +26,26 @@ def weighted_moments(rows: DataFrame, keys: Sequence[str], variables: Sequence[s
     group has few, and the parts are pooled around their common mean. A row's variables must be
     null together or not at all.
     """
+    parts = rows.groupBy(*keys, "copies").agg(*moments_of_part(variables))
+    return pooled_moments(parts, keys, variables)
+
+
+def moments_of_part(variables: Sequence[str] | Mapping[str, str]) -> list[Column]:
+    """Aggregates for rows of equal ``copies``. A mapping gives each variable's column."""
+    source = variables if isinstance(variables, Mapping) else {name: name for name in variables}
+    pairs = combinations_with_replacement(source, 2)
+    return [
+        (F.count(next(iter(source.values()))) * F.col("copies")).alias("n"),
+        *(F.avg(column).alias(f"part_{name}") for name, column in source.items()),
+        *(F.min(column).alias(f"min_{name}") for name, column in source.items()),
+        *(F.max(column).alias(f"max_{name}") for name, column in source.items()),
+        *(F.covar_pop(source[a], source[b]).alias(_scatter_name(a, b)) for a, b in pairs),
+    ]
+
+
+def pooled_moments(parts: DataFrame, keys: Sequence[str], variables: Sequence[str]) -> DataFrame:
+    """Pool each group's :func:`moments_of_part` into its :func:`weighted_moments`."""
     pairs = list(combinations_with_replacement(variables, 2))
-    parts = rows.groupBy(*keys, "copies").agg(
-        (F.count(variables[0]) * F.col("copies")).alias("n"),
-        *(F.avg(name).alias(f"part_{name}") for name in variables),
-        *(F.min(name).alias(f"min_{name}") for name in variables),
-        *(F.max(name).alias(f"max_{name}") for name in variables),
-        *(F.covar_pop(a, b).alias(_scatter_name(a, b)) for a, b in pairs),
-    )
     group, n = Window.partitionBy(*keys), F.col("n")
 
     def pooled_mean(name: str) -> Column:

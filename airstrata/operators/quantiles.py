@@ -1,7 +1,8 @@
 """Exact order statistics for groups of any size.
 
 Spark's ``percentile`` gathers all distinct values of a group in one task. Here values are
-counted, the counts are summed per narrow band of values, and ranks are resolved band by band.
+counted and the counts are summed per narrow band of values. These sums show which band holds each
+rank, and only those few bands are sorted.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -9,6 +10,8 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from airstrata.functions.logic import any_of
+from airstrata.operators.joins import lookup_join
 from airstrata.storage.workspace import materialize
 
 # Bands are equally wide on a logarithmic scale. With these values a group of 32-bit floats has
@@ -36,10 +39,15 @@ def values_at_ranks(
         .select(
             *keys,
             "band",
-            F.sum("band_weight").over(earlier).alias("weight"),
+            "band_weight",
+            F.zeroifnull(F.sum("band_weight").over(earlier)).alias("weight"),
             F.sum("band_weight").over(group).alias("n_values"),
         )
     )
+    places = (rank(F.col("n_values")) - F.col("weight") for rank in ranks.values())
+    holds_a_rank = any_of(place.between(0, F.col("band_weight") - 1) for place in places)
+    openers = materialize(openers.where(holds_a_rank).drop("band_weight"), "bands")
+    banded = lookup_join(banded, openers.select(*keys, "band"), [*keys, "band"], "left_semi")
     so_far = (
         Window.partitionBy(*keys, "band")
         .orderBy(F.asc_nulls_first("value"))

@@ -3,12 +3,15 @@
 Which keys count as hot decides only how work is spread. It never changes a result.
 """
 
-from collections.abc import Callable, Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.sizing import is_small_input, rows_per_task
+from airstrata.errors import logger
+from airstrata.sizing import ROWS_PER_TASK, is_small_input, rows_per_task
 
 Analysis = Callable[[DataFrame], DataFrame]
 
@@ -19,9 +22,12 @@ SAMPLED_ROWS_PER_TASK = 100
 # of these, and so a tiny share of all.
 MAX_HOT_KEYS = 20_000
 
+# The most tasks that one hot key of a join is spread over.
+MAX_SPLITS = 16_384
 
-def find_hot_keys(rows: DataFrame, hashes: Sequence[Column]) -> list[list[int]]:
-    """For each of the ``hashes``, return its values that have too many rows for one task.
+
+def find_hot_keys(rows: DataFrame, hashes: Sequence[Column]) -> list[dict[int, int]]:
+    """For each of the ``hashes``, map its values that are too big for a task to the tasks needed.
 
     This runs at once. It reads only the hashed columns and shuffles only a sample's counts.
     """
@@ -31,12 +37,28 @@ def find_hot_keys(rows: DataFrame, hashes: Sequence[Column]) -> list[list[int]]:
         rows.sample(fraction, seed=0)
         .select(F.posexplode(F.array(*hashes)).alias("position", "key"))
         .groupBy("position", "key")
-        .count()
-        .where(F.col("count") > limit * fraction)
-        .orderBy(F.desc("count"), "position")
+        .agg((F.count("*") / (limit * fraction)).alias("tasks"))
+        .where(F.col("tasks") > 1)
+        .orderBy(F.desc("tasks"), "position")
         .take(MAX_HOT_KEYS)
     )
-    return [[row.key for row in hot if row.position == position] for position in range(len(hashes))]
+    if len(hot) == MAX_HOT_KEYS:
+        logger.warning("Only the %d hottest keys are split; raise %s", len(hot), ROWS_PER_TASK)
+    return [
+        {row.key: math.ceil(row.tasks) for row in hot if row.position == position}
+        for position in range(len(hashes))
+    ]
+
+
+def splits_of(key_hash: Column, hot: Mapping[int, int]) -> Column:
+    """The tasks to spread a key over: 1, or a power of four that is enough for a ``hot`` one."""
+    tiers = defaultdict(list)
+    for key, tasks in hot.items():
+        tiers[4 ** math.ceil(math.log2(tasks) / 2)].append(key)
+    splits = F.lit(1)
+    for tasks, keys in sorted(tiers.items()):
+        splits = F.when(key_hash.isin(keys), min(tasks, MAX_SPLITS)).otherwise(splits)
+    return splits
 
 
 class BusyDevices:
@@ -46,16 +68,12 @@ class BusyDevices:
         self._rows = rows
         (self._hashes,) = find_hot_keys(rows, [F.xxhash64("device")])
 
-    def include(self, code: str) -> Column:
-        """Whether the column ``code`` names a busy device."""
-        return F.xxhash64(code).isin(self._hashes)
-
     def route(self, ordinary: Analysis, busy: Analysis) -> DataFrame:
         """Unite two analyses: of ``ordinary`` rows, partitioned by device, and of ``busy`` ones.
 
         The rows of the busy devices are left spread out, as they were read.
         """
-        is_busy = self.include("device")
+        is_busy = F.xxhash64("device").isin(*self._hashes)
         result = ordinary(self._rows.where(~is_busy).repartition("device"))
         return result.unionByName(busy(self._rows.where(is_busy))) if self._hashes else result
 

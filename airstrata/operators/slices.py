@@ -25,7 +25,7 @@ class Slices:
 
     def __init__(self, rows: DataFrame):
         stretches = [_stretch(F.col("timestamp"), depth) for depth in range(INSTANT_DEPTH + 1)]
-        *crowded, self._piled_instants = find_hot_keys(rows, stretches)
+        *crowded, self._piled_instants = map(list, find_hot_keys(rows, stretches))
         self._crowded = [keys for keys in crowded if keys]
 
     @property

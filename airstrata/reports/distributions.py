@@ -8,16 +8,20 @@ from pyspark.sql import functions as F
 from airstrata.operators.catalog import finite_with_catalog
 from airstrata.operators.cleaning import by_measure
 from airstrata.operators.medallion import AREA_MONTH
-from airstrata.operators.moments import scatter, weighted_moments
+from airstrata.operators.moments import moments_of_part, pooled_moments, scatter
 from airstrata.operators.quantiles import exact_percentiles
+from airstrata.schemas import MEASURES
 
 GROUP = (*AREA_MONTH, "measure")
 
 
 def monthly_stats(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Count, mean, sample standard deviation and extremes per area, month and measure."""
+    side_by_side = (F.struct(*moments_of_part({"value": name})).alias(name) for name in MEASURES)
+    placed = finite_with_catalog(readings, devices, "area")
+    parts = by_measure(placed.groupBy(*AREA_MONTH, "copies").agg(*side_by_side), *AREA_MONTH)
     n = F.col("n")
-    return weighted_moments(_values(readings, devices), GROUP, ["value"]).select(
+    return pooled_moments(parts.select(*GROUP, "value.*"), GROUP, ["value"]).select(
         *GROUP,
         n.alias("n_values"),
         "mean_value",

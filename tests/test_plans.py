@@ -1,8 +1,8 @@
 """The shape of the plans: what is read, and how often the readings are shuffled."""
 
 import re
-from collections.abc import Iterator
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
@@ -10,25 +10,13 @@ from airstrata.cli import table_queries
 from airstrata.operators.medallion import bronze_to_silver
 from airstrata.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES
 from airstrata.sources.tables import load_fleet, load_readings
+from airstrata.storage.workspace import shared_folder
+from tests.metrics import rows_per_scan, shuffled_rows
+from tests.rows import data_files
 
 QUERIES = table_queries()
 
 
-def steps_of(plan) -> Iterator:
-    yield plan
-    children = plan.children()
-    for position in range(children.size()):
-        yield from steps_of(children.apply(position))
-
-
-def shuffled_rows(result: DataFrame) -> int:
-    """Compute ``result`` and count the rows that pass through its shuffles."""
-    execution = result._jdf.queryExecution()
-    execution.toRdd().count()
-    shuffles = [s for s in steps_of(execution.executedPlan()) if s.nodeName() == "Exchange"]
-    return sum(shuffle.metrics().apply("shuffleRecordsWritten").value() for shuffle in shuffles)
-
-
 def explained(result: DataFrame, capsys) -> str:
     result.explain("formatted")
     return capsys.readouterr().out
@@ -67,6 +55,21 @@ def test_query_shuffles_the_readings_about_once(spark, large_fleet, name):
     assert 0.8 < shuffled_rows(QUERIES[name](spark, large_fleet)) / readings < 1.3
 
 
+@pytest.mark.parametrize("name", ["gold_local_time", "area_month_stats"])
+def test_the_large_route_scans_the_readings_once(spark, large_fleet, name):
+    readings = load_readings(spark, large_fleet).count()
+    assert rows_per_scan(QUERIES[name](spark, large_fleet)).count(readings) == 1
+
+
+@pytest.mark.parametrize("name", ["multivariate_anomaly_scores", "sensor_fault_diagnosis"])
+def test_no_scratch_copy_of_the_readings_is_written(spark, small_fleet, name):
+    scratch = shared_folder(spark).removeprefix("file:")
+    before = data_files(scratch)
+    QUERIES[name](spark, small_fleet)
+    written = sum(pq.read_metadata(f"{scratch}/{x}").num_rows for x in data_files(scratch) - before)
+    assert 0 < written < load_readings(spark, small_fleet).count() / 10
+
+
 @pytest.mark.parametrize(
     "name, columns",
     [
