@@ -1,9 +1,14 @@
 """Device codes that deliver the same readings, which gold therefore counts twice.
 
 Comparing all senders of a shared value with each other would be quadratic in a value that many
-devices send. Two things avoid that without missing a link. A device's commonest few values need
-no search, because a link needs more values than that. And a value's senders are compared only
-with a few pivots among them, and only for as long as they lie in different groups.
+devices send. Three things cut that work down, and none can miss a link.
+
+- Only values that still span several groups matter, and devices with the same set of those are
+  interchangeable. So each sweep first reduces such twins to one, however large their crowd.
+- A device's commonest few values need no search, because a link needs more values than that.
+- A value's senders are compared only with a few pivots, and only while in different groups.
+
+What remains is quadratic only in devices that have different sets of common values and yet no link.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -27,16 +32,26 @@ def mirrored_groups(readings: DataFrame, min_shared: int = 3) -> DataFrame:
     Each ``device`` with a link gets its group's least code and the group's size.
     """
     shared = materialize(_shared_values(readings), "shared-values")
-    sizes = shared.groupBy("device").agg(F.count("*").alias("size"))
-    unresolved = _worth_searching(shared, min_shared).withColumn("root", F.col("device"))
-    groups = unresolved.select("device", "root").limit(0)
+    unresolved = _worth_searching(shared, min_shared)
+    groups = shared.select("device", F.col("device").alias("root")).limit(0)
     pivots_per_value = 1
-    while not (unresolved := _spanning_groups(unresolved)).isEmpty():
+    while not (unresolved := _spanning_groups(_regrouped(unresolved, groups))).isEmpty():
+        shared = materialize(_spanning_groups(_regrouped(shared, groups)).drop("root"), "spanning")
+        sets = materialize(_value_sets(shared), "value-sets")
+        twins = materialize(_twins(shared, sets.where(F.col("size") >= min_shared)), "twins")
+        too_small = sets.where(F.col("size") < min_shared)
+        retired = twins.select("device").union(too_small.select("device"))
+        shared, unresolved = (
+            lookup_join(x, retired, ["device"], "left_anti") for x in (shared, unresolved)
+        )
+
         pivots = _pivots(unresolved, pivots_per_value)
         candidates = lookup_join(unresolved, pivots, VALUE).where("root != pivot_root")
-        links = _confirmed(candidates, shared, sizes, min_shared)
-        groups = connected_components(links.union(groups)).withColumnRenamed("node", "device")
-        unresolved = _regrouped(_without(unresolved, pivots), groups)
+        overlaps = _overlaps(_candidate_pairs(candidates, sets), shared)
+        links = overlaps.where(F.col("count") >= min_shared).drop("count")
+        links = links.union(twins).union(groups)
+        groups = connected_components(links).withColumnRenamed("node", "device")
+        unresolved = _without(unresolved, pivots)
         pivots_per_value *= PIVOT_GROWTH
 
     group_sizes = groups.groupBy("root").agg(F.count("*").alias("group_size"))
@@ -86,27 +101,39 @@ def _pivots(senders: DataFrame, per_value: int) -> DataFrame:
     return lanes.select(*VALUE, "chosen.*")
 
 
-def _confirmed(
-    candidates: DataFrame, shared: DataFrame, sizes: DataFrame, min_shared: int
-) -> DataFrame:
-    """Count each pair's common values exactly, looking up those of the device that has fewer."""
+def _value_sets(shared: DataFrame) -> DataFrame:
+    """The ``size`` of each device's set of values, and a ``fingerprint`` that ignores order."""
+    fingerprint = F.bit_xor(F.xxhash64(*VALUE)).alias("fingerprint")
+    return shared.groupBy("device").agg(F.count("*").alias("size"), fingerprint)
+
+
+def _twins(shared: DataFrame, sets: DataFrame) -> DataFrame:
+    """Point each device to the least ``partner`` that is verified to have the very same values."""
+    firsts = sets.groupBy("size", "fingerprint").agg(F.min("device").alias("partner"))
+    alike = lookup_join(sets, firsts, ["size", "fingerprint"]).where("device != partner")
+    overlaps = _overlaps(alike.select("device", "partner", "size"), shared)
+    return overlaps.where("count = size").select("device", "partner")
+
+
+def _candidate_pairs(candidates: DataFrame, sets: DataFrame) -> DataFrame:
+    """Each pair once, with the end that has fewer values as ``device``."""
+    sizes = sets.select("device", "size")
     sized = lookup_join(candidates.select("device", "pivot").distinct(), sizes, ["device"])
     sized = lookup_join(sized, sizes.toDF("pivot", "pivot_size"), ["pivot"])
     ends = (
         F.struct("size", "device"),
         F.struct(F.col("pivot_size").alias("size"), F.col("pivot").alias("device")),
     )
-    pairs = sized.select(
+    return sized.select(
         F.least(*ends).device.alias("device"), F.greatest(*ends).device.alias("partner")
     ).distinct()
+
+
+def _overlaps(pairs: DataFrame, shared: DataFrame) -> DataFrame:
+    """Add the exact ``count`` of each pair's common values, looking up those of its ``device``."""
     probes = lookup_join(shared.drop("deliveries"), materialize(pairs, "pairs"), ["device"])
-    return (
-        probes.join(shared.withColumnRenamed("device", "partner"), ["partner", *VALUE], "left_semi")
-        .groupBy("device", "partner")
-        .count()
-        .where(F.col("count") >= min_shared)
-        .drop("count")
-    )
+    theirs = shared.withColumnRenamed("device", "partner")
+    return probes.join(theirs, ["partner", *VALUE], "left_semi").groupBy(*pairs.columns).count()
 
 
 def _without(senders: DataFrame, pivots: DataFrame) -> DataFrame:

@@ -16,6 +16,7 @@ from airstrata.operators.joins import join_matching_nulls, lookup_join, possibly
 from airstrata.operators.points import co2_rows, co2_series
 from airstrata.operators.quantiles import exact_percentiles
 from airstrata.operators.slices import with_slice
+from airstrata.quality import mirrors
 from airstrata.quality.mirrors import mirrored_groups
 from airstrata.sizing import ROWS_PER_TASK
 from airstrata.sources.tables import load_fleet
@@ -175,3 +176,24 @@ def test_mirror_groups_are_exact_when_crowds_share_values(spark):
     sent |= {f"clone-{n}": {600, 601, 602, 603} for n in range(200)}
     rows = [reading(name, at(minutes=value)) for name, values in sent.items() for value in values]
     assert bag(mirrored_groups(readings_of(spark, rows))) == groups_by_comparing_all_pairs(sent)
+
+
+def test_candidate_pairs_grow_no_faster_than_unlinked_crowds(spark, monkeypatch):
+    """Four groups of clones, each two of which share one value."""
+    overlaps, pairs = mirrors._overlaps, Counter()
+    for size in (300, 3000):
+
+        def counting(candidates, shared, size=size):
+            pairs[size] += candidates.count()
+            return overlaps(candidates, shared)
+
+        monkeypatch.setattr(mirrors, "_overlaps", counting)
+        rows = [
+            reading(f"{group}-{n:04}", at(minutes=value))
+            for value, groups in enumerate(combinations("abcd", 2))
+            for group in groups
+            for n in range(size)
+        ]
+        found = bag(mirrored_groups(readings_of(spark, rows)), "group_device", "group_size")
+        assert found == {(f"{group}-0000", size): size for group in "abcd"}
+        assert pairs[size] < 5 * size
