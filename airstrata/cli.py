@@ -11,19 +11,18 @@ from airstrata.config import DEFAULT_ENVIRONMENT, JobPaths, paths_for
 from airstrata.errors import reported
 from airstrata.models import queries as models
 from airstrata.plans import queries as plans
-from airstrata.plans.full_load import SHOWN_ROWS, run_environment
-from airstrata.plans.ingest import GrowingBronze
+from airstrata.plans.full_load import SHOWN_ROWS, Lakehouse, run_environment
 from airstrata.plans.refresh import PartitionRefresh
 from airstrata.quality import queries as quality
-from airstrata.quality.lines import quarantine
 from airstrata.reports import queries as reports
 from airstrata.session import session_builder
-from airstrata.sources.landing import read_catalog_csv, read_sensor_lines, stream_sensor_files
+from airstrata.sources.landing import read_catalog_csv, stream_sensor_files
 from airstrata.storage.filesystem import escape_glob
 from airstrata.storage.workspace import materialize
 from airstrata.streaming.devices import AlertsStream, LatestReadingStream, SessionsStream
 from airstrata.streaming.job import StreamJob
 from airstrata.streaming.layers import FeedStream, LayersStream
+from airstrata.streaming.timely import TimelyReadingsStream
 from airstrata.streaming.windows import ExposureStream, HourlyMeansStream
 from airstrata.timeseries import queries as timeseries
 
@@ -35,6 +34,7 @@ ON_LANDING: dict[str, StreamFactory] = {
     "feed": lambda spark, paths: FeedStream(spark, f"{paths.bronze}/feed"),
 }
 ON_FEED: dict[str, StreamFactory] = {
+    "dedup": lambda spark, paths: TimelyReadingsStream(spark, f"{paths.silver}/timely"),
     "hourly": lambda spark, paths: HourlyMeansStream(
         spark, f"{paths.gold}/hourly", catalog_snapshot(spark, paths)
     ),
@@ -74,14 +74,15 @@ def catalog_snapshot(spark: SparkSession, paths: JobPaths) -> DataFrame:
 
 
 def full_load(spark: SparkSession, options: Namespace) -> None:
-    """Rebuild bronze, silver and gold from the raw files, and show the first rows of gold."""
-    run_environment(spark, options.env, options.base, options.settings, options.run_id)
+    """Rebuild bronze, silver and gold from all files so far, and show the first rows of gold."""
+    located = options.env, options.base, options.settings
+    run_environment(spark, *located, options.run_id, options.validate)
 
 
 def ingest(spark: SparkSession, options: Namespace) -> None:
     """Append the sensor files that are new to the growing bronze table."""
     paths = paths_for(options.env, options.base, options.settings)
-    bronze = GrowingBronze(spark, f"{paths.bronze}/growing")
+    bronze = Lakehouse(spark, paths).growing_bronze
     print(f"Loaded {bronze.load_new_files(paths.landing)} files")
     if options.archive:
         print(f"Archived {bronze.archive_loaded_files(paths.landing, options.archive)} files")
@@ -95,7 +96,7 @@ def ingest(spark: SparkSession, options: Namespace) -> None:
 def validate(spark: SparkSession, options: Namespace) -> None:
     """Sort the landed lines into readings and a quarantine, and count the reasons."""
     paths = paths_for(options.env, options.base, options.settings)
-    _, bad = quarantine(read_sensor_lines(spark, paths.landing), f"{paths.bronze}/validated")
+    _, bad = Lakehouse(spark, paths).validate_lines()
     bad.groupBy("reason").count().orderBy("reason").show()
 
 
@@ -137,7 +138,9 @@ def parser() -> ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    add(full_load, located).add_argument("--run-id", help="repeat a stopped run's id to resume it")
+    loading = add(full_load, located)
+    loading.add_argument("--run-id", help="repeat a stopped run's id to resume it")
+    loading.add_argument("--validate", action="store_true", help="keep bad lines out of silver")
     ingesting = add(ingest, located)
     ingesting.add_argument("--archive", help="move loaded files out of the landing, to here")
     ingesting.add_argument("--refresh", action="store_true", help="update silver and gold too")

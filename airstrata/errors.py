@@ -11,6 +11,10 @@ class UnfinishedLayerError(RuntimeError):
     """A layer was asked for that no run has finished writing."""
 
 
+class UnstorableAreaError(ValueError):
+    """The catalog names an area that is too long to be the name of a folder."""
+
+
 @contextmanager
 def reported(action: str) -> Iterator[None]:
     """Log which ``action`` failed, then let the error travel on unchanged."""

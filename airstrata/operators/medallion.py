@@ -61,6 +61,12 @@ def area_month_totals(clean: DataFrame, devices: DataFrame, *keys: str) -> DataF
     return placed.groupBy(*AREA_MONTH, *keys).agg(*weighted_totals())
 
 
+def groups_of(clean: DataFrame, devices: DataFrame) -> DataFrame:
+    """The distinct areas and months that rows with a ``code`` and a ``month`` fall in."""
+    senders = clean.select("code", "month").distinct()
+    return with_catalog(senders, _areas(devices)).select(*AREA_MONTH).distinct()
+
+
 def totals_to_gold(rows: DataFrame) -> DataFrame:
     """Present totals per area and month as gold."""
     return rows.select(*AREA_MONTH, *formatted_means(), "readings")

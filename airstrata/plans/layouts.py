@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, IntegerType, LongType, StringType, StructType
 
+from airstrata.errors import UnstorableAreaError
 from airstrata.functions.clock import utc_date
+from airstrata.operators.cleaning import with_code
 from airstrata.operators.medallion import AREA_MONTH
 from airstrata.schemas import DEVICE_SCHEMA, MEASURE_SCHEMA, MEASURES, READING_SCHEMA, schema_of
 from airstrata.storage.layers import Gather, Layout
@@ -12,6 +14,10 @@ from airstrata.storage.layers import Gather, Layout
 GROUP_SCHEMA = schema_of(area=StringType(), month=IntegerType())
 REPORT_SCHEMA = schema_of(GROUP_SCHEMA, **{f"avg_{name}": StringType() for name in MEASURES})
 
+# The longest name that common file systems take, and the characters that Spark writes as three.
+MAX_FOLDER_BYTES = 255
+ESCAPED_IN_FOLDERS = r"""[\x01-\x1f\x7f"#%'*/:=?\\{\[\]^]"""
+
 BRONZE_DEVICES = Layout(DEVICE_SCHEMA)
 BRONZE_SENSORS = Layout(READING_SCHEMA)
 SILVER = Layout(
@@ -20,6 +26,19 @@ SILVER = Layout(
 GOLD = Layout(schema_of(REPORT_SCHEMA, readings=LongType()), AREA_MONTH, Gather.BY_FOLDER)
 
 
+def check_areas(readings: DataFrame, devices: DataFrame) -> None:
+    """Raise ``UnstorableAreaError`` if a sender of ``readings`` is in an area that no folder fits.
+
+    ``readings`` is only read if the catalog has such an area.
+    """
+    folder_bytes = F.octet_length("area") + 2 * F.regexp_count("area", F.lit(ESCAPED_IN_FOLDERS))
+    too_long = devices.where(folder_bytes + len("area=") > MAX_FOLDER_BYTES)
+    if too_long.isEmpty():
+        return
+    if found := too_long.join(with_code(readings).select("code").distinct(), "code").first():
+        raise UnstorableAreaError(f"The area of {found.code} is too long: {found.area[:40]}...")
+
+
 def by_period(schema: StructType) -> Layout:
     """Store a table that grows with time by ``period``, so that a batch touches few folders."""
     return Layout(schema_of(schema, period=DateType()), ("period",))

@@ -4,6 +4,8 @@ Each job that stores something does so below ``output_dir``, by default in a new
 cluster's shared working space, and returns what it has stored.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,6 +23,7 @@ from airstrata.plans.layouts import GOLD
 from airstrata.plans.refresh import PartitionRefresh
 from airstrata.plans.running_gold import RunningGold
 from airstrata.plans.seen import CleanReadings
+from airstrata.plans.withdrawals import CorrectableLayers
 from airstrata.sources.tables import load_exports, load_fleet, load_readings
 from airstrata.storage.layers import store
 from airstrata.storage.versioned import VersionedTable
@@ -147,6 +150,25 @@ def silver_backfill_new_devices(
     return silver.extend_to(readings, devices)
 
 
+def delivery_rollback(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, day: date = date(2023, 8, 14)
+) -> DataFrame:
+    """Store all layers, take one day's delivery back out of them, and list what was withdrawn."""
+    layers = CorrectableLayers(spark, _paths(spark, output_dir))
+    return layers.load(*load_fleet(spark, data_dir)).roll_back(day)
+
+
+def customer_erasure(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    customer: str = "Zunvelmor Estates",
+) -> DataFrame:
+    """Store all layers, erase one customer's devices and readings, and give a receipt per code."""
+    layers = CorrectableLayers(spark, _paths(spark, output_dir))
+    return layers.load(*load_fleet(spark, data_dir)).erase_customer(customer)
+
+
 def bronze_compaction(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:

@@ -4,20 +4,27 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType, StringType
 
 from airstrata.config import JobPaths
 from airstrata.operators.catalog import compared_copies
-from airstrata.operators.joins import join_matching_nulls, lookup_join
-from airstrata.operators.medallion import AREA_MONTH, area_month_totals, silver_to_gold, to_silver
+from airstrata.operators.joins import join_matching_nulls
+from airstrata.operators.medallion import AREA_MONTH, groups_of, silver_to_gold, to_silver
 from airstrata.plans.full_load import Lakehouse
+from airstrata.plans.layouts import check_areas
 from airstrata.plans.seen import CleanReadings
+from airstrata.schemas import schema_of
 from airstrata.storage.filesystem import Files
-from airstrata.storage.versioned import VersionedTable
+from airstrata.storage.layers import Layout
+from airstrata.storage.versioned import MergeOnReadTable, VersionedTable
 from airstrata.storage.workspace import materialize
 
 # Bronze devices bears this mark only while silver and gold are known to agree with it.
 ADOPTED = "adopted by the refresh"
 
+# The months in which each device has readings, which spares a catalog change a scan of them all.
+SENDER_MONTHS = Layout(schema_of(code=StringType(), month=IntegerType()))
+
 
 class PartitionRefresh:
     """Keeps plain silver and gold layers current. Pass it every delivery, starting with history.
@@ -30,6 +37,9 @@ class PartitionRefresh:
     def __init__(self, spark: SparkSession, paths: JobPaths):
         self.layers = Lakehouse(spark, paths)
         self.clean = CleanReadings(spark, f"{paths.silver}/clean")
+        self._senders = MergeOnReadTable(
+            spark, f"{paths.silver}/senders", SENDER_MONTHS, lambda rows: rows.distinct()
+        )
         self._receipts = f"{paths.silver}/clean/refreshed"
         self._files = Files(spark, self._receipts)
 
@@ -41,7 +51,7 @@ class PartitionRefresh:
         finished = set(self._files.find(self._receipts, "*"))
         pending = [batch for batch in bronze.batches() if batch not in finished]
         # Readings go first, because adopting a catalog may rebuild the layers from all of them.
-        unseen = [self.clean.merge(bronze.read_batch(batch), batch) for batch in pending]
+        unseen = [self._merge(bronze.read_batch(batch), batch) for batch in pending]
         self.adopt_catalog(devices)
         if unseen:
             self._take_in(reduce(DataFrame.unionByName, unseen), self.layers.bronze_devices.read())
@@ -51,18 +61,20 @@ class PartitionRefresh:
 
     def apply(self, delivery: DataFrame, devices: DataFrame, batch: str) -> DataFrame:
         """Replace the partitions that gain a reading. ``devices`` is the layers' own catalog."""
-        return self._take_in(self.clean.merge(delivery, batch), devices)
+        return self._take_in(self._merge(delivery, batch), devices)
 
     def adopt_catalog(self, devices: DataFrame) -> DataFrame:
         """Replace the partitions that devices enter or leave if ``devices`` becomes the catalog."""
-        stored = self.layers.bronze_devices
+        stored, senders = self.layers.bronze_devices, self._senders.read()
+        check_areas(senders, devices)
         if not self.layers.gold.is_finished():
             stored.write(devices, ADOPTED)
             return self.layers.gold.layout.empty(devices.sparkSession).select(*AREA_MONTH)
         if stored.built_from() == ADOPTED:
             changes = compared_copies(stored.read(), devices).where(F.col("old") != F.col("new"))
-            groups = _groups_of(self.clean.read(), materialize(changes, "catalog-changes"))
-            replaced = self._rebuild(groups, stored.write(devices).read(), may_shrink=True)
+            groups = groups_of(senders, materialize(changes, "catalog-changes"))
+            replaced = self._rebuild(groups, stored.write(devices).read())
+            self.layers.empty_groups(replaced.subtract(groups_of(senders, stored.read())))
         else:
             replaced = self._build_in_full(stored.write(devices).read())
         stored.write(devices, ADOPTED)
@@ -74,34 +86,24 @@ class PartitionRefresh:
         marked = join_matching_nulls(self.layers.gold.read(), marks, AREA_MONTH, "left")
         return marked.fillna({"refreshed": False})
 
+    def _merge(self, delivery: DataFrame, batch: str) -> DataFrame:
+        unseen = self.clean.merge(delivery, batch)
+        self._senders.merge(unseen.select(*SENDER_MONTHS.schema.names), batch)
+        return unseen
+
     def _take_in(self, unseen: DataFrame, devices: DataFrame) -> DataFrame:
+        check_areas(unseen, devices)
         if not self.layers.gold.is_finished():
             return self._build_in_full(devices)
-        return self._rebuild(_groups_of(unseen, devices), devices)
-
-    def _rebuild(
-        self, groups: DataFrame, devices: DataFrame, may_shrink: bool = False
-    ) -> DataFrame:
-        months = [row.month for row in groups.select("month").distinct().collect()]
-        if not months:
-            return groups
-        silver = _within(to_silver(self.clean.read_months(months), devices), groups)
-        # Spark replaces only partitions that get a row, so an emptied one takes a full build.
-        if may_shrink and silver.select(*AREA_MONTH).distinct().count() < groups.count():
-            return self._build_in_full(devices)
-        self.layers.silver.replace_partitions(silver)
-        stored = _within(self.layers.read_silver_months(months), groups)
-        self.layers.gold.replace_partitions(silver_to_gold(stored))
+        return self._rebuild(groups_of(unseen, devices), devices)
+
+    def _rebuild(self, groups: DataFrame, devices: DataFrame) -> DataFrame:
+        groups = materialize(groups, "touched")
+        self.layers.replace_groups(
+            groups, lambda months: to_silver(self.clean.read_months(months), devices)
+        )
         return groups
 
     def _build_in_full(self, devices: DataFrame) -> DataFrame:
         silver = self.layers.silver.write(to_silver(self.clean.read(), devices))
         return self.layers.gold.write(silver_to_gold(silver.read())).read().select(*AREA_MONTH)
-
-
-def _groups_of(clean: DataFrame, devices: DataFrame) -> DataFrame:
-    return materialize(area_month_totals(clean, devices).select(*AREA_MONTH), "touched")
-
-
-def _within(rows: DataFrame, groups: DataFrame) -> DataFrame:
-    return lookup_join(rows, groups, AREA_MONTH, "left_semi")

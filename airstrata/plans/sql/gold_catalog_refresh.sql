@@ -4,13 +4,12 @@ WITH moves AS (
     GROUP BY ALL
     HAVING sum(gain) <> 0
 ),
-changed AS (SELECT DISTINCT area, month FROM readings JOIN moves ON code = device),
-emptied AS (SELECT area, month FROM changed EXCEPT SELECT area, month FROM silver)
+changed AS (SELECT DISTINCT area, month FROM readings JOIN moves ON code = device)
 SELECT area, month,
     replace(regexp_replace(
         format('{:,.3f}', avg(COLUMNS('^(CO2_level|humidity|temperature)$'))), '-?nan', 'NaN'
     ), 'inf', '∞') AS "avg_\1",
-    EXISTS (FROM emptied) OR EXISTS (
+    EXISTS (
         FROM changed
         WHERE changed.area IS NOT DISTINCT FROM silver.area
             AND changed.month IS NOT DISTINCT FROM silver.month

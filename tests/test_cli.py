@@ -1,5 +1,7 @@
 """The commands, run in the tests' session."""
 
+from dataclasses import replace
+
 import pytest
 
 from airstrata import cli
@@ -40,6 +42,23 @@ def test_validate_then_ingest(run, production, tmp_path):
     assert printed == "Loaded 1 files\nArchived 1 files\n"
 
 
+def test_a_full_load_after_archiving_keeps_the_history(run, production, tmp_path):
+    run("ingest", *production, "--archive", tmp_path / "archive", "--refresh")
+    write_files(tmp_path / "prd/landing", {"received=2024-04-02/a.json": [json_line(co2=400)]})
+    assert "1,000.000" in run("full-load", *production)
+    run("ingest", *production, "--archive", tmp_path / "archive")
+    assert "1,000.000" in run("full-load", *production)
+    with pytest.raises(ValueError, match="ingested"):
+        run("full-load", *production, "--validate")
+
+
+def test_only_a_validated_load_leaves_bad_lines_out(run, production, tmp_path):
+    bad_line = json_line(co2=400, humidity="damp")
+    write_files(tmp_path / "prd/landing", {"received=2024-04-02/a.json": [bad_line]})
+    assert "1,600.000" in run("full-load", *production, "--validate")
+    assert "1,000.000" in run("full-load", *production)
+
+
 def test_daily_refreshes_end_where_a_full_load_does(spark, run, production, tmp_path):
     paths = paths_for("PRD", str(tmp_path))
     assert "Applied 1 loads" in run("ingest", *production, "--refresh")
@@ -52,7 +71,8 @@ def test_daily_refreshes_end_where_a_full_load_does(spark, run, production, tmp_
     assert "Applied 0 loads" in run("ingest", *production, "--refresh")
 
     refreshed = Lakehouse(spark, paths).gold.read().toArrow()
-    assert_same_rows(refreshed, run_full_load(spark, paths))
+    for bronze in (paths.bronze, f"{tmp_path}/from-the-files-alone"):
+        assert_same_rows(refreshed, run_full_load(spark, replace(paths, bronze=bronze)))
 
 
 def test_the_first_refresh_after_a_full_load_never_shows_less(spark, run, production, tmp_path):

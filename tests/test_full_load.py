@@ -6,7 +6,7 @@ from dataclasses import astuple, replace
 import pytest
 
 from airstrata.config import ENVIRONMENTS, JobPaths, paths_for
-from airstrata.errors import UnfinishedLayerError
+from airstrata.errors import UnfinishedLayerError, UnstorableAreaError
 from airstrata.plans.full_load import Lakehouse, run_full_load
 from tests.crashes import stop_before_moving_to
 from tests.rows import bag, data_files, json_line, write_files
@@ -47,6 +47,20 @@ def test_a_rerun_replaces_every_layer(spark, paths, tmp_path):
     assert (layers.bronze_sensors.read().count(), layers.silver.read().count()) == (4, 1)
 
 
+@pytest.mark.parametrize("area", ["x" * 251, "/" * 84], ids=["long", "long once escaped"])
+def test_an_area_too_long_for_a_folder_fails_before_anything_is_replaced(
+    spark, paths, tmp_path, area
+):
+    lines = ["code,type,area,customer", f"silent,wall,{area},x", f"a,wall,{area[1:]},x"]
+    write_files(tmp_path, {"catalog/devices.csv": lines})
+    run_full_load(spark, paths)
+    stored = data_files(tmp_path)
+    write_files(tmp_path, {"catalog/devices.csv": [*lines, f"b,wall,{area},x"]})
+    with pytest.raises(UnstorableAreaError, match="area of b "):
+        run_full_load(spark, paths)
+    assert data_files(tmp_path) == stored
+
+
 def test_one_month_is_read_without_opening_the_others(spark, paths):
     run_full_load(spark, paths)
     layers = Lakehouse(spark, paths)

@@ -4,6 +4,7 @@ from collections import Counter
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from airstrata.config import JobPaths
 from airstrata.definitions import sql_definition
@@ -11,14 +12,18 @@ from airstrata.plans import queries
 from airstrata.plans.backfill import BackfilledSilver
 from airstrata.plans.batches import date_batches
 from airstrata.plans.catalog_changes import KnownDevices
+from airstrata.plans.cells import MAX_RANGES, covering
 from airstrata.plans.gold_variants import gold_of_complete
 from airstrata.plans.ingest import GrowingBronze
 from airstrata.plans.refresh import PartitionRefresh
 from airstrata.plans.running_gold import RunningGold
 from airstrata.plans.seen import CleanReadings
+from airstrata.schemas import MEASURES
+from airstrata.sizing import TASK_BYTES
 from airstrata.sources.tables import load_exports
 from tests.comparison import assert_matches_sql
 from tests.crashes import stop_after_moving_to, stop_before_moving_to
+from tests.metrics import rows_per_scan
 from tests.rows import (
     INF,
     at,
@@ -100,6 +105,37 @@ def test_a_merge_opens_only_the_months_that_it_touches(spark, tmp_path):
     assert clean.merge(readings_of(spark, [reading()]), "new").count() == 1
 
 
+def test_a_day_with_late_rows_reads_little_of_a_stored_year(spark, tmp_path, setting):
+    sent = spark.range(366 * 24 * 40).select(
+        F.format_string("device-%d", F.col("id") % 40).alias("device"),
+        F.timestamp_seconds(
+            at(days=-365).timestamp() + F.floor(F.col("id") / 40) * 3600
+        ).alias("timestamp"),
+        *(F.lit(40).cast("float").alias(name) for name in MEASURES),
+        F.lit(day(0)).alias("received"),
+    )
+    setting(TASK_BYTES, "64m")
+    clean = CleanReadings(spark, str(tmp_path))
+    clean.merge(sent.where(F.col("timestamp") < at()), "year")
+    stored = data_files(tmp_path)
+    resent = [reading(f"device-{n}", at(days=-9 * n), 40.0, 40.0, 40.0) for n in range(1, 10)]
+    late = readings_of(spark, [*resent, reading("device-3", at(days=-200, seconds=1))])
+    batch = sent.where(F.col("timestamp") >= at()).unionByName(late)
+
+    setting("spark.sql.adaptive.enabled", False)
+    assert 0 < sum(rows_per_scan(clean.seen.stored_near(batch))) < 8 * batch.count()
+    assert clean.merge(batch, "day").count() == 24 * 40 + 1
+    assert stored < data_files(tmp_path)
+
+
+def test_more_ranges_than_a_filter_takes_lose_no_cell(spark):
+    wanted = {n * n for n in range(3 * MAX_RANGES)}
+    passed = {
+        row.cell for row in spark.range(150_000).toDF("cell").where(covering(wanted)).collect()
+    }
+    assert wanted < passed and len(passed) < 75_000
+
+
 @pytest.mark.parametrize("query", [queries.clean_sensors_merge, queries.gold_running_upsert])
 def test_where_batches_are_cut_does_not_matter(spark, odd_fleet, tmp_path, query):
     result = query(spark, odd_fleet, str(tmp_path), batches=4)
@@ -172,9 +208,14 @@ def test_a_new_catalog_replaces_the_partitions_that_a_device_enters_or_leaves(sp
 
 
 def test_an_area_that_loses_its_last_device_leaves_the_layers(spark, refresh):
-    refresh.adopt_catalog(devices_of(spark, ("a", "Home"), ("b", "Home"), ("c", "Shop")))
+    layers = (refresh.layers.silver.path, refresh.layers.gold.path)
+    before = [data_files(path) for path in layers]
+    fewer = devices_of(spark, ("a", "Home"), ("b", "Home"), ("c", "Shop"))
+    assert bag(refresh.adopt_catalog(fewer)) == {("Lab", 4): 1}
     assert co2_by_area(refresh) == {"Home": "150.000", "Shop": "300.000"}
     assert refresh.layers.silver.read().count() == 3
+    for path, files in zip(layers, before, strict=True):
+        assert {name.partition("/")[0] for name in files - data_files(path)} == {"area=Lab"}
 
 
 def test_a_stopped_catalog_change_is_finished_by_the_next_run(spark, refresh):
