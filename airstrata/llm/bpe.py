@@ -8,9 +8,8 @@ The ids are those that ``tiktoken`` gives, and nothing is shuffled.
 
 import heapq
 from base64 import b64decode
-from collections import defaultdict
 from collections.abc import Mapping
-from itertools import chain, count
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -22,23 +21,29 @@ from pyspark.sql import functions as F
 
 from airstrata.llm.arrays import Ragged, offsets_of, row_sums, runs, sorted_distinct
 from airstrata.llm.frames import block_bytes, map_texts
-from airstrata.llm.words import as_strings
+from airstrata.llm.words import WHITE_SPACE, as_strings
 
 # The GPT-2 rule for cutting a text into the words within which tokens merge.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# The first UTF-8 bytes of the characters that count as white space.
+MAY_BEGIN_WHITE_SPACE = WHITE_SPACE + b"\xc2\xe1\xe2\xe3"
+
 # Stands for no token and for no merge, and is above every rank.
 NONE = np.iinfo(np.int32).max
 
 # The table of distinct words is much smaller than its text, so it may cover several blocks.
-BLOCKS_PER_REPLAY = 3
+BLOCKS_PER_REPLAY = 5
 
 # So many words or tokens are expanded at a time.
 EXPANSION_STEP = 2**17
 
 
 class Vocabulary:
-    """Byte strings with their ranks. A rank is both a token's id and the turn of its merge."""
+    """Byte strings with their ranks. A rank is both a token's id and the turn of its merge.
+
+    Like all common ones, the ``pattern`` must begin a word at the last space before other text.
+    """
 
     def __init__(self, ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTERN):
         if missing := [byte for byte in range(256) if bytes([byte]) not in ranks]:
@@ -102,29 +107,46 @@ def decoded(token_ids: str | Column, vocabulary: Vocabulary) -> Column:
 
 def encode_texts(texts: Ragged, vocabulary: Vocabulary) -> Ragged:
     """Encode each distinct word of ``texts`` once, and put the texts together from these."""
-    numbered, words = _word_table(texts, vocabulary.pattern)
-    return _expand(numbered, _replay_merges(_first_tokens(words, vocabulary), vocabulary))
+    texts_as_chunks, chunks = _chunk_table(texts)
+    chunks_as_words, words = _word_table(chunks, vocabulary.pattern)
+    words_as_tokens = _replay_merges(_first_tokens(words, vocabulary), vocabulary)
+    return _expand(texts_as_chunks, _expand(chunks_as_words, words_as_tokens))
+
 
+def _chunk_table(texts: Ragged) -> tuple[Ragged, Ragged]:
+    """Cut where a word surely begins, so that the slow pattern sees only the distinct chunks."""
+    spaces = np.flatnonzero(texts.values[:-1] == ord(" "))
+    is_cut = np.zeros(len(texts.values) + 1, bool)
+    is_cut[spaces] = ~np.isin(texts.values[1:][spaces], list(MAY_BEGIN_WHITE_SPACE))
+    is_cut[texts.offsets] = True
+    cuts = np.flatnonzero(is_cut)
+    return _numbered(Ragged(texts.values, cuts).to_binary(), cuts.searchsorted(texts.offsets))
 
-def _word_table(texts: Ragged, pattern: str) -> tuple[Ragged, pa.Array]:
-    """Return the texts as numbers of words, and the distinct words in the order of the numbers."""
+
+def _word_table(chunks: Ragged, pattern: str) -> tuple[Ragged, Ragged]:
     split = regex.compile(pattern).findall
-    numbers: dict[str, int] = defaultdict(count().__next__)
-    rows = [list(map(numbers.__getitem__, split(text.as_py()))) for text in as_strings(texts)]
-    offsets = offsets_of(np.fromiter(map(len, rows), np.int64))
-    numbered = np.fromiter(chain.from_iterable(rows), np.int32, offsets[-1])
-    return Ragged(numbered, offsets), pa.array(list(numbers), pa.binary())
+    words, counts = [], []
+    for piece in chunks.pieces(EXPANSION_STEP):
+        found = [split(chunk, concurrent=False) for chunk in as_strings(piece).to_numpy(False)]
+        words.append(pa.array(list(chain.from_iterable(found)), pa.binary()))
+        counts.append(np.fromiter(map(len, found), np.int64))
+    return _numbered(pa.concat_arrays(words), offsets_of(np.concatenate(counts)))
+
+
+def _numbered(parts: pa.Array, offsets: np.ndarray) -> tuple[Ragged, Ragged]:
+    """Return rows of numbers in place of ``parts``, and the distinct parts that these name."""
+    encoded = pc.dictionary_encode(parts)
+    return Ragged(encoded.indices.to_numpy(), offsets), Ragged.of_binary(encoded.dictionary)
 
 
-def _first_tokens(words: pa.Array, vocabulary: Vocabulary) -> Ragged:
+def _first_tokens(words: Ragged, vocabulary: Vocabulary) -> Ragged:
     """One token for a word that the vocabulary holds whole, and else one for each byte."""
-    letters = Ragged.of_binary(words)
-    whole = pc.index_in(words, vocabulary.tokens).fill_null(NONE).to_numpy()
-    tokens = vocabulary.byte_ids[letters.values]
-    keep = np.repeat(whole == NONE, letters.lengths)
-    heads = letters.offsets[:-1][whole != NONE]
+    whole = pc.index_in(words.to_binary(), vocabulary.tokens).fill_null(NONE).to_numpy()
+    tokens = vocabulary.byte_ids[words.values]
+    keep = np.repeat(whole == NONE, words.lengths)
+    heads = words.offsets[:-1][whole != NONE]
     tokens[heads], keep[heads] = whole[whole != NONE], True
-    return Ragged(tokens, letters.offsets).where(keep)
+    return Ragged(tokens, words.offsets).where(keep)
 
 
 class _PairIndex:
