@@ -16,13 +16,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from airstrata.llm.arrays import Ragged, changes, offsets_of, runs
 from airstrata.llm.frames import block_bytes, text_bytes
 
 BLOCKS_PER_TASK = 4
 
+REPLIES = "block int, bucket int, step int, reply binary"
+
 # Sorted, distinct 64-bit hashes, and for each field of a tally one value per hash.
 Request = tuple[np.ndarray, Mapping[str, np.ndarray]]
 
@@ -62,41 +63,38 @@ class Blocks:
         self._rows = rows.select(block, "*").repartition(self.tasks, "block")
 
     def meet(
-        self,
-        others: DataFrame,
-        kernel: Callable[[pa.Table, pa.Table], pa.Table],
-        schema: StructType | str,
+        self, others: DataFrame, kernel: Callable[[pa.Table, pa.Table], pa.Table], schema: str
     ) -> DataFrame:
         """Apply ``kernel`` to each block and the rows of ``others`` that name it as ``block``."""
-        theirs = others.repartition(self.tasks, "block").groupBy("block")
-
-        def apply(block: pa.Table, rows: pa.Table) -> pa.Table:
-            return kernel(_in_order(block), rows)
-
-        return self._rows.groupBy("block").cogroup(theirs).applyInArrow(apply, schema)
+        return self._apply(kernel, schema, others.repartition(self.tasks, "block"))
 
-    def run(
-        self, program: Program, tallies: Sequence[Tally], schema: StructType | str
-    ) -> DataFrame:
+    def run(self, program: Program, tallies: Sequence[Tally], schema: str) -> DataFrame:
         """Run ``program`` on each block, and return the rows that it returns.
 
         Tasks keep no state between tallies: each stage replays the program with the replies so
         far. The texts are shuffled once, and all stages read that shuffle.
         """
-        spark = self._rows.sparkSession
-        replies = [spark.createDataFrame([], "block int, bucket int, step int, reply binary")]
+        replies = []
         for step, tally in enumerate(tallies):
             payloads = ", ".join(f"{name} binary" for name in ["keys", *tally.fields])
             ask = partial(_requests, program, tallies[: step + 1], self.tasks)
-            requests = self.meet(reduce(DataFrame.union, replies), ask, f"block int, bucket int, {payloads}")
+            requests = self._apply(ask, f"block int, bucket int, {payloads}", *replies)
             buckets = requests.repartition(self.tasks, "bucket").groupBy("bucket")
-            answers = buckets.applyInArrow(_replier(tally, step), replies[0].schema)
+            answers = buckets.applyInArrow(_replier(tally, step), REPLIES)
             replies.append(answers.repartition(self.tasks, "block"))
-        return self.meet(reduce(DataFrame.union, replies), partial(_replay, program, tallies), schema)
+        return self._apply(partial(_replay, program, tallies), schema, *replies)
+
+    def _apply(self, kernel: Callable[..., pa.Table], schema: str, *dealt: DataFrame) -> DataFrame:
+        """Call ``kernel`` with each block and its rows of ``dealt``, partitioned as the blocks."""
+        blocks = self._rows.groupBy("block")
+        if not dealt:
+            return blocks.applyInArrow(lambda block: kernel(_in_order(block), None), schema)
+        both = blocks.cogroup(reduce(DataFrame.union, dealt).groupBy("block"))
+        return both.applyInArrow(lambda block, rows: kernel(_in_order(block), rows), schema)
 
 
 def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The order that sorts ``keys``, where each distinct key begins in it, and each key's number."""
+    """The order that sorts ``keys``, where each new key begins in it, and each key's number."""
     order = np.argsort(keys)
     is_new = changes(keys[order])
     numbers = np.empty(len(keys), np.int32)
@@ -134,7 +132,9 @@ def _requests(
     values = {"keys": keys.astype(tally.key)}
     values |= {name: fields[name].astype(kind) for name, kind in tally.fields.items()}
     address = {"block": pa.repeat(block["block"][0], len(starts)), "bucket": bucket[starts]}
-    return pa.table(address | {name: Ragged(x, offsets_of(sizes)).to_binary() for name, x in values.items()})
+    return pa.table(
+        address | {name: Ragged(x, offsets_of(sizes)).to_binary() for name, x in values.items()}
+    )
 
 
 def _replier(tally: Tally, step: int) -> Callable[[pa.Table], pa.Table]:
