@@ -158,6 +158,11 @@ def mix(values: np.ndarray) -> np.ndarray:
     return mixed
 
 
+def logistic(log_odds: np.ndarray) -> np.ndarray:
+    """The probabilities that these log-odds stand for, without overflow."""
+    return 0.5 + 0.5 * np.tanh(log_odds / 2)
+
+
 def find(keys: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Return where ``hashes`` holds one of the sorted ``keys``, and which key it is.
 

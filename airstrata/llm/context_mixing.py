@@ -2,8 +2,8 @@
 
 See Mahoney, "Adaptive Weighing of Context Models for Lossless Data Compression" (2005). Each order
 of preceding bytes hashes to a pair of counts, and so to log-odds for the next bit. A mixer adds
-these up, with a set of weights that is gated by how well the longest contexts are known. An adaptive
-probability map then refines the sum for the bit's place in its byte.
+these up, with a set of weights that is gated by how well the longest contexts are known. An
+adaptive probability map then refines the sum for the bit's place in its byte.
 
 A compressor learns all this in one sequential pass. Here the counts are sums over the whole corpus,
 which Spark adds up. The mixer and the map learn online, in parallel streams that together cover all
@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.llm.arrays import Ragged, mix, ranges, row_sums, structs
+from airstrata.llm.arrays import Ragged, logistic, mix, ranges, row_sums, structs
 from airstrata.llm.frames import block_bytes, checkpointed, map_texts, text_bytes, with_fields
 from airstrata.llm.words import ascii_lower, octets
 
@@ -77,7 +77,8 @@ class Contexts:
         slots = np.empty((len(self.orders), *nodes.shape), np.int64)
         for row, order in enumerate(self.orders):
             context = events >> np.uint64(8 * (longest - order)) & np.uint64(256**order - 1)
-            np.add(mix(context + np.uint64(256**order)).view(np.int64)[:, None], nodes, out=slots[row])
+            first_slot = mix(context + np.uint64(256**order)).view(np.int64)
+            np.add(first_slot[:, None], nodes, out=slots[row])
         slots &= 2**self.table_bits - 1
         return slots.reshape(len(self.orders), -1), nodes.ravel(), bits.ravel()
 
@@ -97,10 +98,12 @@ class Mixer:
         """The log-odds of a one, from the ``counts`` of zeros and ones per order and bit."""
         return self._forward(counts, nodes)[-1]
 
-    def learn(self, counts: np.ndarray, nodes: np.ndarray, bits: np.ndarray, weights: np.ndarray) -> None:
+    def learn(
+        self, counts: np.ndarray, nodes: np.ndarray, bits: np.ndarray, weights: np.ndarray
+    ) -> None:
         """Take one AdaGrad step on the coding cost: the mixer on its own, the map on the final."""
         inputs, chosen, mixed, knots, nearness, refined = self._forward(counts, nodes)
-        mixer_error, map_error = (weights * (bits - 0.5 - 0.5 * np.tanh(x / 2)) for x in (mixed, refined))
+        mixer_error, map_error = weights * (bits - logistic(np.stack([mixed, refined])))
         touched = np.concatenate([chosen.ravel(), knots, knots + 1])
         pulls = [(mixer_error * inputs).ravel(), map_error * (1 - nearness), map_error * nearness]
         gradient = np.bincount(touched, np.concatenate(pulls), len(self.parameters))
@@ -124,7 +127,7 @@ class Mixer:
 
 @dataclass(frozen=True)
 class MixingModel:
-    """A trained model. Its size is fixed by ``contexts.table_bits``, whatever it has learnt from."""
+    """A trained model. Its size is fixed by ``contexts.table_bits``, whatever it learnt from."""
 
     contexts: Contexts
     counts: np.ndarray
@@ -169,7 +172,9 @@ def train_mixing_model(docs: DataFrame, contexts: Contexts = Contexts()) -> Mixi
     counts.flat[bit_counts["cell"].to_numpy()] = bit_counts["n"].to_numpy()
 
     averaged = (
-        streams.applyInArrow(lambda stream: _fit_mixer(contexts, counts, stream), "n long, value float")
+        streams.applyInArrow(
+            lambda stream: _fit_mixer(contexts, counts, stream), "n long, value float"
+        )
         .groupBy("n")
         .agg(F.avg("value").alias("value"))
         .toArrow()
@@ -190,7 +195,9 @@ def score_bits(docs: DataFrame, model: MixingModel) -> DataFrame:
         bits = model.code_lengths(texts)
         return structs(bits=bits, bits_per_byte=bits / (texts.lengths + 1))
 
-    return with_fields(docs, map_texts(score, "bits double, bits_per_byte double", block_bytes(docs)))
+    return with_fields(
+        docs, map_texts(score, "bits double, bits_per_byte double", block_bytes(docs))
+    )
 
 
 def _steps(total: int, size: int) -> Iterator[slice]:
@@ -205,7 +212,9 @@ def _count_events(
         for piece in Ragged.of_binary(batch[0]).pieces(size):
             events, counts = np.unique(contexts.events(piece).values, return_counts=True)
             parts.append(pa.table({"event": events.view(np.int64), "n": counts}))
-        totals = pa.concat_tables(parts).group_by("event", use_threads=False).aggregate([("n", "sum")])
+        totals = (
+            pa.concat_tables(parts).group_by("event", use_threads=False).aggregate([("n", "sum")])
+        )
         yield from totals.rename_columns({"n_sum": "n"}).to_batches()
 
 

@@ -7,6 +7,7 @@ word. The documents are read once and never shuffled.
 
 import math
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 import pyarrow as pa
@@ -43,7 +44,7 @@ class LeakRule:
 def find_leaks(
     docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule(), words_per_index: int = 10**6
 ) -> DataFrame:
-    """Add ``matches``, the items that each whole ``text`` holds, and whether it is ``contaminated``.
+    """Add ``matches``, the items in each whole ``text``, and whether it is ``contaminated``.
 
     ``items`` has an integer ``item_id``, a ``question`` and an ``answer``. A match has the item's
     id, the ``score`` of its best passage, and the shares of its question and answer found there.
@@ -104,11 +105,7 @@ class _Search:
             if verdict := self._verified(item, words[row][start : start + 2 * self.stride]):
                 item_id = self.item_ids[item]
                 best[row][item_id] = max(verdict, best[row].get(item_id, verdict))
-        found = [
-            [(item_id, *(x if x >= 0 else None for x in verdict[1:])) for item_id, verdict in row.items()]
-            for row in best
-        ]
-        return pa.array(found, pa.list_(MATCH))
+        return pa.array([list(starmap(_match, row.items())) for row in best], pa.list_(MATCH))
 
     def _verified(self, item: int, passage: np.ndarray) -> tuple[float, ...] | None:
         """The overlap in all, the score, and the overlaps of the parts (-1 for an empty one)."""
@@ -124,6 +121,11 @@ class _Search:
         return overlap, round(score, 9), *shares
 
 
+def _match(item_id: int | None, verdict: tuple[float, ...]) -> tuple:
+    _, score, *overlaps = verdict
+    return item_id, score, *(share if share >= 0 else None for share in overlaps)
+
+
 def _words_in_shared_runs(part: np.ndarray, passage: np.ndarray, run_words: int) -> int:
     if not (size := min(run_words, len(part))):
         return 0
@@ -141,7 +143,8 @@ def _searches(items: DataFrame, rule: LeakRule, words_per_index: int) -> list[_S
         F.size(question).alias("question_length"),
     )
     items = checkpointed(items, "items").where(F.size("words") >= max(rule.min_item_words, 1))
-    count, words, longest = items.agg(F.count("*"), F.sum(F.size("words")), F.max(F.size("words"))).first()
+    length = F.size("words")
+    count, words, longest = items.agg(F.count("*"), F.sum(length), F.max(length)).first()
     if not count:
         return []
 
@@ -159,7 +162,9 @@ def _searches(items: DataFrame, rule: LeakRule, words_per_index: int) -> list[_S
         own_terms = terms.where(F.array_contains("parts", part)).select("term", "items").toArrow()
         hashes = own_terms["term"].to_numpy().view(np.uint64)
         order = np.argsort(hashes)
-        collection = Collection(count, words / count, hashes[order], own_terms["items"].to_numpy()[order])
+        collection = Collection(
+            count, words / count, hashes[order], own_terms["items"].to_numpy()[order]
+        )
         signed = Ragged.of_lists(own["words"])
         texts = Ragged(signed.values.view(np.uint64), signed.offsets)
         index = Bm25Index(texts, collection, rule.min_score)

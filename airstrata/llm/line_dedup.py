@@ -29,8 +29,8 @@ CLEANED = pa.struct({"text": pa.binary(), "n_removed": pa.int64(), "n_runs": pa.
 def remove_repeated_lines(docs: DataFrame, min_bytes: int = 50, min_lines: int = 1) -> DataFrame:
     """Delete from each ``text`` the runs of lines that also begin earlier in the corpus.
 
-    A run counts if it has ``min_lines`` lines and ``min_bytes`` bytes. Earlier is in a document with
-    a smaller id, or further up in the same one; runs are judged on the input. Blank lines are
+    A run counts if it has ``min_lines`` lines and ``min_bytes`` bytes. Earlier is in a document
+    with a smaller id, or further up in the same one; runs are judged on the input. Blank lines are
     skipped in comparing, and go only from inside a run. Each row gains ``n_removed``, its deleted
     lines that are not blank, and ``n_runs``, the places at which it lost some.
 
@@ -47,7 +47,7 @@ def remove_repeated_lines(docs: DataFrame, min_bytes: int = 50, min_lines: int =
 
 
 def drop_repeated_lines(docs: DataFrame, min_bytes: int = 50, min_lines: int = 1) -> DataFrame:
-    """Like :func:`remove_repeated_lines`, but add no column and drop the rows that lose all lines."""
+    """Like :func:`remove_repeated_lines`, but add no column and drop rows that lose all lines."""
     rows = _with_cleaned_texts(docs, min_bytes, min_lines)
     is_emptied = F.col("cleaned").isNotNull() & (F.btrim("row.text", F.lit(PADDING + "\n")) == "")
     # As a filter, this would be pushed below the cleaning and have it computed twice.
@@ -59,7 +59,9 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
 
     ``doc`` is the document's key, and ``at`` counts its lines that are not blank, from 0.
     """
-    trimmed = F.transform(F.split(F.col("text").cast("string"), "\n"), lambda x: F.btrim(x, F.lit(PADDING)))
+    trimmed = F.transform(
+        F.split(F.col("text").cast("string"), "\n"), lambda x: F.btrim(x, F.lit(PADDING))
+    )
     lines = F.posexplode(F.filter(trimmed, lambda line: line != "")).alias("at", "line")
     digest = {"high": F.xxhash64("line"), "low": F.xxhash64(F.lit(1), "line")}
     lines = docs.select(document_key().alias("doc"), "text").select("doc", lines)
@@ -116,11 +118,15 @@ def _scan_intervals(entries: pa.Table) -> pa.Table:
 def _with_cleaned_texts(docs: DataFrame, min_bytes: int, min_lines: int) -> DataFrame:
     """Each ``row`` with its new text, and ``cleaned``, which is null where nothing was deleted."""
     copies = repeated_runs(docs).where(F.col("length") >= min_lines).groupBy("doc")
-    copies = checkpointed(copies.agg(F.collect_list(F.array("at", "length")).alias("runs")), "line-runs")
+    copies = checkpointed(
+        copies.agg(F.collect_list(F.array("at", "length")).alias("runs")), "line-runs"
+    )
 
     def clean(texts: pa.Array, runs: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), runs.to_pylist())
-        return pa.array([own and _without_runs(text, own, min_bytes) for text, own in pairs], CLEANED)
+        return pa.array(
+            [own and _without_runs(text, own, min_bytes) for text, own in pairs], CLEANED
+        )
 
     affected = F.when(F.col("runs").isNotNull(), text_bytes("row.text"))
     cleaned = F.arrow_udf(clean, "text binary, n_removed long, n_runs long")(affected, "runs")
@@ -133,7 +139,9 @@ def _with_cleaned_texts(docs: DataFrame, min_bytes: int, min_lines: int) -> Data
     )
 
 
-def _without_runs(text: bytes, runs: list[list[int]], min_bytes: int) -> tuple[bytes, int, int] | None:
+def _without_runs(text: bytes, runs: list[list[int]], min_bytes: int) -> tuple[
+    bytes, int, int
+] | None:
     lines = text.split(b"\n")
     sizes = [len(line.strip(PADDING.encode())) for line in lines]
     numbers = [number for number, size in enumerate(sizes) if size]

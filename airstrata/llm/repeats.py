@@ -53,7 +53,7 @@ SPANS = "array<struct<start:long, length:long>>"
 
 @dataclass(frozen=True)
 class RepeatSurvey:
-    """Finds the suffixes that can begin a repeat of at least ``window`` symbols of type ``symbol``."""
+    """Finds the suffixes that can begin a repeat of ``window`` symbols of type ``symbol``."""
 
     window: int
     symbol: type
@@ -78,7 +78,9 @@ class RepeatSurvey:
         grams = gram_hashes(texts.values, gram)
         is_first = np.zeros(len(texts.values) + 1, bool)
         is_first[texts.offsets] = True
-        starts, sizes, anchors = _stretches(grams, self.window - gram + 1, texts.offsets, self.window)
+        starts, sizes, anchors = _stretches(
+            grams, self.window - gram + 1, texts.offsets, self.window
+        )
 
         status = yield from _ask(mix(anchors), np.full(len(anchors), NOTHING, np.uint8))
         starts, sizes, anchors = (column[status > 0] for column in (starts, sizes, anchors))
@@ -218,7 +220,8 @@ def _ask(keys: np.ndarray, contexts: np.ndarray) -> Generator[Request, np.ndarra
     """Report each distinct key of a block once, and return the reply for every occurrence."""
     order, starts, numbers = grouped(keys)
     counts = np.diff(starts, append=len(keys)).clip(max=MAX_COUNT)
-    reply = yield keys[order[starts]], {"counts": counts, "contexts": _common(contexts[order], starts)}
+    fields = {"counts": counts, "contexts": _common(contexts[order], starts)}
+    reply = yield keys[order[starts]], fields
     return reply[numbers]
 
 

@@ -1,5 +1,7 @@
 """Sets of word n-grams: their sketches, and their exact Jaccard similarity."""
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
@@ -44,7 +46,9 @@ def sketches(sets: Ragged) -> pa.Array:
         filled = np.flatnonzero(piece.lengths)
         least = np.zeros((len(piece), SAMPLES), np.uint64)
         starts = piece.offsets[filled]
-        least[filled] = np.transpose([np.minimum.reduceat(piece.values * x, starts) for x in factors])
+        least[filled] = np.transpose(
+            [np.minimum.reduceat(piece.values * x, starts) for x in factors]
+        )
         parts.append(mix(least).astype(np.int32))
     samples = np.concatenate(parts)
     bits = np.packbits(samples < 0, axis=1).view(np.int64)
@@ -86,7 +90,7 @@ def similarity_matrix(left: Ragged, right: Ragged, threshold: float) -> np.ndarr
     return _reaches(shared, left.lengths[:, None] + right.lengths, threshold)
 
 
-def _memberships(sets: Ragged, columns: np.ndarray):
+def _memberships(sets: Ragged, columns: np.ndarray) -> Iterator[np.ndarray]:
     """Yield the matrix of which set holds which of the sorted ``columns``, a slice at a time."""
     order = np.argsort(sets.values)
     values, rows = sets.values[order], sets.rows()[order]

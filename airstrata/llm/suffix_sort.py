@@ -49,7 +49,7 @@ class PrefixHashes:
         return (common < self._lengths[b]) & ((common == self._lengths[a]) | (ours < theirs))
 
     def _equal(self, a: np.ndarray, b: np.ndarray, length: np.ndarray) -> np.ndarray:
-        ours, theirs = self._sums[a + length] - self._sums[a], self._sums[b + length] - self._sums[b]
+        ours, theirs = (self._sums[start + length] - self._sums[start] for start in (a, b))
         return (ours * self._powers[b] - theirs * self._powers[a]) % self._prime == 0
 
 

@@ -59,7 +59,7 @@ class Automaton:
         self.longest = sizes.max(axis=1, initial=1)
 
     def transitions(self) -> tuple[np.ndarray, np.ndarray]:
-        """The next state for each state and byte, and the failure links; too large to send along."""
+        """The next state for each state and byte, and the failure links. Tasks build these."""
         moves = np.zeros((len(self._parents), 256), np.min_scalar_type(len(self._parents)))
         fallbacks = np.zeros(len(moves), moves.dtype)
         for level in map(np.arange, self._levels[1:], self._levels[2:]):
@@ -144,8 +144,8 @@ class UnigramTokenizer:
             left = states.offsets[running + 1] - at[0]
             ends = left <= STEPS
             totals[running[ends]] = counts[left[ends], np.flatnonzero(ends)] >> 1
-            best, counts, running = best[STEPS:, ~ends], counts[STEPS:, ~ends], running[~ends]
-            best, counts, done = np.ascontiguousarray(best), np.ascontiguousarray(counts), done + STEPS
+            best, counts = (np.ascontiguousarray(table[STEPS:, ~ends]) for table in (best, counts))
+            running, done = running[~ends], done + STEPS
         return totals
 
     def _relax(

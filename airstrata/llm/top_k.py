@@ -42,7 +42,8 @@ def top_k(
     queries, candidates = _usable(queries), _usable(candidates)
     rows = max(math.ceil(queries.count() / queries_per_block), 1)
     columns = max(math.ceil(candidates.count() / candidates_per_block), 1)
-    tasks = min(rows * columns, max(columns, 4 * queries.sparkSession.sparkContext.defaultParallelism))
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    tasks = min(rows * columns, max(columns, 4 * cores))
 
     def in_cells(side: DataFrame, own: str, own_count: int, other: str, other_count: int):
         block = F.pmod(F.xxhash64("vec_id"), F.lit(own_count)).cast("int").alias(own)

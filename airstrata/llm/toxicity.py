@@ -3,7 +3,8 @@
 Training gives each token the log-odds of toxic against clean text, under Dirichlet priors. A scan
 then finds all maximal segments of a text in linear time (Ruzzo and Tompa, ISMB 1999). The best
 segments of clean text follow an extreme-value law (Karlin and Altschul, PNAS 1990), which tells how
-surprising each one is. So a long text neither drowns one toxic passage nor is blamed for its length.
+surprising each one is. So a long text neither drowns one toxic passage nor is blamed for its
+length.
 """
 
 import math
@@ -11,10 +12,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.llm.arrays import Ragged, find, lists, sorted_distinct, structs
+from airstrata.llm.arrays import Ragged, find, lists, logistic, sorted_distinct, structs
 from airstrata.llm.frames import block_bytes, checkpointed, map_texts, with_fields
 from airstrata.llm.words import Words, gram_hashes, split_terms
 
@@ -37,7 +39,12 @@ CALIBRATION_PULL = 0.25
 THRESHOLD = 0.7
 
 PASSAGE = pa.struct(
-    {"first_word": pa.int64(), "n_words": pa.int64(), "log_odds": pa.float64(), "e_value": pa.float64()}
+    {
+        "first_word": pa.int64(),
+        "n_words": pa.int64(),
+        "log_odds": pa.float64(),
+        "e_value": pa.float64(),
+    }
 )
 RESULT = (
     "score double, "
@@ -105,7 +112,7 @@ class ToxicityModel:
     def judge(self, texts: Ragged) -> pa.Array:
         """The score and the significant passages of each text."""
         signals, passages = self.scanner.scan(texts)
-        scores = np.nan_to_num(_logistic((signals * self.calibration).sum(axis=1)))
+        scores = np.nan_to_num(logistic((signals * self.calibration).sum(axis=1)))
         return structs(score=scores, passages=pa.array(passages, pa.list_(PASSAGE)))
 
 
@@ -224,7 +231,7 @@ def _lexicon(counts: DataFrame, toxic_total: int, clean_total: int, max_features
     )
     keys, toxic, clean = (column.to_numpy() for column in telling.columns)
     pseudo = MARKED_PSEUDO_COUNT
-    marked = _logistic(
+    marked = logistic(
         math.log(MARKED_ODDS)
         + _log_evidence(toxic, clean, pseudo, pseudo)
         - _log_evidence(toxic, clean, NEUTRAL_STRENGTH * share, NEUTRAL_STRENGTH * (1 - share))
@@ -259,8 +266,8 @@ def _score_shares(
 
     weight = F.arrow_udf(weigh, "double")(*FEATURES).alias("weight")
     totals = counts.select(weight, "toxic", "clean").groupBy("weight").sum("toxic", "clean")
-    table = totals.toArrow().sort_by("weight")
-    scores, toxic, clean = (column.to_numpy()[table["weight"].to_numpy() > 0] for column in table.columns)
+    table = totals.toArrow().filter(pc.field("weight") > 0).sort_by("weight")
+    scores, toxic, clean = (column.to_numpy() for column in table.columns)
     in_toxic = toxic / (toxic_total + 1)
     return scores, in_toxic, np.maximum(clean / (clean_total + 1), in_toxic * np.exp(-scores))
 
@@ -290,21 +297,21 @@ def _calibrate(scanner: Scanner, examples: DataFrame) -> np.ndarray:
 
     def signals_of(texts: Ragged) -> pa.Array:
         signals, _ = scanner.scan(texts)
-        return pa.array([None if np.isnan(row[0]) else row for row in signals], pa.list_(pa.float64()))
+        return pa.array(
+            [None if np.isnan(row[0]) else row for row in signals], pa.list_(pa.float64())
+        )
 
     found = map_texts(signals_of, "array<double>", block_bytes(examples))
     rows = examples.groupBy("doc_id", "toxic").agg(F.max(found).alias("signals")).toArrow()
     rows = rows.drop_null().sort_by("doc_id")
-    signals, toxic = Ragged.of_lists(rows["signals"]).values.reshape(-1, 3), rows["toxic"].to_numpy()
+    signals, toxic = Ragged.of_lists(
+        rows["signals"]
+    ).values.reshape(-1, 3), rows["toxic"].to_numpy()
     weights, by_law = np.zeros(3), np.array(ToxicityModel.calibration)
     for _ in range(50):
-        fitted = _logistic(signals @ weights)
+        fitted = logistic(signals @ weights)
         slope = signals.T @ (toxic - fitted) - CALIBRATION_PULL * (weights - by_law)
         curvature = signals.T * (fitted * (1 - fitted)) @ signals + CALIBRATION_PULL * np.eye(3)
         step = np.linalg.solve(curvature, slope)
         weights += step / max(np.abs(step).max(), 1)
     return weights
-
-
-def _logistic(log_odds):
-    return 0.5 + 0.5 * np.tanh(log_odds / 2)

@@ -41,7 +41,9 @@ def unigram_scores(docs: DataFrame, training: Column, carried: Sequence[str] = (
     sums = Blocks(rows, ["is_training", *carried]).run(_sum_words, [WORD_COUNTS], schema)
     sums = checkpointed(sums, "unigrams")
 
-    totals = sums.where("is_training").agg(F.count("*"), F.sum("n_words"), F.sum("vocabulary_share"))
+    totals = sums.where("is_training").agg(
+        F.count("*"), F.sum("n_words"), F.sum("vocabulary_share")
+    )
     ends, words, distinct_words = (total or 0 for total in totals.first())
     tokens, vocabulary = words + ends, round(distinct_words) + (ends > 0)
     n_tokens = F.col("n_words") + 1
@@ -58,7 +60,7 @@ def unigram_scores(docs: DataFrame, training: Column, carried: Sequence[str] = (
 
 
 def _sum_words(block: pa.Table) -> Generator[Request, np.ndarray, pa.Table]:
-    """Sum over each text's words. A word's c training uses each own 1 / c of its vocabulary entry."""
+    """Sum over each text's words. Each of c training uses counts as 1 / c distinct words."""
     words = split_words(ascii_lower(Ragged.of_binary(block["text"]))).hashes()
     order, starts, numbers = grouped(words.values)
     is_training = np.repeat(block["is_training"].to_numpy(), words.lengths)

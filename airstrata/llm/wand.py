@@ -51,11 +51,13 @@ class Bm25Index:
         damping = K1 * (1 - B + B * items.lengths[item] / collection.mean_length)
         share = rarity * repeats * (K1 + 1) / (repeats + damping)
         share /= row_sums(share, offsets)[item]
-        self._item_terms, self._item_shares = Ragged(self.terms[term], offsets), Ragged(share, offsets)
+        self._item_terms = Ragged(self.terms[term], offsets)
+        self._item_shares = Ragged(share, offsets)
 
         lightest_first = np.lexsort([share, item])
         light = np.zeros(len(share), bool)
-        light[lightest_first] = np.cumsum(share[lightest_first]) - item < ASSUMED_PRESENT * threshold
+        share_so_far = np.cumsum(share[lightest_first]) - item
+        light[lightest_first] = share_so_far < ASSUMED_PRESENT * threshold
         impact = share / (threshold - row_sums(share * light, offsets))[item]
         self._post(item[~light], term[~light], impact[~light])
 
@@ -126,7 +128,8 @@ class Bm25Index:
         pivots = reach.searchsorted(reach[starts] + 1 - SLACK) - 1
         alive = pivots < starts + sizes
         pivot_items = self._item[cursors[pivots[alive]] & 0xFFFFFFFF]
-        return cursors[np.repeat(alive, sizes)], offsets_of(sizes[alive])[:-1], sizes[alive], pivot_items
+        cursors, sizes = cursors[np.repeat(alive, sizes)], sizes[alive]
+        return cursors, offsets_of(sizes)[:-1], sizes, pivot_items
 
     def _advanced(self, cursors: np.ndarray, term: np.ndarray, target: np.ndarray) -> np.ndarray:
         """Move cursors to the first item from ``target`` on; drop those whose list ends."""

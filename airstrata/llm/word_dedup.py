@@ -33,14 +33,14 @@ Node = dict[bytes, tuple[bytes, "Node"]]
 def remove_repeated_words(docs: DataFrame, min_words: int = 20) -> DataFrame:
     """Remove each word in a sequence of ``min_words`` that also begins earlier in the corpus.
 
-    Earlier is in a document with a smaller id, or further left in the same one. Words are what ASCII
-    white space separates; sequences are judged on the input and never cross documents. Each row
-    gives ``doc_id``, ``n_words``, the maximal ``removed`` runs of words as (``start``, ``length``),
-    and the kept words joined by single spaces as ``text``.
-
-    A null text has no words, and texts shorter than ``min_words`` keep theirs. Rows that share an id
-    are ordered by text, so a repeated row is a later copy, and a null id comes after all others. A
-    text of any length is treated whole, for which its task needs about 30 times its size. Other
+    Earlier is in a document with a smaller id, or further left in the same one. Words are what
+    ASCII white space separates; sequences are judged on the input and never cross documents. Each
+    row gives ``doc_id``, ``n_words``, the maximal ``removed`` runs of words as (``start``,
+    ``length``), and the kept words joined by single spaces as ``text``.
+
+    A null text has no words, and texts shorter than ``min_words`` keep theirs. Rows that share an
+    id are ordered by text, so a repeated row is a later copy, and a null id comes after all others.
+    A text of any length is treated whole, for which its task needs about 30 times its size. Other
     columns are ignored, and an empty table gives no rows.
     """
     blocks, survey = Blocks(docs), RepeatSurvey(min_words, np.uint64)

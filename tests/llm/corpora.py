@@ -49,7 +49,9 @@ def documents(spark: SparkSession, rows: Rows, clashing: bool = True) -> DataFra
         "doc_id": pa.array([doc_id for doc_id, _ in rows], pa.int64()),
         "text": pa.array([text for _, text in rows], pa.string()),
     }
-    extras = dict.fromkeys(CLASHING if clashing else [], pa.array(["kept"] * len(rows), pa.string()))
+    extras = dict.fromkeys(
+        CLASHING if clashing else [], pa.array(["kept"] * len(rows), pa.string())
+    )
     return spark.createDataFrame(pa.table(columns | extras)).coalesce(3)
 
 

@@ -25,7 +25,9 @@ def library(vocabulary) -> tiktoken.Encoding:
 
 
 def encoding_of(ranks: dict[bytes, int]) -> tiktoken.Encoding:
-    return tiktoken.Encoding("t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding(
+        "t", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
 
 
 def encoded(texts, vocabulary) -> list[list[int]]:
@@ -45,7 +47,9 @@ def test_merges_that_unlock_lower_ranks_keep_the_librarys_order(seed):
     draw.shuffle(tokens)
     ranks = {token: n for n, token in enumerate([bytes([n]) for n in range(256)] + tokens)}
     texts = ["".join(draw.choices("aab", k=draw.randint(1, 60))) for _ in range(150)]
-    assert encoded(texts, bpe.Vocabulary(ranks)) == list(map(encoding_of(ranks).encode_ordinary, texts))
+    assert encoded(texts, bpe.Vocabulary(ranks)) == list(
+        map(encoding_of(ranks).encode_ordinary, texts)
+    )
 
 
 def test_bytes_that_are_not_utf8_count_as_replacement_characters(vocabulary, library):

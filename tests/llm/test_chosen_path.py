@@ -14,7 +14,10 @@ from tests.llm.corpora import bag, documents, in_corpus_order, odd_rows, prose,
 def brute_force(rows):
     rows = in_corpus_order(rows)
     texts = [(text or "").encode().split() for _, text in rows]
-    sets = [{tuple(words[n : n + 5]) for n in range(max(len(words) - 4, bool(words)))} for words in texts]
+    sets = [
+        {tuple(words[n : n + 5]) for n in range(max(len(words) - 4, bool(words)))}
+        for words in texts
+    ]
     roots, links = list(range(len(rows))), Counter()
     for a, ours in enumerate(sets):
         for b, theirs in enumerate(sets[:a]):
@@ -47,7 +50,15 @@ def test_crowds_chains_copies_and_odd_rows_equal_brute_force(spark, setting):
 
 def test_one_row_of_each_class_stays_unchanged(spark):
     text = prose(8, 200)
-    rows = [(5, text), (3, f"{text} more"), (3, f"{text} more"), (None, text), (7, None), (8, ""), (9, "own")]
+    rows = [
+        (5, text),
+        (3, f"{text} more"),
+        (3, f"{text} more"),
+        (None, text),
+        (7, None),
+        (8, ""),
+        (9, "own"),
+    ]
     docs = documents(spark, rows)
     result = drop_near_duplicates(docs)
     assert result.dtypes == docs.dtypes
@@ -66,4 +77,6 @@ def test_a_higher_recall_takes_more_runs():
 
 
 def test_the_query_equals_brute_force(spark, small_fleet):
-    assert bag(queries.near_duplicates(spark, small_fleet), "*") == brute_force(stored_rows(small_fleet))
+    assert bag(queries.near_duplicates(spark, small_fleet), "*") == brute_force(
+        stored_rows(small_fleet)
+    )

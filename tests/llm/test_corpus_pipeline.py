@@ -24,15 +24,21 @@ def write_folder(spark, folder, rows, labels, items):
 def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
     texts = {n: insulting(n, 80) if n % 6 == 0 else prose(n, 80, 300) for n in range(180)}
     labels, item = {n: int(n % 6 == 0) for n in texts}, f"{prose(500, 20)}? {prose(501, 9)}."
-    texts |= {200: texts[1], 201: f"own line\n{texts[2]}", 202: f"{texts[3]} more", 203: f"So: {item}"}
-    folder = write_folder(spark, tmp_path, [*texts.items(), *odd_rows()], labels, {1: item, 2: None})
+    texts |= {
+        200: texts[1], 201: f"own line\n{texts[2]}", 202: f"{texts[3]} more", 203: f"So: {item}"
+    }
+    folder = write_folder(
+        spark, tmp_path, [*texts.items(), *odd_rows()], labels, {1: item, 2: None}
+    )
 
     docs, lost = spark.read.parquet(f"{folder}/documents.parquet"), {}
     for name, stage in corpus_pipeline.STAGES:
         stage(spark, docs, folder).write.parquet(f"{folder}/{name}")
         before, docs = docs, spark.read.parquet(f"{folder}/{name}")
         assert name == "bpe" or docs.dtypes == before.dtypes
-        lost[name] = {row.doc_id for row in before.collect()} - {row.doc_id for row in docs.collect()}
+        lost[name] = {row.doc_id for row in before.collect()} - {
+            row.doc_id for row in docs.collect()
+        }
 
     assert lost == {
         "toxicity": set(range(0, 180, 6)),

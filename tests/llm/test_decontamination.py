@@ -23,7 +23,9 @@ def test_wand_returns_every_item_that_exhaustive_scoring_does():
     draw = np.random.default_rng(3)
     rows = [draw.zipf(1.3, draw.integers(3, 15)) % 200 for _ in range(300)]
     items = Ragged(np.concatenate(rows).astype(np.uint64), offsets_of([len(row) for row in rows]))
-    terms, holders = np.unique(np.concatenate([np.unique(row) for row in items]), return_counts=True)
+    terms, holders = np.unique(
+        np.concatenate([np.unique(row) for row in items]), return_counts=True
+    )
     index = Bm25Index(items, Collection(len(items), items.lengths.mean(), terms, holders), 0.5)
     asked = draw.zipf(1.3, (60, 25)) % len(terms)
 
@@ -37,7 +39,9 @@ def test_wand_returns_every_item_that_exhaustive_scoring_does():
 @pytest.mark.usefixtures("small_blocks")
 def test_copies_are_found_anywhere_however_many_indexes_there_are(spark):
     items = [(1, QUESTION, ANSWER), (1, QUESTION, ANSWER), (2, None, None), (3, "x", None)]
-    items += [(None, prose(50, 12), None), *((n, prose(n, 30), prose(-n - 50, 5)) for n in range(10, 20))]
+    items += [
+        (None, prose(50, 12), None), *((n, prose(n, 30), prose(-n - 50, 5)) for n in range(10, 20))
+    ]
     items = spark.createDataFrame(items, ITEMS).coalesce(1)
     rows = [(n, f"{prose(n, 7 * n)} {QUESTION} {ANSWER} {prose(n, 99)}") for n in range(100, 112)]
     rows += [
@@ -71,7 +75,9 @@ def test_empty_tables(spark):
 def test_the_last_sentence_is_the_answer(spark):
     rows = [(1, "One. Two?\nThree."), (2, "Only one."), (3, None)]
     result = questions_and_answers(spark.createDataFrame(rows, "item_id long, text string"))
-    assert set(bag(result, "*")) == {(1, "One. Two?\n", "Three."), (2, "Only one.", ""), (3, None, None)}
+    assert set(bag(result, "*")) == {
+        (1, "One. Two?\n", "Three."), (2, "Only one.", ""), (3, None, None)
+    }
 
 
 def test_the_query_flags_the_documents_that_share_long_runs_with_an_item(spark, medium_fleet):

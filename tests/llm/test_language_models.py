@@ -43,7 +43,9 @@ def model(spark, small_fleet):
 
 def test_events_hold_each_byte_and_the_end_with_their_own_texts_context():
     events = Contexts(orders=(0, 2)).events(ragged(["Abc", None, "d"]))
-    spelled = [[int(event).to_bytes(3, "little").replace(b"\xff", b"$") for event in row] for row in events]
+    spelled = [
+        [int(event).to_bytes(3, "little").replace(b"\xff", b"$") for event in row] for row in events
+    ]
     assert spelled == [[b"$$a", b"$ab", b"abc", b"bc$"], [b"$$$"], [b"$$d", b"$d$"]]
 
 
@@ -67,7 +69,9 @@ def test_unseen_prose_is_cheaper_than_scrambled_prose_or_without_learnt_weights(
 
 def test_training_does_not_depend_on_the_partitioning(spark, small_fleet, setting, model):
     setting(BLOCK_BYTES, 20_000)
-    again = train_mixing_model(documents(spark, stored_rows(small_fleet)[149::-1]).repartition(5), CONTEXTS)
+    again = train_mixing_model(
+        documents(spark, stored_rows(small_fleet)[149::-1]).repartition(5), CONTEXTS
+    )
     assert np.array_equal(again.counts, model.counts)
     assert np.array_equal(again.mixer.parameters, model.mixer.parameters)
 
@@ -90,7 +94,9 @@ def test_without_training_every_byte_costs_eight_bits(spark):
 
 @pytest.mark.usefixtures("small_blocks")
 def test_the_baseline_on_odd_rows_over_many_blocks(spark):
-    rows = [*odd_rows(), (1, "The THE the\x0bÉ é"), (2, "the É"), (3, "b" * 70 + " " + "b" * 69 + "c")]
+    rows = [
+        *odd_rows(), (1, "The THE the\x0bÉ é"), (2, "the É"), (3, "b" * 70 + " " + "b" * 69 + "c")
+    ]
     result = unigram_scores(documents(spark, rows), F.col("doc_id") % 2 != 0)
     assert_same_scores(result, base_scores(rows, lambda n: n is not None and n % 2))
 
@@ -101,4 +107,6 @@ def test_the_query_holds_out_a_fifth(spark, small_fleet):
 
     result = queries.language_model_scores(spark, small_fleet)
     assert_same_scores(result, base_scores(stored_rows(small_fleet), is_training))
-    assert all(row.held_out != is_training(row.doc_id) and row.score < 0 for row in result.collect())
+    assert all(
+        row.held_out != is_training(row.doc_id) and row.score < 0 for row in result.collect()
+    )

@@ -40,7 +40,9 @@ def spans(removed):
 
 
 def found(result):
-    return Counter((n, size, tuple(map(tuple, cuts)), kept) for n, size, cuts, kept in result.collect())
+    return Counter(
+        (n, size, tuple(map(tuple, cuts)), kept) for n, size, cuts, kept in result.collect()
+    )
 
 
 def tangled_rows(separator: str):
@@ -50,7 +52,9 @@ def tangled_rows(separator: str):
 
     def pasted():
         cuts = [(draw.choice(sources), draw.randrange(150)) for _ in range(draw.randint(1, 4))]
-        return separator.join(x for source, at in cuts for x in source[at : at + draw.randint(1, 90)])
+        return separator.join(
+            x for source, at in cuts for x in source[at : at + draw.randint(1, 90)]
+        )
 
     return [(draw.randrange(400), pasted()) for _ in range(250)]
 
@@ -77,7 +81,12 @@ def test_words_equal_brute_force(spark, size):
     rows = tangled_rows(" ") + odd_rows() + [(1000, "\t\n".join("ab" * 30))]
     judged = brute_force(rows, size, lambda data: tuple(data.split()), within_documents=True)
     expected = Counter(
-        (doc_id, len(words), spans(gone), b" ".join(w for w, x in zip(words, gone) if not x).decode())
+        (
+            doc_id,
+            len(words),
+            spans(gone),
+            b" ".join(w for w, x in zip(words, gone) if not x).decode(),
+        )
         for doc_id, words, gone in judged
     )
     assert found(remove_repeated_words(documents(spark, rows), size)) == expected
@@ -93,7 +102,13 @@ def test_tables_without_text(spark, operator, rows):
 def test_the_byte_query_equals_brute_force(spark, small_fleet):
     judged = brute_force(stored_rows(small_fleet), 50, bytes, within_documents=False)
     expected = {
-        (n, len(data), gone.sum(), len(spans(gone)), sha256(np.frombuffer(data, "u1")[~gone]).hexdigest())
+        (
+            n,
+            len(data),
+            gone.sum(),
+            len(spans(gone)),
+            sha256(np.frombuffer(data, "u1")[~gone]).hexdigest(),
+        )
         for n, data, gone in judged
     }
     assert set(bag(queries.repeated_bytes(spark, small_fleet), "*")) == expected

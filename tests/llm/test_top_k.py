@@ -33,7 +33,9 @@ def test_ties_a_common_vector_and_odd_rows_over_many_blocks(spark):
     vectors = np.random.default_rng(1).integers(-2, 3, (90, 4)).tolist() + [[2, 2, -2, 1]] * 45
     rows = list(enumerate(vectors))
     rows += [(500, None), (501, [1, None]), (None, [9, 9, 9, 9]), (502, []), (503, [7]), rows[3]]
-    rows += [(504, [1, 0, 0, 0]), (504, [0, 5, 5, 5]), (505, [2**40, 1, 0, 0]), (506, [2**20, 0, 0, 1])]
+    rows += [
+        (504, [1, 0, 0, 0]), (504, [0, 5, 5, 5]), (505, [2**40, 1, 0, 0]), (506, [2**20, 0, 0, 1])
+    ]
     found = search(spark, rows, 5, queries_per_block=50, candidates_per_block=20)
     assert found == dict.fromkeys(brute_force(rows, 5), 1)
 

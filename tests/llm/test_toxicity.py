@@ -27,7 +27,9 @@ def insulting(seed: int, words: int) -> str:
 
 def best_segments(scores, first, end):
     """The definition: take the best segment, the shortest of equals, and go on to its sides."""
-    spans = [(sum(scores[a:b]), a - b, -a) for a in range(first, end) for b in range(a + 1, end + 1)]
+    spans = [
+        (sum(scores[a:b]), a - b, -a) for a in range(first, end) for b in range(a + 1, end + 1)
+    ]
     total, minus_length, minus_start = max(spans, default=(0, 0, 0))
     if total <= 0:
         return []
@@ -72,7 +74,9 @@ def test_odd_rows_score_zero_and_stay(spark, model):
     assert kept.dtypes == docs.dtypes
 
 
-@pytest.mark.parametrize("rows", [[], [(1, "only clean text"), (2, None)]], ids=["empty", "one class"])
+@pytest.mark.parametrize(
+    "rows", [[], [(1, "only clean text"), (2, None)]], ids=["empty", "one class"]
+)
 def test_without_both_classes_nothing_is_toxic(spark, rows):
     docs = documents(spark, rows)
     model = train_toxicity(docs, spark.createDataFrame([(1, 0)], LABELS).coalesce(1))
@@ -82,6 +86,8 @@ def test_without_both_classes_nothing_is_toxic(spark, rows):
 def test_the_query_is_accurate_on_held_out_documents(spark, medium_fleet):
     scores = queries.toxicity_scores(spark, medium_fleet).toPandas()
     assert scores.score.between(0, 1).all()
-    held_out = scores[scores.held_out].merge(pq.read_table(f"{medium_fleet}/labels.parquet").to_pandas())
+    held_out = scores[scores.held_out].merge(
+        pq.read_table(f"{medium_fleet}/labels.parquet").to_pandas()
+    )
     flagged = held_out.groupby("toxic").predicted.mean()
     assert flagged[1] > 0.8 and flagged[0] < 0.02
