@@ -139,9 +139,8 @@ def _with_cleaned_texts(docs: DataFrame, min_bytes: int, min_lines: int) -> Data
     )
 
 
-def _without_runs(text: bytes, runs: list[list[int]], min_bytes: int) -> tuple[
-    bytes, int, int
-] | None:
+def _without_runs(text: bytes, runs: list[list[int]], min_bytes: int) -> tuple | None:
+    """Cut out the (at, length) ``runs`` that are long enough; give ``CLEANED`` if any are."""
     lines = text.split(b"\n")
     sizes = [len(line.strip(PADDING.encode())) for line in lines]
     numbers = [number for number, size in enumerate(sizes) if size]

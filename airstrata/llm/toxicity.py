@@ -3,8 +3,7 @@
 Training gives each token the log-odds of toxic against clean text, under Dirichlet priors. A scan
 then finds all maximal segments of a text in linear time (Ruzzo and Tompa, ISMB 1999). The best
 segments of clean text follow an extreme-value law (Karlin and Altschul, PNAS 1990), which tells how
-surprising each one is. So a long text neither drowns one toxic passage nor is blamed for its
-length.
+surprising each one is. So a long text neither drowns a passage nor is blamed for its length.
 """
 
 import math
@@ -304,9 +303,8 @@ def _calibrate(scanner: Scanner, examples: DataFrame) -> np.ndarray:
     found = map_texts(signals_of, "array<double>", block_bytes(examples))
     rows = examples.groupBy("doc_id", "toxic").agg(F.max(found).alias("signals")).toArrow()
     rows = rows.drop_null().sort_by("doc_id")
-    signals, toxic = Ragged.of_lists(
-        rows["signals"]
-    ).values.reshape(-1, 3), rows["toxic"].to_numpy()
+    signals = Ragged.of_lists(rows["signals"]).values.reshape(-1, 3)
+    toxic = rows["toxic"].to_numpy()
     weights, by_law = np.zeros(3), np.array(ToxicityModel.calibration)
     for _ in range(50):
         fitted = logistic(signals @ weights)
