@@ -1,22 +1,28 @@
 """A suffix array with its LCP array, built with DataFrame operations by prefix doubling.
 
-See Manber and Myers, "Suffix Arrays" (SODA 1990). The input has one row per symbol: the ``doc``, the
-position ``at`` in it, and the symbol's ``rank``. A suffix ends where the positions have a gap.
+See Manber and Myers, "Suffix Arrays" (SODA 1990). The input has one row per symbol: the ``doc``,
+the position ``at`` in it, and the symbol's ``rank``. A suffix ends where the positions have a gap.
 
 Each step ranks the suffixes by twice as many symbols, as the pair of their own rank and that of the
 suffix half-way along. A suffix keeps the list of its ranks as ``names``. These lists sort as the
-suffixes do, and two suffixes share their first 2 ** n symbols just if their n-th names are equal.
+suffixes do, and two suffixes share their first ``SPANS[n]`` symbols just if their n-th names agree.
 """
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.llm.frames import checkpointed
 
+# The symbols that the ranks cover after each step. Few stretches outlast the first steps, and a job
+# costs the same however few they are, so the later steps do several doublings at once.
+SPANS = (1, 2, 4, 16, *(2**n for n in range(7, 32, 4)))
+
 END = -1
+SUFFIX = ("doc", "at", "length", "names")
 
 
 def with_ranks(rows: DataFrame, distinct: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -31,8 +37,7 @@ def with_ranks(rows: DataFrame, distinct: DataFrame, keys: Sequence[str]) -> Dat
 def name_suffixes(symbols: DataFrame) -> DataFrame:
     """Give the suffix at each (``doc``, ``at``) its ``length`` and its ``names``.
 
-    A gapless stretch leaves the loop once the ranks cover it, and the loop ends as soon as a step
-    would tell no more suffixes apart, so most of the work is in the first few steps.
+    A gapless stretch leaves the loop once the ranks cover it, so most work is in the first steps.
     """
     along = Window.partitionBy("doc").orderBy("at")
     stretch = Window.partitionBy("doc", "stretch")
@@ -44,20 +49,22 @@ def name_suffixes(symbols: DataFrame) -> DataFrame:
         (F.max("at").over(stretch) - F.col("at") + 1).alias("length"),
         F.count("*").over(stretch).alias("stretch_length"),
     )
-    finished, span = [], 1
-    while True:
-        goes_on = F.col("length") > span
-        following = F.when(goes_on, F.lead("rank", span).over(along)).otherwise(END)
-        table = checkpointed(rows.withColumn("following", following), "suffix-ranks")
-        unfinished = table.where(F.col("stretch_length") > span)
-        splits = unfinished.groupBy("rank").agg((F.min("following") < F.max("following")).alias("split"))
-        if splits.where("split").isEmpty():
-            return reduce(DataFrame.unionByName, finished, table).select("doc", "at", "length", "names")
-        finished.append(table.where(F.col("stretch_length") <= span))
-        pair = ["rank", "following"]
-        rows = with_ranks(unfinished, unfinished.select(*pair).distinct(), pair)
-        names = F.when(goes_on, F.array_append("names", F.col("rank"))).otherwise(F.col("names"))
-        rows, span = rows.withColumn("names", names), 2 * span
+    finished, longest = [], None
+    for span, next_span in pairwise(SPANS):
+        ahead = {
+            f"rank_{n}": F.when(F.col("length") > n, F.lead("rank", n).over(along)).otherwise(END)
+            for n in range(span, min(next_span, longest or next_span), span)
+        }
+        table = checkpointed(rows.withColumns(ahead), "suffix-ranks")
+        finished.append(table.where(F.col("stretch_length") <= span).select(*SUFFIX))
+        longest = longest or table.agg(F.max("length")).first()[0] or 1
+        if longest <= span:
+            break
+        unfinished, keys = table.where(F.col("stretch_length") > span), ["rank", *ahead]
+        rows = with_ranks(unfinished, unfinished.select(*keys).distinct(), keys)
+        names = F.when(F.col("length") > span, F.array_append("names", F.col("rank")))
+        rows = rows.withColumn("names", names.otherwise(F.col("names")))
+    return reduce(DataFrame.union, finished)
 
 
 def suffix_array(suffixes: DataFrame) -> DataFrame:
@@ -80,32 +87,54 @@ def suffix_array(suffixes: DataFrame) -> DataFrame:
     entries = entries.join(F.broadcast(parts.select("part", shift.alias("shift"))), "part")
     index = F.col("id") + F.col("shift")
     suffix = F.struct("first.doc", "first.at", "length", "names")
-    own = entries.select(index.alias("index"), "first", F.col("names")[0].alias("symbol"), suffix.alias("a"))
+    own = entries.select(
+        index.alias("index"), "first", F.col("names")[0].alias("symbol"), suffix.alias("a")
+    )
     before = entries.select((index + 1).alias("index"), suffix.alias("b"))
     return _with_common_prefixes(own.join(before, "index", "left"), suffixes)
 
 
 def _with_common_prefixes(pairs: DataFrame, suffixes: DataFrame) -> DataFrame:
-    """Replace the suffixes ``a`` and ``b`` by their ``lcp``, one binary digit of it per step.
+    """Replace the suffixes ``a`` and ``b`` by their ``lcp``.
 
-    Their names give the largest power of two that they share; the rest is the ``lcp`` of the two
-    suffixes that begin after it.
+    Their names bound it between two spans. Pairs that lie along one match share its end, so only
+    the last of them compares symbols between its bounds, as in the algorithm of Kasai et al.
     """
-    pairs, finished = pairs.withColumn("lcp", F.lit(0)), []
-    while True:
-        equal_names = F.size(F.filter(F.zip_with("a.names", "b.names", lambda x, y: x == y), lambda x: x))
-        shorter = F.least("a.length", "b.length")
-        step = F.when(equal_names > 0, F.least(F.pow(2, equal_names - 1).cast("int"), shorter))
-        pairs = pairs.withColumn("step", step.otherwise(0))
-        is_open = (F.col("step") > 1) & (F.col("step") < shorter)
-        pairs = pairs.withColumns({"lcp": F.col("lcp") + F.col("step"), "open": is_open})
-        pairs = checkpointed(pairs, "common-prefixes")
-        finished.append(pairs.where(~F.col("open")).drop("a", "b", "step", "open"))
-        pairs = pairs.where("open")
-        if pairs.isEmpty():
-            return reduce(DataFrame.unionByName, finished)
-        onward = suffixes.select(F.struct("doc", "at", "length", "names").alias("onward"))
-        for side in "ab":
-            in_document = F.col("onward.doc") == F.col(f"{side}.doc")
-            after_step = F.col("onward.at") == F.col(f"{side}.at") + F.col("step")
-            pairs = pairs.join(onward, in_document & after_step).drop(side).withColumnRenamed("onward", side)
+    agreeing = F.size(F.filter(F.zip_with("a.names", "b.names", lambda x, y: x == y), lambda x: x))
+    spans, shorter = F.lit([0, *SPANS]), F.least("a.length", "b.length")
+    sure, possible = (
+        F.least(spans[F.greatest(agreeing, F.lit(0)) + n] - n, shorter) for n in (0, 1)
+    )
+    pairs = pairs.select(
+        "index",
+        "first",
+        "symbol",
+        F.col("b.doc").alias("other_doc"),
+        (F.col("b.at") - F.col("a.at")).alias("shift"),
+        (F.col("a.at") + sure).cast("int").alias("sure_end"),
+        (F.col("a.at") + possible).cast("int").alias("possible_end"),
+    )
+    backwards = Window.partitionBy("first.doc", "other_doc", "shift").orderBy(F.desc("first.at"))
+    goes_on = F.lag("first.at").over(backwards) <= F.col("sure_end")
+    pairs = checkpointed(pairs.withColumn("is_last", ~goes_on.eqNullSafe(True)), "neighbours")
+
+    in_doubt = pairs.where(F.col("is_last") & (F.col("sure_end") < F.col("possible_end")))
+    in_doubt = in_doubt.withColumn(
+        "at", F.explode(F.sequence("sure_end", F.col("possible_end") - 1))
+    )
+    theirs = F.struct(F.col("other_doc").alias("doc"), (F.col("at") + F.col("shift")).alias("at"))
+    sides = F.inline(F.array(F.struct("first.doc", "at"), theirs))
+    mismatches = (
+        in_doubt.select("index", F.col("at").alias("end"), sides)
+        .join(suffixes.select("doc", "at", F.col("names")[0].alias("symbol")), ["doc", "at"])
+        .repartition("index")
+        .groupBy("index", "end")
+        .agg((F.min("symbol") < F.max("symbol")).alias("differ"))
+        .groupBy("index")
+        .agg(F.min(F.when(F.col("differ"), F.col("end"))).alias("end"))
+    )
+    own_end = F.when(F.col("is_last"), F.coalesce("end", "possible_end"))
+    lcp = F.last(own_end, ignorenulls=True).over(backwards) - F.col("first.at")
+    return pairs.join(mismatches, "index", "left").select(
+        "index", "first", "symbol", lcp.alias("lcp")
+    )

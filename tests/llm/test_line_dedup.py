@@ -9,7 +9,14 @@ import pytest
 from airstrata.llm import queries
 from airstrata.llm.line_dedup import drop_repeated_lines, remove_repeated_lines
 from airstrata.llm.prefix_doubling import name_suffixes, suffix_array
-from tests.llm.corpora import assert_untouched, bag, documents, in_corpus_order, odd_rows, stored_rows
+from tests.llm.corpora import (
+    assert_untouched,
+    bag,
+    documents,
+    in_corpus_order,
+    odd_rows,
+    stored_rows,
+)
 
 
 def content(text):
@@ -40,7 +47,10 @@ def found(result):
 def test_tangled_runs_across_many_slabs_equal_brute_force(spark):
     draw = random.Random(6)
     lines = ["}", "}", "}", " end if\t", "end if", "", "a longer line é"]
-    rows = [(n, "\n".join(draw.choices(lines, k=draw.randint(1, 12)))) for n in draw.sample(range(900), 150)]
+    rows = [
+        (n, "\n".join(draw.choices(lines, k=draw.randint(1, 12))))
+        for n in draw.sample(range(900), 150)
+    ]
     rows += odd_rows() + [(1000, "again\n" * 12)]
     result = remove_repeated_lines(documents(spark, rows), min_bytes=20, min_lines=2)
     assert_untouched(result, but=["n_removed"])
@@ -49,7 +59,9 @@ def test_tangled_runs_across_many_slabs_equal_brute_force(spark):
 
 def test_blank_lines_go_only_inside_a_run_and_emptied_rows_are_dropped(spark):
     run = "first line of a notice that recurs\n\n  second line of the notice\r"
-    rows = [(1, run), (2, f"own\n\n{run}\n\nYes."), (3, f"\n{run}\n"), (4, "Yes."), (5, None), (6, "")]
+    rows = [
+        (1, run), (2, f"own\n\n{run}\n\nYes."), (3, f"\n{run}\n"), (4, "Yes."), (5, None), (6, "")
+    ]
     docs = documents(spark, rows)
     result = drop_repeated_lines(docs)
     assert result.dtypes == docs.dtypes
@@ -61,14 +73,26 @@ def test_an_empty_table_gives_no_rows(spark):
 
 
 def test_prefix_doubling_sorts_the_suffixes_and_finds_their_common_prefixes(spark):
-    texts = {1: "mississippi", 2: "missis", 3: "sipp"}
+    texts = {
+        1: "mississippi",
+        2: "missis",
+        3: "sipp",
+        4: "ssi" * 50 + "p",
+        5: "ssi" * 45 + "m" + "ssi" * 7,
+    }
     symbols = [(doc, at, ord(x)) for doc, text in texts.items() for at, x in enumerate(text)]
-    entries = suffix_array(name_suffixes(spark.createDataFrame(symbols, "doc int, at int, rank long")))
-    entries = sorted((row["index"], texts[row.first.doc][row.first.at :], row.lcp) for row in entries.collect())
+    entries = suffix_array(
+        name_suffixes(spark.createDataFrame(symbols, "doc int, at int, rank long"))
+    )
+    entries = sorted(
+        (row["index"], texts[row.first.doc][row.first.at :], row.lcp) for row in entries.collect()
+    )
     ordered = sorted({text[at:] for text in texts.values() for at in range(len(text))})
     common = [len(commonprefix(pair)) for pair in zip(["", *ordered], ordered)]
     assert entries == list(zip(range(len(ordered)), ordered, common))
 
 
 def test_the_query_equals_brute_force(spark, small_fleet):
-    assert found(queries.repeated_lines(spark, small_fleet)) == brute_force(stored_rows(small_fleet))
+    assert found(queries.repeated_lines(spark, small_fleet)) == brute_force(
+        stored_rows(small_fleet)
+    )
