@@ -9,8 +9,9 @@ path that reaches a position first keeps it unless another is strictly better, s
 floats, and they are moved back to zero at the same moments.
 """
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import cache
 from pathlib import Path
 
 import numpy as np
@@ -26,13 +27,16 @@ from airstrata.llm.frames import block_bytes, map_texts
 UNKNOWN_PENALTY = 10
 SCORE_RESET = 100_000
 
-# The longest text of a batch decides the number of steps, so batches should be wide.
+# A step costs much the same for one text as for hundreds, so batches should be wide.
 BLOCKS_PER_BATCH = 10
 
 # The bytes that the automaton reads at a time, in lanes of STEPS; Viterbi takes as many steps.
 SCAN_BYTES = 2**21
 STEPS = 128
 
+# For so few texts, a plain loop over each is faster than array steps over all.
+FEW_TEXTS = 16
+
 
 class Automaton:
     """Aho-Corasick over the reversed UTF-8 bytes of the pieces.
@@ -127,28 +131,40 @@ class UnigramTokenizer:
         return states.values, sizes, states.lengths
 
     def _viterbi(self, states: Ragged, unknown_bytes: np.ndarray) -> np.ndarray:
-        """Advance all texts by ``STEPS`` characters at a time; the shortest drop out first."""
+        """Advance all texts by ``STEPS`` characters at a time, and finish the longest one by one.
+
+        ``best`` and ``counts`` have a row per position and a column per running text. A count is
+        twice the tokens on the best path, plus one if that ends in an unknown character.
+        """
         scores = self.automaton.scores.T.copy()
         scores[0, np.isinf(scores[0])] = self.unknown_score
-        totals, running = np.zeros(len(states), np.int64), np.arange(len(states))
-        best = np.full((len(scores), len(states)), -np.inf, np.float32)
+        totals, running = np.zeros(len(states), np.int64), np.flatnonzero(states.lengths)
+        best = np.full((len(scores), len(running)), -np.inf, np.float32)
         counts = np.zeros(best.shape, np.int32)
         best[0], done = 0, 0
-        while len(running):
+        while len(running) > FEW_TEXTS:
             at = states.offsets[running] + np.arange(done, done + STEPS)[:, None]
             best = np.pad(best, ((0, STEPS), (0, 0)), constant_values=-np.inf)
             counts = np.pad(counts, ((0, STEPS), (0, 0)))
-            if len(states.values):
-                upcoming = states.values.take(at, mode="clip"), unknown_bytes.take(at, mode="clip")
-                self._relax(best, counts, scores, *upcoming)
+            upcoming = states.values.take(at, mode="clip"), unknown_bytes.take(at, mode="clip")
+            self._advance_together(best, counts, scores, *upcoming)
             left = states.offsets[running + 1] - at[0]
             ends = left <= STEPS
-            totals[running[ends]] = counts[left[ends], np.flatnonzero(ends)] >> 1
+            totals[running[ends]] = counts[left[ends], np.flatnonzero(ends)]
             best, counts = (np.ascontiguousarray(table[STEPS:, ~ends]) for table in (best, counts))
             running, done = running[~ends], done + STEPS
-        return totals
 
-    def _relax(
+        @cache
+        def matches(state: int) -> list[tuple[int, float]]:
+            return [(n, x) for n, x in enumerate(scores[:, state].tolist(), 1) if x > -np.inf]
+
+        for lane, text in enumerate(running):
+            rest = slice(states.offsets[text] + done, states.offsets[text + 1])
+            upcoming = states.values[rest], unknown_bytes[rest]
+            totals[text] = self._finish_alone(best[:, lane], counts[:, lane], matches, *upcoming)
+        return totals >> 1
+
+    def _advance_together(
         self,
         best: np.ndarray,
         counts: np.ndarray,
@@ -156,27 +172,51 @@ class UnigramTokenizer:
         states: np.ndarray,
         unknown_bytes: np.ndarray,
     ) -> None:
-        """Offer each position's pieces to the positions at which they end. Rows are positions.
-
-        A count is twice the tokens, plus one if the path ends in an unknown character. Such a
-        character is a token per byte, or, without byte fallback, joins an unknown one before it.
-        """
-        is_unknown = unknown_bytes > 0
-        extra = 2 * (unknown_bytes.astype(np.int32) - is_unknown)
+        """Offer each position's pieces to the positions at which they end, in all texts at once."""
+        unknown_bytes = unknown_bytes.astype(np.int32)
         for step, reach in enumerate(self.automaton.longest.take(states).max(axis=1).tolist()):
             here, ahead = best[step], slice(step + 1, step + 1 + reach)
             best[step : step + len(scores)] -= here * (np.abs(here) > SCORE_RESET)
             offered = scores[:reach].take(states[step], axis=1)
             offered += here
             change = (counts[step] | 1) + 1 - counts[ahead]
-            if self.byte_fallback:
-                change[0] += extra[step]
-            else:
-                change[0] += is_unknown[step] * (1 - 2 * (counts[step] & 1))
+            change[0] += self._for_unknown(counts[step], unknown_bytes[step])
             change *= offered > best[ahead]
             counts[ahead] += change
             np.maximum(best[ahead], offered, out=best[ahead])
 
+    def _finish_alone(
+        self,
+        best: np.ndarray,
+        counts: np.ndarray,
+        matches: Callable[[int], list[tuple[int, float]]],
+        states: np.ndarray,
+        unknown_bytes: np.ndarray,
+    ) -> int:
+        """The same steps for one text, up to its final count. Storing a score rounds it."""
+        reached = len(best) - 1
+        best = np.pad(best, (0, len(states)), constant_values=-np.inf).data
+        counts, offered = np.pad(counts, (0, len(states))).data, np.zeros(1, np.float32).data
+        for at, (state, unknown) in enumerate(zip(states.data, unknown_bytes.data)):
+            if abs(offset := best[at]) > SCORE_RESET:
+                for ahead in range(at, reached + 1):
+                    best[ahead] -= offset
+            here, count = best[at], (counts[at] | 1) + 1
+            extra = unknown and self._for_unknown(counts[at], unknown)
+            for length, score in matches(state):
+                offered[0], end = here + score, at + length
+                if offered[0] > best[end]:
+                    best[end], counts[end] = offered[0], count + extra * (length == 1)
+            reached = max(reached, end)
+        return counts[len(states)]
+
+    def _for_unknown(self, count: np.ndarray | int, size: np.ndarray | int) -> np.ndarray | int:
+        """What an unknown character of ``size`` bytes adds to a ``count``, beyond a known one.
+
+        It is a token per byte, or, without byte fallback, joins an unknown one before it.
+        """
+        return (size > 0) * (2 * (size - 1) if self.byte_fallback else 1 - 2 * (count & 1))
+
 
 def count_tokens(docs: DataFrame, tokenizer: UnigramTokenizer) -> DataFrame:
     """Add ``n_tokens``, the length of each whole ``text`` in pieces, without special tokens.

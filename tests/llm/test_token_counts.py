@@ -55,6 +55,12 @@ def test_ties_rounding_and_unknown_runs_fall_as_in_the_library(tmp_path, scale):
     assert counts.tolist() == [len(ids) for ids in SentencePieceProcessor(path).encode(texts)]
 
 
+def test_a_text_counts_the_same_wherever_it_leaves_the_others(tokenizer, library, medium_fleet):
+    texts = [text for _, text in stored_rows(medium_fleet)[:400]]
+    counts = [tokenizer.count(ragged(texts[n : n + 20])).tolist() for n in range(0, 400, 20)]
+    assert sum(counts, []) == [len(ids) for ids in library.encode(texts)]
+
+
 def test_batches_without_any_text(tokenizer):
     assert tokenizer.count(ragged([None, ""])).tolist() == [0, 0]
 
