@@ -25,6 +25,9 @@ VALUE = ("timestamp", *MEASURES)
 # Values that stay unresolved get this many times more pivots in the next sweep.
 PIVOT_GROWTH = 4
 
+# Without a value that was delivered more often, there are too few pairs for twins to save any work.
+CROWD = 32
+
 
 def mirrored_groups(readings: DataFrame, min_shared: int = 3) -> DataFrame:
     """Group the devices connected by links of at least ``min_shared`` equal complete readings.
@@ -34,23 +37,24 @@ def mirrored_groups(readings: DataFrame, min_shared: int = 3) -> DataFrame:
     shared = materialize(_shared_values(readings), "shared-values")
     unresolved = _worth_searching(shared, min_shared)
     groups = shared.select("device", F.col("device").alias("root")).limit(0)
-    pivots_per_value = 1
+    sets, pivots_per_value = _value_sets(shared), 1
     while not (unresolved := _spanning_groups(_regrouped(unresolved, groups))).isEmpty():
-        shared = materialize(_spanning_groups(_regrouped(shared, groups)).drop("root"), "spanning")
-        sets = materialize(_value_sets(shared), "value-sets")
-        twins = materialize(_twins(shared, sets.where(F.col("size") >= min_shared)), "twins")
-        too_small = sets.where(F.col("size") < min_shared)
-        retired = twins.select("device").union(too_small.select("device"))
-        shared, unresolved = (
-            lookup_join(x, retired, ["device"], "left_anti") for x in (shared, unresolved)
-        )
+        if not shared.where(F.col("deliveries") > CROWD).isEmpty():
+            spanning = _spanning_groups(_regrouped(shared, groups)).drop("root")
+            shared = materialize(spanning, "spanning-values")
+            sets = materialize(_value_sets(shared), "value-sets")
+            twins = materialize(_twins(shared, sets.where(F.col("size") >= min_shared)), "twins")
+            too_small = sets.where(F.col("size") < min_shared)
+            retired = twins.select("device").union(too_small.select("device"))
+            shared = lookup_join(shared, retired, ["device"], "left_anti")
+            unresolved = lookup_join(unresolved, retired, ["device"], "left_anti")
+            groups = groups.union(twins)
 
         pivots = _pivots(unresolved, pivots_per_value)
         candidates = lookup_join(unresolved, pivots, VALUE).where("root != pivot_root")
         overlaps = _overlaps(_candidate_pairs(candidates, sets), shared)
         links = overlaps.where(F.col("count") >= min_shared).drop("count")
-        links = links.union(twins).union(groups)
-        groups = connected_components(links).withColumnRenamed("node", "device")
+        groups = connected_components(links.union(groups)).withColumnRenamed("node", "device")
         unresolved = _without(unresolved, pivots)
         pivots_per_value *= PIVOT_GROWTH
 
