@@ -20,8 +20,8 @@ from airstrata.llm.repeats import longest_earlier_matches
 # Lines are compared without these characters at their ends.
 PADDING = " \t\r"
 
-# About what an entry of the suffix array takes up in a task.
-ENTRY_BYTES = 64
+# What an entry of the suffix array may take up in a task, as Python objects.
+ENTRY_BYTES = 1024
 
 CLEANED = pa.struct({"text": pa.binary(), "n_removed": pa.int64(), "n_runs": pa.int64()})
 
@@ -131,9 +131,10 @@ def _with_cleaned_texts(docs: DataFrame, min_bytes: int, min_lines: int) -> Data
     affected = F.when(F.col("runs").isNotNull(), text_bytes("row.text"))
     cleaned = F.arrow_udf(clean, "text binary, n_removed long, n_runs long")(affected, "runs")
     text = F.coalesce(F.col("cleaned.text").cast("string"), "row.text")
+    # The stored runs compress so well that their size on disk would pass for one to broadcast.
     return (
         docs.select(document_key().alias("doc"), F.struct("*").alias("row"))
-        .join(copies, "doc", "left")
+        .join(copies.hint("shuffle_hash"), "doc", "left")
         .select("row", cleaned.alias("cleaned"))
         .withColumn("row", F.col("row").withField("text", text))
     )
