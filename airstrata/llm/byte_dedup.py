@@ -20,7 +20,7 @@ from airstrata.llm.arrays import Ragged
 from airstrata.llm.blocks import Blocks, Request
 from airstrata.llm.frames import LAST_ID, block_bytes, checkpointed
 from airstrata.llm.repeats import (
-    RepeatSurvey,
+    RepeatSieve,
     distinct_suffixes,
     longest_earlier_matches,
     removed_spans,
@@ -41,8 +41,8 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     treated whole, for which its task needs about 50 times its size. Other columns are ignored, and
     an empty table gives no rows.
     """
-    blocks, survey = Blocks(docs), RepeatSurvey(min_bytes, np.uint8)
-    suffixes = blocks.run(partial(_block_suffixes, survey), survey.tallies(), repeats.SUFFIXES)
+    blocks, sieve = Blocks(docs), RepeatSieve(min_bytes, np.uint8)
+    suffixes = blocks.run(partial(_block_suffixes, sieve), sieve.tallies(), repeats.SUFFIXES)
     suffixes = checkpointed(suffixes, "suffixes")
 
     total = suffixes.agg(F.sum("length")).first()[0] or 0
@@ -60,10 +60,10 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
 
 def _block_suffixes(
-    survey: RepeatSurvey, block: pa.Table
+    sieve: RepeatSieve, block: pa.Table
 ) -> Generator[Request, np.ndarray, pa.Table]:
     texts = Ragged.of_binary(block["text"])
-    starts, lengths = yield from survey.suffixes(texts)
+    starts, lengths = yield from sieve.suffixes(texts)
     return distinct_suffixes(
         block["block"][0],
         texts.values.tobytes(),

@@ -52,7 +52,7 @@ SPANS = "array<struct<start:long, length:long>>"
 
 
 @dataclass(frozen=True)
-class RepeatSurvey:
+class RepeatSieve:
     """Finds the suffixes that can begin a repeat of ``window`` symbols of type ``symbol``."""
 
     window: int

@@ -21,7 +21,7 @@ from airstrata.llm import repeats
 from airstrata.llm.arrays import Ragged, offsets_of
 from airstrata.llm.blocks import Blocks, Request
 from airstrata.llm.frames import LAST_ID, block_bytes, checkpointed
-from airstrata.llm.repeats import RepeatSurvey, distinct_suffixes, removed_spans, removed_symbols
+from airstrata.llm.repeats import RepeatSieve, distinct_suffixes, removed_spans, removed_symbols
 from airstrata.llm.words import Words, split_words
 
 SPACE = ord(" ")
@@ -43,8 +43,8 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 20) -> DataFrame:
     A text of any length is treated whole, for which its task needs about 30 times its size. Other
     columns are ignored, and an empty table gives no rows.
     """
-    blocks, survey = Blocks(docs), RepeatSurvey(min_words, np.uint64)
-    suffixes = blocks.run(partial(_block_suffixes, survey), survey.tallies(), repeats.SUFFIXES)
+    blocks, sieve = Blocks(docs), RepeatSieve(min_words, np.uint64)
+    suffixes = blocks.run(partial(_block_suffixes, sieve), sieve.tallies(), repeats.SUFFIXES)
     suffixes = checkpointed(suffixes, "suffixes")
     cuts = (
         partition_by_prefix(suffixes.drop("copies", "length"), min_words, block_bytes(docs))
@@ -127,11 +127,11 @@ def _find_repeats(group: pa.Table, min_words: int) -> pa.Table:
 
 
 def _block_suffixes(
-    survey: RepeatSurvey, block: pa.Table
+    sieve: RepeatSieve, block: pa.Table
 ) -> Generator[Request, np.ndarray, pa.Table]:
     words = split_words(Ragged.of_binary(block["text"]))
     hashes = words.hashes()
-    starts, lengths = yield from survey.suffixes(hashes)
+    starts, lengths = yield from sieve.suffixes(hashes)
     spaced = _spaced(words)
     return distinct_suffixes(
         block["block"][0],
