@@ -37,12 +37,14 @@ from airstrata.operators.joins import possibly_among
 # The splits between two counts of the buckets. What is still large after the last is a crowd.
 STRIDES = (1, 1, 2, 4)
 
+SKETCH_BITS = ("high_bits", "low_bits")
+
 # The share of the allowed misses that goes to the quick comparison of sketch bits.
 SKETCH_MISS_SHARE = 0.01
 
 # A set takes up at least so much of a tile, which bounds the sets in one.
 MIN_TILE_BYTES_PER_SET = 4096
-BYTES_PER_SHINGLE = 16
+BYTES_PER_SHINGLE = BYTES_PER_LINK = 16
 
 
 @dataclass(frozen=True)
@@ -104,33 +106,47 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """Each row's ``doc_id``, its key as ``doc``, that of its class as ``root``, and ``n_links``."""
-    words, texts = similarity.shingle_words, docs.select(document_key().alias("doc"), "doc_id", "text")
-    sketch = map_texts(lambda x: sketches(shingle_sets(x, words)), shingles.SKETCH, block_bytes(docs))
-    rows = checkpointed(texts.withColumn("sketch", sketch).select("doc", "doc_id", "sketch.*"), "sketches")
-    alike = (F.first(name).alias(name) for name in ("size", "samples", "high_bits", "low_bits"))
-    sets = rows.where(F.col("size") > 0).groupBy("digest")
-    sets = checkpointed(sets.agg(F.min("doc").alias("doc"), F.count("*").alias("copies"), *alike), "sets")
-
-    links = _links(sets, texts.select("doc", text_bytes().alias("text")), similarity)
-    roots = connected_components(links.select("doc", "partner")).withColumnRenamed("node", "doc")
-    degrees = links.groupBy("doc").agg(F.sum("rows").alias("rows"))
-    linked = sets.select("digest", "doc", "copies").join(degrees, "doc", "left").join(roots, "doc", "left")
-    n_links = (F.col("copies") - 1 + F.coalesce("rows", F.lit(0))).alias("n_links")
-    linked = linked.select("digest", F.coalesce("root", "doc").alias("root"), n_links).where("n_links > 0")
+    texts = docs.select(document_key().alias("doc"), "doc_id", text_bytes().alias("text"))
+    rows = _sketched(texts, similarity.shingle_words)
+    alike = (F.first(name).alias(name) for name in ("size", "samples", *SKETCH_BITS))
+    equal_sets = rows.where(F.col("size") > 0).groupBy("digest")
+    sets = equal_sets.agg(F.min("doc").alias("doc"), F.count("*").alias("copies"), *alike)
+    sets = checkpointed(sets, "sets")
+
+    links = _links(sets, texts.drop("doc_id"), similarity)
+    n_links = F.col("copies") - 1 + F.zeroifnull("rows")
+    linked = (
+        sets.join(links.groupBy("doc").agg(F.sum("rows").alias("rows")), "doc", "left")
+        .join(_components(links, links.count()), "doc", "left")
+        .select("digest", F.coalesce("root", "doc").alias("root"), n_links.alias("n_links"))
+        .where(F.col("n_links") > 0)
+    )
     return rows.join(linked, "digest", "left").select(
         "doc_id",
         "doc",
         F.coalesce("root", "doc").alias("root"),
-        F.coalesce("n_links", F.lit(0)).alias("n_links"),
+        F.zeroifnull("n_links").alias("n_links"),
     )
 
 
+def _sketched(texts: DataFrame, words: int) -> DataFrame:
+    def sketch(part: Ragged) -> pa.Array:
+        return sketches(shingle_sets(part, words))
+
+    rows = texts.withColumn("sketch", map_texts(sketch, shingles.SKETCH, block_bytes(texts)))
+    return checkpointed(rows.select("doc", "doc_id", "sketch.*"), "sketches")
+
+
 def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Rows that each connect a ``doc`` to a ``partner``, and add so many ``rows`` to its links."""
-    pairs, crowded = _split_buckets(sets, similarity)
-    firsts = crowded.groupBy("path").agg(F.min("doc").alias("first")).hint("rebalance")
-    crowds = connected_components(crowded.join(firsts, "path").select("doc", "first"))
-    crowds = crowds.select(F.col("node").alias("doc"), F.col("root").alias("crowd"))
+    small, crowded = _split_buckets(sets, similarity)
+    firsts = crowded.groupBy("path").agg(F.min("doc").alias("partner")).hint("rebalance")
+    crowds = _components(crowded.join(firsts, "path"), crowded.count()).toDF("doc", "crowd")
+
+    # A crowd's own links are all counted in its tiles.
+    pairs = _with_ends(_close_pairs(small, similarity), crowds, "left")
+    pairs = pairs.where(~F.coalesce(F.col("of_a.crowd") == F.col("of_b.crowd"), F.lit(False)))
+    pairs = checkpointed(pairs.select("a", "b"), "pairs")
 
     needed = pairs.select(F.explode(F.array("a", "b")).alias("doc")).union(crowds.select("doc"))
     members = (
@@ -145,7 +161,7 @@ def _links(sets: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFra
 
 
 def _split_buckets(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame, DataFrame]:
-    """Return the candidate pairs of all small buckets, and the members of those that stay large.
+    """Return the members of all small buckets, and those of the buckets that stay large.
 
     A bucket is named by its ``path``: a hash of its run and of the shingles that led to it.
     """
@@ -155,7 +171,7 @@ def _split_buckets(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame,
         nodes = frontier.withColumn("path", F.explode("paths"))
         for _ in range(stride):
             nodes = _children(nodes, similarity.threshold)
-        nodes = nodes.select("path", "doc", "high_bits", "low_bits")
+        nodes = nodes.select("path", "doc", *SKETCH_BITS)
         # With a shuffle of its own for the counts, Spark can split the join of a huge bucket.
         large = nodes.groupBy("path").count().where(F.col("count") > similarity.bucket_size)
         nodes = checkpointed(nodes.join(large.hint("rebalance"), "path", "left"), "buckets")
@@ -163,22 +179,12 @@ def _split_buckets(sets: DataFrame, similarity: Similarity) -> tuple[DataFrame,
         crowded = nodes.where(F.col("count").isNotNull())
         if crowded.isEmpty():
             break
-        frontier = crowded.groupBy("doc").agg(F.collect_list("path").alias("paths")).join(sets, "doc")
-
-    member = F.struct("doc", "high_bits", "low_bits")
-    differing = sum(F.bit_count(F.col("a")[x].bitwiseXOR(F.col("b")[x])) for x in ("high_bits", "low_bits"))
-    pairs = (
-        reduce(DataFrame.union, small)
-        .repartition("path")
-        .groupBy("path")
-        .agg(F.collect_list(member).alias("members"))
-        .where(F.size("members") > 1)
-        .withColumn("a", F.explode("members"))
-        .withColumn("b", F.explode(F.filter("members", lambda b: b["doc"] > F.col("a.doc"))))
-        .where(differing <= similarity.max_differing_bits())
-        .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"))
-    )
-    return checkpointed(pairs.distinct(), "pairs"), crowded
+        if len(small) == 1:
+            # Most sets are done after the first split, and need not be shuffled for the others.
+            sets = checkpointed(possibly_among(sets, crowded, "doc"), "crowded-sets")
+        paths = crowded.groupBy("doc").agg(F.collect_list("path").alias("paths"))
+        frontier = paths.join(sets, "doc")
+    return reduce(DataFrame.union, small), crowded
 
 
 def _children(nodes: DataFrame, threshold: float) -> DataFrame:
@@ -188,48 +194,74 @@ def _children(nodes: DataFrame, threshold: float) -> DataFrame:
         return F.pmod(F.xxhash64("path", purpose), F.lit(choices)).cast("int")
 
     splits = F.floor(1 / threshold + draw(F.lit(0), 2**20) / 2**20).cast("int")
-    sample = draw(F.col("split"), SAMPLES)
+    shingle = F.col("samples")[draw(F.col("split"), SAMPLES)]
     nodes = nodes.withColumn("split", F.explode(F.sequence(F.lit(1), splits)))
-    return nodes.withColumn("path", F.xxhash64("path", "split", F.col("samples")[sample])).drop("split")
+    return nodes.withColumn("path", F.xxhash64("path", "split", shingle)).drop("split")
+
+
+def _close_pairs(small: DataFrame, similarity: Similarity) -> DataFrame:
+    """Search the small buckets by brute force for sets ``a`` and ``b`` with similar sketches."""
+    differing = sum(F.bit_count(F.col("a")[x].bitwiseXOR(F.col("b")[x])) for x in SKETCH_BITS)
+    return (
+        small.repartition("path")
+        .groupBy("path")
+        .agg(F.collect_list(F.struct("doc", *SKETCH_BITS)).alias("members"))
+        .where(F.size("members") > 1)
+        .withColumn("a", F.explode("members"))
+        .withColumn("b", F.explode(F.filter("members", lambda b: b["doc"] > F.col("a.doc"))))
+        .where(differing <= similarity.max_differing_bits())
+        .select(F.col("a.doc").alias("a"), F.col("b.doc").alias("b"))
+        .distinct()
+    )
+
+
+def _with_ends(pairs: DataFrame, details: DataFrame, how: str) -> DataFrame:
+    """Add the row that ``details`` has for the ``doc`` at each end, as ``of_a`` and ``of_b``."""
+    for end in "ab":
+        of_end = details.select(F.col("doc").alias(end), F.struct("*").alias(f"of_{end}"))
+        pairs = pairs.join(of_end, end, how)
+    return pairs
 
 
 def _pair_links(pairs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """Verify the pairs that no crowd holds both ends of."""
+    """Verify the pairs on their whole sets."""
     words, threshold, size = similarity.shingle_words, similarity.threshold, block_bytes(pairs)
 
     def verify(left: pa.Array, right: pa.Array) -> pa.Array:
         verdicts, done = [], 0
         for ours in Ragged.of_binary(left).pieces(size):
             theirs, done = Ragged.of_binary(right[done : done + len(ours)]), done + len(ours)
-            verdicts.append(are_similar(shingle_sets(ours, words), shingle_sets(theirs, words), threshold))
+            sets = shingle_sets(ours, words), shingle_sets(theirs, words)
+            verdicts.append(are_similar(*sets, threshold))
         return pa.array(np.concatenate(verdicts))
 
-    for end in "ab":
-        details = members.select(F.col("doc").alias(end), F.struct("*").alias("details"))
-        pairs = pairs.join(details, end).drop(end).withColumnRenamed("details", end)
-    both_ways = F.array(*(F.struct(F.col(f"{own}.doc"), F.col(f"{other}.doc").alias("partner"), F.col(f"{other}.copies").alias("rows")) for own, other in ("ab", "ba")))
+    def link(own: str, other: str) -> Column:
+        rows = F.col(f"of_{other}.copies").alias("rows")
+        return F.struct(F.col(own).alias("doc"), F.col(other).alias("partner"), rows)
+
     return (
-        pairs.where(~F.coalesce(F.col("a.crowd") == F.col("b.crowd"), F.lit(False)))
-        .where(F.arrow_udf(verify, "boolean")("a.text", "b.text"))
-        .select(F.inline(both_ways))
+        _with_ends(pairs, members, "inner")
+        .where(F.arrow_udf(verify, "boolean")("of_a.text", "of_b.text"))
+        .select(F.inline(F.array(link("a", "b"), link("b", "a"))))
     )
 
 
 def _crowd_links(members: DataFrame, similarity: Similarity) -> DataFrame:
     """Cut each crowd into tiles that fit in memory, and compare every two of them in a task."""
     words, threshold = similarity.shingle_words, similarity.threshold
-    weight = F.greatest(F.col("size") * BYTES_PER_SHINGLE, F.lit(MIN_TILE_BYTES_PER_SET))
-    tiles = members.groupBy("crowd").agg(F.ceil(F.sum(weight) / block_bytes(members)).alias("tiles"))
+    weight = F.sum(F.greatest(F.col("size") * BYTES_PER_SHINGLE, F.lit(MIN_TILE_BYTES_PER_SET)))
+    tiles = members.groupBy("crowd").agg(F.ceil(weight / block_bytes(members)).alias("tiles"))
     key = members.schema["doc"].dataType.simpleString()
+    schema = f"doc {key}, partner {key}, rows long"
     return (
         members.join(tiles.hint("rebalance"), "crowd")
         .withColumn("tile", F.pmod(F.xxhash64("doc"), F.col("tiles")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("tiles") - 1)))
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
+        # Else Spark would keep the join's partitioning, and all of a crowd's tiles in one task.
+        .repartition("crowd", "low", "high")
         .groupBy("crowd", "low", "high")
-        .applyInArrow(
-            lambda cell: _compare_tiles(cell, words, threshold), f"doc {key}, partner {key}, rows long"
-        )
+        .applyInArrow(lambda cell: _compare_tiles(cell, words, threshold), schema)
     )
 
 
@@ -253,10 +285,39 @@ def _compare_tiles(cell: pa.Table, words: int, threshold: float) -> pa.Table:
             nearest = np.where(matrix, labels[other], len(cell)).min(axis=1, initial=len(cell))
             labels[side] = np.minimum(labels[side], nearest)
         labels = labels[labels]
-    return pa.table({"doc": cell["doc"], "partner": cell["doc"].take(labels), "rows": rows}).filter(rows > 0)
+    links = pa.table({"doc": cell["doc"], "partner": cell["doc"].take(labels), "rows": rows})
+    return links.filter(rows > 0)
+
+
+def _components(links: DataFrame, size: int) -> DataFrame:
+    """The least ``root`` that each ``doc`` is connected to, by ``size`` links to a ``partner``.
+
+    Each task first flattens its share of the links, which saves most steps of the shared search.
+    """
+    parts = max(math.ceil(size * BYTES_PER_LINK / block_bytes(links)), 1)
+    links = links.select("doc", "partner")
+    shares = links.withColumn("part", F.pmod(F.xxhash64("doc"), F.lit(parts))).groupBy("part")
+    flat = shares.applyInArrow(_flatten, links.schema.simpleString())
+    return connected_components(flat).toDF("doc", "root")
+
+
+def _flatten(links: pa.Table) -> pa.Table:
+    """Point every end of these links straight at the least one that they connect it to."""
+    partners = links["partner"].cast(links["doc"].type)
+    ends = pa.concat_arrays([*links["doc"].chunks, *partners.chunks])
+    keys = np.stack([field.to_numpy() for field in ends.flatten()], axis=1)
+    _, firsts, numbers = np.unique(keys, axis=0, return_index=True, return_inverse=True)
+    roots, pairs = np.arange(len(firsts)), numbers.reshape(2, -1)
+    while not np.array_equal(*(pairs := roots[pairs])):
+        np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
+        while not np.array_equal(roots, roots[roots]):
+            roots = roots[roots]
+    return pa.table({"doc": ends.take(firsts), "partner": ends.take(firsts[roots])})
 
 
 def _binomial(chance: float) -> np.ndarray:
     """The chance of each number of successes among the samples of a sketch."""
     counts = range(SAMPLES + 1)
-    return np.array([math.comb(SAMPLES, n) * chance**n * (1 - chance) ** (SAMPLES - n) for n in counts])
+    return np.array(
+        [math.comb(SAMPLES, n) * chance**n * (1 - chance) ** (SAMPLES - n) for n in counts]
+    )
