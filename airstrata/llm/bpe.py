@@ -19,8 +19,8 @@ import regex
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.llm.arrays import Ragged, offsets_of, row_sums, runs, sorted_distinct
-from airstrata.llm.frames import block_bytes, map_texts
+from airstrata.llm.arrays import Ragged, offsets_of, row_sums, runs, sorted_distinct, structs
+from airstrata.llm.frames import block_bytes, map_texts, with_fields
 from airstrata.llm.words import WHITE_SPACE, as_strings
 
 # The GPT-2 rule for cutting a text into the words within which tokens merge.
@@ -33,7 +33,7 @@ MAY_BEGIN_WHITE_SPACE = WHITE_SPACE + b"\xc2\xe1\xe2\xe3"
 NONE = np.iinfo(np.int32).max
 
 # The table of distinct words is much smaller than its text, so it may cover several blocks.
-BLOCKS_PER_REPLAY = 5
+BLOCKS_PER_REPLAY = 3
 
 # So many words or tokens are expanded at a time.
 EXPANSION_STEP = 2**17
@@ -86,25 +86,44 @@ def encode(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return docs.withColumn("token_ids", ids)
 
 
+def encode_verified(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """Like :func:`encode`, and add ``round_trips``: whether the ids decode to the text's bytes."""
+
+    def both_ways(texts: Ragged) -> pa.Array:
+        ids = encode_texts(texts, vocabulary)
+        same = pc.equal(decode_ids(ids, vocabulary), texts.to_binary())
+        return structs(token_ids=ids.to_lists(), round_trips=same)
+
+    size = BLOCKS_PER_REPLAY * block_bytes(docs)
+    return with_fields(
+        docs, map_texts(both_ways, "token_ids array<int>, round_trips boolean", size)
+    )
+
+
 def decoded(token_ids: str | Column, vocabulary: Vocabulary) -> Column:
     """The bytes that each list of ids stands for.
 
-    A null list gives no bytes. A list with a null or an unknown id gives null.
+    A null list gives no bytes. A list with a null or an unknown id gives null. Use this on stored
+    ids: Spark encodes anew for each Python function that is applied straight to :func:`encode`.
     """
-    tokens = vocabulary.tokens
 
-    def spell(column: pa.Array) -> pa.Array:
-        ids = Ragged.of_lists(column)
-        known = (ids.values >= 0) & (ids.values < len(tokens))
-        usable = Ragged(np.where(known, ids.values, 0).astype(np.int32, copy=False), ids.offsets)
-        known &= tokens.is_valid().take(usable.values).to_numpy(zero_copy_only=False)
-        broken = np.zeros(len(ids), bool)
-        broken[ids.row_at(np.flatnonzero(~known))] = True
-        return pc.if_else(broken, None, _expand(usable, Ragged.of_binary(tokens)).to_binary())
+    def spell(ids: pa.Array) -> pa.Array:
+        return decode_ids(Ragged.of_lists(ids), vocabulary)
 
     return F.arrow_udf(spell, "binary")(token_ids)
 
 
+def decode_ids(ids: Ragged, vocabulary: Vocabulary) -> pa.Array:
+    """The bytes of each row of ids, or null if the vocabulary lacks one of them."""
+    tokens = vocabulary.tokens
+    known = (ids.values >= 0) & (ids.values < len(tokens))
+    usable = Ragged(np.where(known, ids.values, 0).astype(np.int32, copy=False), ids.offsets)
+    known &= tokens.is_valid().take(usable.values).to_numpy(zero_copy_only=False)
+    broken = np.zeros(len(ids), bool)
+    broken[ids.row_at(np.flatnonzero(~known))] = True
+    return pc.if_else(broken, None, _expand(usable, Ragged.of_binary(tokens)).to_binary())
+
+
 def encode_texts(texts: Ragged, vocabulary: Vocabulary) -> Ragged:
     """Encode each distinct word of ``texts`` once, and put the texts together from these."""
     texts_as_chunks, chunks = _chunk_table(texts)

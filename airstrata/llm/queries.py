@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from airstrata.llm import bpe
-from airstrata.llm.arrays import Ragged
+from airstrata.llm.arrays import Ragged, structs
 from airstrata.llm.byte_dedup import remove_repeated_bytes
 from airstrata.llm.chosen_path import similarity_classes
 from airstrata.llm.context_mixing import score_bits, train_mixing_model
@@ -39,12 +39,9 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of tokens, and digests of its ids and of their decoding."""
     vocabulary = bpe.Vocabulary.from_tiktoken(tokenizer_file(BYTE_VOCABULARY))
-    return bpe.encode(load_documents(spark, data_dir), vocabulary).select(
-        "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        _digest_of_ids("token_ids").alias("ids_sha256"),
-        F.sha2(bpe.decoded("token_ids", vocabulary), 256).alias("decoded_sha256"),
-    )
+    encoded = bpe.encode(load_documents(spark, data_dir), vocabulary)
+    digests = encoded.withColumn("digests", _token_digests("token_ids", vocabulary))
+    return digests.select("doc_id", "digests.*")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,11 +134,16 @@ def _is_held_out(one_in: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string")) % one_in).eqNullSafe(1)
 
 
-def _digest_of_ids(column: str) -> Column:
-    """SHA-256 of token ids as little-endian unsigned 32-bit integers."""
+def _token_digests(token_ids: str, vocabulary: bpe.Vocabulary) -> Column:
+    """The number of ids, their SHA-256 as little-endian 32-bit integers, and that of the bytes."""
 
-    def digest(ids: pa.Array) -> pa.Array:
-        rows = Ragged.of_lists(ids)
-        return pa.array([sha256(row.astype("<u4")).hexdigest() for row in rows], pa.string())
+    def digest(column: pa.Array) -> pa.Array:
+        ids = Ragged.of_lists(column)
+        texts = (bpe.decode_ids(piece, vocabulary).to_pylist() for piece in ids.pieces(2**20))
+        return structs(
+            n_tokens=ids.lengths,
+            ids_sha256=[sha256(row.astype("<u4")).hexdigest() for row in ids],
+            decoded_sha256=[sha256(text).hexdigest() for some in texts for text in some],
+        )
 
-    return F.arrow_udf(digest, "string")(column)
+    return F.arrow_udf(digest, "n_tokens long, ids_sha256 string, decoded_sha256 string")(token_ids)
