@@ -1,9 +1,10 @@
 """From a raw corpus to training tokens, in five stages.
 
-Each stage takes the documents that the one before it kept, and the data folder, which also holds the
-``labels`` and the ``benchmark``. All but the last return the columns that they were given, whatever
-their names. Null and empty texts pass every filter and end with no tokens; null ids, repeated rows
-and long texts are treated as each operator describes; and an empty table gives an empty one.
+Each stage takes the documents that the one before it kept, and the data folder, which also holds
+the ``labels`` and the ``benchmark``. All but the last return the columns that they were given,
+whatever their names. Null and empty texts pass every filter and end with no tokens; null ids,
+repeated rows and long texts are treated as each operator describes; and an empty table gives an
+empty one.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -50,13 +51,8 @@ def without_benchmark_items(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 def with_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Add each text's ``token_ids``, their number, and whether they decode to the same bytes."""
     vocabulary = bpe.Vocabulary.from_tiktoken(tokenizer_file(BYTE_VOCABULARY))
-    original = F.coalesce(F.col("text").cast("binary"), F.lit(b""))
-    return bpe.encode(docs, vocabulary).withColumns(
-        {
-            "n_tokens": F.size("token_ids").cast("long"),
-            "round_trips": bpe.decoded("token_ids", vocabulary) == original,
-        }
-    )
+    encoded = bpe.encode_verified(docs, vocabulary)
+    return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
 
 STAGES = [
