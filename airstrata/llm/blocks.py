@@ -46,20 +46,23 @@ class Tally:
 
 
 class Blocks:
-    """Documents dealt, by a hash of their ids, into blocks of ``spark.airstrata.blockBytes``.
+    """Documents dealt into blocks of ``spark.airstrata.blockBytes``.
 
-    A block is a table of ``block``, ``doc_id``, ``text`` as bytes, and the ``carried`` columns. It
-    is sorted by id, nulls last, and then by text, so a retried task sees exactly the same block.
+    A block is a table of ``block``, ``doc_id``, ``text`` as bytes, its CRC-32 as ``version``, and
+    the ``carried`` columns. Id and version together pick the block, so the texts that share an id
+    or lack one are spread like any others. A block is sorted by id, nulls last, then by version and
+    by text, so a retried task sees exactly the same block.
     """
 
     def __init__(self, docs: DataFrame, carried: Sequence[str] = ()):
         text = F.coalesce(text_bytes(), F.lit(b"")).alias("text")
         rows = docs.select(F.col("doc_id").cast("long"), text, *carried)
+        rows = rows.withColumn("version", F.crc32("text"))
         total = rows.agg(F.sum(F.length("text") + 16)).first()[0] or 0
         count = max(math.ceil(total / block_bytes(docs)), 1)
         cores = docs.sparkSession.sparkContext.defaultParallelism
         self.tasks = max(math.ceil(count / BLOCKS_PER_TASK), min(count, 2 * cores))
-        block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int").alias("block")
+        block = F.pmod(F.xxhash64("doc_id", "version"), F.lit(count)).cast("int").alias("block")
         self._rows = rows.select(block, "*").repartition(self.tasks, "block")
 
     def meet(
@@ -103,7 +106,7 @@ def grouped(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 
 
 def _in_order(block: pa.Table) -> pa.Table:
-    return block.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+    return block.sort_by([(name, "ascending") for name in ("doc_id", "version", "text")])
 
 
 def _replay(

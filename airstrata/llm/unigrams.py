@@ -72,7 +72,8 @@ def _sum_words(block: pa.Table) -> Generator[Request, np.ndarray, pa.Table]:
         "log_counts": np.log10(counts + PSEUDO_COUNT),
         "vocabulary_share": 1 / counts.clip(min=1),
     }
-    rows = block.drop_columns(["block", "text"]).append_column("n_words", pa.array(words.lengths))
+    rows = block.drop_columns(["block", "text", "version"])
+    rows = rows.append_column("n_words", pa.array(words.lengths))
     for name, values in per_word.items():
         rows = rows.append_column(name, pa.array(row_sums(values[numbers], words.offsets)))
     return rows

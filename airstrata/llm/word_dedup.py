@@ -26,6 +26,9 @@ from airstrata.llm.words import Words, split_words
 
 SPACE = ord(" ")
 
+# The version of a suffix's document orders it among those with the same id in other blocks.
+SUFFIXES = f"{repeats.SUFFIXES}, version long"
+
 # A node maps the first word of each edge to the edge's words and the node below it.
 Node = dict[bytes, tuple[bytes, "Node"]]
 
@@ -39,12 +42,12 @@ def remove_repeated_words(docs: DataFrame, min_words: int = 20) -> DataFrame:
     ``length``), and the kept words joined by single spaces as ``text``.
 
     A null text has no words, and texts shorter than ``min_words`` keep theirs. Rows that share an
-    id are ordered by text, so a repeated row is a later copy, and a null id comes after all others.
-    A text of any length is treated whole, for which its task needs about 30 times its size. Other
-    columns are ignored, and an empty table gives no rows.
+    id are ordered by the CRC-32 of their texts, a repeated row is a later copy, and a null id comes
+    after all others. A text of any length is treated whole, for which its task needs about 30 times
+    its size. Other columns are ignored, and an empty table gives no rows.
     """
     blocks, sieve = Blocks(docs), RepeatSieve(min_words, np.uint64)
-    suffixes = blocks.run(partial(_block_suffixes, sieve), sieve.tallies(), repeats.SUFFIXES)
+    suffixes = blocks.run(partial(_block_suffixes, sieve), sieve.tallies(), SUFFIXES)
     suffixes = checkpointed(suffixes, "suffixes")
     cuts = (
         partition_by_prefix(suffixes.drop("copies", "length"), min_words, block_bytes(docs))
@@ -116,7 +119,7 @@ def _common_words(label: bytes, other: bytes) -> int:
 def _find_repeats(group: pa.Table, min_words: int) -> pa.Table:
     """Build the group's subtrees in corpus order, so that each suffix meets only earlier ones."""
     group = group.append_column("start", pc.list_element(group["starts"], 0))
-    group = group.sort_by([(name, "ascending") for name in ("prefix", "doc_id", "start")])
+    group = group.sort_by([(key, "ascending") for key in ("prefix", "doc_id", "version", "start")])
     depths, subtree, root = [], None, {}
     for prefix, suffix in zip(group["prefix"].to_numpy().tolist(), group["suffix"].to_pylist()):
         if prefix != subtree:
@@ -133,7 +136,7 @@ def _block_suffixes(
     hashes = words.hashes()
     starts, lengths = yield from sieve.suffixes(hashes)
     spaced = _spaced(words)
-    return distinct_suffixes(
+    suffixes = distinct_suffixes(
         block["block"][0],
         spaced.values.tobytes(),
         (spaced.offsets[starts], spaced.offsets[starts + lengths]),
@@ -141,6 +144,8 @@ def _block_suffixes(
         block["doc_id"].fill_null(LAST_ID).to_numpy()[hashes.row_at(starts)],
         within_documents=True,
     )
+    first_starts = pc.list_element(suffixes["starts"], 0).to_numpy()
+    return suffixes.append_column("version", block["version"].take(hashes.row_at(first_starts)))
 
 
 def _spaced(words: Words) -> Ragged:

@@ -3,6 +3,7 @@
 import random
 from collections import Counter
 from collections.abc import Iterable
+from zlib import crc32
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -61,7 +62,11 @@ def stored_rows(data_dir: str) -> Rows:
 
 
 def in_corpus_order(rows: Rows) -> Rows:
-    return sorted(rows, key=lambda row: (row[0] is None, row[0] or 0, (row[1] or "").encode()))
+    def place(row: tuple[int | None, str | None]) -> tuple:
+        doc_id, text = row[0], (row[1] or "").encode()
+        return doc_id is None, doc_id or 0, crc32(text), text
+
+    return sorted(rows, key=place)
 
 
 def ragged(texts: Iterable[str | bytes | None]) -> Ragged:

@@ -7,10 +7,12 @@ from itertools import groupby
 from os.path import commonprefix
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from airstrata.llm import queries, repeats
+from airstrata.llm.blocks import Blocks
 from airstrata.llm.byte_dedup import remove_repeated_bytes
 from airstrata.llm.suffix_sort import sort_suffixes
 from airstrata.llm.word_dedup import insert_suffix, partition_by_prefix, remove_repeated_words
@@ -56,7 +58,8 @@ def tangled_rows(separator: str):
             x for source, at in cuts for x in source[at : at + draw.randint(1, 90)]
         )
 
-    return [(draw.randrange(400), pasted()) for _ in range(250)]
+    rows = [(draw.randrange(400), pasted()) for _ in range(250)]
+    return rows + [(doc_id, pasted()) for doc_id in (-1, None) for _ in range(30)]
 
 
 @pytest.fixture
@@ -92,6 +95,15 @@ def test_words_equal_brute_force(spark, size):
     assert found(remove_repeated_words(documents(spark, rows), size)) == expected
 
 
+@pytest.mark.usefixtures("small_blocks")
+def test_texts_that_share_an_id_or_lack_one_fill_no_block(spark):
+    docs = documents(spark, [((None, 7, n)[n % 3], f"text {n:035}") for n in range(600)])
+    nothing = spark.createDataFrame([], "block int")
+    sizes = Blocks(docs).meet(nothing, lambda block, _: pa.table({"n": [len(block)]}), "n long")
+    total, largest = sizes.agg(F.sum("n"), F.max("n")).first()
+    assert total == 600 and largest < 60
+
+
 @pytest.mark.parametrize("operator", [remove_repeated_bytes, remove_repeated_words])
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "")]], ids=["no rows", "no text"])
 def test_tables_without_text(spark, operator, rows):
