@@ -12,7 +12,7 @@ from airstrata.errors import reported
 from airstrata.schemas import DELIVERY_SCHEMA, DEVICE_SCHEMA, READING_FIELDS
 from airstrata.session import default_settings, listing_per_core
 from airstrata.sources.parsing import has_text, parse_lines
-from airstrata.storage.filesystem import Files, escape_glob
+from airstrata.storage.filesystem import escape_glob
 
 # The files of a landing folder that hold readings.
 SENSOR_FILES = "received=*/*.json"
@@ -48,7 +48,7 @@ def stream_sensor_files(
 ) -> DataFrame:
     """Read sensor files as they land, parsed as :func:`read_sensor_files` does."""
     text = _stream_reader(spark, files_per_batch).text(_pattern(landing))
-    return _readings(_without_nested_files(text))
+    return _readings(text.where(~_is_nested()))
 
 
 def stream_deliveries(
@@ -119,14 +119,14 @@ def _scan(spark: SparkSession, reader: DataFrameReader, landing: str) -> DataFra
     with _required(f"{landing}/{SENSOR_FILES}"):
         with listing_per_core(spark), default_settings(spark, NO_STREAM_LOG):
             rows = reader.load(_pattern(landing))
-    # Spark tests the path again for each row, which slows the scan by a third, so ask first.
-    has_nested_files = Files(spark, landing).any_match(landing, f"{SENSOR_FILES}/*")
-    return _without_nested_files(rows) if has_nested_files else rows
+    # Spark tests the path again for each row, which slows the scan by a third, so ask first. It
+    # answers from the listing that it has just made, and opens no sensor file for that.
+    return rows if rows.where(_is_nested()).isEmpty() else rows.where(~_is_nested())
 
 
-def _without_nested_files(rows: DataFrame) -> DataFrame:
-    """Leave out the content of folders named like sensor files, which the pattern matches too."""
-    return rows.where(F.substring_index("_metadata.file_path", "/", -2).startswith("received="))
+def _is_nested() -> Column:
+    """Whether a file lies in a folder named like a sensor file, which the pattern matches too."""
+    return ~F.substring_index("_metadata.file_path", "/", -2).startswith("received=")
 
 
 def _path_below_landing() -> Column:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from airstrata.quality.lines import field_census, quarantine
 from airstrata.schemas import READING_SCHEMA
 from airstrata.sources.landing import (
+    list_sensor_files,
     read_catalog_csv,
     read_sensor_files,
     read_sensor_lines,
@@ -110,6 +111,22 @@ def test_a_landing_with_only_stray_files_counts_as_missing(spark, tmp_path):
         read_sensor_files(spark, write_files(tmp_path, {"received=1/a.json.tmp": [json_line()]}))
 
 
+def test_a_folder_named_like_a_sensor_file_is_not_read(spark, tmp_path):
+    files = {"received=1/a.json": [json_line("A")], "received=1/b.json/c.json": [json_line("C")]}
+    landing = write_files(tmp_path, files)
+    assert bag(read_sensor_files(spark, landing), "device") == {("A",): 1}
+    assert bag(list_sensor_files(spark, landing), "path") == {("received=1/a.json",): 1}
+
+
+def test_opening_the_landing_folder_reads_no_file(spark, tmp_path):
+    landing = write_files(tmp_path, {"received=1/a.json": [json_line()]})
+    # This wrong checksum is made up for the test, so that any read of the file fails.
+    (tmp_path / "received=1/.a.json.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
+    readings = read_sensor_files(spark, landing)
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        readings.collect()
+
+
 def test_each_loaded_line_is_either_accepted_or_quarantined(spark, tmp_path):
     landing = write_files(tmp_path / "landing", SENSOR_FILES)
     accepted, bad = quarantine(read_sensor_lines(spark, landing), f"{tmp_path}/validated")
