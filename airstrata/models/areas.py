@@ -10,9 +10,8 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import is_weekend, utc_date, utc_hour
 from airstrata.functions.measures import credible
 from airstrata.operators.catalog import undisputed_areas
-from airstrata.operators.cleaning import distinct_readings
+from airstrata.operators.cleaning import distinct_by_device
 from airstrata.operators.joins import lookup_join
-from airstrata.operators.skew import per_device
 from airstrata.storage.workspace import materialize
 
 HOURS_PER_BLOCK = 4
@@ -30,7 +29,7 @@ DEGREES_OF_FREEDOM = 4
 
 def predict_areas(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """Each sender's undisputed ``listed_area``, and the ``predicted_area`` that fits it best."""
-    labelled = per_device(readings, _features).join(undisputed_areas(devices), "device", "left")
+    labelled = _features(readings).join(undisputed_areas(devices), "device", "left")
     features = materialize(
         labelled.select(
             "device",
@@ -85,7 +84,7 @@ def _features(readings: DataFrame) -> DataFrame:
     }
     entries = (part for name, value in features.items() for part in (F.lit(name), F.rint(value)))
     return (
-        distinct_readings(readings.where(F.col("device").isNotNull()))
+        distinct_by_device(readings.where(F.col("device").isNotNull()))
         .withColumns(
             {
                 "log_co2": _fixed_point(F.log(credible("CO2_level")), 1000),

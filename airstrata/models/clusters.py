@@ -9,8 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.operators.cleaning import distinct_readings, with_finite_measures
-from airstrata.operators.skew import per_device
+from airstrata.operators.cleaning import distinct_by_device, with_finite_measures
 from airstrata.schemas import MEASURES
 from airstrata.storage.workspace import materialize
 
@@ -26,7 +25,7 @@ def profile_clusters(readings: DataFrame, clusters: int = 5, tolerance: float =
     Lloyd's steps go on until at most ``tolerance`` of the devices are nearer to another cluster's
     average than to their own. All clusters are used if there are as many distinct profiles.
     """
-    profiles = _standardised(materialize(per_device(readings, _device_means), "profiles"))
+    profiles = _standardised(materialize(_device_means(readings), "profiles"))
     centres = _seeded(profiles, [], clusters)
     averages, _ = _lloyd_step(profiles, centres, centres)
     while True:
@@ -39,7 +38,7 @@ def profile_clusters(readings: DataFrame, clusters: int = 5, tolerance: float =
 
 def _device_means(readings: DataFrame) -> DataFrame:
     return (
-        with_finite_measures(distinct_readings(readings))
+        with_finite_measures(distinct_by_device(readings))
         .groupBy("device")
         .agg(*(F.avg(measure).alias(mean) for measure, mean in zip(MEASURES, MEANS, strict=True)))
         .dropna()

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from airstrata.operators.cleaning import DELIVERY_COLUMNS, clean_readings, with_finite_measures
 from airstrata.operators.joins import lookup_join
-from airstrata.operators.skew import find_hot_keys, splits_of
+from airstrata.operators.skew import SALT, SaltedDevices
 from airstrata.sizing import fits_broadcast
 
 
@@ -55,16 +55,9 @@ def clean_with_catalog(readings: DataFrame, catalog: DataFrame, zone: str = "UTC
     if fits_broadcast(catalog):
         return clean_readings(sent, zone).join(F.broadcast(catalog), "code")
 
-    content = F.xxhash64(*sent.columns)
-    busy, piled = find_hot_keys(sent, [F.xxhash64("device"), content])
-    if piled:
-        # No salt can part the copies of one reading, so a pile of them is combined beforehand.
-        is_piled = content.isin(*piled)
-        sent = sent.where(~is_piled).union(sent.where(is_piled).distinct())
-    own_salt = F.pmod(content, splits_of(F.xxhash64("device"), busy)).cast("int")
-    every_salt = F.explode(F.sequence(F.lit(0), splits_of(F.xxhash64("code"), busy) - 1))
-    clean = clean_readings(sent.withColumn("_salt", own_salt).repartition("device", "_salt"), zone)
-    return clean.join(catalog.withColumn("_salt", every_salt), ["code", "_salt"]).drop("_salt")
+    salted = SaltedDevices(sent, sent.columns)
+    clean = clean_readings(salted.rows, zone)
+    return clean.join(salted.with_every_salt(catalog), ["code", SALT]).drop(SALT)
 
 
 def finite_with_catalog(readings: DataFrame, devices: DataFrame, *attributes: str) -> DataFrame:

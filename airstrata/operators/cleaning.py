@@ -7,7 +7,9 @@ from pyspark.sql.types import TimestampType
 from airstrata.functions.clock import month_in_zone
 from airstrata.functions.logic import all_of
 from airstrata.functions.measures import credible, finite, is_credible, is_finite
+from airstrata.operators.skew import SALT, SaltedDevices
 from airstrata.schemas import MEASURES, READING_FIELDS
+from airstrata.sizing import is_small_input
 
 # Columns that describe how a row arrived. They are no part of the reading.
 DELIVERY_COLUMNS = ("received", "first_received", "path")
@@ -18,9 +20,30 @@ def distinct_readings(readings: DataFrame) -> DataFrame:
     return readings.drop(*DELIVERY_COLUMNS).distinct()
 
 
-def first_arrivals(readings: DataFrame) -> DataFrame:
+def first_arrivals(readings: DataFrame, *carried: str) -> DataFrame:
     """Remove resends, keeping the day each reading was ``first_received``."""
-    return readings.groupBy(*READING_FIELDS).agg(F.min("received").alias("first_received"))
+    copies = readings.groupBy(*READING_FIELDS, *carried)
+    return copies.agg(F.min("received").alias("first_received"))
+
+
+def distinct_by_device(readings: DataFrame) -> DataFrame:
+    """The :func:`distinct_readings`, laid out for sums per device.
+
+    A plain ``distinct`` scatters a device over all tasks, so that the sums have to shuffle nearly
+    every reading again. Here a device ends up in one task, or in a few if it is busy.
+    """
+    sent = readings.drop(*DELIVERY_COLUMNS)
+    if is_small_input(readings):
+        return sent.distinct()
+    return SaltedDevices(sent, sent.columns).rows.distinct().drop(SALT)
+
+
+def first_arrivals_by_device(readings: DataFrame) -> DataFrame:
+    """The :func:`first_arrivals`, laid out as by :func:`distinct_by_device`."""
+    if is_small_input(readings):
+        return first_arrivals(readings)
+    salted = SaltedDevices(readings.select(*READING_FIELDS, "received"), READING_FIELDS)
+    return first_arrivals(salted.rows, SALT).drop(SALT)
 
 
 def with_month(readings: DataFrame, zone: str = "UTC") -> DataFrame:
@@ -40,16 +63,16 @@ def clean_readings(readings: DataFrame, zone: str = "UTC") -> DataFrame:
     return readings.transform(distinct_readings).transform(with_month, zone).transform(with_code)
 
 
+def clean_by_device(readings: DataFrame) -> DataFrame:
+    """The :func:`clean_readings`, laid out as by :func:`distinct_by_device`."""
+    return readings.transform(distinct_by_device).transform(with_month).transform(with_code)
+
+
 def with_finite_measures(readings: DataFrame) -> DataFrame:
     """Turn NaN and infinite measures into null, so that they cannot spoil a mean."""
     return readings.withColumns({measure: finite(measure) for measure in MEASURES})
 
 
-def finite_readings(readings: DataFrame) -> DataFrame:
-    """Clean readings in which NaN and infinite measures count as missing."""
-    return with_finite_measures(clean_readings(readings))
-
-
 def credible_readings(readings: DataFrame) -> DataFrame:
     """Distinct readings with a sender, a time and a credible CO2; other error codes become null."""
     return only_credible(distinct_readings(readings))

@@ -25,6 +25,8 @@ MAX_HOT_KEYS = 20_000
 # The most tasks that one hot key of a join is spread over.
 MAX_SPLITS = 16_384
 
+SALT = "_salt"
+
 
 def find_hot_keys(rows: DataFrame, hashes: Sequence[Column]) -> list[dict[int, int]]:
     """For each of the ``hashes``, map its values that are too big for a task to the tasks needed.
@@ -61,6 +63,29 @@ def splits_of(key_hash: Column, hot: Mapping[int, int]) -> Column:
     return splits
 
 
+class SaltedDevices:
+    """One scan and one shuffle that bring each device's ``rows`` together, ready for ``distinct``.
+
+    An ordinary device has the ``SALT`` 0. A busy one is spread over as many salts as it needs, by
+    the ``content`` columns, so the copies of a reading still meet.
+    """
+
+    def __init__(self, rows: DataFrame, content: Sequence[str]):
+        device, reading = F.xxhash64("device"), F.xxhash64(*content)
+        self._busy, piled = find_hot_keys(rows, [device, reading])
+        if piled:
+            # No salt can part the copies of one reading, so a pile of them is combined beforehand.
+            is_piled = reading.isin(*piled)
+            rows = rows.where(~is_piled).union(rows.where(is_piled).distinct())
+        salt = F.pmod(reading, splits_of(device, self._busy)).cast("int")
+        self.rows = rows.withColumn(SALT, salt).repartition("device", SALT)
+
+    def with_every_salt(self, catalog: DataFrame) -> DataFrame:
+        """Copy each row with a ``code`` to all salts of that device."""
+        salts = F.sequence(F.lit(0), splits_of(F.xxhash64("code"), self._busy) - 1)
+        return catalog.withColumn(SALT, F.explode(salts))
+
+
 class BusyDevices:
     """The devices in ``rows`` that send too much for one task."""
 
@@ -84,5 +109,8 @@ def per_device(rows: DataFrame, analyse: Analysis) -> DataFrame:
     One shuffle by device serves every aggregation and window whose keys include the device. Busy
     devices and small inputs go without it, so ``analyse`` must aggregate before it opens a window
     over a whole device.
+
+    The busy devices cost a second scan. That pays where the results are nearly as many as the
+    rows; coarser ones are cheaper to get from :class:`SaltedDevices`.
     """
     return analyse(rows) if is_small_input(rows) else BusyDevices(rows).route(analyse, analyse)

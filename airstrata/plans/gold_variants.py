@@ -5,10 +5,9 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import latest_not_after, utc_date
 from airstrata.operators.catalog import catalog_copies, compared_copies, with_storable_area
-from airstrata.operators.cleaning import clean_readings, distinct_readings, is_complete
+from airstrata.operators.cleaning import clean_by_device, distinct_readings, is_complete
 from airstrata.operators.joins import join_matching_nulls
 from airstrata.operators.medallion import AREA_MONTH, bronze_to_gold, totals_to_gold
-from airstrata.operators.skew import per_device
 from airstrata.operators.totals import summed_totals, times_copies, totals
 from airstrata.plans.batches import distinct_dates
 from airstrata.schemas import MEASURES
@@ -19,7 +18,7 @@ def gold_as_of(readings: DataFrame, exports: DataFrame) -> DataFrame:
     """Gold with each reading placed by the latest catalog export on or before its UTC date."""
     in_force = latest_not_after(F.col("day"), distinct_dates(exports, "exported"))
     device_days = (
-        per_device(readings, clean_readings)
+        clean_by_device(readings)
         .groupBy("code", utc_date("timestamp").alias("day"), "month")
         .agg(*totals())
         .withColumn("exported", in_force)
@@ -38,7 +37,7 @@ def restated_groups(readings: DataFrame, old: DataFrame, new: DataFrame) -> Data
         return F.sum(F.when(F.col(side) > 0, F.col(name) * F.col(side)))
 
     return (
-        per_device(readings, clean_readings)
+        clean_by_device(readings)
         .groupBy("code", "month")
         .agg(*totals())
         .join(compared_copies(old, new), "code")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.logic import any_of, names_that_apply
 from airstrata.operators.catalog import listed
-from airstrata.operators.cleaning import distinct_readings
-from airstrata.operators.skew import per_device
+from airstrata.operators.cleaning import distinct_by_device
 from airstrata.schemas import DEVICE_SCHEMA
 
 
@@ -35,18 +34,15 @@ def unlisted_senders(readings: DataFrame, devices: DataFrame) -> DataFrame:
     """The senders that the catalog lacks, each with the code it has but for case and padding."""
     codes = listed(devices).select(F.col("code").alias("device"))
     suggestions = codes.groupBy(_folded("device")).agg(F.min("device").alias("suggested_code"))
-
-    def per_sender(rows: DataFrame) -> DataFrame:
-        senders = distinct_readings(rows).groupBy("device")
-        return senders.agg(
+    # Where the codes fit a broadcast, Spark moves the anti-join ahead of the shuffle.
+    return (
+        distinct_by_device(readings.where(F.col("device").isNotNull()))
+        .groupBy("device")
+        .agg(
             F.count("*").alias("readings"),
             F.min("timestamp").alias("first_time"),
             F.max("timestamp").alias("last_time"),
         )
-
-    # Where the codes fit a broadcast, Spark moves the anti-join ahead of the shuffle.
-    return (
-        per_device(readings.where(F.col("device").isNotNull()), per_sender)
         .join(codes.distinct(), "device", "left_anti")
         .select("*", _folded("device"))
         .join(suggestions, "folded", "left")

@@ -5,7 +5,11 @@ from pyspark.sql import functions as F
 
 from airstrata.functions.clock import utc_date
 from airstrata.operators.catalog import catalog_copies
-from airstrata.operators.cleaning import first_arrivals, with_finite_measures
+from airstrata.operators.cleaning import (
+    first_arrivals,
+    first_arrivals_by_device,
+    with_finite_measures,
+)
 from airstrata.operators.skew import per_device
 from airstrata.schemas import READING_FIELDS
 
@@ -97,7 +101,7 @@ def reconciliation(readings: DataFrame, devices: DataFrame) -> DataFrame:
     has_sender, is_listed = F.col("code").isNotNull(), F.col("copies").isNotNull()
     readings_of_sender = F.col("count")
     clean = (
-        per_device(readings, first_arrivals)
+        first_arrivals_by_device(readings)
         .groupBy(F.col("first_received").alias("received"), F.col("device").alias("code"))
         .count()
         .join(catalog_copies(devices), "code", "left")

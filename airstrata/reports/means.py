@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from airstrata.functions.clock import iso_weekday, utc_date, utc_hour, utc_year
 from airstrata.functions.measures import is_finite
 from airstrata.operators.catalog import catalog_copies, finite_with_catalog
-from airstrata.operators.cleaning import finite_readings
+from airstrata.operators.cleaning import clean_by_device, with_finite_measures
 from airstrata.operators.medallion import AREA_MONTH
-from airstrata.operators.skew import per_device
 from airstrata.operators.totals import (
     mean_of,
     means,
@@ -112,13 +111,9 @@ def _device_totals(
     Readings are summed before they meet the catalog. The join then sees a few rows per device,
     however much one device sends and however large the catalog is.
     """
-
-    def summed(rows: DataFrame) -> DataFrame:
-        dated = finite_readings(rows).withColumn("year", utc_year("timestamp"))
-        return dated.groupBy("code", *calendar).agg(*totals())
-
-    copies = catalog_copies(devices, *attributes)
-    return times_copies(per_device(readings, summed).join(copies, "code"))
+    dated = clean_by_device(readings).withColumn("year", utc_year("timestamp"))
+    summed = with_finite_measures(dated).groupBy("code", *calendar).agg(*totals())
+    return times_copies(summed.join(catalog_copies(devices, *attributes), "code"))
 
 
 def _device_months(readings: DataFrame, devices: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from airstrata.functions.clock import epoch_hour, start_of_hour, utc_date
-from airstrata.operators.cleaning import distinct_readings, is_attributable, with_finite_measures
+from airstrata.operators.cleaning import distinct_by_device, is_attributable, with_finite_measures
 from airstrata.operators.points import co2_points
 from airstrata.operators.skew import per_device
 from airstrata.schemas import MEASURES
@@ -12,17 +12,8 @@ from airstrata.schemas import MEASURES
 
 def daily_summary(readings: DataFrame) -> DataFrame:
     """Count, time span, finite means and highest CO2 of each device's readings per UTC day."""
-    return per_device(readings.where(is_attributable()), _summarised_days)
-
-
-def hourly_grid(readings: DataFrame, longest_fill: int = 6) -> DataFrame:
-    """Each device's mean CO2 per hour, with gaps of up to ``longest_fill`` hours interpolated."""
-    return per_device(readings, lambda rows: _filled_hours(rows, longest_fill))
-
-
-def _summarised_days(readings: DataFrame) -> DataFrame:
     return (
-        with_finite_measures(distinct_readings(readings))
+        with_finite_measures(distinct_by_device(readings.where(is_attributable())))
         .groupBy("device", utc_date("timestamp").alias("day"))
         .agg(
             F.count("*").alias("readings"),
@@ -34,6 +25,11 @@ def _summarised_days(readings: DataFrame) -> DataFrame:
     )
 
 
+def hourly_grid(readings: DataFrame, longest_fill: int = 6) -> DataFrame:
+    """Each device's mean CO2 per hour, with gaps of up to ``longest_fill`` hours interpolated."""
+    return per_device(readings, lambda rows: _filled_hours(rows, longest_fill))
+
+
 def _filled_hours(readings: DataFrame, longest_fill: int) -> DataFrame:
     # A device has one row per hour here, so the calendar bounds this window.
     hours = Window.partitionBy("device").orderBy("hour")

@@ -11,11 +11,20 @@ from airstrata.operators.medallion import bronze_to_silver
 from airstrata.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES
 from airstrata.sources.tables import load_fleet, load_readings
 from airstrata.storage.workspace import shared_folder
+from airstrata.timeseries.resampling import daily_summary
 from tests.metrics import rows_per_scan, shuffled_rows
 from tests.rows import data_files
 
 QUERIES = table_queries()
 
+SUMS_PER_DEVICE = [
+    "area_month_device_weighted",
+    "customer_monthly_report",
+    "gold_as_of_catalog",
+    "gold_restatement",
+    "uncatalogued_devices",
+]
+
 
 def explained(result: DataFrame, capsys) -> str:
     result.explain("formatted")
@@ -48,6 +57,8 @@ def test_silver_shuffles_the_readings_once_even_with_a_large_catalog(spark, larg
         "high_co2_episodes",
         "co2_spikes",
         "area_month_time_weighted",
+        "layer_reconciliation",
+        *SUMS_PER_DEVICE,
     ],
 )
 def test_query_shuffles_the_readings_about_once(spark, large_fleet, name):
@@ -55,12 +66,18 @@ def test_query_shuffles_the_readings_about_once(spark, large_fleet, name):
     assert 0.8 < shuffled_rows(QUERIES[name](spark, large_fleet)) / readings < 1.3
 
 
-@pytest.mark.parametrize("name", ["gold_local_time", "area_month_stats"])
+@pytest.mark.parametrize("name", ["gold_local_time", "area_month_stats", *SUMS_PER_DEVICE])
 def test_the_large_route_scans_the_readings_once(spark, large_fleet, name):
     readings = load_readings(spark, large_fleet).count()
     assert rows_per_scan(QUERIES[name](spark, large_fleet)).count(readings) == 1
 
 
+def test_the_daily_summary_takes_one_scan_and_about_one_shuffle(spark, large_fleet):
+    readings = load_readings(spark, large_fleet)
+    assert rows_per_scan(daily_summary(readings)) == [readings.count()]
+    assert 0.8 < shuffled_rows(daily_summary(readings)) / readings.count() < 1.3
+
+
 @pytest.mark.parametrize("name", ["multivariate_anomaly_scores", "sensor_fault_diagnosis"])
 def test_no_scratch_copy_of_the_readings_is_written(spark, small_fleet, name):
     scratch = shared_folder(spark).removeprefix("file:")

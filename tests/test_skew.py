@@ -11,6 +11,12 @@ from pyspark.sql import functions as F
 from airstrata.definitions import sql_definition
 from airstrata.operators import skew
 from airstrata.operators.catalog import clean_with_catalog
+from airstrata.operators.cleaning import (
+    distinct_by_device,
+    distinct_readings,
+    first_arrivals,
+    first_arrivals_by_device,
+)
 from airstrata.operators.components import connected_components
 from airstrata.operators.joins import join_matching_nulls, lookup_join, possibly_among
 from airstrata.operators.points import co2_rows, co2_series
@@ -124,6 +130,20 @@ def test_a_busy_device_meets_a_large_catalog_in_many_tasks(spark, setting):
     assert max(per_task.values()) < 9000 / 4
 
 
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize(
+    "by_device, plain",
+    [(distinct_by_device, distinct_readings), (first_arrivals_by_device, first_arrivals)],
+)
+def test_only_a_busy_device_is_spread_over_tasks(spark, setting, bursty_fleet, by_device, plain):
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+    readings, _ = load_fleet(spark, bursty_fleet)
+    together = by_device(readings)
+    assert_same_rows(together, plain(readings))
+    tasks = Counter(device for device, _ in bag(together.select("device", F.spark_partition_id())))
+    assert tasks["quiet"] == 1 and tasks["busy"] > 4
+
+
 def test_the_bitmap_filter_keeps_every_match_and_few_others(facts, lookup):
     kept = bag(possibly_among(facts, lookup, "key"))
     matches = bag(join_matching_nulls(facts, lookup, ["key"], "left_semi"))
