@@ -10,7 +10,7 @@ from airstrata.cli import table_queries
 from airstrata.operators.medallion import bronze_to_silver
 from airstrata.sizing import ROWS_PER_TASK, SMALL_INPUT_BYTES
 from airstrata.sources.tables import load_fleet, load_readings
-from airstrata.storage.workspace import shared_folder
+from airstrata.storage import workspace
 from airstrata.timeseries.resampling import daily_summary
 from tests.metrics import rows_per_scan, shuffled_rows
 from tests.rows import data_files
@@ -79,11 +79,13 @@ def test_the_daily_summary_takes_one_scan_and_about_one_shuffle(spark, large_fle
 
 
 @pytest.mark.parametrize("name", ["multivariate_anomaly_scores", "sensor_fault_diagnosis"])
-def test_no_scratch_copy_of_the_readings_is_written(spark, small_fleet, name):
-    scratch = shared_folder(spark).removeprefix("file:")
-    before = data_files(scratch)
+def test_no_scratch_copy_of_the_readings_is_written(
+    spark, small_fleet, monkeypatch, tmp_path, name
+):
+    # Other applications may be writing to the session's shared folder.
+    monkeypatch.setattr(workspace, "shared_folder", lambda _: str(tmp_path))
     QUERIES[name](spark, small_fleet)
-    written = sum(pq.read_metadata(f"{scratch}/{x}").num_rows for x in data_files(scratch) - before)
+    written = sum(pq.read_metadata(tmp_path / x).num_rows for x in data_files(tmp_path))
     assert 0 < written < load_readings(spark, small_fleet).count() / 10
 
 
