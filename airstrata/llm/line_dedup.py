@@ -1,11 +1,12 @@
 """Deleting the later copies of repeated runs of lines, found with a suffix array over line ids.
 
-A short line, such as ``}`` or ``Yes.``, recurs innocently, so what counts is the whole run of lines
+A trivial line, such as ``}`` or a rare ``Yes.``, recurs innocently, so what counts is the whole run
 that repeats. Only lines that occur twice get an id and enter the suffix array
 (:mod:`airstrata.llm.prefix_doubling`). Each of its LCP intervals is a repeated run, and the deepest
 interval that a suffix shares with an earlier one is the longest copy that begins at its line.
 """
 
+import re
 from itertools import accumulate
 
 import numpy as np
@@ -20,6 +21,11 @@ from airstrata.llm.repeats import longest_earlier_matches
 # Lines are compared without these characters at their ends.
 PADDING = " \t\r"
 
+WORD = re.compile(r"[^\W_]+")
+
+# A line that the corpus holds so many times is boilerplate, even if it is a single word.
+COMMON_COPIES = 10
+
 # What an entry of the suffix array may take up in a task, as Python objects.
 ENTRY_BYTES = 1024
 
@@ -29,10 +35,14 @@ CLEANED = pa.struct({"text": pa.binary(), "n_removed": pa.int64(), "n_runs": pa.
 def remove_repeated_lines(docs: DataFrame, min_bytes: int = 50, min_lines: int = 1) -> DataFrame:
     """Delete from each ``text`` the runs of lines that also begin earlier in the corpus.
 
-    A run counts if it has ``min_lines`` lines and ``min_bytes`` bytes. Earlier is in a document
-    with a smaller id, or further up in the same one; runs are judged on the input. Blank lines are
-    skipped in comparing, and go only from inside a run. Each row gains ``n_removed``, its deleted
-    lines that are not blank, and ``n_runs``, the places at which it lost some.
+    Every run of ``min_lines`` lines counts unless it is trivial: it has under ``min_bytes`` bytes,
+    and either no word (of letters or digits) or just one, in a line that occurs fewer than
+    ``COMMON_COPIES`` times.
+
+    Earlier is in a document with a smaller id, or further up in the same one; runs are judged on
+    the input. Blank lines are skipped in comparing, and go only from inside a run. Each row gains
+    ``n_removed``, its deleted lines that are not blank, and ``n_runs``, the places at which it lost
+    some.
 
     Null and empty texts stay as they are. A null id comes after all others, rows that share an id
     are ordered by a hash of their texts, and rows equal in both get the same result. Texts of any
@@ -58,6 +68,7 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     """For each line that begins a copy of earlier lines, the greatest ``length`` of such a copy.
 
     ``doc`` is the document's key, and ``at`` counts its lines that are not blank, from 0.
+    ``is_common`` is 1 if the line occurs ``COMMON_COPIES`` times or more, else 0.
     """
     trimmed = F.transform(
         F.split(F.col("text").cast("string"), "\n"), lambda x: F.btrim(x, F.lit(PADDING))
@@ -68,17 +79,22 @@ def repeated_runs(docs: DataFrame) -> DataFrame:
     lines = checkpointed(lines.withColumns(digest).drop("line"), "lines")
 
     repeated = lines.groupBy(*digest).count().where(F.col("count") > 1)
-    symbols = with_ranks(lines, repeated, list(digest)).repartition("doc").distinct()
-    suffixes = name_suffixes(symbols)
+    # The lowest bit of a line's id says whether it is common, which saves a second join.
+    line_id = F.col("rank") * 2 + (F.col("count") >= COMMON_COPIES).cast("long")
+    symbols = with_ranks(lines, repeated, list(digest)).select("doc", "at", line_id.alias("rank"))
+    suffixes = name_suffixes(symbols.repartition("doc").distinct())
     matches = _earlier_matches(suffix_array(suffixes), max(block_bytes(docs) // ENTRY_BYTES, 1))
 
     # A suffix that is not the first of its entry is a copy from end to end.
     return (
-        suffixes.drop("names")
+        suffixes.select("doc", "at", "length", F.col("names")[0].alias("symbol"))
         .unionByName(matches.select("first.*", "depth"), allowMissingColumns=True)
         .repartition("doc")
         .groupBy("doc", "at")
-        .agg(F.coalesce(F.max("depth"), F.max("length")).alias("length"))
+        .agg(
+            F.coalesce(F.max("depth"), F.max("length")).alias("length"),
+            (F.max("symbol") % 2).cast("int").alias("is_common"),
+        )
         .where(F.col("length") > 0)
     )
 
@@ -117,15 +133,15 @@ def _scan_intervals(entries: pa.Table) -> pa.Table:
 
 def _with_cleaned_texts(docs: DataFrame, min_bytes: int, min_lines: int) -> DataFrame:
     """Each ``row`` with its new text, and ``cleaned``, which is null where nothing was deleted."""
-    copies = repeated_runs(docs).where(F.col("length") >= min_lines).groupBy("doc")
+    copies = repeated_runs(docs).groupBy("doc")
     copies = checkpointed(
-        copies.agg(F.collect_list(F.array("at", "length")).alias("runs")), "line-runs"
+        copies.agg(F.collect_list(F.array("at", "length", "is_common")).alias("runs")), "line-runs"
     )
 
     def clean(texts: pa.Array, runs: pa.Array) -> pa.Array:
         pairs = zip(texts.to_pylist(), runs.to_pylist())
         return pa.array(
-            [own and _without_runs(text, own, min_bytes) for text, own in pairs], CLEANED
+            [own and _without_runs(text, own, min_bytes, min_lines) for text, own in pairs], CLEANED
         )
 
     affected = F.when(F.col("runs").isNotNull(), text_bytes("row.text"))
@@ -140,16 +156,29 @@ def _with_cleaned_texts(docs: DataFrame, min_bytes: int, min_lines: int) -> Data
     )
 
 
-def _without_runs(text: bytes, runs: list[list[int]], min_bytes: int) -> tuple | None:
-    """Cut out the (at, length) ``runs`` that are long enough; give ``CLEANED`` if any are."""
+def _without_runs(
+    text: bytes, runs: list[list[int]], min_bytes: int, min_lines: int
+) -> tuple | None:
+    """Cut out the (at, length, is_common) ``runs`` that count; give ``CLEANED`` if any do."""
     lines = text.split(b"\n")
     sizes = [len(line.strip(PADDING.encode())) for line in lines]
     numbers = [number for number, size in enumerate(sizes) if size]
     bytes_before = [0, *accumulate(filter(None, sizes))]
+    common = {at for at, _, is_common in runs if is_common}
+
+    def is_trivial(first: int, end: int) -> bool:
+        if bytes_before[end] - bytes_before[first] >= min_bytes:
+            return False
+        word_places = [
+            at
+            for at in range(first, end)
+            for _ in WORD.findall(lines[numbers[at]].decode(errors="replace"))
+        ]
+        return len(word_places) < 2 and common.isdisjoint(word_places)
 
     cuts: list[list[int]] = []
-    for at, length in sorted(runs):
-        if bytes_before[at + length] - bytes_before[at] < min_bytes:
+    for at, length, _ in sorted(runs):
+        if length < min_lines or is_trivial(at, at + length):
             continue
         if cuts and at <= cuts[-1][1]:
             cuts[-1][1] = max(cuts[-1][1], at + length)

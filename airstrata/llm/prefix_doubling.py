@@ -29,9 +29,10 @@ def with_ranks(rows: DataFrame, distinct: DataFrame, keys: Sequence[str]) -> Dat
     """Replace ``keys`` by a ``rank`` that sorts as they do; drop rows that ``distinct`` lacks.
 
     Only the distinct keys are sorted, and Spark splits the join where one of them is very common.
-    A retried task sorts the same distinct keys, and so numbers them as before.
+    A retried task sorts the same distinct keys, and so numbers them as before. Other columns of
+    ``distinct`` are added to the rows.
     """
-    ranks = distinct.orderBy(*keys).select(*keys, F.monotonically_increasing_id().alias("new_rank"))
+    ranks = distinct.orderBy(*keys).withColumn("new_rank", F.monotonically_increasing_id())
     return rows.join(ranks, list(keys)).drop(*keys).withColumnRenamed("new_rank", "rank")
 
 

@@ -1,6 +1,7 @@
 """Line deduplication deletes exactly what comparing every two runs of lines does."""
 
 import random
+import re
 from collections import Counter
 from os.path import commonprefix
 
@@ -15,6 +16,7 @@ from tests.llm.corpora import (
     documents,
     in_corpus_order,
     odd_rows,
+    prose,
     stored_rows,
 )
 
@@ -24,13 +26,19 @@ def content(text):
 
 
 def brute_force(rows, min_bytes=50, min_lines=1):
+    copies = Counter(line for _, text in rows for line in content(text))
+
+    def counts(run):
+        words = [copies[line] for line in run for _ in re.findall(r"[^\W_]+", line)]
+        return len("".join(run).encode()) >= min_bytes or len(words) > 1 or sum(words) >= 10
+
     earlier, results = {}, {}
     for row in dict.fromkeys(in_corpus_order(rows)):
         lines, gone = content(row[1]), set()
         for at, line in enumerate(lines):
             others = earlier.setdefault(line, [()])
             run = max((commonprefix([lines[at:], other]) for other in others), key=len)
-            if len(run) >= min_lines and len("".join(run).encode()) >= min_bytes:
+            if len(run) >= min_lines and counts(run):
                 gone.update(range(at, at + len(run)))
             others.append(lines[at:])
         kept = tuple(line for at, line in enumerate(lines) if at not in gone)
@@ -68,6 +76,20 @@ def test_blank_lines_go_only_inside_a_run_and_emptied_rows_are_dropped(spark):
     assert set(bag(result, "doc_id", "text")) == {rows[0], (2, "own\n\n\nYes."), *rows[3:]}
 
 
+def test_short_footers_go_and_only_trivial_lines_stay(spark):
+    footer = "Printed on recycled paper only"
+    assert len(footer) == 30
+    copies = {footer: 40, "Read more": 2, "Menü": 10, "Yes.": 9, "}": 40}
+    rows, expected = [], {}
+    for line, count in copies.items():
+        for copy in range(count):
+            doc_id, own = len(rows), prose(len(rows), 5)
+            rows.append((doc_id, f"{own}\n{line}"))
+            expected[doc_id] = rows[-1][1] if copy == 0 or line in ("Yes.", "}") else own
+    result = remove_repeated_lines(documents(spark, rows))
+    assert dict(result.select("doc_id", "text").collect()) == expected
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeated_lines(documents(spark, [])).collect() == []
 
