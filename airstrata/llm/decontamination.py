@@ -2,7 +2,8 @@
 
 Every passage of every document is a query to a BM25 index of the items. Each item above the
 threshold is then verified: enough of its question and answer must stand in the passage word for
-word. The documents are read once and never shuffled.
+word. An excerpt may score too low for that, so the runs of an item's words are indexed as well, and
+a long enough quotation counts by itself. The documents are read once and never shuffled.
 """
 
 import math
@@ -14,10 +15,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from airstrata.llm.arrays import Ragged, find, offsets_of
+from airstrata.llm.arrays import Ragged, find, offsets_of, runs, sorted_distinct
 from airstrata.llm.frames import block_bytes, checkpointed, map_texts
 from airstrata.llm.wand import SLACK, Bm25Index, Collection
-from airstrata.llm.words import gram_hashes, split_terms
+from airstrata.llm.words import gram_hashes, split_terms, window_starts
 
 MATCH_FIELDS = ("score", "question_overlap", "answer_overlap")
 MATCH = pa.struct({"item_id": pa.int64()} | dict.fromkeys(MATCH_FIELDS, pa.float64()))
@@ -39,6 +40,13 @@ class LeakRule:
     run_words: int = 8
     # Items with fewer words turn up by chance, and are not searched for.
     min_item_words: int = 5
+    # So many words of an item, in one run or several, count whatever the score and the overlap.
+    quoted_words: int = 13
+
+    @property
+    def quoted_run_words(self) -> int:
+        """The words in the shortest run that adds to a quotation."""
+        return min(self.run_words, self.quoted_words)
 
 
 def find_leaks(
@@ -78,11 +86,34 @@ def questions_and_answers(benchmark: DataFrame) -> DataFrame:
     return benchmark.select("item_id", question.alias("question"), answer.alias("answer"))
 
 
+class _RunIndex:
+    """Which items hold each run of ``size`` words."""
+
+    def __init__(self, items: Ragged, size: int):
+        self._size = size
+        starts, hashes = self._windows(items)
+        self._hashes, run = np.unique(hashes, return_inverse=True)
+        pairs = sorted_distinct(run << 32 | items.row_at(starts))
+        self._holders = Ragged(pairs & 0xFFFFFFFF, offsets_of(runs(pairs >> 32)[1]))
+
+    def shared(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        """Each position in ``words.values`` at which a run of an item begins, and that item."""
+        starts, hashes = self._windows(words)
+        at, run = find(self._hashes, hashes)
+        holders = self._holders.take(run)
+        return np.repeat(starts[at], holders.lengths), holders.values
+
+    def _windows(self, words: Ragged) -> tuple[np.ndarray, np.ndarray]:
+        starts = np.flatnonzero(window_starts(words.offsets, self._size))
+        return starts, gram_hashes(words.values, self._size)[starts]
+
+
 @dataclass(frozen=True)
 class _Search:
     """One index, with the words of its items for the verification."""
 
     index: Bm25Index
+    run_index: _RunIndex
     item_ids: list[int | None]
     items: Ragged
     question_lengths: np.ndarray
@@ -92,14 +123,21 @@ class _Search:
     def matches(self, texts: Ragged) -> pa.Array:
         words = split_terms(texts).hashes()
         first_passages = offsets_of(words.lengths // self.stride + 1)
-        at, terms = find(self.index.terms, words.values)
-        rows = words.rows()[at]
-        steps = (at - words.offsets[rows]) // self.stride
-        passages = first_passages[rows] + steps
-        queries = np.concatenate([passages, passages[steps > 0] - 1])
+        word_rows = words.rows()
+
+        def by_passage(at: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            """Pair each value with the one or two passages that hold its position."""
+            rows = word_rows[at]
+            steps = (at - words.offsets[rows]) // self.stride
+            passages = first_passages[rows] + steps
+            twice = steps > 0
+            return np.append(passages, passages[twice] - 1), np.append(values, values[twice])
+
+        scoring = self.index.candidates(*by_passage(*find(self.index.terms, words.values)))
+        quoting = zip(*(side.tolist() for side in by_passage(*self.run_index.shared(words))))
 
         best: list[dict] = [{} for _ in range(len(texts))]
-        for query, item in self.index.candidates(queries, np.append(terms, terms[steps > 0])):
+        for query, item in {*scoring, *quoting}:
             row = first_passages.searchsorted(query, side="right") - 1
             start = (query - first_passages[row]) * self.stride
             if verdict := self._verified(item, words[row][start : start + 2 * self.stride]):
@@ -110,12 +148,14 @@ class _Search:
     def _verified(self, item: int, passage: np.ndarray) -> tuple[float, ...] | None:
         """The overlap in all, the score, and the overlaps of the parts (-1 for an empty one)."""
         score = self.index.score(item, passage)
-        if score < self.rule.min_score - SLACK:
+        quoted = _words_in_shared_runs(self.items[item], passage, self.rule.quoted_run_words)
+        is_quoted = quoted >= self.rule.quoted_words
+        if score < self.rule.min_score - SLACK and not is_quoted:
             return None
         parts = np.split(self.items[item], [self.question_lengths[item]])
         found = [_words_in_shared_runs(part, passage, self.rule.run_words) for part in parts]
         overlap = sum(found) / len(self.items[item])
-        if overlap < self.rule.min_overlap:
+        if overlap < self.rule.min_overlap and not is_quoted:
             return None
         shares = (words / len(part) if len(part) else -1 for words, part in zip(found, parts))
         return overlap, round(score, 9), *shares
@@ -169,7 +209,8 @@ def _searches(items: DataFrame, rule: LeakRule, words_per_index: int) -> list[_S
         texts = Ragged(signed.values.view(np.uint64), signed.offsets)
         index = Bm25Index(texts, collection, rule.min_score)
         lengths = own["question_length"].to_numpy()
-        searches.append(_Search(index, own["item_id"].to_pylist(), texts, lengths, longest, rule))
+        run_index, item_ids = _RunIndex(texts, rule.quoted_run_words), own["item_id"].to_pylist()
+        searches.append(_Search(index, run_index, item_ids, texts, lengths, longest, rule))
     return searches
 
 

@@ -9,6 +9,7 @@ import pytest
 from airstrata.llm import queries
 from airstrata.llm.arrays import Ragged, offsets_of
 from airstrata.llm.decontamination import decontaminate, find_leaks, questions_and_answers
+from airstrata.llm.line_dedup import drop_repeated_lines
 from airstrata.llm.wand import Bm25Index, Collection
 from tests.llm.corpora import assert_untouched, bag, documents, odd_rows, prose, stored_rows
 
@@ -65,6 +66,30 @@ def test_copies_are_found_anywhere_however_many_indexes_there_are(spark):
     assert kept.dtypes == docs.dtypes and kept.count() == len(rows) - len(matches)
 
 
+def test_one_long_run_is_enough_wherever_it_lies_in_the_item(spark):
+    words = prose(60, 80).split()
+    items = spark.createDataFrame([(1, " ".join(words[:60]), " ".join(words[60:]))], ITEMS)
+    rows = [
+        (100 * size + at, f"{'x ' * 3 * at}{' '.join(words[at : at + size])} y")
+        for size in (12, 13)
+        for at in range(68)
+    ]
+    rows += [(1, " ".join(words[:7])), (2, " ".join(words[7:14]))]
+    flagged = find_leaks(documents(spark, rows), items.coalesce(1)).where("contaminated")
+    assert {row.doc_id for row in flagged.collect()} == set(range(1300, 1368))
+
+
+@pytest.mark.parametrize("first, last", [(14, 6), (9, 9)])
+def test_an_item_is_still_found_once_its_inner_lines_are_deleted_as_repeats(spark, first, last):
+    lines = [prose(70, first), prose(71, 25), prose(72, 25), prose(73, last)]
+    item = "\n".join(lines)
+    rows = [(1, f"First {item} here"), (2, f"Second {item} there"), (3, prose(74, 30))]
+    docs = drop_repeated_lines(documents(spark, rows))
+    assert docs.where("doc_id = 2").first().text == f"Second {lines[0]}\n{lines[3]} there"
+    items = spark.createDataFrame([(1, item, None)], ITEMS).coalesce(1)
+    assert [row.doc_id for row in decontaminate(docs, items).collect()] == [3]
+
+
 def test_empty_tables(spark):
     items = spark.createDataFrame([(1, QUESTION, ANSWER)], ITEMS).coalesce(1)
     assert find_leaks(documents(spark, []), items).collect() == []
