@@ -3,26 +3,36 @@
 Every passage of every document is a query to a BM25 index of the items. Each item above the
 threshold is then verified: enough of its question and answer must stand in the passage word for
 word. An excerpt may score too low for that, so the runs of an item's words are indexed as well, and
-a long enough quotation counts by itself. The documents are read once and never shuffled.
+a long enough quotation counts by itself.
+
+If the items fit in one index, the documents are read once and never shuffled.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import starmap
+from hashlib import sha256
+from itertools import groupby, starmap
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from airstrata.llm.arrays import Ragged, find, offsets_of, runs, sorted_distinct
-from airstrata.llm.frames import block_bytes, checkpointed, map_texts
+from airstrata.llm.arrays import Ragged, find, lists, offsets_of, runs, sorted_distinct
+from airstrata.llm.frames import block_bytes, checkpointed, map_texts, text_bytes
 from airstrata.llm.wand import SLACK, Bm25Index, Collection
 from airstrata.llm.words import gram_hashes, split_terms, window_starts
+from airstrata.session import default_settings
 
 MATCH_FIELDS = ("score", "question_overlap", "answer_overlap")
 MATCH = pa.struct({"item_id": pa.int64()} | dict.fromkeys(MATCH_FIELDS, pa.float64()))
 MATCHES = f"array<struct<item_id:long, {', '.join(f'{name}:double' for name in MATCH_FIELDS)}>>"
+HIT = pa.struct({"digest": pa.string(), "overlap": pa.float64(), "match": MATCH})
+
+# A cross join would otherwise keep thousands of blocks of texts in memory that it cannot spill.
+SPILLING_BLOCKS = {"spark.sql.cartesianProductExec.buffer.in.memory.threshold": "1"}
 
 # All of a text up to its last sentence.
 LEADING_SENTENCES = r"(?s)^(.*[.?!:]\s+)\S"
@@ -58,18 +68,31 @@ def find_leaks(
     id, the ``score`` of its best passage, and the shares of its question and answer found there.
     Passages are twice as long as the longest item and overlap by half, so each copy lies in one.
 
-    An index is sent to the executors only if it has about ``words_per_index`` words at most. More
-    items make several indexes with common statistics, which give the same result.
+    An index is sent to the executors only if the items have ``words_per_index`` words at most. More
+    items are stored in parts of about that size, with common statistics. The executors index one
+    part at a time, and the matches are joined to the documents, which gives the same result.
 
     A null text, question or answer is empty, and the overlap of an empty part is null. Empty texts
     match nothing, nor does any text if there are no items. Items that share an id, null included,
     give one match: the best. Each row of ``docs`` is judged on its own and keeps its other columns.
     """
-    size = block_bytes(docs)
-    searches = _searches(items, rule, words_per_index)
-    found = [map_texts(search.matches, MATCHES, size) for search in searches]
-    matches = F.array_sort(F.concat(*found)) if found else F.array().cast(MATCHES)
-    return docs.withColumn("matches", matches).withColumn("contaminated", F.size("matches") > 0)
+    parts, n_parts = _parts(items, rule, words_per_index)
+    nothing = F.array().cast(MATCHES)
+    if n_parts == 0:
+        judged = docs.withColumn("matches", nothing)
+    elif n_parts == 1:
+        search = _search(parts.toArrow().to_struct_array()[0], rule)
+        found = map_texts(search.matches, MATCHES, block_bytes(docs))
+        judged = docs.withColumn("matches", F.array_sort(found))
+    else:
+        found = F.coalesce("matches", nothing)
+        judged = (
+            docs.select(F.sha2(text_bytes(), 256).alias("digest"), F.struct("*").alias("row"))
+            .join(_matches_by_digest(docs, parts, rule), "digest", "left")
+            .select(F.col("row").withField("matches", F.array_sort(found)).alias("row"))
+            .select("row.*")
+        )
+    return judged.withColumn("contaminated", F.size("matches") > 0)
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, rule: LeakRule = LeakRule()) -> DataFrame:
@@ -121,6 +144,11 @@ class _Search:
     rule: LeakRule
 
     def matches(self, texts: Ragged) -> pa.Array:
+        best = self.verdicts(texts)
+        return pa.array([list(starmap(_match, row.items())) for row in best], pa.list_(MATCH))
+
+    def verdicts(self, texts: Ragged) -> list[dict]:
+        """For each text, the best result of :meth:`_verified` for each item id found in it."""
         words = split_terms(texts).hashes()
         first_passages = offsets_of(words.lengths // self.stride + 1)
         word_rows = words.rows()
@@ -143,7 +171,7 @@ class _Search:
             if verdict := self._verified(item, words[row][start : start + 2 * self.stride]):
                 item_id = self.item_ids[item]
                 best[row][item_id] = max(verdict, best[row].get(item_id, verdict))
-        return pa.array([list(starmap(_match, row.items())) for row in best], pa.list_(MATCH))
+        return best
 
     def _verified(self, item: int, passage: np.ndarray) -> tuple[float, ...] | None:
         """The overlap in all, the score, and the overlaps of the parts (-1 for an empty one)."""
@@ -173,8 +201,8 @@ def _words_in_shared_runs(part: np.ndarray, passage: np.ndarray, run_words: int)
     return np.count_nonzero(np.convolve(shared, np.ones(size)))
 
 
-def _searches(items: DataFrame, rule: LeakRule, words_per_index: int) -> list[_Search]:
-    """Count the terms of all items with Spark, and fetch one bounded part of them at a time."""
+def _parts(items: DataFrame, rule: LeakRule, words_per_index: int) -> tuple[DataFrame | None, int]:
+    """Store a row per bounded part of the items, with all that its index needs; say how many."""
     size = block_bytes(items)
     question, answer = _term_hashes("question", size), _term_hashes("answer", size)
     items = items.select(
@@ -186,32 +214,90 @@ def _searches(items: DataFrame, rule: LeakRule, words_per_index: int) -> list[_S
     length = F.size("words")
     count, words, longest = items.agg(F.count("*"), F.sum(length), F.max(length)).first()
     if not count:
-        return []
+        return None, 0
 
-    parts = math.ceil(words / words_per_index)
-    items = items.withColumn("part", F.pmod(F.xxhash64("item_id"), F.lit(parts)))
+    # Items that share an id are spread by their words, and equal rows are indexed once.
+    n_parts, item = math.ceil(words / words_per_index), F.struct(*items.columns)
+    items = items.withColumn("part", F.pmod(F.xxhash64(item), F.lit(n_parts)))
     terms = (
         items.select("part", F.explode(F.array_distinct("words")).alias("term"))
         .groupBy("term")
-        .agg(F.count("*").alias("items"), F.collect_set("part").alias("parts"))
+        .agg(F.count("*").alias("holders"), F.collect_set("part").alias("parts"))
+        .select(F.explode("parts").alias("part"), F.struct("term", "holders").alias("term"))
     )
-    searches = []
-    for part in range(parts):
-        if not len(own := items.where(F.col("part") == part).toArrow()):
-            continue
-        own_terms = terms.where(F.array_contains("parts", part)).select("term", "items").toArrow()
-        hashes = own_terms["term"].to_numpy().view(np.uint64)
-        order = np.argsort(hashes)
-        collection = Collection(
-            count, words / count, hashes[order], own_terms["items"].to_numpy()[order]
-        )
-        signed = Ragged.of_lists(own["words"])
-        texts = Ragged(signed.values.view(np.uint64), signed.offsets)
-        index = Bm25Index(texts, collection, rule.min_score)
-        lengths = own["question_length"].to_numpy()
-        run_index, item_ids = _RunIndex(texts, rule.quoted_run_words), own["item_id"].to_pylist()
-        searches.append(_Search(index, run_index, item_ids, texts, lengths, longest, rule))
-    return searches
+    parts = (
+        items.select("part", item.alias("item"))
+        .unionByName(terms, allowMissingColumns=True)
+        .repartition(n_parts, "part")
+        .groupBy("part")
+        .agg(F.collect_set("item").alias("items"), F.collect_list("term").alias("terms"))
+    )
+    totals = {"count": F.lit(count), "mean_length": F.lit(words / count), "longest": F.lit(longest)}
+    return checkpointed(parts.withColumns(totals), "item-parts"), n_parts
+
+
+def _search(part: pa.StructScalar, rule: LeakRule) -> _Search:
+    """Index one row of :func:`_parts`."""
+    items, terms = part["items"].values, part["terms"].values
+    hashes = terms.field("term").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    collection = Collection(
+        part["count"].as_py(),
+        part["mean_length"].as_py(),
+        hashes[order],
+        terms.field("holders").to_numpy()[order],
+    )
+    signed = Ragged.of_lists(items.field("words"))
+    texts = Ragged(signed.values.view(np.uint64), signed.offsets)
+    return _Search(
+        Bm25Index(texts, collection, rule.min_score),
+        _RunIndex(texts, rule.quoted_run_words),
+        items.field("item_id").to_pylist(),
+        texts,
+        items.field("question_length").to_numpy(),
+        part["longest"].as_py(),
+        rule,
+    )
+
+
+def _matches_by_digest(docs: DataFrame, parts: DataFrame, rule: LeakRule) -> DataFrame:
+    """The ``matches`` of each text that has some, under its SHA-256 ``digest``.
+
+    Every block of texts meets every part. A task indexes one part at a time.
+    """
+    size = block_bytes(docs)
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece in Ragged.of_binary(batch["text"]).pieces(size):
+                yield pa.record_batch({"texts": lists(piece.to_binary(), offsets_of([len(piece)]))})
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = (pair for batch in batches for pair in batch.to_struct_array())
+        for _, of_one_part in groupby(pairs, lambda pair: pair["part"].as_py()):
+            search = None
+            for pair in of_one_part:
+                search = search or _search(pair, rule)
+                texts = Ragged.of_binary(pair["texts"].values)
+                hits = [
+                    (sha256(text).hexdigest(), verdict[0], _match(item_id, verdict))
+                    for text, best in zip(texts, search.verdicts(texts))
+                    for item_id, verdict in best.items()
+                ]
+                yield pa.RecordBatch.from_struct_array(pa.array(hits, HIT))
+
+    blocks = docs.select(text_bytes().alias("text")).mapInArrow(pack, "texts array<binary>")
+    matches = (
+        parts.hint("shuffle_replicate_nl")
+        .crossJoin(blocks)
+        .mapInArrow(meet, from_arrow_type(HIT))
+        .groupBy("digest", "match.item_id")
+        .agg(F.max(F.struct("overlap", "match")).alias("best"))
+        .groupBy("digest")
+        .agg(F.collect_list("best.match").alias("matches"))
+    )
+    with default_settings(docs.sparkSession, SPILLING_BLOCKS):
+        return checkpointed(matches, "leaks")
 
 
 def _term_hashes(column: str, size: int) -> Column:

@@ -66,6 +66,19 @@ def test_copies_are_found_anywhere_however_many_indexes_there_are(spark):
     assert kept.dtypes == docs.dtypes and kept.count() == len(rows) - len(matches)
 
 
+def test_items_beyond_one_index_are_never_fetched_and_shared_ids_match_once(spark, monkeypatch):
+    items = [(n % 2 or None, prose(n, 30), None) for n in range(20)]
+    rows = [(n, f"{prose(n, 30)} {prose(n + 2, 20)}") for n in range(18)]
+    items, docs = spark.createDataFrame(items, ITEMS).coalesce(1), documents(spark, rows)
+    with monkeypatch.context() as patch:
+        for name in ("toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(items), name, lambda _: pytest.fail("The items were fetched"))
+        result = find_leaks(docs, items, words_per_index=150)
+    assert dict(result.select("doc_id", "matches").collect()) == {
+        n: [(n % 2 or None, 1.0, 1.0, None)] for n in range(18)
+    }
+
+
 def test_one_long_run_is_enough_wherever_it_lies_in_the_item(spark):
     words = prose(60, 80).split()
     items = spark.createDataFrame([(1, " ".join(words[:60]), " ".join(words[60:]))], ITEMS)
