@@ -5,8 +5,11 @@ cell and have short pages, so that a filter on cells lets Parquet skip all other
 pages.
 """
 
-from collections.abc import Collection, Sequence
+import math
+from collections.abc import Collection, Mapping, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, LongType, StructType
@@ -14,7 +17,8 @@ from pyspark.sql.types import DateType, LongType, StructType
 from airstrata.functions.clock import utc_date
 from airstrata.plans.layouts import with_period
 from airstrata.schemas import schema_of
-from airstrata.storage.layers import Layout
+from airstrata.sizing import rows_per_task, sharing_writers
+from airstrata.storage.layers import Gather, Layout
 
 DEVICE_BUCKETS = 256
 
@@ -24,11 +28,17 @@ NO_DAY = -(2**31)
 # A filter names at most so many ranges of cells. Beyond that, it reads across the smallest gaps.
 MAX_RANGES = 128
 
+# A task takes a run of cells with up to so many times the rows that it may get of one key.
+LONGEST_RUN = 8
+
 
 def by_cell(schema: StructType) -> Layout:
-    """Store rows in a folder per ``period``, sorted by ``cell``, device and time."""
+    """Store rows in a folder per ``period``, sorted by ``cell``, device and time.
+
+    The rows are written where they are, so bring them together by :class:`CellRuns`.
+    """
     placed = schema_of(schema, cell=LongType(), period=DateType())
-    return Layout(placed, ("period",), sort_by=("cell", "device", "timestamp"))
+    return Layout(placed, ("period",), Gather.NOT_AT_ALL, sort_by=("cell", "device", "timestamp"))
 
 
 def with_cell(rows: DataFrame) -> DataFrame:
@@ -38,6 +48,37 @@ def with_cell(rows: DataFrame) -> DataFrame:
     return with_period(rows, "timestamp").withColumn("cell", day * DEVICE_BUCKETS + bucket)
 
 
+class CellRuns:
+    """Deals cells out to tasks, in runs of neighbours that hold about equally many rows.
+
+    The tasks grow in number with the ``sizes`` of the cells, and each writes to few folders. A
+    crowded cell, which is too large for one task, gets several.
+    """
+
+    def __init__(self, rows: DataFrame, sizes: Mapping[int, int]):
+        cells = sorted(sizes)
+        counts = np.array([sizes[cell] for cell in cells])
+        total, least, cores = int(counts.sum()), rows_per_task(rows), sharing_writers(rows)
+        turns = math.ceil(total / (cores * least * LONGEST_RUN))
+        length = max(math.ceil(total / (cores * turns)), least)
+        first, splits = (counts.cumsum() - counts) // length, -(-counts // length)
+        self._tasks = int((first + splits).max())
+        self.any_crowded = bool(splits.max() > 1)
+        places = pa.table({"cell": pa.array(cells, pa.int64()), "_first": first, "_splits": splits})
+        self.rows = rows.join(F.broadcast(rows.sparkSession.createDataFrame(places)), "cell")
+
+    @staticmethod
+    def is_crowded() -> Column:
+        """Whether one of the ``rows`` is in a crowded cell."""
+        return F.col("_splits") > 1
+
+    def gathered(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Send each of the ``rows`` to its ``task``. Those of equal ``key`` meet."""
+        split = F.when(self.is_crowded(), F.pmod(F.xxhash64(*key), "_splits")).otherwise(0)
+        placed = rows.withColumn("task", (F.col("_first") + split).cast("int"))
+        return placed.drop("_first", "_splits").repartitionById(self._tasks, "task")
+
+
 def covering(cells: Collection[int]) -> Column:
     """A filter that Parquet can apply, and that passes at least the rows of all these ``cells``."""
     ordered = sorted(cells)

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DateType, StructType
@@ -9,10 +10,14 @@ from pyspark.sql.types import DataType, DateType, StructType
 from airstrata.functions.clock import is_among_months, utc_date
 from airstrata.operators.cleaning import with_code, with_month
 from airstrata.operators.joins import possibly_among
-from airstrata.plans.cells import by_cell, covering, with_cell
+from airstrata.plans.cells import CellRuns, by_cell, covering, with_cell
+from airstrata.plans.layouts import with_period
 from airstrata.schemas import READING_FIELDS, READING_SCHEMA, schema_of
 from airstrata.storage.versioned import VersionedTable
-from airstrata.storage.workspace import cached
+
+# Filtering by cells costs a row several times more than reading it. It pays only if the periods
+# that a batch touches hold over so many times its rows.
+FILTER_FROM_RATIO = 4
 
 
 class SeenRows:
@@ -34,35 +39,60 @@ class SeenRows:
         restarted job can finish the steps that follow.
         """
         if not self.table.holds(batch):
-            arrived = rows.select(*self.key, *self.earliest)
-            if self.table.version().folders:
-                with cached(arrived):
-                    self.table.append(self._unseen(arrived, self.stored_near(arrived)), batch)
-            else:
-                self.table.append(self._unseen(arrived, self.table.read()), batch)
+            self.table.append(self._unseen(rows.select(*self.key, *self.earliest)), batch)
         return self.table.read_batch(batch).drop("period", "cell")
 
-    def stored_near(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the cells of ``rows``, less most of those of other devices."""
-        periods = with_cell(rows).groupBy(F.col("period").cast("string")).agg(F.collect_set("cell"))
+    def stored_near(self, rows: DataFrame, in_cells: DataFrame | None = None) -> DataFrame:
+        """The stored rows of the cells of ``rows``, less most of those of other devices.
+
+        Pass the rows ``in_cells`` if they have been looked up already.
+        """
+        if in_cells is None:
+            _, in_cells = self._look_up(rows)
+        return possibly_among(in_cells, rows, "device", utc_date("timestamp"))
+
+    def _look_up(self, rows: DataFrame) -> tuple[dict[int, int], DataFrame]:
+        """Count ``rows`` per cell, and find at least the stored rows of these cells."""
+        per_cell = with_cell(rows).groupBy("cell")
+        cells = per_cell.agg(F.count("*").alias("count"), F.min("timestamp").alias("timestamp"))
         # The calendar bounds this list, however many rows and devices there are.
-        cells = dict(periods.collect())
-        stored = self.table.read_partitions([(period,) for period in cells])
-        if cells:
-            stored = stored.where(covering([cell for some in cells.values() for cell in some]))
-        return possibly_among(stored, rows, "device", utc_date("timestamp"))
-
-    def _unseen(self, arrived: DataFrame, stored: DataFrame) -> DataFrame:
-        # One aggregation removes the repeats within the batch and those of stored keys, where a
-        # distinct followed by an anti-join would shuffle the batch twice.
-        known = stored.select(*self.key, F.lit(False).alias("is_new"))
-        return with_cell(
-            arrived.withColumn("is_new", F.lit(True))
-            .unionByName(known, allowMissingColumns=True)
-            .groupBy(*self.key)
-            .agg(*(F.min(name).alias(name) for name in ["is_new", *self.earliest]))
-            .where("is_new")
+        found = (
+            with_period(cells, "timestamp")
+            .select("cell", "count", F.col("period").cast("string"))
+            .toArrow()
         )
+        periods, sizes = found["period"].unique().to_pylist(), _sizes(found)
+        stored = self.table.read_partitions([(period,) for period in periods])
+        if stored.count() > FILTER_FROM_RATIO * sum(sizes.values()):
+            stored = stored.where(covering(sizes))
+        return sizes, stored
+
+    def _unseen(self, arrived: DataFrame) -> DataFrame:
+        sizes, stored = self._look_up(arrived)
+        if not sizes:
+            return self.table.layout.empty(arrived.sparkSession)
+        rows = with_cell(arrived).drop("period").withColumn("is_new", F.lit(True))
+        if self.table.version().folders:
+            held = _sizes(stored.groupBy("cell").count().toArrow())
+            sizes = {cell: size + held.get(cell, 0) for cell, size in sizes.items()}
+            near = self.stored_near(arrived, stored)
+            known = near.select(*self.key, "cell", F.lit(False).alias("is_new"))
+            rows = rows.unionByName(known, allowMissingColumns=True)
+
+        # One shuffle removes the repeats within the batch and those of stored keys, and also
+        # leaves the rows where they are to be written.
+        runs = CellRuns(rows, sizes)
+        rows, is_crowded = runs.rows, runs.is_crowded()
+        if runs.any_crowded:
+            # No split can part the copies of one key, so a pile of them is combined beforehand.
+            rows = rows.where(~is_crowded).unionByName(self._combined(rows.where(is_crowded)))
+        unseen = self._combined(runs.gathered(rows, self.key)).where("is_new")
+        return with_period(unseen, "timestamp")
+
+    def _combined(self, rows: DataFrame) -> DataFrame:
+        least = ["is_new", *self.earliest]
+        copies = rows.groupBy(*rows.drop(*least).columns)
+        return copies.agg(*(F.min(name).alias(name) for name in least))
 
 
 class CleanReadings:
@@ -88,5 +118,9 @@ class CleanReadings:
         return _cleaned(self.seen.table.read().where(is_among_months(F.month("period"), months)))
 
 
+def _sizes(counts: pa.Table) -> dict[int, int]:
+    return dict(zip(counts["cell"].to_pylist(), counts["count"].to_pylist(), strict=True))
+
+
 def _cleaned(stored: DataFrame) -> DataFrame:
     return with_code(with_month(stored).select(*READING_FIELDS, "month", "first_received"))

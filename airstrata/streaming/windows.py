@@ -14,6 +14,7 @@ from airstrata.operators.totals import TOTALS_SCHEMA, means, summed_totals, weig
 from airstrata.plans.layouts import by_period, with_period
 from airstrata.plans.seen import SeenRows
 from airstrata.schemas import READING_SCHEMA, schema_of
+from airstrata.storage.layers import Gather
 from airstrata.storage.versioned import MergeOnReadTable
 from airstrata.streaming.job import TableJob
 
@@ -25,8 +26,10 @@ EXPOSURE = by_period(
         readings=LongType(),
         sum_CO2_level=DoubleType(),
         max_CO2_level=FloatType(),
-    )
+    ),
+    Gather.NOT_AT_ALL,
 )
+DEVICE_WINDOW = ("device", "window_start")
 
 
 class HourlyMeansStream(TableJob):
@@ -65,7 +68,7 @@ class ExposureStream(TableJob):
         super().__init__(root)
         self.length, self.slide = (f"{micros(span)} microseconds" for span in (length, slide))
         self.seen = SeenRows(spark, f"{root}/seen", READING_SCHEMA)
-        self.table = MergeOnReadTable(spark, f"{root}/rows", EXPOSURE, _per_window)
+        self.table = MergeOnReadTable(spark, f"{root}/rows", EXPOSURE, _per_window, DEVICE_WINDOW)
 
     def apply(self, rows: DataFrame, batch: str) -> None:
         usable = rows.where(is_attributable() & is_finite("CO2_level"))
@@ -76,7 +79,7 @@ class ExposureStream(TableJob):
             F.col("CO2_level").alias("sum_CO2_level"),
             F.col("CO2_level").alias("max_CO2_level"),
         )
-        self.table.merge(with_period(added, "window_start"), batch)
+        self.table.merge(added, batch)
 
     def read(self) -> DataFrame:
         mean = (F.col("sum_CO2_level") / F.col("readings")).alias("mean_CO2_level")
@@ -88,8 +91,9 @@ def _per_hour(totals: DataFrame) -> DataFrame:
 
 
 def _per_window(totals: DataFrame) -> DataFrame:
-    return totals.groupBy("device", "window_start", "period").agg(
+    windows = totals.groupBy(*DEVICE_WINDOW).agg(
         F.sum("readings").alias("readings"),
         F.sum("sum_CO2_level").alias("sum_CO2_level"),
         F.max("max_CO2_level").alias("max_CO2_level"),
     )
+    return with_period(windows, "window_start")

@@ -1,8 +1,10 @@
-"""What a plan really read and shuffled. Adaptive execution must be off."""
+"""What a plan really read and shuffled."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, DataFrameWriter
 
 
 def shuffled_rows(result: DataFrame) -> int:
@@ -15,6 +17,21 @@ def rows_per_scan(result: DataFrame) -> list[int]:
     return _measured(result, "Scan parquet", "numOutputRows")
 
 
+@contextmanager
+def measured_writes(measure: Callable[[DataFrame], object], below: str = "") -> Iterator[list]:
+    """List the ``measure`` of all that the block writes to paths that contain ``below``."""
+    write, found = DataFrameWriter.parquet, []
+
+    def measuring(writer: DataFrameWriter, path: str, **options) -> None:
+        if below in path:
+            found.append(measure(writer._df))
+        write(writer, path, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", measuring)
+        yield found
+
+
 def _measured(result: DataFrame, node: str, metric: str) -> list[int]:
     execution = result._jdf.queryExecution()
     execution.toRdd().count()
@@ -24,6 +41,10 @@ def _measured(result: DataFrame, node: str, metric: str) -> list[int]:
 
 def _steps_of(plan) -> Iterator:
     yield plan
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        yield from _steps_of(plan.executedPlan())
+    elif plan.nodeName().endswith("QueryStage"):
+        yield from _steps_of(plan.plan())
     children = plan.children()
     for position in range(children.size()):
         yield from _steps_of(children.apply(position))
