@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from airstrata import sizing
 from airstrata.plans.seen import CleanReadings
+from airstrata.streaming.layers import SilverStream
 from airstrata.streaming.windows import ExposureStream
 from tests.metrics import measured_writes, shuffled_rows
-from tests.rows import NAN, at, bag, day, reading, readings_of
+from tests.rows import NAN, at, bag, day, devices_of, reading, readings_of
 
 CODES = [f"device-{n}" for n in range(200)]
 PER_DEVICE = 60
@@ -79,3 +80,9 @@ def test_a_crowded_day_of_one_device_is_spread_and_keeps_each_reading_once(
     assert max(shares) < 0.3
     stored = bag(clean.read(), "timestamp", "first_received")
     assert stored == Counter((at(seconds=n), day(1)) for n in range(900))
+
+
+def test_streamed_silver_shuffles_once_for_resends_and_once_for_folders(spark, tmp_path, readings):
+    job = SilverStream(spark, str(tmp_path), devices_of(spark, *((c, c[-1]) for c in CODES)))
+    assert 2 <= shuffles_per_reading(job, readings) < 2.1
+    assert bag(job.read(), "area") == {(str(area),): READINGS // 10 for area in range(10)}
