@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata import sizing
+from airstrata.models import imputation
+from airstrata.operators.skew import per_device
 from airstrata.plans.seen import CleanReadings
 from airstrata.streaming.layers import SilverStream
 from airstrata.streaming.windows import ExposureStream
@@ -86,3 +88,22 @@ def test_streamed_silver_shuffles_once_for_resends_and_once_for_folders(spark, t
     job = SilverStream(spark, str(tmp_path), devices_of(spark, *((c, c[-1]) for c in CODES)))
     assert 2 <= shuffles_per_reading(job, readings) < 2.1
     assert bag(job.read(), "area") == {(str(area),): READINGS // 10 for area in range(10)}
+
+
+@pytest.mark.usefixtures("fixed_plans", "small_tasks")
+def test_imputation_walks_the_hours_in_tasks_sized_by_the_input(
+    spark, setting, monkeypatch, readings
+):
+    setting("spark.sql.shuffle.partitions", 2)
+    shares = []
+
+    def measured(rows, analyse):
+        hours = per_device(rows, analyse)
+        shares.append(largest_share(hours))
+        return hours
+
+    monkeypatch.setattr(imputation, "per_device", measured)
+    gappy = readings.withColumn("CO2_level", F.nullif("CO2_level", F.lit(500)))
+    estimates = imputation.impute_co2(gappy, devices_of(spark), hold_out_every=None)
+    assert bag(estimates.select(F.round("estimate", 6))) == {(530,): len(CODES)}
+    assert max(shares) < 0.2
