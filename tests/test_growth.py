@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from airstrata import sizing
 from airstrata.models import imputation
+from airstrata.models.occupancy import room_states
 from airstrata.operators.skew import per_device
 from airstrata.plans.seen import CleanReadings
 from airstrata.streaming.layers import SilverStream
@@ -107,3 +108,12 @@ def test_imputation_walks_the_hours_in_tasks_sized_by_the_input(
     estimates = imputation.impute_co2(gappy, devices_of(spark), hold_out_every=None)
     assert bag(estimates.select(F.round("estimate", 6))) == {(530,): len(CODES)}
     assert max(shares) < 0.2
+
+
+@pytest.mark.usefixtures("fixed_plans", "small_tasks")
+def test_room_states_walk_the_hours_in_tasks_sized_by_the_input(spark, setting, readings):
+    setting("spark.sql.shuffle.partitions", 2)
+    with measured_writes(largest_share, "device-hours") as shares:
+        states = room_states(readings, devices_of(spark, (CODES[0], "Home")))
+    assert bag(states, "device", "CO2_level") == Counter((code, 529.5) for code in CODES)
+    assert max(shares) < 0.2
