@@ -12,7 +12,7 @@ from airstrata.operators.cleaning import is_attributable
 from airstrata.plans.layouts import by_period, with_period
 from airstrata.plans.seen import SeenRows
 from airstrata.schemas import DELIVERY_SCHEMA, MEASURES, schema_of
-from airstrata.storage.layers import Layout
+from airstrata.storage.layers import Gather, Layout
 from airstrata.storage.versioned import MergeOnReadTable
 from airstrata.streaming.job import TableJob
 
@@ -20,7 +20,7 @@ INSTANT_SCHEMA = schema_of(device=StringType(), timestamp=TimestampType())
 SPAN_SCHEMA = schema_of(device=StringType(), first_time=TimestampType(), last_time=TimestampType())
 
 LATEST = Layout(DELIVERY_SCHEMA)
-SESSION_PIECES = by_period(schema_of(SPAN_SCHEMA, instants=LongType()))
+SESSION_PIECES = by_period(schema_of(SPAN_SCHEMA, instants=LongType()), Gather.NOT_AT_ALL)
 ALERTS = by_period(
     schema_of(SPAN_SCHEMA, day=DateType(), breaches=LongType(), peak_CO2_level=FloatType())
 )

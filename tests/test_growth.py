@@ -11,6 +11,7 @@ from airstrata.models import imputation
 from airstrata.models.occupancy import room_states
 from airstrata.operators.skew import per_device
 from airstrata.plans.seen import CleanReadings
+from airstrata.streaming.devices import SessionsStream
 from airstrata.streaming.layers import SilverStream
 from airstrata.streaming.windows import ExposureStream
 from tests.metrics import measured_writes, shuffled_rows
@@ -117,3 +118,9 @@ def test_room_states_walk_the_hours_in_tasks_sized_by_the_input(spark, setting,
         states = room_states(readings, devices_of(spark, (CODES[0], "Home")))
     assert bag(states, "device", "CO2_level") == Counter((code, 529.5) for code in CODES)
     assert max(shares) < 0.2
+
+
+def test_sessions_take_one_shuffle_of_the_readings(spark, tmp_path, readings):
+    job = SessionsStream(spark, str(tmp_path))
+    assert 1 <= shuffles_per_reading(job, readings) < 1.1
+    assert bag(job.read(), "device", "instants") == Counter((code, PER_DEVICE) for code in CODES)
