@@ -16,10 +16,11 @@ from airstrata.operators.medallion import bronze_to_silver, groups_of
 from airstrata.plans.full_load import Lakehouse
 from airstrata.plans.layouts import BRONZE_DEVICES, GROUP_SCHEMA, by_period, with_period
 from airstrata.schemas import DELIVERY_SCHEMA, READING_FIELDS, schema_of
-from airstrata.storage.layers import Layer, Layout
+from airstrata.storage.layers import Gather, Layer, Layout
 from airstrata.storage.workspace import materialize
 
-DATED_BRONZE = by_period(DELIVERY_SCHEMA)
+# Periods are few, and the rows that a withdrawal keeps are read period by period anyway.
+DATED_BRONZE = by_period(DELIVERY_SCHEMA, Gather.NOT_AT_ALL)
 
 
 class CorrectableLayers(Lakehouse):

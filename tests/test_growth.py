@@ -7,10 +7,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from airstrata import sizing
+from airstrata.config import JobPaths
 from airstrata.models import imputation
 from airstrata.models.occupancy import room_states
 from airstrata.operators.skew import per_device
 from airstrata.plans.seen import CleanReadings
+from airstrata.plans.withdrawals import CorrectableLayers
 from airstrata.streaming.devices import SessionsStream
 from airstrata.streaming.layers import SilverStream
 from airstrata.streaming.windows import ExposureStream
@@ -124,3 +126,20 @@ def test_sessions_take_one_shuffle_of_the_readings(spark, tmp_path, readings):
     job = SessionsStream(spark, str(tmp_path))
     assert 1 <= shuffles_per_reading(job, readings) < 1.1
     assert bag(job.read(), "device", "instants") == Counter((code, PER_DEVICE) for code in CODES)
+
+
+def loaded_layers(readings: DataFrame, folder) -> CorrectableLayers:
+    """Layers in which each device belongs to a customer of its own name."""
+    spark = readings.sparkSession
+    devices = devices_of(spark, *((code, "Home") for code in CODES))
+    layers = CorrectableLayers(spark, JobPaths.under(str(folder)))
+    return layers.load(readings, devices.withColumn("customer", F.col("code")))
+
+
+def test_bronze_is_stored_and_rewritten_for_an_erasure_without_a_shuffle(tmp_path, readings):
+    with measured_writes(shuffled_rows, "bronze/sensors") as shuffled:
+        layers = loaded_layers(readings, tmp_path)
+        receipt = layers.erase_customer(CODES[0])
+    assert shuffled == [0, 0]
+    assert bag(receipt) == {(CODES[0], False, 1, PER_DEVICE, PER_DEVICE): 1}
+    assert bag(layers.bronze_sensors.read(), "device") == {(c,): PER_DEVICE for c in CODES[1:]}
