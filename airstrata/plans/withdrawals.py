@@ -125,7 +125,9 @@ class CorrectableLayers(Lakehouse):
             return
         kept, groups = self._kept_rows.read(), self._groups.read()
         self.bronze_sensors.replace_partitions(kept)
-        self.bronze_sensors.empty_partitions(self._periods.read().subtract(kept.select("period")))
+        # Left to itself, subtract would bring all kept rows of a period into one task.
+        emptied = self._periods.read().subtract(kept.select("period").distinct())
+        self.bronze_sensors.empty_partitions(emptied)
         devices = self.bronze_devices.write(self._kept_devices.read()).read()
 
         def readings_of(months: list[int | None]) -> DataFrame:

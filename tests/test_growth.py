@@ -13,6 +13,8 @@ from airstrata.models.occupancy import room_states
 from airstrata.operators.skew import per_device
 from airstrata.plans.seen import CleanReadings
 from airstrata.plans.withdrawals import CorrectableLayers
+from airstrata.storage.layers import Layer
+from airstrata.storage.workspace import materialize
 from airstrata.streaming.devices import SessionsStream
 from airstrata.streaming.layers import SilverStream
 from airstrata.streaming.windows import ExposureStream
@@ -143,3 +145,28 @@ def test_bronze_is_stored_and_rewritten_for_an_erasure_without_a_shuffle(tmp_pat
     assert shuffled == [0, 0]
     assert bag(receipt) == {(CODES[0], False, 1, PER_DEVICE, PER_DEVICE): 1}
     assert bag(layers.bronze_sensors.read(), "device") == {(c,): PER_DEVICE for c in CODES[1:]}
+
+
+@pytest.mark.usefixtures("fixed_plans", "no_broadcast")
+def test_a_rollback_finds_emptied_periods_without_shuffling_the_kept_rows(
+    tmp_path, monkeypatch, readings
+):
+    empty, shuffled = Layer.empty_partitions, []
+
+    def measured(layer, groups):
+        shuffled.append(shuffled_rows(groups))
+        empty(layer, groups)
+
+    monkeypatch.setattr(Layer, "empty_partitions", measured)
+    log = loaded_layers(readings, tmp_path).roll_back(day(0))
+    assert bag(log, "device") == {(code,): PER_DEVICE for code in CODES[::90]}
+    assert max(shuffled) < 20
+
+
+@pytest.mark.usefixtures("small_tasks")
+def test_a_large_write_takes_more_partitions_than_the_session_has(setting, readings):
+    setting("spark.sql.shuffle.partitions", 2)
+    setting("spark.sql.adaptive.coalescePartitions.minPartitionSize", 1)
+    setting(sizing.TASK_BYTES, 1)
+    written = materialize(readings.distinct().select(F.spark_partition_id().alias("task")), "tasks")
+    assert max(bag(written).values()) < 0.2 * READINGS
