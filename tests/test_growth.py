@@ -17,6 +17,7 @@ from airstrata.storage.layers import Layer
 from airstrata.storage.workspace import materialize
 from airstrata.streaming.devices import SessionsStream
 from airstrata.streaming.layers import SilverStream
+from airstrata.streaming.timely import TimelyReadingsStream
 from airstrata.streaming.windows import ExposureStream
 from tests.metrics import measured_writes, shuffled_rows
 from tests.rows import NAN, at, bag, day, devices_of, reading, readings_of
@@ -170,3 +171,9 @@ def test_a_large_write_takes_more_partitions_than_the_session_has(setting, readi
     setting(sizing.TASK_BYTES, 1)
     written = materialize(readings.distinct().select(F.spark_partition_id().alias("task")), "tasks")
     assert max(bag(written).values()) < 0.2 * READINGS
+
+
+def test_timely_readings_are_stored_with_one_shuffle(spark, tmp_path, readings):
+    job = TimelyReadingsStream(spark, str(tmp_path))
+    assert 1 <= shuffles_per_reading(job, readings) < 1.1
+    assert bag(job.read()) == bag(readings.drop("received"))
