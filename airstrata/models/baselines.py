@@ -17,7 +17,7 @@ from airstrata.operators.cleaning import credible_readings
 from airstrata.operators.joins import join_matching_nulls, lookup_join
 from airstrata.operators.skew import per_device
 from airstrata.schemas import MEASURES
-from airstrata.storage.workspace import materialize
+from airstrata.storage.workspace import materialize, materialize_in_short_tasks
 
 # A day counts if it has this many observed hours and they reach across this many.
 MIN_HOURS, MIN_REACH_HOURS = 8, 20
@@ -51,7 +51,7 @@ def baseline_changes(readings: DataFrame, devices: DataFrame) -> DataFrame:
 def changes_of(resting: DataFrame, devices: DataFrame) -> DataFrame:
     """The :func:`baseline_changes` that the result of :func:`resting_days` shows."""
     placed = resting.join(undisputed_areas(devices), "device", "left")
-    days = _with_area_movement(materialize(placed, "resting-days"))
+    days = _with_area_movement(materialize_in_short_tasks(placed, "resting-days"))
     own_part = F.col("deviation") - F.col("movement")
     levels = F.create_map(F.lit(True), own_part, F.lit(False), "deviation")
     views = days.select("*", F.explode(levels).alias("beyond_area", "level"))

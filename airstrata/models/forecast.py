@@ -12,7 +12,7 @@ from airstrata.operators.catalog import undisputed_areas
 from airstrata.operators.joins import lookup_join
 from airstrata.operators.points import co2_points
 from airstrata.operators.skew import per_device
-from airstrata.storage.workspace import materialize
+from airstrata.storage.workspace import materialize, materialize_in_short_tasks
 
 # The level is a weighted mean of so many reported days, each day counting this much less.
 LOOKBACK = 10
@@ -32,7 +32,7 @@ def forecast_daily_co2(
     A forecast uses only readings taken before its day. It stands beside the ``previous_mean``,
     which is the naive forecast, and the ``actual_mean``, if the device went on to report.
     """
-    days = materialize(_device_days(readings, devices), "device-days")
+    days = materialize_in_short_tasks(_device_days(readings, devices), "device-days")
     known = lookup_join(days, materialize(_area_rhythms(days), "rhythms"), ["area", "day"])
 
     # A device has one row per day here, so the calendar bounds this window.

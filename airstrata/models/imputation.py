@@ -10,7 +10,7 @@ from airstrata.operators.cleaning import distinct_readings, is_attributable
 from airstrata.operators.joins import lookup_join
 from airstrata.operators.skew import per_device
 from airstrata.schemas import READING_FIELDS
-from airstrata.storage.workspace import materialize
+from airstrata.storage.workspace import materialize, materialize_in_short_tasks
 
 # A known value this many hours away counts as much as the device's habit at that time of day.
 MEMORY_HOURS = 6
@@ -34,7 +34,7 @@ def impute_co2(
             "wanted": ~is_known | in_test_hour,
         }
     )
-    surroundings = materialize(
+    surroundings = materialize_in_short_tasks(
         per_device(rows, _surroundings)
         .join(_general_levels(rows, devices), "device")
         .select("device", "hour", "before", "after", F.coalesce("habit", "general").alias("usual")),

@@ -20,7 +20,7 @@ from airstrata.operators.cleaning import credible_readings
 from airstrata.operators.joins import lookup_join
 from airstrata.operators.skew import per_device
 from airstrata.schemas import MEASURES
-from airstrata.storage.workspace import materialize
+from airstrata.storage.workspace import materialize, materialize_in_short_tasks
 
 # The resting level is taken anew for each such stretch, so that it follows a drifting sensor.
 RESTING_STRETCH_HOURS = 14 * 24
@@ -63,8 +63,12 @@ def room_states(
     ``unknown_because`` is ``stuck_sensor``, ``no_next_reading``, or ``other_source`` where CO2 is
     added in one of the areas ``other_sources``, whatever their case. The evidence follows.
     """
-    hours = per_device(readings, lambda rows: _with_changes(_device_hours(rows)))
-    hours = materialize(hours.join(undisputed_areas(devices), "device", "left"), "device-hours")
+
+    def placed_hours(rows: DataFrame) -> DataFrame:
+        # The hours still lie by device here, so even a large catalog costs them no shuffle.
+        return _with_changes(_device_hours(rows)).join(undisputed_areas(devices), "device", "left")
+
+    hours = materialize_in_short_tasks(per_device(readings, placed_hours), "device-hours")
     has_other_source = F.lower(F.trim("area")).isin([area.lower() for area in other_sources])
     doubt = (
         F.when(F.col("stuck"), "stuck_sensor")

@@ -12,6 +12,7 @@ from airstrata.operators.cleaning import (
 )
 from airstrata.operators.skew import per_device
 from airstrata.schemas import READING_FIELDS
+from airstrata.storage.workspace import in_short_tasks
 
 
 def daily_profile(readings: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def resend_rates(readings: DataFrame) -> DataFrame:
         )
 
     share = (F.col("delivered_rows") - F.col("readings")) / F.col("delivered_rows")
-    return per_device(readings, counted).withColumn("resend_share", share)
+    counts = in_short_tasks(per_device(readings, counted), "resends")
+    return counts.withColumn("resend_share", share)
 
 
 def flooding_devices(readings: DataFrame, min_percent: int = 5) -> DataFrame:

@@ -11,6 +11,7 @@ from airstrata.operators.cleaning import distinct_readings, is_attributable
 from airstrata.operators.medallion import AREA_MONTH
 from airstrata.operators.skew import per_device
 from airstrata.schemas import MEASURES, READING_FIELDS
+from airstrata.storage.workspace import in_short_tasks
 
 
 def conflicts(readings: DataFrame) -> DataFrame:
@@ -27,7 +28,8 @@ def conflicts(readings: DataFrame) -> DataFrame:
             *(differs(measure).alias(f"{measure}_differs") for measure in MEASURES),
         )
 
-    return per_device(readings.where(is_attributable()), per_instant).where(F.col("versions") > 1)
+    instants = per_device(readings.where(is_attributable()), per_instant)
+    return in_short_tasks(instants.where(F.col("versions") > 1), "conflicts")
 
 
 def broken_rules(readings: DataFrame) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from airstrata.operators.joins import lookup_join
 from airstrata.operators.points import area_device_days
-from airstrata.storage.workspace import materialize
+from airstrata.storage.workspace import materialize, materialize_in_short_tasks
 
 
 def drift_against_area(readings: DataFrame, devices: DataFrame, min_days: int = 5) -> DataFrame:
@@ -13,7 +13,7 @@ def drift_against_area(readings: DataFrame, devices: DataFrame, min_days: int =
 
     Days on which no other device of the area reported are left out, and ``min_days`` must remain.
     """
-    days = materialize(area_device_days(readings, devices), "device-days")
+    days = materialize_in_short_tasks(area_device_days(readings, devices), "device-days")
     area_days = (
         days.groupBy("area", "day")
         .agg(F.count("*").alias("senders"), F.sum("CO2_level").alias("total"))

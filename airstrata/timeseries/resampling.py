@@ -8,6 +8,7 @@ from airstrata.operators.cleaning import distinct_by_device, is_attributable, wi
 from airstrata.operators.points import co2_points
 from airstrata.operators.skew import per_device
 from airstrata.schemas import MEASURES
+from airstrata.storage.workspace import in_short_tasks
 
 
 def daily_summary(readings: DataFrame) -> DataFrame:
@@ -27,7 +28,8 @@ def daily_summary(readings: DataFrame) -> DataFrame:
 
 def hourly_grid(readings: DataFrame, longest_fill: int = 6) -> DataFrame:
     """Each device's mean CO2 per hour, with gaps of up to ``longest_fill`` hours interpolated."""
-    return per_device(readings, lambda rows: _filled_hours(rows, longest_fill))
+    grid = per_device(readings, lambda rows: _filled_hours(rows, longest_fill))
+    return in_short_tasks(grid, "hourly-grid")
 
 
 def _filled_hours(readings: DataFrame, longest_fill: int) -> DataFrame:

@@ -17,6 +17,11 @@ def rows_per_scan(result: DataFrame) -> list[int]:
     return _measured(result, "Scan parquet", "numOutputRows")
 
 
+def tasks_per_scan(result: DataFrame) -> list[int]:
+    """Compute ``result`` anew, under the current settings, and count each Parquet scan's tasks."""
+    return [scan.inputRDD().getNumPartitions() for scan in _run(result.select("*"), "Scan parquet")]
+
+
 @contextmanager
 def measured_writes(measure: Callable[[DataFrame], object], below: str = "") -> Iterator[list]:
     """List the ``measure`` of all that the block writes to paths that contain ``below``."""
@@ -33,10 +38,13 @@ def measured_writes(measure: Callable[[DataFrame], object], below: str = "") ->
 
 
 def _measured(result: DataFrame, node: str, metric: str) -> list[int]:
+    return [step.metrics().apply(metric).value() for step in _run(result, node)]
+
+
+def _run(result: DataFrame, node: str) -> list:
     execution = result._jdf.queryExecution()
     execution.toRdd().count()
-    steps = [s for s in _steps_of(execution.executedPlan()) if s.nodeName().strip() == node]
-    return [step.metrics().apply(metric).value() for step in steps]
+    return [s for s in _steps_of(execution.executedPlan()) if s.nodeName().strip() == node]
 
 
 def _steps_of(plan) -> Iterator:

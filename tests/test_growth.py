@@ -1,6 +1,8 @@
 """More readings make more tasks, not larger ones, and are shuffled no more often than needed."""
 
 from collections import Counter
+from os.path import getsize
+from urllib.parse import urlparse
 
 import pytest
 from pyspark.sql import DataFrame
@@ -9,17 +11,21 @@ from pyspark.sql import functions as F
 from airstrata import sizing
 from airstrata.config import JobPaths
 from airstrata.models import imputation
+from airstrata.models.baselines import baseline_changes
 from airstrata.models.occupancy import room_states
 from airstrata.operators.skew import per_device
 from airstrata.plans.seen import CleanReadings
 from airstrata.plans.withdrawals import CorrectableLayers
+from airstrata.quality.deliveries import resend_rates
+from airstrata.quality.readings import conflicts
 from airstrata.storage.layers import Layer
 from airstrata.storage.workspace import materialize
 from airstrata.streaming.devices import SessionsStream
 from airstrata.streaming.layers import SilverStream
 from airstrata.streaming.timely import TimelyReadingsStream
 from airstrata.streaming.windows import ExposureStream
-from tests.metrics import measured_writes, shuffled_rows
+from airstrata.timeseries.resampling import hourly_grid
+from tests.metrics import measured_writes, shuffled_rows, tasks_per_scan
 from tests.rows import NAN, at, bag, day, devices_of, reading, readings_of
 
 CODES = [f"device-{n}" for n in range(200)]
@@ -51,6 +57,15 @@ def small_tasks(monkeypatch) -> None:
     monkeypatch.setattr(sizing, "HELD_BYTES_PER_TASK", 512, raising=False)
 
 
+@pytest.fixture
+def short_scans(spark, monkeypatch, readings) -> int:
+    """Let a task read a quarter of a core's share of the readings; return the tasks needed."""
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    size = sum(getsize(urlparse(file).path) for file in readings.inputFiles())
+    monkeypatch.setattr(sizing, "SHORT_TASK_BYTES", size // tasks, raising=False)
+    return tasks
+
+
 def largest_share(rows: DataFrame) -> float:
     per_task = bag(rows.select(F.spark_partition_id()))
     return max(per_task.values()) / per_task.total()
@@ -125,6 +140,47 @@ def test_room_states_walk_the_hours_in_tasks_sized_by_the_input(spark, setting,
     assert max(shares) < 0.2
 
 
+@pytest.mark.usefixtures("fixed_plans")
+@pytest.mark.parametrize(
+    ("model", "table"),
+    [
+        (room_states, "device-hours"),
+        (imputation.impute_co2, "surroundings"),
+        (baseline_changes, "resting-days"),
+    ],
+)
+def test_models_per_device_scan_a_large_input_in_short_tasks(readings, short_scans, model, table):
+    devices = readings.select(F.col("device").alias("code"), F.lit("Home").alias("area"))
+    with measured_writes(tasks_per_scan, table) as scans:
+        model(readings, devices)
+    assert max(scans[0]) >= short_scans
+
+
+@pytest.mark.usefixtures("fixed_plans")
+@pytest.mark.parametrize("report", [resend_rates, conflicts, hourly_grid])
+def test_reports_per_device_give_the_same_rows_in_short_tasks(request, readings, report):
+    hourly = readings.withColumn("timestamp", F.date_trunc("hour", "timestamp"))
+    with measured_writes(tasks_per_scan) as scans:
+        expected = bag(report(hourly))
+        assert expected and not scans
+        needed = request.getfixturevalue("short_scans")
+        assert bag(report(hourly)) == expected
+    assert scans and min(scans[0]) >= needed
+
+
+@pytest.mark.usefixtures("fixed_plans", "small_tasks", "no_broadcast")
+def test_room_states_meet_a_large_catalog_without_shuffling_the_hours(spark, setting, readings):
+    setting(sizing.ROWS_PER_TASK, 100)
+    hourly = readings.withColumn("timestamp", F.timestamp_seconds(F.col("CO2_level") * 3600))
+    busy = readings_of(spark, [reading("busy", at(seconds=n)) for n in range(200)])
+    fleet = materialize(hourly.unionByName(busy), "fleet")
+    with measured_writes(shuffled_rows, "device-hours") as shuffled:
+        states = room_states(fleet, devices_of(spark, (CODES[0], "Home"), ("busy", "Shop")))
+    assert 1 <= sum(shuffled) / READINGS < 1.1
+    areas = {("Home",): PER_DEVICE, ("Shop",): 1, (None,): READINGS - PER_DEVICE}
+    assert bag(states, "area") == areas
+
+
 def test_sessions_take_one_shuffle_of_the_readings(spark, tmp_path, readings):
     job = SessionsStream(spark, str(tmp_path))
     assert 1 <= shuffles_per_reading(job, readings) < 1.1
