@@ -105,10 +105,9 @@ def stream(spark: SparkSession, options: Namespace) -> None:
     paths = paths_for(options.env, options.base, options.settings)
     job = STREAMS[options.job](spark, paths)
     if options.job in ON_LANDING:
-        rows = stream_sensor_files(spark, paths.landing)
+        job.start(stream_sensor_files(spark, paths.landing), options.every).awaitTermination()
     else:
-        rows = STREAMS["feed"](spark, paths).follow()
-    job.start(rows, options.every).awaitTermination()
+        job.run(STREAMS["feed"](spark, paths).follow(), options.every)
     job.read().show(SHOWN_ROWS)
 
 

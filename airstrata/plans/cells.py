@@ -31,14 +31,18 @@ MAX_RANGES = 128
 # A task takes a run of cells with up to so many times the rows that it may get of one key.
 LONGEST_RUN = 8
 
+# Orders rows by cell and keeps a device's rows together. Spark sorts by a single number without
+# comparing rows, which is several times faster than by the columns themselves.
+CELL_AND_DEVICE = "shiftleft(cell, 16) + shiftrightunsigned(xxhash64(device), 48)"
+
 
 def by_cell(schema: StructType) -> Layout:
-    """Store rows in a folder per ``period``, sorted by ``cell``, device and time.
+    """Store rows in a folder per ``period``, sorted by ``cell`` and grouped by device.
 
     The rows are written where they are, so bring them together by :class:`CellRuns`.
     """
     placed = schema_of(schema, cell=LongType(), period=DateType())
-    return Layout(placed, ("period",), Gather.NOT_AT_ALL, sort_by=("cell", "device", "timestamp"))
+    return Layout(placed, ("period",), Gather.NOT_AT_ALL, sort_by=(CELL_AND_DEVICE,))
 
 
 def with_cell(rows: DataFrame) -> DataFrame:

@@ -19,6 +19,10 @@ from airstrata.storage.versioned import VersionedTable
 # that a batch touches hold over so many times its rows.
 FILTER_FROM_RATIO = 4
 
+# Leaving out the stored rows of other devices costs another scan of the batch. It pays only if the
+# batch's cells hold over so many times its rows.
+NARROW_FROM_RATIO = 0.5
+
 
 class SeenRows:
     """An insert-only table with one row per ``key``, which includes device and timestamp.
@@ -74,9 +78,10 @@ class SeenRows:
         rows = with_cell(arrived).drop("period").withColumn("is_new", F.lit(True))
         if self.table.version().folders:
             held = _sizes(stored.groupBy("cell").count().toArrow())
+            if sum(held.get(cell, 0) for cell in sizes) > NARROW_FROM_RATIO * sum(sizes.values()):
+                stored = self.stored_near(arrived, stored)
             sizes = {cell: size + held.get(cell, 0) for cell, size in sizes.items()}
-            near = self.stored_near(arrived, stored)
-            known = near.select(*self.key, "cell", F.lit(False).alias("is_new"))
+            known = stored.select(*self.key, "cell", F.lit(False).alias("is_new"))
             rows = rows.unionByName(known, allowMissingColumns=True)
 
         # One shuffle removes the repeats within the batch and those of stored keys, and also

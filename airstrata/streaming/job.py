@@ -5,7 +5,14 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from airstrata.session import PLAIN_TIMESTAMPS, STATE_ON_DISK, default_settings, listing_per_core
+from airstrata.session import (
+    PACKED_FILES,
+    PLAIN_TIMESTAMPS,
+    SHORT_SCANS,
+    STATE_ON_DISK,
+    default_settings,
+    listing_per_core,
+)
 from airstrata.storage.filesystem import Files
 from airstrata.storage.layers import Layout
 
@@ -37,6 +44,16 @@ class StreamJob(ABC):
         with default_settings(spark, STATE_ON_DISK | PLAIN_TIMESTAMPS), listing_per_core(spark):
             return writer.trigger(**trigger).start()
 
+    def run(self, deliveries: DataFrame, every: str | None = None) -> None:
+        """Like :meth:`start` for a stream of Parquet files, but wait until the job ends.
+
+        A batch is scanned several times, and with long tasks most cores would wait for the last
+        one each time. The source sizes its tasks by the caller's session, not by the job's copy
+        of it, so the settings must last as long as the job.
+        """
+        with default_settings(deliveries.sparkSession, SHORT_SCANS | PACKED_FILES):
+            self.start(deliveries, every).awaitTermination()
+
 
 class FileSinkJob(StreamJob):
     """A job that only appends to one Parquet folder. Spark's file sink shows each row just once."""

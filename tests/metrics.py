@@ -22,6 +22,11 @@ def tasks_per_scan(result: DataFrame) -> list[int]:
     return [scan.inputRDD().getNumPartitions() for scan in _run(result.select("*"), "Scan parquet")]
 
 
+def sort_keys(result: DataFrame) -> list[int]:
+    """Compute ``result`` and count the keys of each of its sorts."""
+    return [sort.sortOrder().size() for sort in _run(result, "Sort")]
+
+
 @contextmanager
 def measured_writes(measure: Callable[[DataFrame], object], below: str = "") -> Iterator[list]:
     """List the ``measure`` of all that the block writes to paths that contain ``below``."""

@@ -1,14 +1,16 @@
 """More readings make more tasks, not larger ones, and are shuffled no more often than needed."""
 
 from collections import Counter
+from itertools import groupby
 from os.path import getsize
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from airstrata import sizing
+from airstrata import session, sizing
 from airstrata.config import JobPaths
 from airstrata.models import imputation
 from airstrata.models.baselines import baseline_changes
@@ -18,6 +20,7 @@ from airstrata.plans.seen import CleanReadings
 from airstrata.plans.withdrawals import CorrectableLayers
 from airstrata.quality.deliveries import resend_rates
 from airstrata.quality.readings import conflicts
+from airstrata.sources.landing import stream_deliveries
 from airstrata.storage.layers import Layer
 from airstrata.storage.workspace import materialize
 from airstrata.streaming.devices import SessionsStream
@@ -25,7 +28,7 @@ from airstrata.streaming.layers import SilverStream
 from airstrata.streaming.timely import TimelyReadingsStream
 from airstrata.streaming.windows import ExposureStream
 from airstrata.timeseries.resampling import hourly_grid
-from tests.metrics import measured_writes, shuffled_rows, tasks_per_scan
+from tests.metrics import measured_writes, rows_per_scan, shuffled_rows, sort_keys, tasks_per_scan
 from tests.rows import NAN, at, bag, day, devices_of, reading, readings_of
 
 CODES = [f"device-{n}" for n in range(200)]
@@ -233,3 +236,36 @@ def test_timely_readings_are_stored_with_one_shuffle(spark, tmp_path, readings):
     job = TimelyReadingsStream(spark, str(tmp_path))
     assert 1 <= shuffles_per_reading(job, readings) < 1.1
     assert bag(job.read()) == bag(readings.drop("received"))
+
+
+def test_a_stream_cuts_its_batches_into_short_tasks(spark, tmp_path, monkeypatch, readings):
+    cores, tasks = spark.sparkContext.defaultParallelism, []
+    readings.repartition(4 * cores).write.parquet(feed := f"{tmp_path}/feed")
+    largest = max(map(getsize, tmp_path.glob("feed/*.parquet")))
+    monkeypatch.setitem(session.SHORT_SCANS, sizing.SCAN_BYTES, str(largest))
+    job = TimelyReadingsStream(spark, f"{tmp_path}/job")
+    monkeypatch.setattr(job, "apply", lambda rows, batch: tasks.append(rows.rdd.getNumPartitions()))
+    job.run(stream_deliveries(spark, feed))
+    assert tasks == [4 * cores]
+
+
+@pytest.mark.usefixtures("fixed_plans")
+def test_a_batch_that_meets_few_stored_rows_is_scanned_once_for_its_write(
+    spark, tmp_path, readings
+):
+    job = TimelyReadingsStream(spark, str(tmp_path))
+    job.apply(readings.where(F.col("device") == CODES[0]), "few")
+    with measured_writes(rows_per_scan, "/rows/") as scans:
+        job.apply(readings, "all")
+    assert sorted(scans[0]) == [PER_DEVICE, READINGS]
+    assert bag(job.read()) == bag(readings.drop("received"))
+
+
+def test_one_sort_key_orders_stored_readings_by_cell_and_groups_devices(spark, tmp_path, readings):
+    one_day = readings.withColumns({"timestamp": F.lit(at()), "received": F.lit(day(0))})
+    with measured_writes(sort_keys, "/rows/") as keys:
+        TimelyReadingsStream(spark, str(tmp_path)).apply(one_day.repartition(4), "mixed")
+    assert keys == [[1]]
+    (stored,) = (pq.read_table(file).to_pydict() for file in tmp_path.glob("rows/**/*.parquet"))
+    assert stored["cell"] == sorted(stored["cell"])
+    assert sorted(code for code, _ in groupby(stored["device"])) == sorted(CODES)
